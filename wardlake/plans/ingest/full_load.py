@@ -1,0 +1,110 @@
+"""The whole load: from workbooks to both layouts, and on to the published reports."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardlake.operators.nesting import list_start
+from wardlake.operators.relational import stack
+from wardlake.plans.documents.building import COLLECTIONS, Collection, build_collection
+from wardlake.plans.ingest.admission import require_clean
+from wardlake.plans.ingest.appending import judge_delivery, write_judged
+from wardlake.plans.ingest.workbooks import rows_for, skipped_files, type_rows
+from wardlake.plans.reports.layouts import DocumentLayout, RelationalLayout
+from wardlake.plans.reports.publishing import publish
+from wardlake.runtime import for_each, materialize, new_dir
+from wardlake.schemas import RELATIONAL_TABLES, Table
+from wardlake.sources.store import StoreAppend, fingerprint
+from wardlake.sources.tables import read_table
+from wardlake.sources.workbooks import decode, read_workbooks
+
+
+def load_workbooks(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    documents_dir: str | None = None,
+    all_or_nothing: bool = False,
+) -> DataFrame:
+    """Append the workbooks to the four tables and replace both collections; return a summary.
+
+    The tables are in `store_dir`, and so are the collections unless `documents_dir` is given.
+    Refused rows and skipped files go to the quarantine, or with `all_or_nothing` stop the job
+    before it writes anything. A rerun or a restart stores no row twice.
+    """
+    store_dir = store_dir or new_dir(spark, "store")
+    documents_dir = documents_dir or store_dir
+    store = _load(spark, data_dir, store_dir, documents_dir, all_or_nothing)
+    facts = stack(
+        [
+            spark.range(1).select(F.explode(F.lit(_target_names())).alias("target")),
+            *(_table_facts(store, table) for table in RELATIONAL_TABLES),
+            *(_collection_facts(spark, documents_dir, collection) for collection in COLLECTIONS),
+        ]
+    )
+    counts = ["rows_written", "rows_refused", "entries"]
+    return (
+        facts.groupBy("target")
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+        )
+        .fillna(0, counts)
+    )
+
+
+def workbooks_to_reports(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Load the workbooks into `store_dir`, then publish all reports of both layouts to `out_dir`."""
+    store_dir = store_dir or new_dir(spark, "store")
+    _load(spark, data_dir, store_dir, store_dir, all_or_nothing=False)
+    layouts = [RelationalLayout(spark, store_dir), DocumentLayout(spark, store_dir)]
+    reports_dir = out_dir or f"{store_dir}/reports"
+    published = for_each(spark, layouts, lambda layout: publish(layout, reports_dir))
+    return stack(
+        lines.select(F.lit(layout.name).alias("layout"), "*") for layout, lines in published.items()
+    )
+
+
+def _load(
+    spark: SparkSession, data_dir: str, store_dir: str, documents_dir: str, all_or_nothing: bool
+) -> StoreAppend:
+    workbooks = read_workbooks(spark, data_dir)
+    store = StoreAppend(spark, store_dir, f"workbooks-{fingerprint([workbooks])}")
+    if store.is_finished():
+        return store
+
+    typed = materialize(type_rows(decode(workbooks)))
+    delivery = {table: rows_for(typed, table) for table in RELATIONAL_TABLES}
+    if all_or_nothing:
+        require_clean({"files": skipped_files(typed)})
+    write_judged(store, judge_delivery(store, delivery, RELATIONAL_TABLES), all_or_nothing)
+    store.quarantine("files", skipped_files(typed))
+    for_each(spark, COLLECTIONS, lambda target: build_collection(target, delivery, documents_dir))
+    store.finish()
+    return store
+
+
+def _target_names() -> list[str]:
+    return [table.name for table in (*RELATIONAL_TABLES, *(c.documents for c in COLLECTIONS))]
+
+
+def _table_facts(store: StoreAppend, table: Table) -> DataFrame:
+    times = ["event_ts AS first_ts", "event_ts AS last_ts"] if "event_ts" in table.columns else []
+    written = store.appended(table).selectExpr("1 AS rows_written", *times)
+    turned_away = store.refusal_reasons(table.name).selectExpr("1 AS rows_refused")
+    return stack([written, turned_away]).withColumn("target", F.lit(table.name))
+
+
+def _collection_facts(spark: SparkSession, folder: str, collection: Collection) -> DataFrame:
+    times = F.col(collection.field)["event_ts"]
+    return read_table(spark, folder, collection.documents).select(
+        F.lit(collection.documents.name).alias("target"),
+        (list_start() == 1).cast("int").alias("rows_written"),
+        F.array_size(times).alias("entries"),
+        F.array_min(times).alias("first_ts"),
+        F.array_max(times).alias("last_ts"),
+    )

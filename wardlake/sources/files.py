@@ -1,0 +1,38 @@
+"""Small file operations through Hadoop, so that paths may be on any file system Spark can use."""
+
+from __future__ import annotations
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of `path`, and the fully qualified path on it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    filesystem = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return filesystem, filesystem.makeQualified(location)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, location = locate(spark, path)
+    return filesystem.exists(location)
+
+
+def same_place(spark: SparkSession, first: str, second: str) -> bool:
+    return locate(spark, first)[1].equals(locate(spark, second)[1])
+
+
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last segments of the paths that match a glob pattern."""
+    filesystem, location = locate(spark, pattern)
+    return [status.getPath().getName() for status in filesystem.globStatus(location) or []]
+
+
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write one small file, such as a marker."""
+    filesystem, location = locate(spark, path)
+    stream = filesystem.create(location, True)
+    try:
+        stream.write(bytearray(text, "utf-8"))
+    finally:
+        stream.close()
