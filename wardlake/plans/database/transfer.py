@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardlake.runtime import materialize
+from wardlake.operators.relational import stack
+from wardlake.runtime import new_dir
 from wardlake.schemas import ACTIVITY_LOG, RELATIONAL_TABLES, Table
 from wardlake.sources.database import Database
 from wardlake.sources.store import fingerprint
-from wardlake.sources.tables import read_table
+from wardlake.sources.tables import read_table, replace_table
 
 JDBC_SETTINGS = "spark.wardlake.jdbc."
 
@@ -18,33 +20,53 @@ class TransferMismatch(Exception):
 
 
 def database_round_trip(
-    spark: SparkSession, data_dir: str, url: str | None = None, connections: int = 8
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    out_dir: str | None = None,
+    connections: int = 8,
 ) -> DataFrame:
     """Append the four tables to an empty database, and return the activity log as read back.
 
-    The address is `url` or the setting `spark.wardlake.jdbc.url`. Further settings with that prefix,
-    such as `user` and `password`, become connection properties. A stopped transfer can be started
-    again. Database errors are raised, and so is any difference in a table's row count or content.
+    The address is `url` or the setting `spark.wardlake.jdbc.url`. Further settings with that
+    prefix, such as `user` and `password`, become connection properties. A stopped transfer can be
+    started again. All four tables are read back into `out_dir`. Database errors are raised, and so
+    is any difference in a table's row count or content.
     """
+    database = open_database(spark, url, connections)
+    for table in RELATIONAL_TABLES:
+        database.create_if_absent(table)
+        database.append(table, read_table(spark, data_dir, table))
+
+    received = _extract(database, out_dir or new_dir(spark, "tables"))
+    for table, rows in received.items():
+        sent, found = fingerprint([read_table(spark, data_dir, table)]), fingerprint([rows])
+        if sent != found:
+            raise TransferMismatch(f"{table.name}: sent {sent}, found {found} (rows-checksum)")
+    return received[ACTIVITY_LOG]
+
+
+def extract_database(
+    spark: SparkSession, data_dir: str, url: str | None = None, connections: int = 8
+) -> DataFrame:
+    """Copy a database's four tables to `data_dir`, where all jobs can use them; count their rows."""
+    return stack(
+        rows.select(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
+        for table, rows in _extract(open_database(spark, url, connections), data_dir).items()
+    )
+
+
+def open_database(spark: SparkSession, url: str | None, connections: int) -> Database:
     properties = {
-        name.removeprefix(JDBC_SETTINGS): spark.conf.get(name)
-        for name in spark.conf.getAll
+        name.removeprefix(JDBC_SETTINGS): value
+        for name, value in spark.conf.getAll.items()
         if name.startswith(JDBC_SETTINGS)
     }
     configured_url = properties.pop("url", None)
     if not (url or configured_url):
         raise ValueError(f"Name the database, as url or in {JDBC_SETTINGS}url.")
-    database = Database(spark, url or configured_url, properties, connections)
+    return Database(spark, url or configured_url, properties, connections)
 
-    for table in RELATIONAL_TABLES:
-        database.create_if_absent(table)
-        database.append(table, read_table(spark, data_dir, table))
-
-    def read_back(table: Table) -> DataFrame:
-        received = materialize(database.read(table))
-        sent, found = fingerprint([read_table(spark, data_dir, table)]), fingerprint([received])
-        if sent != found:
-            raise TransferMismatch(f"{table.name}: sent {sent}, found {found} (rows-checksum)")
-        return received
 
-    return {table: read_back(table) for table in RELATIONAL_TABLES}[ACTIVITY_LOG]
+def _extract(database: Database, folder: str) -> dict[Table, DataFrame]:
+    return {t: replace_table(database.read(t), folder, t.name) for t in RELATIONAL_TABLES}

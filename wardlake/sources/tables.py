@@ -26,6 +26,11 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return rows.selectExpr(*table.columns)
 
 
+def conform(rows: DataFrame, table: Table) -> DataFrame:
+    """The columns of `table`, found by name, in their declared order and types."""
+    return rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in table.columns.items()))
+
+
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
     return spark.range(1).selectExpr(*nulls).limit(0)
