@@ -11,11 +11,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wardlake.operators.nesting import assemble, nest, unwind
+from wardlake.operators.nesting import assemble, nest
 from wardlake.operators.relational import stack
-from wardlake.plans.documents.entries import activity_entry, status_entry, with_room_name
+from wardlake.plans.documents.entries import (
+    activity_entry,
+    flatten_statuses,
+    status_entry,
+    with_room_name,
+)
 from wardlake.plans.ingest.admission import accepted, judge_log, judge_parents, refused
 from wardlake.plans.ingest.sheets import stage_sheets
 from wardlake.plans.ingest.staging import SOURCE_ORDER, Delivery, last_per_key
@@ -46,14 +50,8 @@ def load_patient_docs(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def load_room_docs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replace the room collection in `out_dir` from the sheets, and return it flattened.
-
-    There is one row per status; a room without any has a single row with `entry_no` 0.
-    """
-    stored = _load_from_sheets(spark, data_dir, out_dir, ROOM_COLLECTION)
-    return unwind(stored, "statuses", keep_empty=True).select(
-        *ROOMS.columns, "entry_no", F.col("entry.*")
-    )
+    """Replace the room collection in `out_dir` from the sheets, and return it flattened."""
+    return flatten_statuses(_load_from_sheets(spark, data_dir, out_dir, ROOM_COLLECTION))
 
 
 def _load_from_sheets(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.operators.nesting import unwind
 from wardlake.schemas import UNKNOWN_ROOM
 
 
@@ -21,3 +22,9 @@ def activity_entry() -> Column:
 
 def status_entry() -> Column:
     return F.struct("event_ts", "status")
+
+
+def flatten_statuses(room_docs: DataFrame) -> DataFrame:
+    """One row per embedded status. A room without any has a single row with `entry_no` 0."""
+    entries = unwind(room_docs, "statuses", keep_empty=True)
+    return entries.select("room_id", "room_name", "entry_no", "entry.*")

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators.nesting import assemble
+from wardlake.plans.documents.entries import flatten_statuses
+from wardlake.plans.documents.migration import room_documents
 from wardlake.runtime import materialize, new_dir
 from wardlake.schemas import FIRST_ENTRY, PATIENT_DOCS, ROOM_DOCS, Table
 from wardlake.sources.json_lines import MALFORMED, as_json, read_json
@@ -40,6 +42,16 @@ def scan_documents(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return assemble(import_collection(spark, out_dir, PATIENT_DOCS), "activities")
 
 
+def scan_room_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the stored rooms and their statuses to `<out_dir>/room_docs.jsonl`.
+
+    Returns the export as read back, flattened to one row per status.
+    """
+    out_dir = out_dir or new_dir(spark, "export")
+    export_collection(room_documents(spark, data_dir), ROOM_DOCS, out_dir)
+    return flatten_statuses(import_collection(spark, out_dir, ROOM_DOCS))
+
+
 def export_collection(documents: DataFrame, collection: Table, folder: str) -> None:
     """Write one line per stored row, replacing an earlier export.
 

@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.times import month_of
 from wardlake.operators.nesting import assemble, gather, heads, nest, unwind
-from wardlake.plans.documents.entries import activity_entry, status_entry, with_room_name
+from wardlake.plans.documents.entries import (
+    activity_entry,
+    flatten_statuses,
+    status_entry,
+    with_room_name,
+)
 from wardlake.runtime import new_dir
-from wardlake.schemas import ACTIVITY_LOG, PATIENT_DOCS, PATIENTS, ROOM_LOG, ROOMS
+from wardlake.schemas import ACTIVITY_LOG, PATIENT_DOCS, PATIENTS, ROOM_DOCS, ROOM_LOG, ROOMS
 from wardlake.sources.tables import read_table, replace_table, require_separate
 
 
@@ -26,6 +31,17 @@ def nest_patients(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return assemble(stored, "activities")
 
 
+def nest_rooms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One document per stored room, with all its statuses embedded; returned flattened."""
+    out_dir = out_dir or new_dir(spark, "documents")
+    return flatten_statuses(replace_table(room_documents(spark, data_dir), out_dir, ROOM_DOCS.name))
+
+
+def room_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    rooms, log = read_table(spark, data_dir, ROOMS), read_table(spark, data_dir, ROOM_LOG)
+    return nest(rooms, log, "room_id", ["log_id"], status_entry(), "statuses")
+
+
 def nest_rooms_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One document per room and month, so that no document keeps growing.
 

@@ -1,4 +1,4 @@
-"""Constraint checks. Each returns the violations, so clean data gives no rows. Nothing is written."""
+"""Constraint checks on a delivery and on the store. They only read."""
 
 from __future__ import annotations
 
@@ -107,3 +107,31 @@ def check_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
         for column in table.columns
         if column in STRICT_MAX_LENGTHS
     )
+
+
+def audit_stored_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each primary and foreign key of the stored tables, how many rows break it.
+
+    Files enforce no keys, so this is the way to find out if something other than the loaders has
+    written to a store. `refers_to` is the parent table, and null for a primary key.
+    """
+
+    def audit(table: Table, parent: Table | None) -> DataFrame:
+        column = (parent or table).key
+        ids = read_table(spark, data_dir, table).groupBy(column).count()
+        if parent is None:
+            broken = F.col(column).isNull() | (F.col("count") > 1)
+        else:
+            listed = read_table(spark, data_dir, parent).select(column).distinct()
+            ids = ids.join(listed.withColumn("listed", F.lit(True)), column, "left")
+            broken = F.col(column).isNotNull() & F.col("listed").isNull()
+        return ids.select(
+            F.lit(table.name).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.lit(parent and parent.name).cast("string").alias("refers_to"),
+            F.sum("count").alias("checked_rows"),
+            F.sum(F.when(broken, F.col("count"))).alias("broken_rows"),
+        )
+
+    keys = ((table, parent) for table in RELATIONAL_TABLES for parent in (None, *table.parents))
+    return stack(audit(*key) for key in keys).fillna(0)

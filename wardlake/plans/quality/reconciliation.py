@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from wardlake.functions.times import epoch_seconds
 from wardlake.operators.nesting import heads
 from wardlake.operators.relational import stack
+from wardlake.plans.reports.catalog import REPORTS
+from wardlake.plans.reports.layouts import COUNT, DocumentLayout, RelationalLayout
+from wardlake.plans.reports.publishing import compute_reports, report_lines
 from wardlake.schemas import ACTIVITY_LOG, PATIENT_DOCS, PATIENTS
 from wardlake.sources.tables import read_table
 
@@ -49,6 +52,21 @@ def reconcile_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reconcile_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the eight reports with its count in either layout, null where it is absent."""
+    layouts = [RelationalLayout(spark, data_dir), DocumentLayout(spark, data_dir)]
+    lines = stack(
+        report_lines(name, result).withColumnRenamed(COUNT, layout.name)
+        for layout in layouts
+        for name, result in compute_reports(layout, list(REPORTS)).items()
+    )
+    return (
+        lines.groupBy("report", "item")
+        .agg(*(F.max(layout.name).alias(f"{layout.name}_count") for layout in layouts))
+        .withColumn("agrees", F.col("relational_count").eqNullSafe(F.col("document_count")))
+    )
+
+
 def _compare_histories(log: DataFrame, documents: DataFrame) -> DataFrame:
     """Count each content on both sides in one aggregate; a join would multiply repeated rows."""
     entries = documents.select("patient_id", F.inline("activities")).select("*", "room.room_id")

@@ -6,3 +6,4 @@ WITH first_mentions AS (
 SELECT room_id, min(room_name) AS room_name, count(*) AS patient_count
 FROM first_mentions
 GROUP BY room_id
+ORDER BY patient_count DESC, room_id NULLS FIRST
