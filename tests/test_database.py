@@ -56,7 +56,7 @@ def test_all_tables_come_back_exactly_also_after_a_rerun(spark, valid_dir, url,
         assert counts[table.name] == original.num_rows
 
 
-def test_a_task_that_is_repeated_after_its_commit_doubles_nothing(spark, valid_dir, url, monkeypatch):
+def test_a_task_repeated_after_its_commit_doubles_nothing(spark, valid_dir, url, monkeypatch):
     database, rooms = Database(spark, url), read_table(spark, valid_dir, schemas.ROOMS)
     database.create_if_absent(schemas.ROOMS)
 

@@ -54,7 +54,8 @@ def test_unreadable_times_give_null(spark):
 
 
 def test_formatted_times_parse_back(spark):
-    forms = ["%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%I:%M:%S %p", "%m/%d/%Y %H:%M:%S", "%m/%d/%Y %I:%M:%S %p"]
+    dates, clocks = ["%Y-%m-%d ", "%Y-%m-%dT", "%m/%d/%Y "], ["%H:%M:%S", "%I:%M:%S %p"]
+    forms = [date + clock for date in dates for clock in clocks]
     chance = random.Random(1)
     times = [at("1999-01-01") + timedelta(seconds=chance.randrange(10**9)) for _ in range(500)]
     expected = {time.strftime(form): time for time in times for form in forms}

@@ -94,7 +94,7 @@ def test_quantiles_match_numpy(spark, hot_rows):
 
 @pytest.mark.parametrize("limit", [20, 10_000])
 def test_nesting_keeps_every_entry_in_order_and_rows_bounded(spark, skewed, limit):
-    parents = spark.createDataFrame([(1, "hot"), (2, None), (99, "idle")], "key bigint, name string")
+    parents = spark.createDataFrame([(1, "hot"), (2, None), (99, "idle")], ["key", "name"])
     with configured(spark, {settings.DOCUMENT_ENTRIES: limit, settings.HOT_GROUP_ROWS: 5}):
         stored = nest(parents, skewed, "key", ["place"], F.col("place"), "places").cache()
     expected = [

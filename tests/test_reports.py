@@ -13,7 +13,7 @@ from wardlake.plans.reports.catalog import REPORTS
 from wardlake.plans.reports.layouts import DocumentLayout, RelationalLayout
 from wardlake.plans.reports.publishing import publish_reports, publish_reports_docs
 
-RANKED = [name for name in JOBS if name.startswith(("most_", "least_"))] + ["patients_per_room_docs"]
+RANKED = [name for name in JOBS if name.startswith(("most_", "least_", "patients_per_room_docs"))]
 
 
 def published_text(folder):

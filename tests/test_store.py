@@ -13,7 +13,7 @@ from wardlake.plans.ingest.appending import append_delivery, load_room_log
 from wardlake.plans.ingest.merging import merge_new_activities, upsert_patients
 from wardlake.plans.quality.constraints import audit_stored_keys
 from wardlake.plans.quality.strict_schema import STRICT_NAMES, migrate_to_strict_schema
-from wardlake.sources.store import StoreAppend
+from wardlake.sources.store import StoreAppend, StoreBusy
 
 
 class Stopped(Exception):
@@ -70,16 +70,22 @@ def test_restarts_after_stops_store_no_row_twice(spark, odd_dir, loaded, tmp_pat
         if writes_allowed == 1:
             assert contents(tmp_path, schemas.LOG_TABLES) == contents(odd_dir, schemas.LOG_TABLES)
 
+    with pytest.raises(StoreBusy):
+        load_room_log(spark, write_tables(tmp_path / "next", sheets_only(1)), str(tmp_path))
+
     store, receipt = loaded
+    log_files = set(tmp_path.glob("*_log.parquet/*/*.parquet"))
     assert bag(append_delivery(spark, odd_dir, str(tmp_path))) == bag(receipt)
     assert contents(tmp_path) == contents(store)
+    assert set(tmp_path.glob("*_log.parquet/*/*.parquet")) == log_files
 
 
 def test_deliveries_build_on_each_other_and_a_resent_one_is_ignored(spark, tmp_path):
     store = str(tmp_path / "store")
     receipt = bag(append_delivery(spark, write_tables(tmp_path / "first", sheets_only(1)), store))
     after_first = {t: tuples(query(store, f"FROM {t.name}")) for t in schemas.RELATIONAL_TABLES}
-    expected = defined_result("append_delivery", write_tables(tmp_path, after_first | sheets_only(2)))
+    plain_copy = write_tables(tmp_path / "copy", after_first | sheets_only(2))
+    expected = defined_result("append_delivery", plain_copy)
     second = append_delivery(spark, write_tables(tmp_path / "second", sheets_only(2)), store)
     assert bag(second) == bag(expected)
     assert {row.broken_rows for row in audit_stored_keys(spark, store).collect()} == {0}

@@ -71,7 +71,8 @@ def test_cells_are_typed_and_placed(spark, tmp_path):
         "unplaced": package("<row/><row><c/><c><v>3</v></c></row>"),
     }
     expected = [("cases", n, 2, "h", *value) for n, (_, value) in enumerate(cases, 2) if value]
-    expected += [("1904", 3, 28, None, None, None, GAP_TIME), ("unplaced", 2, 2, None, None, 3, None)]
+    expected.append(("1904", 3, 28, None, None, None, GAP_TIME))
+    expected.append(("unplaced", 2, 2, None, None, 3.0, None))
     assert bag(scan_excel(spark, as_table(tmp_path, files))) == bag(expected)
 
 
@@ -197,7 +198,7 @@ def test_workbooks_load_like_the_same_rows_in_sheets(spark, tmp_path, twin_deliv
     outcomes = tuples(defined_result("append_delivery", sheets))
 
     def table_counts(prefix):
-        loaded = [outcome == "loaded" for sheet, _, outcome, _ in outcomes if sheet.startswith(prefix)]
+        loaded = [row[2] == "loaded" for row in outcomes if row[0].startswith(prefix)]
         return sum(loaded), len(loaded) - sum(loaded), 0
 
     def span(times):
@@ -224,7 +225,7 @@ def test_a_clean_delivery_gives_the_same_reports_in_both_layouts(spark, tmp_path
     activities = [[n % 4, n % 3, at(f"2024-03-{10 + n // 5}"), "Llegada"] for n in range(7)]
     files = {
         "Pacientes.xlsx": workbook([PATIENT_HEADERS, *([n, n * 17, "Mujer"] for n in range(6))]),
-        "Habitaciones.xlsx": workbook([["idHabitacion", "nombre"], *([n, "Sala"] for n in range(4))]),
+        "Habitaciones.xlsx": workbook([["idHabitacion", "nombre"], *enumerate("AABC")]),
         "LogActividades1.xlsx": workbook([ACTIVITY_HEADERS, *activities]),
     }
     out = tmp_path / "out"

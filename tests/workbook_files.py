@@ -54,7 +54,10 @@ def workbook(rows, from_1904=False, shared=True, extra_strings=""):
 
 def package(sheet_data, strings="", from_1904=False):
     custom = {164 + index: code for index, code in enumerate(FORMATS) if isinstance(code, str)}
-    codes = "".join(f'<numFmt numFmtId="{n}" formatCode={quoteattr(c)}/>' for n, c in custom.items())
+    codes = "".join(
+        f'<numFmt numFmtId="{number}" formatCode={quoteattr(code)}/>'
+        for number, code in custom.items()
+    )
     ids = [164 + index if isinstance(code, str) else code for index, code in enumerate(FORMATS)]
     styles = "".join(f'<xf numFmtId="{number}"/>' for number in ids)
     parts = {

@@ -28,7 +28,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wardlake", description="Clinic operations data on Spark.")
+    parser = argparse.ArgumentParser(prog="wardlake", description="Clinic data jobs on Spark.")
     jobs = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         text = inspect.getdoc(job)

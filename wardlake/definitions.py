@@ -1,7 +1,7 @@
 """The SQL files that state, independently of Spark, what each job returns.
 
 They are written for DuckDB over views named after the tables, and the tests compare every job with
-its file. A line `-- uses: a, b` makes the results of `a.sql` and `b.sql` available under those names.
+its file. A line `-- uses: a, b` lets a file select from the results of `a.sql` and `b.sql`.
 """
 
 from __future__ import annotations

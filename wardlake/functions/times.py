@@ -45,11 +45,12 @@ def parse_time(text: Column) -> Column:
 
 
 def _written_time(text: Column) -> Column:
+    """Rewrite well-formed text for Spark's cast, which then only has to refuse impossible dates."""
     year_first = F.regexp_replace(text, _SLASHED_DATE, "$5-$2$3-$1$4")
     morning = F.rtrim(F.regexp_replace(year_first, _TWELVE_O_CLOCK, "0"), F.lit(" AaPpMm"))
-    afternoon_hours = F.when(F.lower(text).endswith("pm"), 12).otherwise(0)
+    afternoon_hours = F.when(text.contains("P") | text.contains("p"), 12).otherwise(0)
     return F.when(
-        F.lower(text).endswith("m"),
+        text.endswith("M") | text.endswith("m"),
         morning.try_cast("timestamp_ntz") + F.make_dt_interval(hours=afternoon_hours),
     ).otherwise(year_first.try_cast("timestamp_ntz"))
 

@@ -60,7 +60,8 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("a", "b"):
-        edges = edges.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
+        edges = edges.withColumnRenamed(end, "node").join(leaders.toDF("node", end), "node")
+        edges = edges.drop("node")
     return _undirected(edges.where(F.col("a") != F.col("b")))
 
 

@@ -9,11 +9,12 @@ and `first_entry` tells where in the list, from 1, that stretch begins. Nothing
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.ordered import OrderedGroups
+from wardlake.operators.numbering import number_rows
 from wardlake.operators.relational import null_safe_join
 from wardlake.runtime import materialize
 from wardlake.schemas import FIRST_ENTRY
@@ -21,57 +22,63 @@ from wardlake.settings import DOCUMENT_ENTRIES
 
 
 def nest(
-    parents: DataFrame, children: DataFrame, key: str, order: Sequence[str], entry: Column, into: str
+    parents: DataFrame,
+    children: DataFrame,
+    key: str,
+    order: Sequence[str],
+    entry: Column,
+    into: str,
 ) -> DataFrame:
     """One document per parent, with `entry` of each of its children listed in `order` as `into`.
 
     A parent without children gets an empty list. Children without a parent are left out.
     """
-    entries = _entries(children.where(F.col(key).isNotNull()), [key], order, entry)
-    whole, parts, split_keys = _lists(entries, [key], order, into)
-    ordinary = parents if parts is None else parents.join(split_keys, key, "left_anti")
+    whole, split = _lists(children.where(F.col(key).isNotNull()), [key], order, entry, into)
+    ordinary = parents.join(split.keys, key, "left_anti") if split else parents
     documents = ordinary.join(whole, key, "left").withColumn(into, F.coalesce(into, F.array()))
-    if parts is None:
+    if not split:
         return documents
-    split_parents = materialize(parents.join(split_keys, key, "left_semi"))
-    return documents.unionByName(parts.join(split_parents, key))
+    split_parents = materialize(parents.join(split.keys, key, "left_semi"))
+    return documents.unionByName(split.stretches.join(split_parents, key))
 
 
 def gather(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], entry: Column, into: str
 ) -> DataFrame:
     """One document per value of `keys` that occurs, with `entry` listed in `order` as `into`."""
-    whole, parts, _ = _lists(_entries(rows, keys, order, entry), keys, order, into)
-    return whole if parts is None else whole.unionByName(parts)
+    whole, split = _lists(rows, keys, order, entry, into)
+    return whole.unionByName(split.stretches) if split else whole
 
 
-def _entries(rows: DataFrame, keys: Sequence[str], order: Sequence[str], entry: Column) -> DataFrame:
-    return rows.select(*keys, *order, entry.alias("_entry"))
+class _SplitLists(NamedTuple):
+    keys: DataFrame
+    stretches: DataFrame
 
 
 def _lists(
-    entries: DataFrame, keys: Sequence[str], order: Sequence[str], into: str
-) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
-    """The lists that fit one row; and if others exist, their stretches and their keys."""
-    limit = DOCUMENT_ENTRIES.get(entries.sparkSession)
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], entry: Column, into: str
+) -> tuple[DataFrame, _SplitLists | None]:
+    """The lists that fit one row, and the others if there are any. Sizes are counted first."""
+    limit = DOCUMENT_ENTRIES.get(rows.sparkSession)
+    entries = rows.select(*keys, *order, entry.alias("_entry"))
     in_order = F.sort_array(F.collect_list(F.struct(*order, "_entry")))["_entry"].alias(into)
-
-    def whole_lists(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(in_order, F.lit(None).cast("bigint").alias(FIRST_ENTRY))
+    unsplit = F.lit(None).cast("bigint").alias(FIRST_ENTRY)
 
     oversize = entries.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
     if oversize.isEmpty():
-        return whole_lists(entries), None, None
+        return entries.groupBy(*keys).agg(in_order, unsplit), None
 
     oversize = materialize(oversize)
-    ranked = (
-        OrderedGroups.of(null_safe_join(entries, oversize, keys, "left_semi"), keys, order)
-        .with_running_sum("_rank", F.lit(1))
-        .rows()
+    short, long = (null_safe_join(entries, oversize, keys, how) for how in ("anti", "semi"))
+    numbered = number_rows(long, [*keys, *order], "_number")
+    starts = materialize(numbered.groupBy(*keys).agg(F.min("_number").alias("_start")))
+    offset = F.col("_number") - F.col("_start")
+    stretches = (
+        null_safe_join(numbered, starts, keys, "inner")
+        .groupBy(*keys, (offset - offset % limit + 1).alias(FIRST_ENTRY))
+        .agg(in_order)
     )
-    stretch_start = F.col("_rank") - (F.col("_rank") - 1) % limit
-    parts = ranked.groupBy(*keys, stretch_start.alias(FIRST_ENTRY)).agg(in_order)
-    return whole_lists(null_safe_join(entries, oversize, keys, "left_anti")), parts, oversize
+    return short.groupBy(*keys).agg(in_order, unsplit), _SplitLists(oversize, stretches)
 
 
 def list_start() -> Column:

@@ -26,7 +26,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     edges = materialize(edges.select("source", "target", "weight"))
     if edges.count() <= TASK_GRAPH_EDGES.get(edges.sparkSession):
         return _iterate_in_task(edges, damping, steps)
-    return _iterate_with_joins(edges, damping, steps, tolerance)
+    return _iterate_by_joins(edges, damping, steps, tolerance)
 
 
 def _iterate_in_task(edges: DataFrame, damping: float, steps: int) -> DataFrame:
@@ -48,7 +48,7 @@ def _iterate_in_task(edges: DataFrame, damping: float, steps: int) -> DataFrame:
     return edges.coalesce(1).mapInArrow(rank, "node bigint, in_weight bigint, score double")
 
 
-def _iterate_with_joins(edges: DataFrame, damping: float, steps: int, tolerance: float) -> DataFrame:
+def _iterate_by_joins(edges: DataFrame, damping: float, steps: int, tolerance: float) -> DataFrame:
     ends = edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, sent, got)")
     nodes = materialize(
         ends.groupBy("node").agg(F.sum("got").alias("in_weight"), F.sum("sent").alias("out_weight"))

@@ -10,7 +10,7 @@ from wardlake.runtime import new_dir
 from wardlake.schemas import ACTIVITY_LOG, RELATIONAL_TABLES, Table
 from wardlake.sources.database import Database
 from wardlake.sources.store import fingerprint
-from wardlake.sources.tables import read_table, replace_table
+from wardlake.sources.tables import read_table, replace_table, require_separate
 
 JDBC_SETTINGS = "spark.wardlake.jdbc."
 
@@ -33,12 +33,13 @@ def database_round_trip(
     started again. All four tables are read back into `out_dir`. Database errors are raised, and so
     is any difference in a table's row count or content.
     """
-    database = open_database(spark, url, connections)
+    database, out_dir = open_database(spark, url, connections), out_dir or new_dir(spark, "tables")
+    require_separate(spark, data_dir, out_dir)
     for table in RELATIONAL_TABLES:
         database.create_if_absent(table)
         database.append(table, read_table(spark, data_dir, table))
 
-    received = _extract(database, out_dir or new_dir(spark, "tables"))
+    received = _extract(database, out_dir)
     for table, rows in received.items():
         sent, found = fingerprint([read_table(spark, data_dir, table)]), fingerprint([rows])
         if sent != found:
@@ -49,7 +50,7 @@ def database_round_trip(
 def extract_database(
     spark: SparkSession, data_dir: str, url: str | None = None, connections: int = 8
 ) -> DataFrame:
-    """Copy a database's four tables to `data_dir`, where all jobs can use them; count their rows."""
+    """Copy a database's four tables to `data_dir` for the other jobs, and count their rows."""
     return stack(
         rows.select(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
         for table, rows in _extract(open_database(spark, url, connections), data_dir).items()

@@ -22,8 +22,8 @@ from wardlake.plans.documents.entries import (
 )
 from wardlake.plans.ingest.admission import accepted, judge_log, judge_parents, refused
 from wardlake.plans.ingest.sheets import stage_sheets
-from wardlake.plans.ingest.staging import SOURCE_ORDER, Delivery, last_per_key
-from wardlake.runtime import materialize, new_dir
+from wardlake.plans.ingest.staging import SOURCE_ORDER, Delivery, first_per_key, last_per_key
+from wardlake.runtime import materialize, new_dir, together
 from wardlake.schemas import ACTIVITY_LOG, PATIENT_DOCS, PATIENTS, ROOM_DOCS, ROOM_LOG, ROOMS, Table
 from wardlake.sources.tables import quarantine_dir, replace_table
 
@@ -66,19 +66,20 @@ def _load_from_sheets(
 def build_collection(collection: Collection, delivery: Delivery, out_dir: str) -> DataFrame:
     """Write the collection and its quarantine in place of earlier ones; return the stored rows."""
     parent, name = collection.parent, collection.documents.name
-    parents = materialize(judge_parents(delivery[parent], parent, limits={}))
+    parents = judge_parents(delivery[parent], parent, limits={})
     log = judge_log(delivery[collection.log], known={})
-    replace_table(stack([refused(parents), refused(log)]), quarantine_dir(out_dir), name)
-
-    children = accepted(log)
-    if collection is PATIENT_COLLECTION:
-        children = with_room_name(children, materialize(last_per_key(delivery[ROOMS], ROOMS)))
-    documents = nest(
-        accepted(parents).select(*parent.columns),
-        children,
-        parent.key,
-        SOURCE_ORDER,
-        collection.entry(),
-        into=collection.field,
-    )
-    return replace_table(documents, out_dir, name)
+
+    def write_quarantine() -> DataFrame:
+        return replace_table(stack([refused(parents), refused(log)]), quarantine_dir(out_dir), name)
+
+    def write_documents() -> DataFrame:
+        children = accepted(log)
+        if collection is PATIENT_COLLECTION:
+            children = with_room_name(children, materialize(last_per_key(delivery[ROOMS], ROOMS)))
+        owners = first_per_key(delivery[parent], parent)
+        entry = collection.entry()
+        documents = nest(owners, children, parent.key, SOURCE_ORDER, entry, collection.field)
+        return replace_table(documents, out_dir, name)
+
+    stored, _ = together(log.sparkSession, write_documents, write_quarantine)
+    return stored

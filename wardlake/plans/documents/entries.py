@@ -10,7 +10,7 @@ from wardlake.schemas import UNKNOWN_ROOM
 
 
 def with_room_name(log: DataFrame, rooms: DataFrame) -> DataFrame:
-    """Add `room_name`: that of a listed room, even if it is null, or else the unknown-room label."""
+    """Add `room_name`: that of a listed room, even if null, or else the unknown-room label."""
     listed = rooms.select("room_id", "room_name", F.lit(True).alias("_listed"))
     name = F.when(F.col("_listed"), F.col("room_name")).otherwise(UNKNOWN_ROOM)
     return log.join(listed, "room_id", "left").withColumn("room_name", name).drop("_listed")

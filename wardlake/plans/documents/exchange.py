@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators.nesting import assemble
@@ -42,7 +42,9 @@ def scan_documents(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return assemble(import_collection(spark, out_dir, PATIENT_DOCS), "activities")
 
 
-def scan_room_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def scan_room_documents(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Export the stored rooms and their statuses to `<out_dir>/room_docs.jsonl`.
 
     Returns the export as read back, flattened to one row per status.
@@ -57,11 +59,7 @@ def export_collection(documents: DataFrame, collection: Table, folder: str) -> N
 
     Only the lines of a split document carry a `first_entry` field.
     """
-    fields = _EXCHANGED_FIELDS[collection].items()
-    # A cast renames nested fields by position, and keeps null lists, entries and rooms null.
-    record = F.struct(
-        *(F.col(own).cast(kind).alias(name) for own, (name, kind) in zip(collection.columns, fields))
-    )
+    record = F.struct(*_translate(collection.columns, _EXCHANGED_FIELDS[collection]))
     line = F.when(F.col(FIRST_ENTRY).isNull(), as_json(record.dropFields(FIRST_ENTRY)))
     lines = documents.select(line.otherwise(as_json(record)))
     lines.write.mode("overwrite").text(_export_path(folder, collection))
@@ -74,9 +72,12 @@ def import_collection(spark: SparkSession, folder: str, collection: Table) -> Da
     lines = materialize(read_json(spark, _export_path(folder, collection), exchanged))
     misfits = lines.where(F.col(MALFORMED).isNotNull()).select(MALFORMED)
     replace_table(misfits, quarantine_dir(folder), f"{collection.name}_lines")
-    return lines.where(F.col(MALFORMED).isNull()).select(
-        *(F.col(name).cast(kind).alias(own) for name, (own, kind) in zip(fields, collection.columns.items()))
-    )
+    return lines.where(F.col(MALFORMED).isNull()).select(*_translate(fields, collection.columns))
+
+
+def _translate(source: dict[str, str], target: dict[str, str]) -> list[Column]:
+    """Rename by position. A cast does so for nested fields, and keeps null lists and rooms null."""
+    return [F.col(old).cast(target[new]).alias(new) for old, new in zip(source, target)]
 
 
 def _export_path(folder: str, collection: Table) -> str:

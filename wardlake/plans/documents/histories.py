@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.operators.relational import as_lookup
 from wardlake.plans.documents.entries import with_room_name
 from wardlake.plans.ingest.admission import distinct_ids
 from wardlake.plans.ingest.sheets import stage_sheets
@@ -14,7 +15,7 @@ from wardlake.sources.tables import read_table
 
 def lookup_patient_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored activities, with room names, of the patients listed in the patient sheet."""
-    wanted = distinct_ids(PATIENTS, stage_sheets(spark, data_dir, PATIENTS))
+    wanted = as_lookup(distinct_ids(PATIENTS, stage_sheets(spark, data_dir, PATIENTS)))
     log = read_table(spark, data_dir, ACTIVITY_LOG).join(wanted, "patient_id", "left_semi")
     return with_room_name(log, read_table(spark, data_dir, ROOMS)).select(
         "log_id", "patient_id", "room_id", "room_name", "event_ts", "activity"

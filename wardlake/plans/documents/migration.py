@@ -23,10 +23,9 @@ from wardlake.sources.tables import read_table, replace_table, require_separate
 
 def nest_patients(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One document per stored patient, with all their activities embedded in order of entry."""
-    patients, rooms, log = (read_table(spark, data_dir, t) for t in (PATIENTS, ROOMS, ACTIVITY_LOG))
-    documents = nest(
-        patients, with_room_name(log, rooms), "patient_id", ["log_id"], activity_entry(), "activities"
-    )
+    patients, rooms = read_table(spark, data_dir, PATIENTS), read_table(spark, data_dir, ROOMS)
+    log = with_room_name(read_table(spark, data_dir, ACTIVITY_LOG), rooms)
+    documents = nest(patients, log, "patient_id", ["log_id"], activity_entry(), "activities")
     stored = replace_table(documents, out_dir or new_dir(spark, "documents"), PATIENT_DOCS.name)
     return assemble(stored, "activities")
 
@@ -42,13 +41,15 @@ def room_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return nest(rooms, log, "room_id", ["log_id"], status_entry(), "statuses")
 
 
-def nest_rooms_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def nest_rooms_by_month(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """One document per room and month, so that no document keeps growing.
 
     Statuses without a time share a document with a null month, as does the empty list of a room
     without statuses.
     """
-    log = read_table(spark, data_dir, ROOM_LOG).dropna(subset="room_id")
+    log = read_table(spark, data_dir, ROOM_LOG).where(F.col("room_id").isNotNull())
     months = gather(
         log.withColumn("month_start", month_of("event_ts")),
         ["room_id", "month_start"],
@@ -66,13 +67,19 @@ def nest_rooms_by_month(spark: SparkSession, data_dir: str, out_dir: str | None
     return assemble(stored, "statuses").select("room_id", "month_start", "room_name", "statuses")
 
 
-def unwind_patient_docs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def unwind_patient_docs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Flatten the documents into `patients` and `patient_activities`, and return the latter."""
     out_dir = out_dir or new_dir(spark, "tables")
     require_separate(spark, data_dir, out_dir)
     documents = read_table(spark, data_dir, PATIENT_DOCS)
     replace_table(heads(documents).select(*PATIENTS.columns), out_dir, PATIENTS.name)
     activities = unwind(documents, "activities").select(
-        "patient_id", F.col("entry_no").cast("int"), "entry.event_ts", "entry.activity", "entry.room.*"
+        "patient_id",
+        F.col("entry_no").cast("int"),
+        "entry.event_ts",
+        "entry.activity",
+        "entry.room.*",
     )
     return replace_table(activities, out_dir, "patient_activities")

@@ -65,7 +65,8 @@ def _extend_documents(stored: DataFrame, patients: DataFrame, activities: DataFr
         F.col("entry"),
         "activities",
     )
-    return extended.unionByName(untouched.withColumn("activities", F.coalesce("activities", F.array())))
+    never_null = F.coalesce("activities", F.array())
+    return extended.unionByName(untouched.withColumn("activities", never_null))
 
 
 def refresh_embedded_room_names(
@@ -91,9 +92,11 @@ def refresh_embedded_room_names(
         return entry.withField("room", F.coalesce(current(entry), entry["room"]))
 
     changed = F.coalesce(F.array_size(F.filter("activities", is_outdated)), F.lit(0))
-    refreshed = documents.withColumns(
-        {"changed_entries": changed.cast("bigint"), "activities": F.transform("activities", refresh)}
-    ).drop("current_rooms")
+    refreshed = (
+        documents.withColumn("changed_entries", changed.cast("bigint"))
+        .withColumn("activities", F.transform("activities", refresh))
+        .drop("current_rooms")
+    )
     stored = replace_table(refreshed, out_dir, PATIENT_DOCS.name)
     return assemble(stored, "activities", totals=["changed_entries"])
 

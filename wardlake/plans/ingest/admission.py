@@ -44,7 +44,8 @@ def judge_parents(
 ) -> DataFrame:
     """Admit the first faultless row of each id that is not stored; others are 'duplicate_key'."""
     fault = own_fault(table, limits)
-    firsts = staged.where(fault.isNull()).groupBy(table.key).agg(F.min(source_position()).alias("_first"))
+    faultless = staged.where(fault.isNull())
+    firsts = faultless.groupBy(table.key).agg(F.min(source_position()).alias("_first"))
     if stored is not None:
         firsts = firsts.join(stored, table.key, "left_anti")
     duplicate = F.when(~source_position().eqNullSafe(F.col("_first")), "duplicate_key")
@@ -75,8 +76,8 @@ def refuse_orphans(judged: DataFrame, known: Mapping[Table, DataFrame], verdict:
 
 
 def distinct_ids(table: Table, *frames: DataFrame) -> DataFrame:
-    """The ids of `table` that occur in any of `frames`, ready to be joined to a log."""
-    return as_lookup(stack(frame.select(table.key) for frame in frames).dropna().distinct())
+    """The non-null ids of `table` that occur in any of `frames`."""
+    return stack(frame.select(table.key) for frame in frames).dropna().distinct()
 
 
 def admissible_ids(table: Table, stored: DataFrame, staged: DataFrame) -> DataFrame:
@@ -84,10 +85,10 @@ def admissible_ids(table: Table, stored: DataFrame, staged: DataFrame) -> DataFr
     return distinct_ids(table, stored, staged.where(own_fault(table).isNull()))
 
 
-def require_clean(refusals: Mapping[str, DataFrame]) -> None:
+def require_clean(judged: Mapping[str, DataFrame]) -> None:
     """Raise `DeliveryRefused` with the count per target and reason, if anything was refused."""
     reasons = stack(
-        refused(rows).select(F.lit(name).alias("target"), "reason") for name, rows in refusals.items()
+        refused(rows).select(F.lit(name).alias("target"), "reason") for name, rows in judged.items()
     )
     # At most one row per target and rule.
     tally = sorted(reasons.groupBy("target", "reason").count().collect())

@@ -9,6 +9,7 @@ refused rows go to the store's quarantine, and a rerun or restart stores no row
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,15 @@ from wardlake.plans.ingest.admission import (
 )
 from wardlake.plans.ingest.sheets import sheets_fingerprint, stage_sheets
 from wardlake.plans.ingest.staging import SOURCE_ORDER, Delivery
-from wardlake.runtime import for_each, materialize, new_dir
-from wardlake.schemas import ACTIVITY_LOG, PARENT_TABLES, RELATIONAL_TABLES, ROOM_LOG, Table
+from wardlake.runtime import for_each, materialize, new_dir, together
+from wardlake.schemas import (
+    ACTIVITY_LOG,
+    LOG_TABLES,
+    PARENT_TABLES,
+    RELATIONAL_TABLES,
+    ROOM_LOG,
+    Table,
+)
 from wardlake.sources.store import StoreAppend
 
 # What became of every delivered row.
@@ -42,8 +50,9 @@ def append_delivery(
     store = open_store(spark, data_dir, store_dir, "sheets", RELATIONAL_TABLES)
     if not store.is_finished():
         delivery = {table: stage_sheets(spark, data_dir, table) for table in RELATIONAL_TABLES}
-        judged = judge_delivery(store, delivery, RELATIONAL_TABLES)
-        write_judged(store, judged, all_or_nothing)
+        judged = judge_delivery(store, delivery, RELATIONAL_TABLES, all_or_nothing)
+        store.begin()
+        write_judged(store, judged)
         store.append(RECEIPTS, stack(_receipt(rows, table) for table, rows in judged.items()))
         store.finish()
     return store.appended(RECEIPTS)
@@ -69,7 +78,9 @@ def _load_log(
     store = open_store(spark, data_dir, store_dir, log.name, [log])
     if not store.is_finished():
         delivery = {table: stage_sheets(spark, data_dir, table) for table in (log, *log.parents)}
-        write_judged(store, judge_delivery(store, delivery, [log]), all_or_nothing)
+        judged = judge_delivery(store, delivery, [log], all_or_nothing)
+        store.begin()
+        write_judged(store, judged)
         store.finish()
     return store.appended(log)
 
@@ -82,24 +93,35 @@ def open_store(
     return StoreAppend(spark, store_dir or new_dir(spark, "store"), delivery_id, seed_dir=data_dir)
 
 
-def judge_delivery(store: StoreAppend, delivery: Delivery, tables: Sequence[Table]) -> Delivery:
+def judge_delivery(
+    store: StoreAppend, delivery: Delivery, tables: Sequence[Table], all_or_nothing: bool
+) -> Delivery:
     """Give the rows for `tables` their `reason`, and accepted log rows their `log_id`."""
 
     def judge(table: Table) -> DataFrame:
         if table in PARENT_TABLES:
             return materialize(judge_parents(delivery[table], table, store.earlier_rows(table)))
-        judged = judge_log(delivery[table], known_parents(store, delivery, table))
-        start = next_log_id(store, table)
-        return number_rows(judged, SOURCE_ORDER, table.key, start, only=F.col("reason").isNull())
-
-    return for_each(store.spark, tables, judge)
+        known, start = together(
+            store.spark,
+            lambda: known_parents(store, delivery, table),
+            lambda: next_log_id(store, table),
+        )
+        rows = judge_log(delivery[table], known)
+        return number_rows(rows, SOURCE_ORDER, table.key, start, only=F.col("reason").isNull())
+
+    judged = for_each(store.spark, tables, judge)
+    if all_or_nothing:
+        require_clean({table.name: rows for table, rows in judged.items()})
+    return judged
 
 
 def known_parents(store: StoreAppend, delivery: Delivery, log: Table) -> dict[Table, DataFrame]:
-    return {
-        parent: admissible_ids(parent, store.earlier_rows(parent), delivery[parent])
-        for parent in log.parents
-    }
+    """The ids that `log` may cite, written down so that a small set is seen to be small."""
+
+    def ids(parent: Table) -> DataFrame:
+        return materialize(admissible_ids(parent, store.earlier_rows(parent), delivery[parent]))
+
+    return for_each(store.spark, log.parents, ids)
 
 
 def next_log_id(store: StoreAppend, log: Table) -> int:
@@ -107,21 +129,19 @@ def next_log_id(store: StoreAppend, log: Table) -> int:
     return 1 if highest is None else highest + 1
 
 
-def write_judged(store: StoreAppend, judged: Delivery, all_or_nothing: bool = False) -> None:
+def write_judged(store: StoreAppend, judged: Delivery) -> None:
     """Quarantine the refused rows and append the others, parents before the logs that cite them."""
-    if all_or_nothing:
-        require_clean({table.name: rows for table, rows in judged.items()})
 
-    def prepare(table: Table) -> None:
-        store.create_if_absent(table)
+    def quarantine(table: Table) -> None:
         store.quarantine(table.name, refused(judged[table]).drop("log_id"))
 
     def append(table: Table) -> None:
         store.append(table, accepted(judged[table]))
 
-    for_each(store.spark, judged, prepare)
-    for_each(store.spark, [table for table in judged if not table.parents], append)
-    for_each(store.spark, [table for table in judged if table.parents], append)
+    preparations = (store.create_if_absent, quarantine)
+    together(store.spark, *(partial(step, table) for step in preparations for table in judged))
+    for tables in PARENT_TABLES, LOG_TABLES:
+        for_each(store.spark, judged.keys() & tables, append)
 
 
 def _receipt(judged: DataFrame, table: Table) -> DataFrame:

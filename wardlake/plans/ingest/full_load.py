@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from wardlake.plans.ingest.appending import judge_delivery, write_judged
 from wardlake.plans.ingest.workbooks import rows_for, skipped_files, type_rows
 from wardlake.plans.reports.layouts import DocumentLayout, RelationalLayout
 from wardlake.plans.reports.publishing import publish
-from wardlake.runtime import for_each, materialize, new_dir
+from wardlake.runtime import for_each, materialize, new_dir, together
 from wardlake.schemas import RELATIONAL_TABLES, Table
 from wardlake.sources.store import StoreAppend, fingerprint
 from wardlake.sources.tables import read_table
@@ -36,29 +38,18 @@ def load_workbooks(
     store_dir = store_dir or new_dir(spark, "store")
     documents_dir = documents_dir or store_dir
     store = _load(spark, data_dir, store_dir, documents_dir, all_or_nothing)
-    facts = stack(
+    return stack(
         [
-            spark.range(1).select(F.explode(F.lit(_target_names())).alias("target")),
-            *(_table_facts(store, table) for table in RELATIONAL_TABLES),
-            *(_collection_facts(spark, documents_dir, collection) for collection in COLLECTIONS),
+            *(_summarise_table(store, table) for table in RELATIONAL_TABLES),
+            *(_summarise_collection(spark, documents_dir, target) for target in COLLECTIONS),
         ]
     )
-    counts = ["rows_written", "rows_refused", "entries"]
-    return (
-        facts.groupBy("target")
-        .agg(
-            *(F.sum(name).alias(name) for name in counts),
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-        )
-        .fillna(0, counts)
-    )
 
 
 def workbooks_to_reports(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """Load the workbooks into `store_dir`, then publish all reports of both layouts to `out_dir`."""
+    """Load the workbooks into `store_dir`, then publish both layouts' reports to `out_dir`."""
     store_dir = store_dir or new_dir(spark, "store")
     _load(spark, data_dir, store_dir, store_dir, all_or_nothing=False)
     layouts = [RelationalLayout(spark, store_dir), DocumentLayout(spark, store_dir)]
@@ -81,30 +72,38 @@ def _load(
     delivery = {table: rows_for(typed, table) for table in RELATIONAL_TABLES}
     if all_or_nothing:
         require_clean({"files": skipped_files(typed)})
-    write_judged(store, judge_delivery(store, delivery, RELATIONAL_TABLES), all_or_nothing)
-    store.quarantine("files", skipped_files(typed))
-    for_each(spark, COLLECTIONS, lambda target: build_collection(target, delivery, documents_dir))
+    judged = judge_delivery(store, delivery, RELATIONAL_TABLES, all_or_nothing)
+    store.begin()
+    together(
+        spark,
+        lambda: write_judged(store, judged),
+        lambda: store.quarantine("files", skipped_files(typed)),
+        *(partial(build_collection, target, delivery, documents_dir) for target in COLLECTIONS),
+    )
     store.finish()
     return store
 
 
-def _target_names() -> list[str]:
-    return [table.name for table in (*RELATIONAL_TABLES, *(c.documents for c in COLLECTIONS))]
-
-
-def _table_facts(store: StoreAppend, table: Table) -> DataFrame:
-    times = ["event_ts AS first_ts", "event_ts AS last_ts"] if "event_ts" in table.columns else []
-    written = store.appended(table).selectExpr("1 AS rows_written", *times)
-    turned_away = store.refusal_reasons(table.name).selectExpr("1 AS rows_refused")
-    return stack([written, turned_away]).withColumn("target", F.lit(table.name))
+def _summarise_table(store: StoreAppend, table: Table) -> DataFrame:
+    rows = stack([store.appended(table), store.refusal_reasons(table.name)])
+    time = F.col("event_ts") if "event_ts" in table.columns else F.lit(None).cast("timestamp_ntz")
+    return rows.select(
+        F.lit(table.name).alias("target"),
+        F.count_if(F.col("reason").isNull()).alias("rows_written"),
+        F.count("reason").alias("rows_refused"),
+        F.lit(0).cast("bigint").alias("entries"),
+        F.min(time).alias("first_ts"),
+        F.max(time).alias("last_ts"),
+    )
 
 
-def _collection_facts(spark: SparkSession, folder: str, collection: Collection) -> DataFrame:
+def _summarise_collection(spark: SparkSession, folder: str, collection: Collection) -> DataFrame:
     times = F.col(collection.field)["event_ts"]
     return read_table(spark, folder, collection.documents).select(
         F.lit(collection.documents.name).alias("target"),
-        (list_start() == 1).cast("int").alias("rows_written"),
-        F.array_size(times).alias("entries"),
-        F.array_min(times).alias("first_ts"),
-        F.array_max(times).alias("last_ts"),
+        F.count_if(list_start() == 1).alias("rows_written"),
+        F.lit(0).cast("bigint").alias("rows_refused"),
+        F.coalesce(F.sum(F.array_size(times)), F.lit(0)).alias("entries"),
+        F.min(F.array_min(times)).alias("first_ts"),
+        F.max(F.array_max(times)).alias("last_ts"),
     )

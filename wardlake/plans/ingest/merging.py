@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators.numbering import number_rows
-from wardlake.operators.relational import null_safe_join
+from wardlake.operators.relational import as_lookup, stack
 from wardlake.plans.ingest.admission import accepted, judge_log, own_fault, refused
 from wardlake.plans.ingest.appending import known_parents, next_log_id, open_store
 from wardlake.plans.ingest.sheets import stage_sheets
-from wardlake.plans.ingest.staging import last_per_key, source_position
-from wardlake.runtime import materialize, new_dir
+from wardlake.plans.ingest.staging import last_per_key
+from wardlake.runtime import materialize, new_dir, together
 from wardlake.schemas import ACTIVITY_LOG, PATIENTS, ROOMS, Table
 from wardlake.sources.tables import quarantine_dir, read_table, replace_table, require_separate
 
@@ -67,22 +67,36 @@ def merge_new_activities(
         unseen = _unseen_activities(accepted(judged), store.earlier_rows(ACTIVITY_LOG))
         numbered = number_rows(unseen, ["first_copy"], "log_id", next_log_id(store, ACTIVITY_LOG))
 
+        store.begin()
         store.create_if_absent(ACTIVITY_LOG)
-        store.quarantine(ACTIVITY_LOG.name, refused(judged))
-        store.append(ACTIVITY_LOG, numbered)
-        store.append(ACTIVITY_COPIES, numbered.where(F.col("copies") > 1))
+        together(
+            spark,
+            lambda: store.quarantine(ACTIVITY_LOG.name, refused(judged)),
+            lambda: store.append(ACTIVITY_LOG, numbered),
+            lambda: store.append(ACTIVITY_COPIES, numbered.where(F.col("copies") > 1)),
+        )
         store.finish()
     copies = store.appended(ACTIVITY_COPIES)
     return store.appended(ACTIVITY_LOG).join(copies, "log_id", "left").fillna(1, "copies")
 
 
 def _unseen_activities(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    candidates = materialize(
-        delivered.groupBy(*_CONTENT).agg(
-            F.min(source_position()).alias("first_copy"), F.count("*").alias("copies")
+    """Pool both sides and aggregate, which shrinks any number of copies before the shuffle.
+
+    Stored rows are first sieved by a hash of their content. The hashes of an ordinary delivery are
+    small enough for Spark to broadcast, so the stored log is then only scanned, not shuffled.
+    """
+    digest = F.xxhash64(*_CONTENT).alias("digest")
+    alike = stored.select(*_CONTENT, digest).join(
+        as_lookup(delivered.select(digest).distinct()), "digest", "left_semi"
+    )
+    return (
+        stack([delivered, alike])
+        .groupBy(*_CONTENT)
+        .agg(
+            F.min(F.struct("src_idx", "src_row")).alias("first_copy"),
+            F.count("*").alias("copies"),
+            F.count("digest").alias("stored_copies"),
         )
+        .where(F.col("stored_copies") == 0)
     )
-    # The log is probed with the delivery rather than the other way around: a small delivery is
-    # broadcast and the log never shuffled, and a much repeated stored row can be split over tasks.
-    held = null_safe_join(stored.select(*_CONTENT), candidates, _CONTENT, "left_semi").distinct()
-    return null_safe_join(candidates, held, _CONTENT, "left_anti")

@@ -1,17 +1,27 @@
 """Inspecting and staging a delivery that arrives as spreadsheet files.
 
-`data_dir` either holds a `workbooks` table of paths and bytes, or is a tree of the files themselves.
+`data_dir` holds either a `workbooks` table of paths and bytes, or a tree of the files themselves.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.times import parse_time
 from wardlake.plans.ingest.staging import SOURCE_ORDER
 from wardlake.runtime import materialize, new_dir
-from wardlake.schemas import ACTIVITY_LOG, LOG_TABLES, PATIENTS, ROOM_LOG, ROOMS, Table
+from wardlake.schemas import (
+    ACTIVITY_LOG,
+    LOG_TABLES,
+    PATIENTS,
+    RELATIONAL_TABLES,
+    ROOM_LOG,
+    ROOMS,
+    Table,
+)
 from wardlake.sources.tables import replace_table
 from wardlake.sources.workbooks import (
     HEADER_ROW,
@@ -109,8 +119,8 @@ def feeds(table: Table) -> Column:
     return _kind().isin([kind for kind, fed in KINDS.items() if fed is table])
 
 
-def _by_kind(check) -> Column:
-    return F.coalesce(*(F.when(feeds(table), check(table)) for table in dict.fromkeys(KINDS.values())))
+def _by_kind(check: Callable[[Table], Column]) -> Column:
+    return F.coalesce(*(F.when(feeds(table), check(table)) for table in RELATIONAL_TABLES))
 
 
 def _delivered_columns(table: Table) -> list[str]:
@@ -131,7 +141,7 @@ def type_rows(decoded: DataFrame) -> DataFrame:
     Rows of all kinds share this shape, so that a single pass decodes a whole delivery.
     """
     cells = decoded.withColumns({name: cell_under(headers) for name, headers in HEADERS.items()})
-    texts = (cell_text(F.col(name)).alias(name) for name in ("gender", "room_name", "activity", "status"))
+    texts = ("gender", "room_name", "activity", "status")
     return cells.select(
         "file_path",
         F.array_position(F.lit(list(KINDS)), _kind()).cast("int").alias("src_idx"),
@@ -142,7 +152,7 @@ def type_rows(decoded: DataFrame) -> DataFrame:
         cell_whole_number(F.col("age"), "int").alias("age"),
         cell_text(F.col("event_ts")).alias("time_text"),
         cell_time(F.col("event_ts")).alias("event_ts"),
-        *texts,
+        *(cell_text(F.col(name)).alias(name) for name in texts),
     ).withColumn("event_ts", F.coalesce("event_ts", parse_time(F.col("time_text"))))
 
 

@@ -1,4 +1,4 @@
-"""Models learned from the activity log. Predictions come with the outcome, so they can be scored."""
+"""Models learned from the activity log. Predictions come with the outcome, for scoring."""
 
 # The first date that models treat as the future.
 CUTOFF = "2024-10-01"

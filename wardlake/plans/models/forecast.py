@@ -25,7 +25,7 @@ def forecast_room_patients(
 ) -> DataFrame:
     """Every room's forecast and actual number of patients on each of `days` days from `cutoff`.
 
-    The weekday factors are pooled over all rooms, because a single room's are mostly noise. A room's
+    The weekday factors are pooled over all rooms, as a single room's are mostly noise. A room's
     level is an average of its history, in which a day's weight halves every `half_life_days`.
     """
     first_day = F.lit(date.fromisoformat(cutoff))
@@ -58,7 +58,7 @@ def forecast_room_patients(
 
 
 def _weekly_rhythm(history: DataFrame, half_life_days: float) -> tuple[list[float], float]:
-    """The seven factors, from the cutoff's weekday on, and the history's weighted length in days."""
+    """The seven factors, from the cutoff's weekday on, and the history's weighted length."""
     weekdays = (
         history.groupBy(F.pmod("day_no", 7)).agg(F.sum("actual_count"), F.min("day_no")).collect()
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.ages import age_band
@@ -25,9 +25,11 @@ def predict_next_room(
     Each band starts from `smoothing` moves' worth of the room's overall pattern, so it takes
     evidence to depart from that. A room that no earlier move left gets no prediction.
     """
-    ages = read_table(spark, data_dir, PATIENTS).select("patient_id", "age")
+    bands = read_table(spark, data_dir, PATIENTS).select(
+        "patient_id", age_band(F.col("age"), _NO_BAND).alias("band")
+    )
     steps = materialize(moves(read_table(spark, data_dir, ACTIVITY_LOG)).drop("gap_seconds"))
-    steps = steps.join(ages, "patient_id", "left").withColumn("band", age_band(F.col("age"), _NO_BAND))
+    steps = steps.join(bands, "patient_id", "left").fillna(_NO_BAND, "band")
     routes = materialize(_learn_routes(steps.where(F.col("to_ts") < wall_clock(cutoff)), smoothing))
     predicted = F.coalesce(F.try_element_at("next_by_band", F.col("band")), "usual_next")
     return (
@@ -43,21 +45,27 @@ def predict_next_room(
 
 
 def _learn_routes(steps: DataFrame, smoothing: float) -> DataFrame:
-    """Per room: its `usual_next` room, and `next_by_band` for the bands that prefer another."""
+    """Per room: its `usual_next` room, and `next_by_band` where a band's own moves decide."""
     counts = steps.groupBy("from_room_id", "to_room_id", "band").count()
     # These windows run over counts, at most one per destination and band.
-    room, route = Window.partitionBy("from_room_id"), Window.partitionBy("from_room_id", "to_room_id")
-    lower_id = -F.col("to_room_id")
+    room = Window.partitionBy("from_room_id")
+    route = Window.partitionBy("from_room_id", "to_room_id")
     scored = (
         counts.withColumn("departures", F.sum("count").over(room))
         .withColumn("prior", smoothing * F.sum("count").over(route) / F.col("departures"))
-        .withColumn("usual", F.max(F.struct("prior", lower_id, "to_room_id")).over(room))
+        .withColumn("usual_next", _best_by("prior").over(room))
+        .withColumn("usual_prior", F.max("prior").over(room))
         .withColumn("score", F.col("count") + F.col("prior"))
     )
     return (
-        scored.where(F.col("score") > F.col("usual.prior"))
-        .groupBy("from_room_id", F.col("usual.to_room_id").alias("usual_next"), "band")
-        .agg(F.max_by("to_room_id", F.struct("score", lower_id)).alias("next"))
+        scored.where(F.col("score") > F.col("usual_prior"))
+        .groupBy("from_room_id", "usual_next", "band")
+        .agg(_best_by("score").alias("next"))
         .groupBy("from_room_id", "usual_next")
         .agg(F.map_from_entries(F.collect_list(F.struct("band", "next"))).alias("next_by_band"))
     )
+
+
+def _best_by(score: str) -> Column:
+    """The destination with the highest `score`; ties go to the lower id."""
+    return F.min_by("to_room_id", F.struct(-F.col(score), "to_room_id"))

@@ -23,7 +23,7 @@ _TRAINING_PERIODS = 3
 def predict_patient_return(
     spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, horizon_days: int = 90
 ) -> DataFrame:
-    """For each patient seen before `cutoff`: the chance of a return within the horizon, and the fact.
+    """For each patient seen before `cutoff`: the chance and the fact of a return in the horizon.
 
     A logistic regression learns from earlier dates whose outcomes were all known by the cutoff,
     using how often, how long and how recently a patient had been coming, and their age.

@@ -14,6 +14,7 @@ from wardlake.sources.tables import read_table
 
 _PLAUSIBLE_AGES = (0, 120)
 _PROFILE = ["age", "active_days", "room_count"]
+_MAX_STARTS = 20
 
 
 def patient_segments(
@@ -65,12 +66,13 @@ def _fit_centres(
         return [[0.0] * len(point)]
 
     training = profiles.withColumn("features", array_to_vector(F.array(*point)))
-    while True:
-        model = KMeans(k=segments, weightCol="count", maxIter=100, tol=1e-3, seed=seed).fit(training)
-        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
+    # K-means can, rarely, leave a cluster empty; another start avoids that.
+    for attempt in range(_MAX_STARTS):
+        k_means = KMeans(k=segments, weightCol="count", maxIter=100, tol=1e-3, seed=seed + attempt)
+        model = k_means.fit(training)
+        if all(model.summary.clusterSizes):
             return sorted(centre.tolist() for centre in model.clusterCenters())
-        # K-means can, rarely, leave a cluster empty; another start avoids that.
-        seed += 1
+    raise RuntimeError(f"Found no {segments} non-empty segments in {_MAX_STARTS} starts.")
 
 
 def _nearest(point: list[Column], centres: list[list[float]]) -> Column:

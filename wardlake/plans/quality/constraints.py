@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.operators.relational import stack
+from wardlake.operators.relational import as_lookup, stack
 from wardlake.plans.ingest.admission import distinct_ids
 from wardlake.plans.ingest.sheets import STAGED_NAMES, stage_sheets
 from wardlake.schemas import (
@@ -53,7 +53,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         return (
             stack(stage_sheets(spark, data_dir, log) for log in LOG_TABLES if parent in log.parents)
             .where(F.col(parent.key).isNotNull())
-            .join(existing, parent.key, "left_anti")
+            .join(as_lookup(existing), parent.key, "left_anti")
             .select(
                 "sheet",
                 "src_row",

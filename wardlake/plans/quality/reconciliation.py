@@ -70,10 +70,10 @@ def reconcile_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def _compare_histories(log: DataFrame, documents: DataFrame) -> DataFrame:
     """Count each content on both sides in one aggregate; a join would multiply repeated rows."""
     entries = documents.select("patient_id", F.inline("activities")).select("*", "room.room_id")
-    both = stack([log.withColumn("in_log", F.lit(True)), entries.withColumn("in_log", F.lit(False))])
     return (
-        both.groupBy("patient_id", epoch_seconds(F.col("event_ts")), "room_id", "activity")
-        .agg(F.count_if("in_log").alias("rows"), F.count_if(~F.col("in_log")).alias("entries"))
+        stack([log, entries])
+        .groupBy("patient_id", epoch_seconds(F.col("event_ts")), "room_id", "activity")
+        .agg(F.count("log_id").alias("rows"), F.count_if(F.isnull("log_id")).alias("entries"))
         .groupBy("patient_id")
         .agg(
             F.sum("rows").alias("log_rows"),

@@ -17,6 +17,9 @@ from wardlake.sources.tables import read_table
 
 COUNT = "patient_count"
 
+# A document that is stored as several rows still counts once.
+_DOCUMENT_COUNT = f"count_if(split_patient IS NULL) + count(DISTINCT split_patient) AS {COUNT}"
+
 
 @dataclass(frozen=True)
 class Layout(ABC):
@@ -68,11 +71,9 @@ class RelationalLayout(Layout):
     def by_room(self, include_unused: bool = False) -> DataFrame:
         # Counting before the join leaves it one row per room to handle.
         counts = self._attended(F.col("room_id"))
-        return (
-            self._read(ROOMS)
-            .join(counts, "room_id", "left" if include_unused else "inner")
-            .fillna(0, COUNT)
-        )
+        if include_unused:
+            return self._read(ROOMS).join(counts, "room_id", "left").fillna(0, COUNT)
+        return self._read(ROOMS).join(counts, "room_id")
 
     def by_day(self) -> DataFrame:
         return self._attended(day_of("event_ts").alias("visit_date"))
@@ -93,39 +94,30 @@ class DocumentLayout(Layout):
 
     def by_room(self) -> DataFrame:
         """A room is labelled with the least of the names that documents first give it."""
-        histories = self._histories(ids="activities.room.room_id", names="activities.room.room_name")
-        room_id = F.col("room_id")
-        first_place = F.coalesce(
-            F.array_position("ids", room_id), F.array_position(F.transform("ids", F.isnull), True)
+        first_place = """coalesce(
+            array_position(ids, room_id), array_position(transform(ids, id -> id IS NULL), true)
+        )"""
+        return (
+            self._histories(ids="room.room_id", names="room.room_name")
+            .selectExpr("*", "explode(array_distinct(ids)) AS room_id")
+            .selectExpr("room_id", "split_patient", f"get(names, {first_place} - 1) AS name")
+            .groupBy("room_id")
+            .agg(F.min("name").alias("room_name"), F.expr(_DOCUMENT_COUNT))
         )
-        rooms = histories.withColumn("room_id", F.explode(F.array_distinct("ids")))
-        # Two hash aggregates shrink the rows before `min` on text, which needs a sort.
-        spellings = rooms.groupBy(
-            "room_id", "split_patient", F.get("names", first_place - 1).alias("room_name")
-        ).count()
-        return spellings.groupBy("room_id").agg(F.min("room_name").alias("room_name"), _documents())
 
     def by_day(self) -> DataFrame:
         """Dates are `yyyy-MM-dd` text here, as document stores have no date type."""
-        days = F.explode(F.array_distinct(F.col("times").cast("array<date>"))).alias("visit_date")
         return (
-            self._histories(times="activities.event_ts")
-            .select("split_patient", days, F.lit(1).alias("count"))
+            self._histories(times="event_ts")
+            .selectExpr("*", "explode(array_distinct(CAST(times AS array<date>))) AS visit_date")
             .groupBy("visit_date")
-            .agg(_documents())
-            .withColumn("visit_date", F.col("visit_date").cast("string"))
+            .agg(F.expr(_DOCUMENT_COUNT))
+            .selectExpr("CAST(visit_date AS string)", COUNT)
         )
 
     def _histories(self, **fields: str) -> DataFrame:
         """Only the named leaves of each history, so that the scan skips the activity texts."""
-        split_patient = F.when(F.col(FIRST_ENTRY).isNotNull(), F.col("patient_id"))
-        return self._read(PATIENT_DOCS).select(
-            split_patient.alias("split_patient"),
-            *(F.col(path).alias(name) for name, path in fields.items()),
+        return self._read(PATIENT_DOCS).selectExpr(
+            f"CASE WHEN {FIRST_ENTRY} IS NOT NULL THEN patient_id END AS split_patient",
+            *(f"activities.{path} AS {name}" for name, path in fields.items()),
         )
-
-
-def _documents() -> Column:
-    """The number of documents in a group: one stored as several rows still counts once."""
-    whole = F.sum(F.when(F.col("split_patient").isNull(), F.col("count")).otherwise(0))
-    return (whole + F.count_distinct("split_patient")).alias(COUNT)

@@ -76,13 +76,17 @@ def room_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     patients = F.when(F.grouping("room_id") == 1, F.count_if("is_first")).otherwise(F.count("*"))
     return (
         read_table(spark, data_dir, ACTIVITY_LOG)
-        .join(read_table(spark, data_dir, ROOMS), "room_id", "left_semi")
         .groupBy("room_id", "patient_id")
         .count()
+        .join(read_table(spark, data_dir, ROOMS), "room_id")
         .join(banded_patients(spark, data_dir), "patient_id")
         .withColumn("is_first", F.col("room_id") == first_room)
         .rollup("room_id", "age_band", "gender")
-        .agg(grain.alias("grain"), patients.alias("patient_count"), F.sum("count").alias("activity_count"))
+        .agg(
+            grain.alias("grain"),
+            patients.alias("patient_count"),
+            F.sum("count").alias("activity_count"),
+        )
         .select("grain", "room_id", "age_band", "gender", "patient_count", "activity_count")
     )
 
@@ -115,9 +119,9 @@ def daily_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.array(F.min("event_ts"), F.max("event_ts")).alias("ends"))
     )
     instants = materialize(
-        presence.select("visit_date", F.posexplode("ends").alias("end", "instant"))
+        presence.select("visit_date", F.posexplode("ends").alias("leaves", "instant"))
         .groupBy("visit_date", "instant")
-        .agg(F.count_if(F.col("end") == 0).alias("came"), F.count_if(F.col("end") == 1).alias("went"))
+        .agg(F.sum(1 - F.col("leaves")).alias("came"), F.sum("leaves").alias("went"))
     )
     peak = F.min(F.struct((-F.col("present")).alias("negated"), "instant"))
     return (

@@ -29,7 +29,8 @@ def approx_rolling_patients(spark: SparkSession, data_dir: str, days: int = 30)
 
     The log is read once into a sketch per room and day, and the window merges those.
     """
-    recent = Window.partitionBy("room_id").orderBy(F.unix_date("visit_date")).rangeBetween(1 - days, 0)
+    calendar = Window.partitionBy("room_id").orderBy(F.unix_date("visit_date"))
+    recent = calendar.rangeBetween(1 - days, Window.currentRow)
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch").over(recent))
     return (
         dated(read_table(spark, data_dir, ACTIVITY_LOG))

@@ -48,8 +48,9 @@ def room_stay_times(
         .groupBy("patient_id", "room_id", "stay_id")
         .agg(seconds_between(F.min("event_ts"), F.max("event_ts")).alias("seconds"))
     )
+    lengths = materialize(stays.groupBy("room_id", "seconds").count())
     quantiles = {"med_seconds": 0.5, "p90_seconds": 0.9}
-    return describe(stays, ["room_id"], F.col("seconds"), quantiles).select(
+    return describe(lengths, ["room_id"], F.col("seconds"), quantiles, F.col("count")).select(
         "room_id",
         F.col("value_count").alias("stay_count"),
         F.col("mean").alias("avg_seconds"),

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,6 +22,8 @@ from wardlake.sources import files
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_scoped_scratch: ContextVar[list[str]] = ContextVar("scoped_scratch")
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`."""
@@ -45,30 +48,38 @@ def new_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table in the shared folder, and read from there.
+    """Compute `rows` once into a new scratch table in the shared folder, and read from there.
 
     The table outlives any executor, later steps read only the columns they need, and the planner
     sees its true size when it decides on a broadcast. It is removed when the application ends.
     """
     spark = rows.sparkSession
     path = new_dir(spark, "scratch")
-    rows.write.parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
     filesystem, written = files.locate(spark, path)
     filesystem.deleteOnExit(written)
+    _scoped_scratch.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for several actions. Lineage stays, so a lost executor's part is recomputed."""
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block at its end, for applications that run on."""
+    made_here: list[str] = []
+    token = _scoped_scratch.set(made_here)
     try:
-        yield rows.persist()
+        yield
     finally:
-        rows.unpersist()
+        _scoped_scratch.reset(token)
+        for filesystem, written in (files.locate(spark, path) for path in made_here):
+            filesystem.delete(written, True)
+            filesystem.cancelDeleteOnExit(written)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that a shuffle starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def for_each(
@@ -77,6 +88,12 @@ def for_each(
     """Run independent Spark actions side by side, so that one's tail doesn't idle the cluster."""
     with ThreadPoolExecutor(threads) as pool:
         futures = {
-            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
         }
     return {item: future.result() for item, future in futures.items()}
+
+
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Like `for_each`, for steps that differ from each other."""
+    return list(for_each(spark, steps, lambda step: step()).values())

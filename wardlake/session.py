@@ -11,12 +11,14 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # The default of 100 is too few for one load or one set of reports, which then recompile.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down short reports.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(app_name: str = "wardlake", conf: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(app_name: str, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults, overridden by `conf`."""
     options = {**_DEFAULTS, **(conf or {})}
     spark = SparkSession.builder.appName(app_name).config(map=options).getOrCreate()

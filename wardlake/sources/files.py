@@ -28,11 +28,7 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.globStatus(location) or []]
 
 
-def write_text(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write one small file, such as a marker."""
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
     filesystem, location = locate(spark, path)
-    stream = filesystem.create(location, True)
-    try:
-        stream.write(bytearray(text, "utf-8"))
-    finally:
-        stream.close()
+    filesystem.createNewFile(location)

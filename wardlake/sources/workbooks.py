@@ -63,13 +63,9 @@ def decode(workbooks: DataFrame) -> DataFrame:
 
     Every file has its header row. An unreadable file has only that row, with the `error`.
     """
-    # Decoding a byte costs far more than moving it, so files are dealt out evenly first.
-    tasks = workbooks.sparkSession.sparkContext.defaultParallelism
-    if not workbooks.isStreaming:
-        tasks = max(tasks, workbooks.rdd.getNumPartitions())
-    return workbooks.repartition(tasks, "file_path").mapInArrow(
-        xlsx.decode_files, from_arrow_schema(xlsx.ROW_SCHEMA)
-    )
+    # Decoding a byte costs far more than moving it, so files are first dealt out evenly by size.
+    balanced = workbooks.hint("rebalance", "file_path")
+    return balanced.mapInArrow(xlsx.decode_files, from_arrow_schema(xlsx.ROW_SCHEMA))
 
 
 def cell_under(headers: Sequence[str]) -> Column:
@@ -99,7 +95,8 @@ def cell_number(cell: Column) -> Column:
 
 def cell_text(cell: Column) -> Column:
     """The cell's text, or its plain number written out."""
-    return F.coalesce(cell["text"], F.regexp_replace(cell_number(cell).cast("string"), r"\.0\z", ""))
+    written_out = F.regexp_replace(cell_number(cell).cast("string"), r"\.0\z", "")
+    return F.coalesce(cell["text"], written_out)
 
 
 def cell_whole_number(cell: Column, data_type: str) -> Column:

@@ -30,7 +30,12 @@ _CELL = pa.struct(
     }
 )
 ROW_SCHEMA = pa.schema(
-    {"file_path": pa.string(), "src_row": pa.int64(), "cells": pa.list_(_CELL), "error": pa.string()}
+    {
+        "file_path": pa.string(),
+        "src_row": pa.int64(),
+        "cells": pa.list_(_CELL),
+        "error": pa.string(),
+    }
 )
 _ROWS_PER_BATCH = 10_000
 

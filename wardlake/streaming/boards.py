@@ -1,4 +1,8 @@
-"""Live boards: results with one row per room or day, replaced after every batch."""
+"""Live boards: results with one row per room or day, replaced after every batch.
+
+A stream saves its state while its batch is being read. Each batch is therefore materialized before
+any join, which could otherwise read it twice, or not at all if the other side is empty.
+"""
 
 from __future__ import annotations
 
@@ -6,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators.relational import stack
+from wardlake.plans.reports.catalog import largest
 from wardlake.plans.usage.attendance import dated
-from wardlake.runtime import cached, new_dir
+from wardlake.runtime import materialize, new_dir
 from wardlake.schemas import ACTIVITY_LOG, ROOM_LOG, ROOMS, Table
 from wardlake.sources.tables import read_table
 from wardlake.streaming.live_table import LiveTable
@@ -44,11 +49,9 @@ def stream_daily_patients(
     board = LiveTable(spark, out_dir or new_dir(spark, "stream"), DAILY_PATIENTS)
 
     def refresh(updates: DataFrame, batch_no: int) -> None:
-        with cached(_add_updates(board.read(before=batch_no), updates, "visit_date")) as days:
-            ranking = F.struct(-F.col("patient_count"), "visit_date")
-            (busiest,) = days.agg(F.min_by(F.unix_date("visit_date"), ranking)).first()
-            is_busiest = F.unix_date("visit_date") == F.lit(busiest)
-            board.replace(days.withColumn("is_busiest", is_busiest), batch_no)
+        days = _add_updates(board.read(before=batch_no), updates, "visit_date")
+        busiest = largest(days, 1).select("visit_date", F.lit(True).alias("is_busiest"))
+        board.replace(days.join(busiest, "visit_date", "left").fillna(False), batch_no)
 
     log = dated(stream_table(spark, data_dir, ACTIVITY_LOG))
     run(_sightings(log, "visit_date"), refresh, board.folder, board.table.name, every, "update")
@@ -78,7 +81,7 @@ def _sightings(log: DataFrame, group: str) -> DataFrame:
 
 def _add_updates(board: DataFrame, updates: DataFrame, group: str) -> DataFrame:
     new_patient = F.col("is_new") & F.col("patient_id").isNotNull()
-    return (
+    return materialize(
         stack([board, updates.withColumn("patient_count", new_patient.cast("bigint"))])
         .groupBy(group)
         .agg(
@@ -96,8 +99,8 @@ def stream_room_current_status(
     board = LiveTable(spark, out_dir or new_dir(spark, "stream"), ROOM_STATUS)
 
     def refresh(statuses: DataFrame, batch_no: int) -> None:
-        rooms = read_table(spark, data_dir, ROOMS)
-        board.replace(rooms.join(statuses, "room_id", "left").fillna(0, "update_count"), batch_no)
+        rooms = read_table(spark, data_dir, ROOMS).join(materialize(statuses), "room_id", "left")
+        board.replace(rooms.fillna(0, "update_count"), batch_no)
 
     latest = F.max(F.struct("event_ts", "log_id", "status"))
     statuses = (

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.operators.relational import stack
+from wardlake.operators.relational import as_lookup
 from wardlake.plans.ingest.admission import accepted, admissible_ids, judge_log, refused
 from wardlake.plans.ingest.sheets import stage_sheets
 from wardlake.plans.ingest.workbooks import feeds, rows_for, skipped_files, type_rows
-from wardlake.runtime import cached, new_dir
+from wardlake.runtime import materialize, new_dir
 from wardlake.schemas import ACTIVITY_LOG, WORKBOOKS, Table
 from wardlake.sources.tables import quarantine_dir, read_table
 from wardlake.sources.workbooks import BINARY_FILE_DDL, as_workbooks, decode, has_workbook_table
@@ -26,7 +26,10 @@ STAGED_ACTIVITIES = Table(
     "staged_activities", {"file_path": "string", "src_row": "bigint", **_CONTENT}
 )
 LOADED_ACTIVITIES = Table("loaded_activities", {"src_idx": "int", "src_row": "bigint", **_CONTENT})
-REFUSED_ACTIVITIES = Table("refused_activities", {**LOADED_ACTIVITIES.columns, "reason": "string"})
+REFUSED_ACTIVITIES = Table(
+    "refused_activities", {**LOADED_ACTIVITIES.columns, "time_text": "string", "reason": "string"}
+)
+UNREADABLE_FILES = Table("unreadable_files", {"file_path": "string", "error": "string"})
 
 
 def stream_workbook_activities(
@@ -44,13 +47,12 @@ def stream_workbook_activities(
         workbooks = as_workbooks(arriving, data_dir)
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch) as typed:
-            rows = rows_for(typed, ACTIVITY_LOG).withColumnRenamed("sheet", "file_path")
-            append_batch(rows, out_dir, STAGED_ACTIVITIES.name, batch_no)
-            append_batch(skipped_files(typed), quarantine_dir(out_dir), "unreadable_files", batch_no)
+        typed = materialize(type_rows(decode(batch)))
+        rows = rows_for(typed, ACTIVITY_LOG).withColumnRenamed("sheet", "file_path")
+        append_batch(rows, out_dir, STAGED_ACTIVITIES, batch_no)
+        append_batch(skipped_files(typed), quarantine_dir(out_dir), UNREADABLE_FILES, batch_no)
 
-    typed_rows = type_rows(decode(workbooks.where(feeds(ACTIVITY_LOG))))
-    run(typed_rows, store, out_dir, STAGED_ACTIVITIES.name, every)
+    run(workbooks.where(feeds(ACTIVITY_LOG)), store, out_dir, STAGED_ACTIVITIES.name, every)
     return read_batches(spark, out_dir, STAGED_ACTIVITIES)
 
 
@@ -60,22 +62,19 @@ def stream_load_activities(
     """Validate arriving activity rows into `loaded_activities` or the quarantine; return both."""
     out_dir = out_dir or new_dir(spark, "stream")
 
+    def known_ids(parent: Table) -> DataFrame:
+        stored = read_table(spark, data_dir, parent)
+        return as_lookup(admissible_ids(parent, stored, stage_sheets(spark, data_dir, parent)))
+
     def store(batch: DataFrame, batch_no: int) -> None:
         # Joining inside the batch lets adaptive execution split a hot patient or room.
-        session = batch.sparkSession
-        known = {
-            parent: admissible_ids(
-                parent, read_table(session, data_dir, parent), stage_sheets(session, data_dir, parent)
-            )
-            for parent in ACTIVITY_LOG.parents
-        }
-        with cached(judge_log(batch, known)) as judged:
-            loaded = accepted(judged).select(*LOADED_ACTIVITIES.columns)
-            append_batch(loaded, out_dir, LOADED_ACTIVITIES.name, batch_no)
-            append_batch(refused(judged), quarantine_dir(out_dir), REFUSED_ACTIVITIES.name, batch_no)
+        known = {parent: known_ids(parent) for parent in ACTIVITY_LOG.parents}
+        judged = materialize(judge_log(batch, known))
+        append_batch(accepted(judged), out_dir, LOADED_ACTIVITIES, batch_no)
+        append_batch(refused(judged), quarantine_dir(out_dir), REFUSED_ACTIVITIES, batch_no)
 
     staged = stage_sheets(spark, data_dir, ACTIVITY_LOG, read=stream_table)
     run(staged, store, out_dir, LOADED_ACTIVITIES.name, every)
     loaded = read_batches(spark, out_dir, LOADED_ACTIVITIES).withColumn("reason", F.lit("loaded"))
-    turned_away = read_batches(spark, quarantine_dir(out_dir), REFUSED_ACTIVITIES)
-    return stack([loaded, turned_away]).withColumnRenamed("reason", "outcome")
+    turned_away = read_batches(spark, quarantine_dir(out_dir), REFUSED_ACTIVITIES).drop("time_text")
+    return loaded.unionByName(turned_away).withColumnRenamed("reason", "outcome")

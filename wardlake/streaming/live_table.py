@@ -8,29 +8,35 @@ never the one being replaced. A batch counts only once its marker file exists.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.runtime import materialize
 from wardlake.schemas import Table
 from wardlake.settings import COMPACTION_BATCHES
 from wardlake.sources import files
-from wardlake.sources.tables import empty_table
+from wardlake.sources.tables import conform, empty_table
 
 _SIDES = ("a", "b")
 _MARKER = "_batch_"
 
 
+@dataclass(frozen=True, eq=False)
+class KeyedTable(Table):
+    """A table that takes upserts, each of which replaces all rows that share its `upsert_keys`."""
+
+    upsert_keys: tuple[str, ...] = ()
+
+
 @dataclass(frozen=True)
 class LiveTable:
-    """`table` under `folder`. An upsert replaces all rows that share a value of `keys`."""
+    """`table` under `folder`. It must be a `KeyedTable` to be upserted into."""
 
     spark: SparkSession
     folder: str
     table: Table
-    keys: Sequence[str] = ()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before the batch with that number."""
@@ -43,31 +49,31 @@ class LiveTable:
         changes = self.spark.read.schema(f"{self.table.ddl}, batch bigint").parquet(
             *(f"{self._path(side)}/changes-{batch_no}" for batch_no in batches[1:])
         )
-        # Only the newest batch of a key counts; it holds a bounded number of rows for that key.
-        newest = F.max("batch").over(Window.partitionBy(*self.keys))
-        current = changes.withColumn("newest", newest).where("batch = newest").drop("batch", "newest")
-        return self._overlay(whole, current, changes)
+        newest = changes.groupBy(*self.table.upsert_keys).agg(F.max("batch").alias("batch"))
+        return self._overlay(whole, changes.join(newest, newest.columns).drop("batch"), newest)
 
     def replace(self, rows: DataFrame, batch_no: int) -> None:
         """Make `rows` the whole table."""
         side, _ = self._version(before=batch_no)
         other = self._path(_SIDES[side == _SIDES[0]])
-        rows.write.mode("overwrite").parquet(other)
-        files.write_text(self.spark, f"{other}/{_MARKER}{batch_no}")
+        conform(rows, self.table).write.mode("overwrite").parquet(other)
+        files.touch(self.spark, f"{other}/{_MARKER}{batch_no}")
 
     def upsert(self, changed: DataFrame, batch_no: int) -> None:
+        """Store `changed` in place of the rows with the same keys."""
         side, batches = self._version(before=batch_no)
         if not batches:
             self.replace(changed, batch_no)
         elif len(batches) >= COMPACTION_BATCHES.get(self.spark):
+            changed = materialize(changed)
             self.replace(self._overlay(self.read(before=batch_no), changed, changed), batch_no)
         else:
             rows = changed.withColumn("batch", F.lit(batch_no).cast("bigint"))
             rows.write.mode("overwrite").parquet(f"{self._path(side)}/changes-{batch_no}")
-            files.write_text(self.spark, f"{self._path(side)}/{_MARKER}{batch_no}")
+            files.touch(self.spark, f"{self._path(side)}/{_MARKER}{batch_no}")
 
     def _overlay(self, rows: DataFrame, newer: DataFrame, newer_keys: DataFrame) -> DataFrame:
-        kept = rows.join(newer_keys.select(*self.keys), list(self.keys), "left_anti")
+        kept = rows.join(newer_keys, list(self.table.upsert_keys), "left_anti")
         return kept.unionByName(newer).select(*self.table.columns)
 
     def _version(self, before: int | None) -> tuple[str, list[int]]:

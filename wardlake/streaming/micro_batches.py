@@ -8,10 +8,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from wardlake.runtime import scratch_scope
 from wardlake.schemas import Table
 from wardlake.settings import BATCH_BYTES
 from wardlake.sources import files
-from wardlake.sources.tables import empty_table, read_table, table_path
+from wardlake.sources.tables import conform, empty_table, read_table, table_path
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -42,12 +43,17 @@ def run(
     mode: str = "append",
 ) -> None:
     """Pass each batch and its number to `handle`, which must be safe to repeat for a number."""
+
+    def handle_and_tidy(batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, batch_no)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{out_dir}/_progress/{name}")
         .trigger(**trigger)
-        .foreachBatch(handle)
+        .foreachBatch(handle_and_tidy)
     )
     with _state_on_disk(stream.sparkSession):
         query = writer.start()
@@ -70,9 +76,10 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_STATE_STORE)
 
 
-def append_batch(rows: DataFrame, folder: str, name: str, batch_no: int) -> None:
+def append_batch(rows: DataFrame, folder: str, table: Table, batch_no: int) -> None:
     """Add a batch to a table as its own partition, which a repeated batch simply overwrites."""
-    rows.write.mode("overwrite").parquet(f"{table_path(folder, name)}/batch={batch_no}")
+    partition = f"{table_path(folder, table.name)}/batch={batch_no}"
+    conform(rows, table).write.mode("overwrite").parquet(partition)
 
 
 def read_batches(spark: SparkSession, folder: str, table: Table) -> DataFrame:

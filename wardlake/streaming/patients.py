@@ -6,27 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators.nesting import assemble, list_start, nest
-from wardlake.operators.relational import as_lookup
 from wardlake.plans.documents.entries import activity_entry, with_room_name
 from wardlake.plans.usage.visits import VISIT_GAP_HOURS, activity_spans, number_visits, visit_totals
-from wardlake.runtime import cached, new_dir
-from wardlake.schemas import ACTIVITY_LOG, FIRST_ENTRY, PATIENT_DOCS, PATIENTS, ROOMS, Table
-from wardlake.schemas import ACTIVITY_FIELDS
+from wardlake.runtime import materialize, new_dir
+from wardlake.schemas import (
+    ACTIVITY_FIELDS,
+    ACTIVITY_LOG,
+    FIRST_ENTRY,
+    PATIENT_DOCS,
+    PATIENTS,
+    ROOMS,
+)
 from wardlake.settings import DOCUMENT_ENTRIES
 from wardlake.sources.tables import read_table
-from wardlake.streaming.live_table import LiveTable
+from wardlake.streaming.live_table import KeyedTable, LiveTable
 from wardlake.streaming.micro_batches import run, stream_table
 
 # Entries keep their `log_id`, so that a row which arrives out of order can be put in its place.
-LIVE_DOCS = Table(
+LIVE_DOCS = KeyedTable(
     PATIENT_DOCS.name,
     {
         **PATIENT_DOCS.columns,
         "activities": f"array<struct<{ACTIVITY_FIELDS}, log_id: bigint>>",
         "list_start": "bigint",
     },
+    upsert_keys=("patient_id", "list_start"),
 )
-LIVE_VISITS = Table(
+LIVE_VISITS = KeyedTable(
     "patient_visits",
     {
         "patient_id": "bigint",
@@ -35,6 +41,7 @@ LIVE_VISITS = Table(
         "activity_count": "bigint",
         "room_ids": "array<bigint>",
     },
+    upsert_keys=("patient_id",),
 )
 
 
@@ -43,13 +50,13 @@ def stream_patient_docs(
 ) -> DataFrame:
     """Keep one document per patient in step with the activity log, in order of `log_id`."""
     folder = out_dir or new_dir(spark, "stream")
-    collection = LiveTable(spark, folder, LIVE_DOCS, keys=["patient_id", "list_start"])
+    collection = LiveTable(spark, folder, LIVE_DOCS)
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
         patients, rooms = (read_table(spark, data_dir, table) for table in (PATIENTS, ROOMS))
-        arrived = with_room_name(batch.dropna(subset="patient_id"), rooms).select(
-            "patient_id", "log_id", activity_entry().withField("log_id", F.col("log_id")).alias("entry")
-        )
+        entry = activity_entry().withField("log_id", F.col("log_id"))
+        named = with_room_name(batch.where(F.col("patient_id").isNotNull()), rooms)
+        arrived = named.select("patient_id", "log_id", entry.alias("entry"))
         if batch_no == 0:
             changed = _nest(patients, arrived)
         else:
@@ -58,7 +65,8 @@ def stream_patient_docs(
 
     run(stream_table(spark, data_dir, ACTIVITY_LOG), upsert, folder, LIVE_DOCS.name, every)
     plain = F.transform("activities", lambda entry: entry.dropFields("log_id"))
-    return assemble(collection.read().withColumn("activities", plain).drop("list_start"), "activities")
+    documents = collection.read().withColumn("activities", plain).drop("list_start")
+    return assemble(documents, "activities")
 
 
 def _nest(patients: DataFrame, entries: DataFrame) -> DataFrame:
@@ -71,7 +79,7 @@ def _renest_tails(stored: DataFrame, patients: DataFrame, arrived: DataFrame) ->
     The full stretches of a split document that end before its first new entry stay as they are,
     so a very long history is not rewritten by every batch.
     """
-    firsts = as_lookup(arrived.groupBy("patient_id").agg(F.min("log_id").alias("first_new")))
+    firsts = materialize(arrived.groupBy("patient_id").agg(F.min("log_id").alias("first_new")))
     is_settled = (
         F.col(FIRST_ENTRY).isNotNull()
         & (F.array_size("activities.log_id") >= DOCUMENT_ENTRIES.get(stored.sparkSession))
@@ -88,9 +96,11 @@ def _renest_tails(stored: DataFrame, patients: DataFrame, arrived: DataFrame) ->
         .select("patient_id", F.explode("activities").alias("entry"))
         .withColumn("log_id", F.col("entry.log_id"))
     )
-    tails = _nest(patients.join(firsts, "patient_id", "left_semi"), reopened.unionByName(arrived))
+    entries = materialize(reopened.unionByName(arrived))
+    tails = _nest(patients.join(firsts, "patient_id", "left_semi"), entries)
     shifted = F.coalesce(F.col("settled") + list_start(), FIRST_ENTRY)
-    return tails.join(as_lookup(settled), "patient_id", "left").withColumn(FIRST_ENTRY, shifted).drop("settled")
+    placed = tails.join(materialize(settled), "patient_id", "left")
+    return placed.withColumn(FIRST_ENTRY, shifted).drop("settled")
 
 
 def stream_patient_visits(
@@ -104,7 +114,7 @@ def stream_patient_visits(
 
     A batch is merged with its patients' stored visits; their earlier activities are not needed.
     """
-    visits = LiveTable(spark, out_dir or new_dir(spark, "stream"), LIVE_VISITS, keys=["patient_id"])
+    visits = LiveTable(spark, out_dir or new_dir(spark, "stream"), LIVE_VISITS)
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
         arrived = activity_spans(batch, gap_hours)
