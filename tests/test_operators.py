@@ -38,14 +38,16 @@ def skewed(spark):
 def test_ordered_groups_match_a_loop(spark, skewed, hot_rows):
     expected, state = [], {}
     for key, place, value in sorted(skewed_rows(), key=lambda row: row[1]):
-        before, latest, total = state.get(key, (None, None, 0))
-        state[key] = ((place, value), latest if value is None else value, total + place)
-        expected.append((key, place, value, before, *state[key][1:]))
+        before, peak, latest, total = state.get(key, (None, None, None, 0))
+        latest, total = latest if value is None else value, total + place
+        expected.append((key, place, value, before, peak, latest, total))
+        state[key] = ((place, value), max({peak, value} - {None}, default=None), latest, total)
 
     with configured(spark, {settings.HOT_GROUP_ROWS: hot_rows}):
         groups = OrderedGroups.of(skewed, ["key"], ["place"])
     result = (
         groups.with_previous("before", "place", "value")
+        .with_earlier_max("peak", F.col("value"))
         .with_latest("latest", F.col("value"))
         .with_running_sum("total", F.col("place"))
     )

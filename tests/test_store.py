@@ -8,6 +8,7 @@ import pytest
 from tests.clinics import odd_clinic
 from tests.support import bag, defined_result, query, tuples, write_tables
 from wardlake import schemas
+from wardlake.plans.documents.migration import unwind_patient_docs
 from wardlake.plans.ingest.admission import DeliveryRefused
 from wardlake.plans.ingest.appending import append_delivery, load_room_log
 from wardlake.plans.ingest.merging import merge_new_activities, upsert_patients
@@ -110,6 +111,12 @@ def test_a_folder_of_plain_tables_is_not_taken_for_a_store(spark, tmp_path):
     assert contents(folder) == before
 
 
+def test_a_table_of_a_store_is_never_replaced(spark, odd_dir, loaded):
+    store, _ = loaded
+    with pytest.raises(ValueError, match="only be appended to"):
+        unwind_patient_docs(spark, odd_dir, store)
+
+
 def test_merging_overlapping_sheets_adds_nothing_twice(spark, odd_dir, tmp_path):
     store = str(tmp_path / "store")
     assert merge_new_activities(spark, odd_dir, store).count() > 0

@@ -15,7 +15,7 @@ from wardlake.plans.documents.entries import activity_entry, with_room_name
 from wardlake.plans.ingest.admission import accepted, distinct_ids, judge_log, own_fault, refused
 from wardlake.plans.ingest.sheets import stage_sheets
 from wardlake.plans.ingest.staging import last_per_key
-from wardlake.runtime import materialize, new_dir
+from wardlake.runtime import materialize, new_dir, together
 from wardlake.schemas import ACTIVITY_LOG, PATIENT_DOCS, PATIENTS, ROOMS
 from wardlake.settings import ROOM_MAP_SIZE
 from wardlake.sources.tables import quarantine_dir, read_table, replace_table, require_separate
@@ -33,16 +33,17 @@ def merge_patient_docs(
     patients = stage_sheets(spark, data_dir, PATIENTS).withColumn(
         "reason", own_fault(PATIENTS, limits={})
     )
-    log = materialize(judge_log(stage_sheets(spark, data_dir, ACTIVITY_LOG), known={}))
-    rooms = materialize(last_per_key(stage_sheets(spark, data_dir, ROOMS), ROOMS))
+    latest, rooms, log = together(
+        spark,
+        lambda: materialize(last_per_key(patients, PATIENTS)),
+        lambda: materialize(last_per_key(stage_sheets(spark, data_dir, ROOMS), ROOMS)),
+        lambda: materialize(judge_log(stage_sheets(spark, data_dir, ACTIVITY_LOG), known={})),
+    )
     quarantine = stack([refused(patients), refused(log)])
     replace_table(quarantine, quarantine_dir(out_dir), PATIENT_DOCS.name)
 
-    merged = _extend_documents(
-        read_table(spark, stored_dir, PATIENT_DOCS),
-        last_per_key(patients, PATIENTS),
-        with_room_name(accepted(log), rooms),
-    )
+    stored = read_table(spark, stored_dir, PATIENT_DOCS)
+    merged = _extend_documents(stored, latest, with_room_name(accepted(log), rooms))
     return assemble(replace_table(merged, out_dir, PATIENT_DOCS.name), "activities")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.text import any_too_long
 from wardlake.operators.relational import as_lookup, stack
 from wardlake.plans.ingest.staging import has_bad_time, source_position
+from wardlake.runtime import for_each, materialize
 from wardlake.schemas import MAX_LENGTHS, Table
 
 
@@ -63,26 +64,36 @@ def judge_log(staged: DataFrame, known: Mapping[Table, DataFrame]) -> DataFrame:
 
 
 def refuse_orphans(judged: DataFrame, known: Mapping[Table, DataFrame], verdict: str) -> DataFrame:
-    """Also refuse rows whose non-null parent id is not among that parent's distinct `known` ids."""
-    for parent, ids in known.items():
-        orphan = F.col(parent.key).isNotNull() & F.col("_known").isNull()
-        reason = F.when(orphan, f"{verdict}_{parent.key.removesuffix('_id')}")
+    """Also refuse the rows whose non-null parent id is not among that parent's `known` ids."""
+    missing = for_each(judged.sparkSession, known, lambda p: missing_ids(judged, p, known[p]))
+    for parent, ids in missing.items():
+        reason = F.lit(f"{verdict}_{parent.key.removesuffix('_id')}")
         judged = (
-            judged.join(ids.select(parent.key, F.lit(True).alias("_known")), parent.key, "left")
-            .withColumn("reason", F.coalesce("reason", reason))
+            judged.join(ids.withColumn("_orphan", reason), parent.key, "left")
+            .withColumn("reason", F.coalesce("reason", "_orphan"))
             .select(*judged.columns)
         )
     return judged
 
 
+def missing_ids(log: DataFrame, parent: Table, known: DataFrame) -> DataFrame:
+    """The ids of `parent` that `log` cites and `known` lacks.
+
+    Only distinct ids are shuffled to find them. They are usually few enough for Spark to broadcast,
+    and then the log's own rows never move, however many parents there are or however hot one is.
+    """
+    return materialize(distinct_ids(parent, log).join(known, parent.key, "left_anti"))
+
+
 def distinct_ids(table: Table, *frames: DataFrame) -> DataFrame:
     """The non-null ids of `table` that occur in any of `frames`."""
     return stack(frame.select(table.key) for frame in frames).dropna().distinct()
 
 
 def admissible_ids(table: Table, stored: DataFrame, staged: DataFrame) -> DataFrame:
-    """The ids that `table` holds once the staged rows have been appended."""
-    return distinct_ids(table, stored, staged.where(own_fault(table).isNull()))
+    """The ids that `table` holds once the staged rows have been appended. Some come twice."""
+    faultless = staged.where(own_fault(table).isNull())
+    return stored.select(table.key).union(distinct_ids(table, faultless))
 
 
 def require_clean(judged: Mapping[str, DataFrame]) -> None:

@@ -101,12 +101,11 @@ def judge_delivery(
     def judge(table: Table) -> DataFrame:
         if table in PARENT_TABLES:
             return materialize(judge_parents(delivery[table], table, store.earlier_rows(table)))
-        known, start = together(
+        rows, start = together(
             store.spark,
-            lambda: known_parents(store, delivery, table),
+            lambda: judge_log(delivery[table], known_parents(store, delivery, table)),
             lambda: next_log_id(store, table),
         )
-        rows = judge_log(delivery[table], known)
         return number_rows(rows, SOURCE_ORDER, table.key, start, only=F.col("reason").isNull())
 
     judged = for_each(store.spark, tables, judge)
@@ -116,12 +115,11 @@ def judge_delivery(
 
 
 def known_parents(store: StoreAppend, delivery: Delivery, log: Table) -> dict[Table, DataFrame]:
-    """The ids that `log` may cite, written down so that a small set is seen to be small."""
-
-    def ids(parent: Table) -> DataFrame:
-        return materialize(admissible_ids(parent, store.earlier_rows(parent), delivery[parent]))
-
-    return for_each(store.spark, log.parents, ids)
+    """The ids that `log` may cite: those that are stored or come with the same delivery."""
+    return {
+        parent: admissible_ids(parent, store.earlier_rows(parent), delivery[parent])
+        for parent in log.parents
+    }
 
 
 def next_log_id(store: StoreAppend, log: Table) -> int:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.times import wall_clock
@@ -15,6 +15,9 @@ from wardlake.runtime import materialize
 from wardlake.schemas import ACTIVITY_LOG, ROOMS
 from wardlake.sources.tables import read_table
 
+# A day is exceptional beyond this many times the upper quartile of its weekday.
+_SPIKE_FACTOR, _BUSY_QUANTILE = 2.0, 0.75
+
 
 def forecast_room_patients(
     spark: SparkSession,
@@ -37,11 +40,11 @@ def forecast_room_patients(
         .agg(F.count_distinct("patient_id").alias("actual_count"))
         .join(rooms, "room_id")
     )
-    history = daily.where(F.col("day_no") < 0)
+    history = _without_spikes(daily.where(F.col("day_no") < 0))
     factors, exposure = _weekly_rhythm(history, half_life_days)
     weight = F.pow(2.0, F.col("day_no") / half_life_days)
     levels = history.groupBy("room_id").agg(
-        (F.sum(weight * F.col("actual_count")) / exposure).alias("level")
+        (F.sum(weight * F.col("count")) / exposure).alias("level")
     )
     return (
         rooms.join(levels, "room_id", "left")
@@ -57,11 +60,20 @@ def forecast_room_patients(
     )
 
 
+def _without_spikes(history: DataFrame) -> DataFrame:
+    """Scale exceptional days, such as campaigns, down to a busy day of the same weekday."""
+    busy = F.percentile("total", _BUSY_QUANTILE).over(Window.partitionBy(F.pmod("day_no", 7)))
+    days = (
+        history.groupBy("day_no")
+        .agg(F.sum("actual_count").alias("total"))
+        .withColumn("scale", F.least(F.lit(1.0), F.try_divide(_SPIKE_FACTOR * busy, "total")))
+    )
+    return history.join(days, "day_no").withColumn("count", F.col("actual_count") * F.col("scale"))
+
+
 def _weekly_rhythm(history: DataFrame, half_life_days: float) -> tuple[list[float], float]:
     """The seven factors, from the cutoff's weekday on, and the history's weighted length."""
-    weekdays = (
-        history.groupBy(F.pmod("day_no", 7)).agg(F.sum("actual_count"), F.min("day_no")).collect()
-    )
+    weekdays = history.groupBy(F.pmod("day_no", 7)).agg(F.sum("count"), F.min("day_no")).collect()
     patients = np.zeros(7)
     for weekday, count, _ in weekdays:
         patients[weekday] = count

@@ -28,12 +28,22 @@ def predict_next_room(
     bands = read_table(spark, data_dir, PATIENTS).select(
         "patient_id", age_band(F.col("age"), _NO_BAND).alias("band")
     )
-    steps = materialize(moves(read_table(spark, data_dir, ACTIVITY_LOG)).drop("gap_seconds"))
-    steps = steps.join(bands, "patient_id", "left").fillna(_NO_BAND, "band")
-    routes = materialize(_learn_routes(steps.where(F.col("to_ts") < wall_clock(cutoff)), smoothing))
+    steps = materialize(
+        moves(read_table(spark, data_dir, ACTIVITY_LOG))
+        .join(bands, "patient_id", "left")
+        .select(
+            "log_id",
+            "from_room_id",
+            "to_room_id",
+            F.coalesce("band", F.lit(_NO_BAND)).alias("band"),
+            (F.col("to_ts") < wall_clock(cutoff)).alias("is_past"),
+            (F.col("from_ts") >= wall_clock(cutoff)).alias("is_future"),
+        )
+    )
+    routes = materialize(_learn_routes(steps.where("is_past"), smoothing))
     predicted = F.coalesce(F.try_element_at("next_by_band", F.col("band")), "usual_next")
     return (
-        steps.where(F.col("from_ts") >= wall_clock(cutoff))
+        steps.where("is_future")
         .join(routes, "from_room_id", "left")
         .select(
             "log_id",

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.operators.relational import as_lookup, stack
-from wardlake.plans.ingest.admission import distinct_ids
+from wardlake.operators.relational import stack
+from wardlake.plans.ingest.admission import distinct_ids, missing_ids
 from wardlake.plans.ingest.sheets import STAGED_NAMES, stage_sheets
+from wardlake.runtime import for_each
 from wardlake.schemas import (
     LOG_TABLES,
     MAX_LENGTHS,
@@ -47,22 +48,17 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered log rows that cite a patient or room which is neither stored nor delivered."""
 
     def dangling(parent: Table) -> DataFrame:
-        existing = distinct_ids(
-            parent, read_table(spark, data_dir, parent), stage_sheets(spark, data_dir, parent)
-        )
-        return (
-            stack(stage_sheets(spark, data_dir, log) for log in LOG_TABLES if parent in log.parents)
-            .where(F.col(parent.key).isNotNull())
-            .join(as_lookup(existing), parent.key, "left_anti")
-            .select(
-                "sheet",
-                "src_row",
-                F.lit(_SHEET_NAMES[parent.key]).alias("column_name"),
-                F.col(parent.key).alias("missing_id"),
-            )
+        logs = stack(stage_sheets(spark, data_dir, t) for t in LOG_TABLES if parent in t.parents)
+        delivered = distinct_ids(parent, stage_sheets(spark, data_dir, parent))
+        existing = read_table(spark, data_dir, parent).select(parent.key).union(delivered)
+        return logs.join(missing_ids(logs, parent, existing), parent.key).select(
+            "sheet",
+            "src_row",
+            F.lit(_SHEET_NAMES[parent.key]).alias("column_name"),
+            F.col(parent.key).alias("missing_id"),
         )
 
-    return stack(map(dangling, PARENT_TABLES))
+    return stack(for_each(spark, PARENT_TABLES, dangling).values())
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.text import any_too_long
 from wardlake.operators.relational import stack
 from wardlake.plans.ingest.admission import accepted, refuse_orphans, refused
-from wardlake.runtime import for_each, materialize, new_dir
+from wardlake.runtime import for_each, new_dir, together
 from wardlake.schemas import (
     ACTIVITY_LOG,
     LOG_TABLES,
@@ -49,16 +49,18 @@ def migrate_to_strict_schema(
             any_too_long(table.columns, STRICT_MAX_LENGTHS), "too_long"
         )
         judged = read_table(spark, data_dir, table).withColumn("reason", reason)
-        if not table.parents:
-            return judged
         migrated = {parent: accepted(judge(parent)) for parent in table.parents}
-        return materialize(refuse_orphans(judged, migrated, "missing"))
+        return refuse_orphans(judged, migrated, "missing")
 
     def migrate(table: Table) -> DataFrame:
         judged = judge(table)
         name, columns = STRICT_NAMES[table]
-        replace_table(accepted(judged).toDF(*columns), out_dir, name)
-        return replace_table(refused(judged), quarantine_dir(out_dir), table.name).select(
+        _, quarantine = together(
+            spark,
+            lambda: replace_table(accepted(judged).toDF(*columns), out_dir, name),
+            lambda: replace_table(refused(judged), quarantine_dir(out_dir), table.name),
+        )
+        return quarantine.select(
             F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_id"), "reason"
         )
 

@@ -13,7 +13,6 @@ from wardlake.functions.ages import age_band
 from wardlake.functions.times import day_of, month_of
 from wardlake.operators.ordered import OrderedGroups
 from wardlake.plans.reports.catalog import TOP_SIZE
-from wardlake.runtime import materialize
 from wardlake.schemas import ACTIVITY_LOG, PATIENTS, ROOMS
 from wardlake.sources.tables import read_table
 
@@ -112,20 +111,18 @@ def daily_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     A patient is present from their first to their last activity of the day, both included. The
     head count is a running sum over the instants at which somebody comes or goes.
     """
-    presence = (
-        dated(read_table(spark, data_dir, ACTIVITY_LOG))
-        .where(F.col("patient_id").isNotNull())
-        .groupBy("visit_date", "patient_id")
-        .agg(F.array(F.min("event_ts"), F.max("event_ts")).alias("ends"))
+    log = dated(read_table(spark, data_dir, ACTIVITY_LOG)).where(F.col("patient_id").isNotNull())
+    presence = log.groupBy("visit_date", "patient_id").agg(
+        F.array(F.min("event_ts"), F.max("event_ts")).alias("ends")
     )
-    instants = materialize(
+    instants = (
         presence.select("visit_date", F.posexplode("ends").alias("leaves", "instant"))
         .groupBy("visit_date", "instant")
         .agg(F.sum(1 - F.col("leaves")).alias("came"), F.sum("leaves").alias("went"))
     )
     peak = F.min(F.struct((-F.col("present")).alias("negated"), "instant"))
     return (
-        OrderedGroups.of(instants, ["visit_date"], ["instant"])
+        OrderedGroups.of(instants, ["visit_date"], ["instant"], sized_by=log)
         .with_running_sum("remaining", F.col("came") - F.col("went"))
         .rows()
         .withColumn("present", F.col("remaining") + F.col("went"))

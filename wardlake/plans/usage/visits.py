@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.times import SECONDS_PER_HOUR, epoch_seconds, seconds_between
+from wardlake.operators.ordered import OrderedGroups
+from wardlake.operators.relational import stack
 from wardlake.schemas import ACTIVITY_LOG
 from wardlake.sources.tables import read_table
 
@@ -17,26 +19,52 @@ def patient_visits(
     spark: SparkSession, data_dir: str, gap_hours: float = VISIT_GAP_HOURS
 ) -> DataFrame:
     """Each patient's numbered visits, with their start, end, activities and different rooms."""
-    spans = activity_spans(read_table(spark, data_dir, ACTIVITY_LOG), gap_hours)
+    log = read_table(spark, data_dir, ACTIVITY_LOG)
+    return cut_into_visits(log, gap_hours, F.count_distinct("room_id").alias("room_count"))
+
+
+def cut_into_visits(
+    log: DataFrame, gap_hours: float, rooms: Column, earlier_spans: DataFrame | None = None
+) -> DataFrame:
+    """One row per visit, with `rooms` as an aggregate over its `room_id` values.
+
+    `earlier_spans`, in the shape that `_spans` gives, stand for activities that are no longer at
+    hand. They are merged with those of `log` wherever the two overlap or come close enough.
+    """
+    dated = log.where("patient_id IS NOT NULL AND event_ts IS NOT NULL")
+    spans, measured = _spans(dated, gap_hours).withColumn("is_new", F.lit(True)), dated
+    if earlier_spans is not None:
+        spans, measured = stack([spans, earlier_spans]), stack([dated, earlier_spans])
+
+    pause = seconds_between(F.col("ended"), F.col("start_ts"))
+    opens_visit = F.when(pause <= gap_hours * SECONDS_PER_HOUR, 0).otherwise(1)
     return (
-        number_visits(spans, gap_hours)
+        OrderedGroups.of(spans, ["patient_id"], ["start_ts", "room_id", "is_new"], measured)
+        .with_earlier_max("ended", F.col("end_ts"))
+        .with_running_sum("visit_no", opens_visit)
+        .rows()
         .groupBy("patient_id", "visit_no")
-        .agg(*visit_totals(), F.count_distinct("room_id").alias("room_count"))
+        .agg(
+            F.min("start_ts").alias("start_ts"),
+            F.max("end_ts").alias("end_ts"),
+            F.sum("activity_count").alias("activity_count"),
+            rooms,
+        )
+        .withColumn("visit_no", F.col("visit_no").cast("int"))
     )
 
 
-def activity_spans(log: DataFrame, gap_hours: float) -> DataFrame:
+def _spans(log: DataFrame, gap_hours: float) -> DataFrame:
     """Condense the log to spans of one patient and room that can't contain a break between visits.
 
-    Rows in the same slot of the clock, no wider than the gap, always share a visit. So a patient
-    keeps at most one span per slot and room, however many rows they have.
+    Rows in the same slot of the clock, no wider than the gap, always share a visit. So they can be
+    aggregated before the shuffle, and only the spans need sorting.
     """
     slot_seconds = int(gap_hours * SECONDS_PER_HOUR)
     time = F.col("event_ts")
     slot = F.floor(epoch_seconds(time) / slot_seconds) if slot_seconds else time
     return (
-        log.where("patient_id IS NOT NULL AND event_ts IS NOT NULL")
-        .groupBy("patient_id", "room_id", slot.alias("slot"))
+        log.groupBy("patient_id", "room_id", slot.alias("slot"))
         .agg(
             F.min(time).alias("start_ts"),
             F.max(time).alias("end_ts"),
@@ -44,24 +72,3 @@ def activity_spans(log: DataFrame, gap_hours: float) -> DataFrame:
         )
         .drop("slot")
     )
-
-
-def number_visits(spans: DataFrame, gap_hours: float) -> DataFrame:
-    """Give possibly overlapping spans their `visit_no`, from 1 for each patient."""
-    in_time = Window.partitionBy("patient_id").orderBy("start_ts")
-    ended = F.max("end_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    continues = seconds_between(ended, F.col("start_ts")) <= gap_hours * SECONDS_PER_HOUR
-    return (
-        spans.withColumn("opens_visit", F.when(continues, 0).otherwise(1))
-        .withColumn("visit_no", F.sum("opens_visit").over(in_time).cast("int"))
-        .drop("opens_visit")
-    )
-
-
-def visit_totals() -> list[Column]:
-    """The aggregates that turn the spans of a visit into one."""
-    return [
-        F.min("start_ts").alias("start_ts"),
-        F.max("end_ts").alias("end_ts"),
-        F.sum("activity_count").alias("activity_count"),
-    ]

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.schemas import Table
 from wardlake.sources import files
 
+# The partition with which every table of a store begins.
+FIRST_PARTITION = "delivery=initial"
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -39,6 +42,8 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
 def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write `rows` in place of any earlier table of that name, and return what was stored."""
     path = table_path(folder, name)
+    if files.exists(rows.sparkSession, f"{path}/{FIRST_PARTITION}"):
+        raise ValueError(f"{path} is a table of a store, which can only be appended to.")
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -62,6 +62,7 @@ def decode(workbooks: DataFrame) -> DataFrame:
     """One row per sheet row of each first tab: `file_path`, `src_row`, `cells` and `error`.
 
     Every file has its header row. An unreadable file has only that row, with the `error`.
+    A file is decoded by one task, whose work the format limits to 1,048,576 rows per tab.
     """
     # Decoding a byte costs far more than moving it, so files are first dealt out evenly by size.
     balanced = workbooks.hint("rebalance", "file_path")

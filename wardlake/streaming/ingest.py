@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.operators.relational import as_lookup
 from wardlake.plans.ingest.admission import accepted, admissible_ids, judge_log, refused
 from wardlake.plans.ingest.sheets import stage_sheets
 from wardlake.plans.ingest.workbooks import feeds, rows_for, skipped_files, type_rows
@@ -64,10 +63,10 @@ def stream_load_activities(
 
     def known_ids(parent: Table) -> DataFrame:
         stored = read_table(spark, data_dir, parent)
-        return as_lookup(admissible_ids(parent, stored, stage_sheets(spark, data_dir, parent)))
+        return admissible_ids(parent, stored, stage_sheets(spark, data_dir, parent))
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        # Joining inside the batch lets adaptive execution split a hot patient or room.
+        # The parents are read anew for every batch, which is then judged like any delivery.
         known = {parent: known_ids(parent) for parent in ACTIVITY_LOG.parents}
         judged = materialize(judge_log(batch, known))
         append_batch(accepted(judged), out_dir, LOADED_ACTIVITIES, batch_no)

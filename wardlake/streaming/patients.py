@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlake.operators.nesting import assemble, list_start, nest
 from wardlake.plans.documents.entries import activity_entry, with_room_name
-from wardlake.plans.usage.visits import VISIT_GAP_HOURS, activity_spans, number_visits, visit_totals
+from wardlake.plans.usage.visits import VISIT_GAP_HOURS, cut_into_visits
 from wardlake.runtime import materialize, new_dir
 from wardlake.schemas import (
     ACTIVITY_FIELDS,
@@ -117,14 +117,10 @@ def stream_patient_visits(
     visits = LiveTable(spark, out_dir or new_dir(spark, "stream"), LIVE_VISITS)
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
-        arrived = activity_spans(batch, gap_hours)
-        patients = arrived.select("patient_id").distinct()
+        patients = batch.select("patient_id").distinct()
         stored = visits.read(before=batch_no).join(patients, "patient_id", "left_semi")
-        merged = (
-            number_visits(_as_spans(stored).unionByName(arrived), gap_hours)
-            .groupBy("patient_id", "visit_no")
-            .agg(*visit_totals(), F.collect_set("room_id").alias("room_ids"))
-        )
+        rooms = F.collect_set("room_id").alias("room_ids")
+        merged = cut_into_visits(batch, gap_hours, rooms, materialize(_as_spans(stored)))
         visits.upsert(merged.drop("visit_no"), batch_no)
 
     run(stream_table(spark, data_dir, ACTIVITY_LOG), upsert, visits.folder, LIVE_VISITS.name, every)
