@@ -120,12 +120,10 @@ def daily_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("visit_date", "instant")
         .agg(F.sum(1 - F.col("leaves")).alias("came"), F.sum("leaves").alias("went"))
     )
-    peak = F.min(F.struct((-F.col("present")).alias("negated"), "instant"))
+    present = F.col("remaining") + F.col("went")
+    first_peak = F.min_by("instant", F.struct(-present, "instant"))
     return (
         OrderedGroups.of(instants, ["visit_date"], ["instant"], sized_by=log)
         .with_running_sum("remaining", F.col("came") - F.col("went"))
-        .rows()
-        .withColumn("present", F.col("remaining") + F.col("went"))
-        .groupBy("visit_date")
-        .agg(F.max("present").alias("peak_patients"), peak["instant"].alias("peak_ts"))
+        .aggregate([], F.max(present).alias("peak_patients"), first_peak.alias("peak_ts"))
     )

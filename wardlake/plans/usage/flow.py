@@ -41,12 +41,11 @@ def room_stay_times(
 ) -> DataFrame:
     """Mean, median and 90th percentile of the unbroken stays in each room, in seconds."""
     stays_on = (F.col("before.room_id") == F.col("room_id")) & _follows_within(gap_hours)
+    length = seconds_between(F.min("event_ts"), F.max("event_ts"))
     stays = (
         _routes(read_table(spark, data_dir, ACTIVITY_LOG))
         .with_latest("stay_id", F.when(stays_on, None).otherwise(F.col("log_id")))
-        .rows()
-        .groupBy("patient_id", "room_id", "stay_id")
-        .agg(seconds_between(F.min("event_ts"), F.max("event_ts")).alias("seconds"))
+        .aggregate(["room_id", "stay_id"], length.alias("seconds"))
     )
     lengths = materialize(stays.groupBy("room_id", "seconds").count())
     quantiles = {"med_seconds": 0.5, "p90_seconds": 0.9}

@@ -42,9 +42,8 @@ def cut_into_visits(
         OrderedGroups.of(spans, ["patient_id"], ["start_ts", "room_id", "is_new"], measured)
         .with_earlier_max("ended", F.col("end_ts"))
         .with_running_sum("visit_no", opens_visit)
-        .rows()
-        .groupBy("patient_id", "visit_no")
-        .agg(
+        .aggregate(
+            ["visit_no"],
             F.min("start_ts").alias("start_ts"),
             F.max("end_ts").alias("end_ts"),
             F.sum("activity_count").alias("activity_count"),
