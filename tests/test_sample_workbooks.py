@@ -12,7 +12,7 @@ from xml.etree import ElementTree
 import pytest
 
 from tests.support import bag, query, tuples
-from wardlake.plans.ingest.full_load import load_workbooks
+from wardlake.plans.full_load import load_workbooks
 from wardlake.plans.ingest.workbooks import check_workbooks, scan_excel
 from wardlake.streaming.ingest import stream_workbook_activities
 

@@ -1,8 +1,10 @@
 """Reading, checking and loading workbooks."""
 
 import json
+import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from tests.clinics import odd_clinic
@@ -20,10 +22,11 @@ from tests.workbook_files import (
 from wardlake import schemas, settings
 from wardlake.operators.nesting import assemble
 from wardlake.plans.documents.entries import flatten_statuses
+from wardlake.plans.full_load import load_workbooks, workbooks_to_reports
 from wardlake.plans.ingest.admission import DeliveryRefused
-from wardlake.plans.ingest.full_load import load_workbooks, workbooks_to_reports
 from wardlake.plans.ingest.workbooks import check_workbooks, scan_excel
 from wardlake.sources.tables import read_table
+from wardlake.sources.xlsx import decode_files
 from wardlake.streaming.ingest import stream_workbook_activities
 
 PATIENT_HEADERS = ["idPaciente", "edad", "genero"]
@@ -86,6 +89,21 @@ def test_unreadable_files_are_listed_and_give_no_cells(spark, tmp_path, deliver)
     assert sorted(listed["file_path"].to_pylist()) == list(UNREADABLE)
 
 
+def test_random_damage_gives_an_error_or_the_original_rows():
+    def decoded(content):
+        batch = pa.record_batch({"file_path": ["file"], "content": [bytes(content)]})
+        return [row for rows in decode_files(iter([batch])) for row in rows.to_pylist()]
+
+    intact = workbook([ACTIVITY_HEADERS, [1, 2, GAP_TIME, "Llegada"]])
+    expected, chance = decoded(intact), random.Random(6)
+    for place in range(len(intact)):
+        # Bytes are overwritten on purpose; 12 and 14 also name other compression methods.
+        for byte in (12, 14, chance.randrange(256)):
+            rows = decoded(intact[:place] + bytes([byte]) + intact[place + 1 :])
+            assert rows == expected or (len(rows) == 1 and rows[0]["error"])
+        assert decoded(intact[:place])[0]["error"]
+
+
 def test_verdicts(spark, tmp_path):
     blank_row = ["", Raw('t="e"', "<v>#REF!</v>")]
     cases = {

@@ -14,9 +14,6 @@ from wardlake.functions.text import is_blank
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
-# Day zero of the two spreadsheet date systems.
-EPOCH_1900, EPOCH_1904 = "1899-12-30", "1904-01-01"
-
 _AFTER_HOUR = r":[0-5]\d(:[0-5]\d(\.\d{1,6})?)?"
 _CLOCK = rf"(([01]?\d|2[0-3]){_AFTER_HOUR}|(0?[1-9]|1[0-2]){_AFTER_HOUR} [AaPp][Mm])"
 _YEAR = r"(?!0000)\d{4}"
@@ -40,7 +37,7 @@ def parse_time(text: Column) -> Column:
     """
     trimmed = F.trim(text)
     return F.when(trimmed.rlike(_WRITTEN_TIME), _written_time(trimmed)).when(
-        trimmed.rlike(_SERIAL), from_serial(trimmed.cast("decimal(30,24)"), wall_clock(EPOCH_1900))
+        trimmed.rlike(_SERIAL), from_serial(trimmed.cast("decimal(30,24)"))
     )
 
 
@@ -60,9 +57,10 @@ def is_unparsed(text: Column, parsed: Column) -> Column:
     return parsed.isNull() & ~is_blank(text)
 
 
-def from_serial(days: Column, epoch: Column) -> Column:
-    """The time `days` after `epoch`, to the nearest second."""
-    return epoch + F.round(days * SECONDS_PER_DAY).cast("bigint").cast("interval second")
+def from_serial(days: Column) -> Column:
+    """The time of a spreadsheet serial, to the nearest second."""
+    seconds = F.round(days * SECONDS_PER_DAY).cast("bigint")
+    return wall_clock("1899-12-30") + seconds.cast("interval second")
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -1,8 +1,9 @@
 """Every job of the library, by name."""
 
+from wardlake.plans import full_load
 from wardlake.plans.database import transfer
 from wardlake.plans.documents import building, exchange, histories, migration, upkeep
-from wardlake.plans.ingest import appending, full_load, merging, sheets, workbooks
+from wardlake.plans.ingest import appending, merging, sheets, workbooks
 from wardlake.plans.latency import benchmark, statistics
 from wardlake.plans.models import forecast, next_room, returns, segments
 from wardlake.plans.quality import constraints, reconciliation, strict_schema

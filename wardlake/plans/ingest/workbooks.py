@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.times import parse_time
+from wardlake.functions.times import from_serial, parse_time
 from wardlake.plans.ingest.staging import SOURCE_ORDER
 from wardlake.runtime import materialize, new_dir
 from wardlake.schemas import (
@@ -25,9 +25,6 @@ from wardlake.schemas import (
 from wardlake.sources.tables import replace_table
 from wardlake.sources.workbooks import (
     HEADER_ROW,
-    cell_number,
-    cell_text,
-    cell_time,
     cell_under,
     cell_whole_number,
     decode,
@@ -73,9 +70,9 @@ def scan_excel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
             "src_row",
             "cell.col_no",
             "cell.header",
-            cell["text"].alias("text_value"),
-            cell_number(cell).alias("number_value"),
-            cell_time(cell).alias("time_value"),
+            F.when(cell["number"].isNull(), cell["text"]).alias("text_value"),
+            cell["number"].alias("number_value"),
+            from_serial(cell["serial"]).alias("time_value"),
         )
     )
 
@@ -150,9 +147,9 @@ def type_rows(decoded: DataFrame) -> DataFrame:
         cell_whole_number(F.col("patient_id"), "bigint").alias("patient_id"),
         cell_whole_number(F.col("room_id"), "bigint").alias("room_id"),
         cell_whole_number(F.col("age"), "int").alias("age"),
-        cell_text(F.col("event_ts")).alias("time_text"),
-        cell_time(F.col("event_ts")).alias("event_ts"),
-        *(cell_text(F.col(name)).alias(name) for name in texts),
+        F.col("event_ts.text").alias("time_text"),
+        from_serial(F.col("event_ts.serial")).alias("event_ts"),
+        *(F.col(name)["text"].alias(name) for name in texts),
     ).withColumn("event_ts", F.coalesce("event_ts", parse_time(F.col("time_text"))))
 
 

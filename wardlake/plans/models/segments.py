@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.times import day_of
-from wardlake.runtime import materialize
+from wardlake.runtime import for_each, materialize
 from wardlake.schemas import ACTIVITY_LOG, PATIENTS
 from wardlake.sources.tables import read_table
 
 _PLAUSIBLE_AGES = (0, 120)
 _PROFILE = ["age", "active_days", "room_count"]
-_MAX_STARTS = 20
+_STARTS, _MAX_STARTS = 3, 21
 
 
 def patient_segments(
@@ -59,19 +59,30 @@ def _fit_centres(
     profiles: DataFrame, point: list[Column], segments: int, seed: int
 ) -> list[list[float]]:
     """At most `segments` centres, each of which is the nearest for some profile."""
-    few = profiles.select(*point).take(segments + 1)
-    if len(few) <= segments:
-        return sorted(map(list, few))
+    distinct, mean_count = profiles.agg(F.count("*"), F.avg("count")).first()
+    if distinct <= segments:
+        return sorted(map(list, profiles.select(*point).take(segments)))
     if segments == 1:
         return [[0.0] * len(point)]
 
-    training = profiles.withColumn("features", array_to_vector(F.array(*point)))
-    # K-means can, rarely, leave a cluster empty; another start avoids that.
-    for attempt in range(_MAX_STARTS):
-        k_means = KMeans(k=segments, weightCol="count", maxIter=100, tol=1e-3, seed=seed + attempt)
-        model = k_means.fit(training)
-        if all(model.summary.clusterSizes):
-            return sorted(centre.tolist() for centre in model.clusterCenters())
+    # MLlib picks starting points without regard to weight, so common profiles are split into
+    # copies of about average weight. That at most doubles the rows.
+    copies = F.ceil(F.col("count") / mean_count).cast("int")
+    training = profiles.select(
+        array_to_vector(F.array(*point)).alias("features"),
+        F.explode(F.array_repeat(F.col("count") / copies, copies)).alias("weight"),
+    )
+
+    def fit(start: int) -> KMeansModel:
+        k_means = KMeans(k=segments, weightCol="weight", maxIter=100, tol=1e-3, seed=start)
+        return k_means.fit(training)
+
+    # A single start can end in a poor optimum or, rarely, leave a cluster empty.
+    for first in range(seed, seed + _MAX_STARTS, _STARTS):
+        models = for_each(profiles.sparkSession, range(first, first + _STARTS), fit).values()
+        for model in sorted(models, key=lambda model: model.summary.trainingCost):
+            if all(model.summary.clusterSizes):
+                return sorted(centre.tolist() for centre in model.clusterCenters())
     raise RuntimeError(f"Found no {segments} non-empty segments in {_MAX_STARTS} starts.")
 
 

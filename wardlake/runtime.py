@@ -16,8 +16,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlake import files
 from wardlake.session import is_local
-from wardlake.sources import files
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")

@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlake import files
 from wardlake.schemas import Table
-from wardlake.sources import files
 
 # The partition with which every table of a store begins.
 FIRST_PARTITION = "delivery=initial"

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from wardlake import files
 from wardlake.functions.text import whole_number
-from wardlake.functions.times import EPOCH_1900, EPOCH_1904, from_serial, wall_clock
 from wardlake.schemas import WORKBOOKS
-from wardlake.sources import files, xlsx
+from wardlake.sources import xlsx
 from wardlake.sources.tables import read_table, table_path
 
 cloudpickle.register_pickle_by_value(xlsx)
@@ -22,11 +22,6 @@ cloudpickle.register_pickle_by_value(xlsx)
 HEADER_ROW = 1
 BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
 
-# The serials between which both date systems stay within the years 1 to 9999.
-_FIRST_SERIAL, _LAST_SERIAL = -693_593, 2_957_003
-# The 1900 system counts a 29 February 1900 that never was, as this serial.
-_PHANTOM_LEAP_DAY = 60
-
 
 def has_workbook_table(spark: SparkSession, folder: str) -> bool:
     return files.exists(spark, table_path(folder, WORKBOOKS.name))
@@ -70,38 +65,14 @@ def decode(workbooks: DataFrame) -> DataFrame:
 
 
 def cell_under(headers: Sequence[str]) -> Column:
-    """A decoded row's cell under the first of `headers` that has one, else null."""
-    found = (F.get("cells", F.array_position("cells.header", header) - 1) for header in headers)
-    return F.coalesce(*found)
-
-
-def _is_time(cell: Column) -> Column:
-    return cell["date_system"].isNotNull() & cell["number"].between(_FIRST_SERIAL, _LAST_SERIAL)
-
-
-def cell_time(cell: Column) -> Column:
-    """The time of a number with a date format, to the nearest second."""
-    epoch = (
-        F.when(cell["date_system"] == 1904, wall_clock(EPOCH_1904))
-        .when(cell["number"] < _PHANTOM_LEAP_DAY, wall_clock("1899-12-31"))
-        .otherwise(wall_clock(EPOCH_1900))
-    )
-    return F.when(_is_time(cell), from_serial(cell["number"], epoch))
-
-
-def cell_number(cell: Column) -> Column:
-    """The value of a number or boolean that is not a time."""
-    return F.when(~_is_time(cell), cell["number"])
-
-
-def cell_text(cell: Column) -> Column:
-    """The cell's text, or its plain number written out."""
-    written_out = F.regexp_replace(cell_number(cell).cast("string"), r"\.0\z", "")
-    return F.coalesce(cell["text"], written_out)
+    """A decoded row's leftmost cell under any of `headers`, else null."""
+    return F.get(F.filter("cells", lambda cell: cell["header"].isin(*headers)), 0)
 
 
 def cell_whole_number(cell: Column, data_type: str) -> Column:
     """A number or plain decimal text, truncated toward zero; null if it overflows `data_type`."""
-    number = cell_number(cell)
-    truncated = F.when(number < 2.0**63, number.try_cast(data_type))
-    return F.coalesce(truncated, whole_number(cell["text"], data_type))
+    number = cell["number"]
+    # Spark's cast would turn exactly 2^63 into the largest bigint.
+    return F.when(number.isNull(), whole_number(cell["text"], data_type)).when(
+        number < 2.0**63, number.try_cast(data_type)
+    )

@@ -1,13 +1,14 @@
 """The part of reading a workbook that Spark has no built-in for: unzipping its first tab.
 
-This runs inside tasks and only lists raw cells. Typing, header matching and validation are column
-expressions in `sources.workbooks`. It imports nothing from the package, so that it can travel with
-the task to executors on which the package is not installed.
+This runs inside tasks and only lists cells: a date as its `serial`, the days since 1899-12-30, and
+anything else as the stored `text`, with its `number` if it is one. Typing and checking are left to
+column expressions. Nothing is imported from the package, so the module can travel with a task.
 """
 
 from __future__ import annotations
 
 import io
+import lzma
 import posixpath
 import re
 import zlib
@@ -26,7 +27,7 @@ _CELL = pa.struct(
         "header": pa.string(),
         "text": pa.string(),
         "number": pa.float64(),
-        "date_system": pa.int32(),
+        "serial": pa.float64(),
     }
 )
 ROW_SCHEMA = pa.schema(
@@ -38,15 +39,25 @@ ROW_SCHEMA = pa.schema(
     }
 )
 _ROWS_PER_BATCH = 10_000
+_CHUNK_BYTES = 16_384
+_BEFORE_A = ord("A") - 1
+
+_EPOCH, _DAY = datetime(1899, 12, 30), timedelta(days=1)
+_FIRST_SERIAL = (datetime.min - _EPOCH) / _DAY
+_LAST_SERIAL = (datetime.max.replace(microsecond=0) - _EPOCH) / _DAY
+_START_OF_1904 = (datetime(1904, 1, 1) - _EPOCH) / _DAY
+# The 1900 date system counts a 29 February 1900 that never was, so earlier days are one off.
+_PHANTOM_LEAP_DAY = 60
 
 # The built-in number formats that show a date or a time (ECMA-376, part 1, 18.8.30).
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 # Parts of a custom format whose letters are no date fields: quotes, escapes, colours and locales.
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]', re.IGNORECASE)
-_ESCAPED_CHARACTER = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
+_ESCAPE = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
 _DAMAGE = (
     BadZipFile,
     zlib.error,
+    lzma.LZMAError,
     ElementTree.ParseError,
     EOFError,
     LookupError,
@@ -79,69 +90,75 @@ def _first_tab(archive: ZipFile) -> Iterator[tuple[int, list[tuple]]]:
     """Every row that holds a value, and last the header row, even if it is empty."""
     book_part = _linked_parts(archive, "")["officeDocument"]
     book = ElementTree.fromstring(archive.read(book_part))
+    namespace = book.tag.removesuffix("workbook")
     parts = _linked_parts(archive, book_part)
-    strings = [_text(item) for item in _elements(archive, parts.get("sharedStrings"), "si")]
-    date_systems = _date_systems(archive, parts.get("styles"), book)
+    shared = _children(archive, parts["sharedStrings"], "*") if "sharedStrings" in parts else []
+    strings = [_text(item, namespace) for item in shared]
+    date_systems = _date_systems(archive, parts["styles"], book) if "styles" in parts else {}
     tab = book.findall("{*}sheets/{*}sheet")[0]
     (link,) = (value for name, value in tab.items() if name.endswith("}id"))
 
     headers: dict[int, str] = {}
     row_no = 0
-    for row in _elements(archive, parts[link], "row"):
+    for row in _children(archive, parts[link], "*/{*}sheetData"):
         previous, row_no = row_no, int(row.get("r", row_no + 1))
         if row_no <= previous:
             raise ValueError(f"row {row_no} follows row {previous}")
-        values = list(_values(row, strings, date_systems))
+        cells, col_no = [], 0
+        for cell in row:
+            col_no = _column_number(cell.get("r", "").rstrip("0123456789")) or col_no + 1
+            if value := _value(cell, namespace, strings, date_systems):
+                cells.append((col_no, headers.get(col_no), *value))
         if row_no == 1:
-            headers = {col_no: text for col_no, text, _, _ in values if text}
-        elif values:
-            yield row_no, [(col_no, headers.get(col_no), *value) for col_no, *value in values]
+            headers = {col_no: text for col_no, _, text, _, _ in cells if text}
+        elif cells:
+            yield row_no, cells
     yield 1, [(col_no, text, text, None, None) for col_no, text in headers.items()]
 
 
-def _values(row: Element, strings: list[str], date_systems: dict[str, int]) -> Iterator[tuple]:
-    """(col_no, text, number, date_system) for each cell that is neither empty nor an error."""
-    namespace = row.tag.removesuffix("row")
-    col_no = 0
-    for cell in row.findall(f"{namespace}c"):
-        col_no = _column_number(cell.get("r", "")) or col_no + 1
-        kind, stored = cell.get("t", "n"), cell.findtext(f"{namespace}v")
-        if kind == "inlineStr":
-            stored = "".join(map(_text, cell.findall(f"{namespace}is")))
-        elif kind == "s" and stored:
-            stored = strings[int(stored)]
-        if not stored or kind == "e":
-            continue
-        if kind == "n":
-            yield col_no, None, float(stored), date_systems.get(cell.get("s", "0"))
-        elif kind == "b":
-            yield col_no, None, float(stored in ("1", "true")), None
-        elif kind == "d":
-            since = datetime.fromisoformat(stored).replace(tzinfo=None) - datetime(1904, 1, 1)
-            yield col_no, None, since / timedelta(days=1), 1904
-        else:
-            yield col_no, stored, None, None
-
-
-def _column_number(address: str) -> int:
+def _value(
+    cell: Element, namespace: str, strings: list[str], date_systems: dict[str, int]
+) -> tuple[str | None, float | None, float | None] | None:
+    """The cell as (text, number, serial); nothing if it is empty or an error."""
+    kind, stored = cell.get("t", "n"), cell.findtext(namespace + "v")
+    if kind == "inlineStr":
+        stored = "".join([_text(item, namespace) for item in cell])
+    elif kind == "s" and stored:
+        stored = strings[int(stored)]
+    if not stored or kind == "e":
+        return None
+    if kind == "b":
+        return stored, float(stored in ("1", "true")), None
+    if kind == "d":
+        return None, None, (datetime.fromisoformat(stored).replace(tzinfo=None) - _EPOCH) / _DAY
+    if kind != "n":
+        return stored, None, None
+
+    number, system = float(stored), date_systems.get(cell.get("s", "0"))
+    if system:
+        serial = number + (_START_OF_1904 if system == 1904 else number < _PHANTOM_LEAP_DAY)
+        if _FIRST_SERIAL <= serial <= _LAST_SERIAL:
+            return None, None, serial
+    return stored, number, None
+
+
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
+    for letter in letters:
+        number = number * 26 + ord(letter) - _BEFORE_A
     return number
 
 
-def _text(item: Element) -> str:
+def _text(item: Element, namespace: str) -> str:
     """Plain text or styled runs, without the phonetic guides that may follow them."""
-    namespace = item.tag[: item.tag.rfind("}") + 1]
-    runs = [item, *item.findall(f"{namespace}r")]
-    text = "".join(run.findtext(f"{namespace}t", "") for run in runs)
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+    text = item.findtext(namespace + "t", "")
+    for run in item.findall(namespace + "r"):
+        text += run.findtext(namespace + "t", "")
+    return _ESCAPE.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
 
 
-def _date_systems(archive: ZipFile, part: str | None, book: Element) -> dict[str, int]:
+def _date_systems(archive: ZipFile, part: str, book: Element) -> dict[str, int]:
     """The workbook's date system, under the index of every style that shows a date."""
-    if part is None:
-        return {}
     styles = ElementTree.fromstring(archive.read(part))
     is_date = dict.fromkeys(map(str, _DATE_FORMAT_IDS), True)
     for custom in styles.findall("{*}numFmts/{*}numFmt"):
@@ -159,19 +176,26 @@ def _linked_parts(archive: ZipFile, part: str) -> dict[str, str]:
     """The archive members that `part` links to, both by link id and by kind of link."""
     folder, name = posixpath.split(part)
     linked = {}
-    for link in _elements(archive, posixpath.join(folder, "_rels", f"{name}.rels"), "Relationship"):
+    for link in _children(archive, posixpath.join(folder, "_rels", f"{name}.rels"), "*"):
         member = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
         linked[link.attrib["Id"]] = linked[posixpath.basename(link.attrib["Type"])] = member
     return linked
 
 
-def _elements(archive: ZipFile, part: str | None, name: str) -> Iterator[Element]:
-    """Stream the elements called `name`, releasing each one's content after use."""
-    if part is None:
-        return
-    qualified = "}" + name
+def _children(archive: ZipFile, part: str, path: str) -> Iterator[Element]:
+    """Stream the children of the element at `path`, releasing them as they are completed.
+
+    This leaves tree building to the C parser; `iterparse` would run Python for every element.
+    """
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(qualified) or element.tag == name:
-                yield element
-                element.clear()
+        while chunk := stream.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            for parent in document.findall(path):
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    for parent in document.findall(path):
+        yield from parent

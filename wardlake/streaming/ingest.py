@@ -36,7 +36,9 @@ def stream_workbook_activities(
 ) -> DataFrame:
     """Append the typed rows of arriving activity workbooks to `staged_activities`.
 
-    Files that can't be read are listed in the quarantine, and the stream goes on.
+    Files that can't be read are listed in the quarantine, and the stream goes on. In a tree of
+    files, move each into place once it is complete: Spark reads a file only once, and never an
+    empty one.
     """
     out_dir = out_dir or new_dir(spark, "stream")
     if has_workbook_table(spark, data_dir):

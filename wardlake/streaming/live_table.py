@@ -2,7 +2,7 @@
 
 Parquet files can't be updated, so a batch writes only its changed rows, and readers take each
 key's newest row. Every few batches the whole table is written instead, which keeps reads cheap.
-Whole versions alternate between two folders, so storage is bounded and the version being read is
+Whole versions alternate between two folders, so storage is bounded and the newest version is
 never the one being replaced. A batch counts only once its marker file exists.
 """
 
@@ -13,13 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake import files
 from wardlake.runtime import materialize
 from wardlake.schemas import Table
 from wardlake.settings import COMPACTION_BATCHES
-from wardlake.sources import files
 from wardlake.sources.tables import conform, empty_table
 
-_SIDES = ("a", "b")
+_OTHER_SIDE = {"a": "b", "b": "a"}
 _MARKER = "_batch_"
 
 
@@ -55,7 +55,7 @@ class LiveTable:
     def replace(self, rows: DataFrame, batch_no: int) -> None:
         """Make `rows` the whole table."""
         side, _ = self._version(before=batch_no)
-        other = self._path(_SIDES[side == _SIDES[0]])
+        other = self._path(_OTHER_SIDE[side])
         conform(rows, self.table).write.mode("overwrite").parquet(other)
         files.touch(self.spark, f"{other}/{_MARKER}{batch_no}")
 
@@ -79,7 +79,7 @@ class LiveTable:
     def _version(self, before: int | None) -> tuple[str, list[int]]:
         """The folder with the newest version, and its batches, of which the first is whole."""
         versions = []
-        for side in _SIDES:
+        for side in _OTHER_SIDE:
             markers = files.matching_names(self.spark, f"{self._path(side)}/{_MARKER}*")
             numbers = sorted(int(name.removeprefix(_MARKER)) for name in markers)
             versions.append(([n for n in numbers if before is None or n < before], side))

@@ -8,10 +8,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from wardlake import files
 from wardlake.runtime import scratch_scope
 from wardlake.schemas import Table
 from wardlake.settings import BATCH_BYTES
-from wardlake.sources import files
 from wardlake.sources.tables import conform, empty_table, read_table, table_path
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -63,6 +63,15 @@ def run(
         query.stop()
 
 
+def require_unchanged(spark: SparkSession, out_dir: str, name: str, value: float) -> None:
+    """Record a parameter that shapes the stored result, and refuse to resume with another value."""
+    folder = f"{out_dir}/_progress"
+    recorded = files.matching_names(spark, f"{folder}/{name}=*")
+    if recorded and recorded != [f"{name}={value}"]:
+        raise ValueError(f"The stream in {out_dir} began with {recorded[0]}; use a new folder.")
+    files.touch(spark, f"{folder}/{name}={value}")
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Exact state grows with the data, so it goes to RocksDB unless the session names a store."""

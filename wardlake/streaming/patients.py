@@ -20,7 +20,7 @@ from wardlake.schemas import (
 from wardlake.settings import DOCUMENT_ENTRIES
 from wardlake.sources.tables import read_table
 from wardlake.streaming.live_table import KeyedTable, LiveTable
-from wardlake.streaming.micro_batches import run, stream_table
+from wardlake.streaming.micro_batches import require_unchanged, run, stream_table
 
 # Entries keep their `log_id`, so that a row which arrives out of order can be put in its place.
 LIVE_DOCS = KeyedTable(
@@ -48,8 +48,12 @@ LIVE_VISITS = KeyedTable(
 def stream_patient_docs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep one document per patient in step with the activity log, in order of `log_id`."""
+    """Keep one document per patient in step with the activity log, in order of `log_id`.
+
+    A patient who is registered after the stream began gets a document with their first activity.
+    """
     folder = out_dir or new_dir(spark, "stream")
+    require_unchanged(spark, folder, DOCUMENT_ENTRIES.key, DOCUMENT_ENTRIES.get(spark))
     collection = LiveTable(spark, folder, LIVE_DOCS)
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
@@ -115,6 +119,7 @@ def stream_patient_visits(
     A batch is merged with its patients' stored visits; their earlier activities are not needed.
     """
     visits = LiveTable(spark, out_dir or new_dir(spark, "stream"), LIVE_VISITS)
+    require_unchanged(spark, visits.folder, "gap_hours", float(gap_hours))
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
         patients = batch.select("patient_id").distinct()
