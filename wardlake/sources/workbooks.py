@@ -17,6 +17,7 @@ from wardlake.schemas import WORKBOOKS
 from wardlake.sources import xlsx
 from wardlake.sources.tables import read_table, table_path
 
+# Send the decoder with the tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
 HEADER_ROW = 1

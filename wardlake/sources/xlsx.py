@@ -46,13 +46,12 @@ _EPOCH, _DAY = datetime(1899, 12, 30), timedelta(days=1)
 _FIRST_SERIAL = (datetime.min - _EPOCH) / _DAY
 _LAST_SERIAL = (datetime.max.replace(microsecond=0) - _EPOCH) / _DAY
 _START_OF_1904 = (datetime(1904, 1, 1) - _EPOCH) / _DAY
-# The 1900 date system counts a 29 February 1900 that never was, so earlier days are one off.
-_PHANTOM_LEAP_DAY = 60
 
 # The built-in number formats that show a date or a time (ECMA-376, part 1, 18.8.30).
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 # Parts of a custom format whose letters are no date fields: quotes, escapes, colours and locales.
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]', re.IGNORECASE)
+# How control characters are written in cell text. Halves of surrogate pairs are left alone.
 _ESCAPE = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
 _DAMAGE = (
     BadZipFile,
@@ -135,13 +134,18 @@ def _value(
         return stored, None, None
 
     number, system = float(stored), date_systems.get(cell.get("s", "0"))
-    if system:
-        serial = number + (_START_OF_1904 if system == 1904 else number < _PHANTOM_LEAP_DAY)
-        if _FIRST_SERIAL <= serial <= _LAST_SERIAL:
-            return None, None, serial
+    if system and _FIRST_SERIAL <= (serial := _serial(number, system)) <= _LAST_SERIAL:
+        return None, None, serial
     return stored, number, None
 
 
+def _serial(number: float, date_system: int) -> float:
+    if date_system == 1904:
+        return number + _START_OF_1904
+    # The 1900 system counts a 29 February 1900 that never was as day 60, so earlier days are off.
+    return number + 1 if number < 60 else number
+
+
 def _column_number(letters: str) -> int:
     number = 0
     for letter in letters:

@@ -1,11 +1,14 @@
 """Live boards: results with one row per room or day, replaced after every batch.
 
-A stream saves its state while its batch is being read. Each batch is therefore materialized before
+A stream saves its state while its batch is being read. Each batch is therefore written down before
 any join, which could otherwise read it twice, or not at all if the other side is empty.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +22,11 @@ from wardlake.streaming.live_table import LiveTable
 from wardlake.streaming.micro_batches import run, stream_table
 
 _COUNTS = {"patient_count": "bigint", "activity_count": "bigint"}
-ROOM_PATIENTS = Table("patients_per_room", {**ROOMS.columns, **_COUNTS})
-DAILY_PATIENTS = Table("daily_patients", {"visit_date": "date", **_COUNTS, "is_busiest": "boolean"})
+_ROOM_TOTALS = Table("room_totals", {"room_id": "bigint", **_COUNTS})
+_DAY_TOTALS = Table("day_totals", {"visit_date": "date", **_COUNTS})
+
+ROOM_PATIENTS = Table("patients_per_room", {**ROOMS.columns, "patient_count": "bigint"})
+DAILY_PATIENTS = Table("daily_patients", {**_DAY_TOTALS.columns, "is_busiest": "boolean"})
 ROOM_STATUS = Table(
     "room_status",
     {**ROOMS.columns, "status": "string", "status_ts": "timestamp_ntz", "update_count": "bigint"},
@@ -31,30 +37,55 @@ def stream_patients_per_room(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the exact number of different patients of every visited room current."""
-    board = LiveTable(spark, out_dir or new_dir(spark, "stream"), ROOM_PATIENTS)
 
-    def refresh(updates: DataFrame, batch_no: int) -> None:
-        counts = _add_updates(board.read(before=batch_no), updates, "room_id")
-        board.replace(counts.join(read_table(spark, data_dir, ROOMS), "room_id"), batch_no)
+    def with_names(counts: DataFrame) -> DataFrame:
+        return counts.join(read_table(spark, data_dir, ROOMS), "room_id")
 
     log = stream_table(spark, data_dir, ACTIVITY_LOG).where(F.col("room_id").isNotNull())
-    run(_sightings(log, "room_id"), refresh, board.folder, board.table.name, every, "update")
-    return board.read().drop("activity_count")
+    board = LiveTable(spark, out_dir or new_dir(spark, "stream"), ROOM_PATIENTS)
+    return _keep_counts(log, _ROOM_TOTALS, board, with_names, every)
 
 
 def stream_daily_patients(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep every day's different patients and activities current, and mark the busiest day."""
-    board = LiveTable(spark, out_dir or new_dir(spark, "stream"), DAILY_PATIENTS)
 
-    def refresh(updates: DataFrame, batch_no: int) -> None:
-        days = _add_updates(board.read(before=batch_no), updates, "visit_date")
+    def with_busiest(days: DataFrame) -> DataFrame:
         busiest = largest(days, 1).select("visit_date", F.lit(True).alias("is_busiest"))
-        board.replace(days.join(busiest, "visit_date", "left").fillna(False), batch_no)
+        return days.join(busiest, "visit_date", "left").fillna(False)
 
     log = dated(stream_table(spark, data_dir, ACTIVITY_LOG))
-    run(_sightings(log, "visit_date"), refresh, board.folder, board.table.name, every, "update")
+    board = LiveTable(spark, out_dir or new_dir(spark, "stream"), DAILY_PATIENTS)
+    return _keep_counts(log, _DAY_TOTALS, board, with_busiest, every)
+
+
+def _keep_counts(
+    log: DataFrame,
+    totals_table: Table,
+    board: LiveTable,
+    present: Callable[[DataFrame], DataFrame],
+    every: str | None,
+) -> DataFrame:
+    """Keep totals for each value of the key of `totals_table`, and `present` them on `board`."""
+    totals, group = replace(board, table=totals_table), totals_table.key
+
+    def refresh(sightings: DataFrame, batch_no: int) -> None:
+        new_patient = F.col("is_new") & F.col("patient_id").isNotNull()
+        additions = sightings.withColumn("patient_count", new_patient.cast("bigint"))
+        updated = (
+            stack([totals.read(before=batch_no), additions])
+            .groupBy(group)
+            .agg(
+                F.sum("patient_count").alias("patient_count"),
+                # The group's own running count is the largest of all that belong to it.
+                F.max("activity_count").alias("activity_count"),
+            )
+        )
+        totals.replace(updated, batch_no)
+        board.replace(present(totals.read()), batch_no)
+
+    run(_sightings(log, group), refresh, board.folder, board.table.name, every, "update")
     return board.read()
 
 
@@ -79,19 +110,6 @@ def _sightings(log: DataFrame, group: str) -> DataFrame:
     )
 
 
-def _add_updates(board: DataFrame, updates: DataFrame, group: str) -> DataFrame:
-    new_patient = F.col("is_new") & F.col("patient_id").isNotNull()
-    return materialize(
-        stack([board, updates.withColumn("patient_count", new_patient.cast("bigint"))])
-        .groupBy(group)
-        .agg(
-            F.sum("patient_count").alias("patient_count"),
-            # The group's own running count is the largest of all that belong to it.
-            F.max("activity_count").alias("activity_count"),
-        )
-    )
-
-
 def stream_room_current_status(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
