@@ -94,11 +94,12 @@ class DocumentLayout(Layout):
 
     def by_room(self) -> DataFrame:
         """A room is labelled with the least of the names that documents first give it."""
-        first_place = """coalesce(
-            array_position(ids, room_id), array_position(transform(ids, id -> id IS NULL), true)
-        )"""
+        first_roomless = "array_position(transform(ids, id -> id IS NULL), true) AS first_roomless"
+        first_place = "coalesce(array_position(ids, room_id), first_roomless)"
         return (
             self._histories(ids="room.room_id", names="room.room_name")
+            .where("array_size(ids) > 0")
+            .selectExpr("*", first_roomless)
             .selectExpr("*", "explode(array_distinct(ids)) AS room_id")
             .selectExpr("room_id", "split_patient", f"get(names, {first_place} - 1) AS name")
             .groupBy("room_id")
