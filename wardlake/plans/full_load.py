@@ -33,7 +33,8 @@ def load_workbooks(
 
     The tables are in `store_dir`, and so are the collections unless `documents_dir` is given.
     Refused rows and skipped files go to the quarantine, or with `all_or_nothing` stop the job
-    before it writes anything. A rerun or a restart stores no row twice.
+    before it writes anything. A rerun or a restart stores no row twice. The summary has a row for
+    each of the six targets, with the rows written and refused, embedded entries and span of time.
     """
     store_dir = store_dir or new_dir(spark, "store")
     documents_dir = documents_dir or store_dir

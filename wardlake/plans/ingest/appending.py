@@ -46,7 +46,12 @@ RECEIPTS = Table(
 def append_delivery(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, all_or_nothing: bool = False
 ) -> DataFrame:
-    """Append all five sheets, and return each delivered row's outcome and stored id."""
+    """Append all five sheets, and return each delivered row's outcome and stored id.
+
+    The outcome is 'loaded' or the first rule broken: 'null_key', 'too_long' or 'duplicate_key' for
+    patients and rooms; 'bad_time', 'unknown_patient' or 'unknown_room' for log rows. Log rows may
+    have null ids, blank times and repeats, and are numbered in source order after the stored ones.
+    """
     store = open_store(spark, data_dir, store_dir, "sheets", RELATIONAL_TABLES)
     if not store.is_finished():
         delivery = {table: stage_sheets(spark, data_dir, table) for table in RELATIONAL_TABLES}
@@ -61,14 +66,22 @@ def append_delivery(
 def load_activity_log(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, all_or_nothing: bool = False
 ) -> DataFrame:
-    """Append both activity sheets to the activity log, and return the appended rows."""
+    """Append both activity sheets to the activity log, and return the appended rows.
+
+    The rules are those of `append_delivery`. Patients and rooms that the delivery would add count
+    as known, although this job does not store them.
+    """
     return _load_log(spark, data_dir, store_dir, ACTIVITY_LOG, all_or_nothing)
 
 
 def load_room_log(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, all_or_nothing: bool = False
 ) -> DataFrame:
-    """Append the status sheet to the room log, and return the appended rows."""
+    """Append the status sheet to the room log, and return the appended rows.
+
+    The rules are those of `append_delivery`. Rooms that the delivery would add count as known,
+    although this job does not store them.
+    """
     return _load_log(spark, data_dir, store_dir, ROOM_LOG, all_or_nothing)
 
 

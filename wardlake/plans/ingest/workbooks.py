@@ -78,7 +78,11 @@ def scan_excel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def check_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each workbook's kind, number of data rows and verdict on its headers. Nothing is loaded."""
+    """Each workbook's kind, number of data rows and verdict on its headers. Nothing is loaded.
+
+    Run it to learn which files to ask for again. The verdict is the first that applies of
+    'unreadable', 'unknown_kind', 'missing_column' and 'extra_column', or else 'ok'.
+    """
     is_header = F.col("src_row") == HEADER_ROW
     per_file = (
         decode(read_workbooks(spark, data_dir))

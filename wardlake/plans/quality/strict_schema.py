@@ -38,7 +38,8 @@ def migrate_to_strict_schema(
 ) -> DataFrame:
     """Copy the four tables into the strict schema in `out_dir`, and list the rows it refuses.
 
-    Refused rows are kept whole in the quarantine. A log row falls with its patient or room.
+    Refused rows are kept whole in the quarantine, as 'null_value' or 'too_long'. A log row also
+    falls with its parent, as 'missing_patient' or 'missing_room'.
     """
     out_dir = out_dir or new_dir(spark, "strict")
     require_separate(spark, data_dir, out_dir)

@@ -17,14 +17,21 @@ from wardlake.sources.json_lines import replace_json
 def publish_reports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, report: str | None = None
 ) -> DataFrame:
-    """Publish one named report, or all eight, from the relational tables."""
+    """Publish one named report, or all eight, from the relational tables.
+
+    The names are age_bands, rooms, genders, top_ages, bottom_ages, top_rooms, bottom_rooms and
+    busiest_day. Each replaces the JSON Lines files in `<out_dir>/relational/<name>`.
+    """
     return publish(RelationalLayout(spark, data_dir), out_dir or new_dir(spark, "reports"), report)
 
 
 def publish_reports_docs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, report: str | None = None
 ) -> DataFrame:
-    """Publish one named report, or all eight, from the patient documents."""
+    """Publish one named report, or all eight, from the patient documents.
+
+    The names are those of `publish_reports`; the files go to `<out_dir>/document/<name>`.
+    """
     return publish(DocumentLayout(spark, data_dir), out_dir or new_dir(spark, "reports"), report)
 
 
