@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from wardlake.jobs import JOBS
 from wardlake.session import build_session
@@ -15,11 +15,11 @@ from wardlake.session import build_session
 _NUMBER_TYPES = {"int": int, "float": float}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    options = vars(_parser(jobs).parse_args(argv))
     name, show, save = options.pop("job"), options.pop("show"), options.pop("save")
     spark = build_session(f"wardlake {name}")
-    result = JOBS[name](spark, **options)
+    result = jobs[name](spark, **options)
     if save:
         result.write.parquet(save)
         result = spark.read.schema(result.schema).parquet(save)
@@ -27,12 +27,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(show, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wardlake", description="Clinic data jobs on Spark.")
-    jobs = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="wardlake", description="Data jobs on Spark.")
+    commands = parser.add_subparsers(dest="job", required=True, metavar="job")
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
-        _add_options(jobs.add_parser(name, help=text.splitlines()[0], description=text), job)
+        _add_options(commands.add_parser(name, help=text.splitlines()[0], description=text), job)
     return parser
 
 
