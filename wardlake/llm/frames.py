@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +16,9 @@ IDENTITY = ("doc_id", "text_key")
 # The most ids that are sent to every executor to pick out documents without shuffling their texts.
 BROADCAST_IDS = Limit("spark.wardlake.broadcastIds", 1_000_000)
 
+# The most 64-bit words in the filter that `sieve` sends to every executor.
+SIEVE_WORDS = Limit("spark.wardlake.sieveWords", 2**20)
+
 _CARRIED = "carried_"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -58,6 +61,21 @@ def broadcast_if_few(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if has_at_most(ids, BROADCAST_IDS.get(ids.sparkSession)) else ids
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], keep: bool = True) -> DataFrame:
+    """The rows whose `keys` may be among those of `wanted`, or without `keep` all other rows.
+
+    This is a Bloom filter with one hash, made of a broadcast join. It spares a following join the
+    shuffle of nearly all rows that have no partner. However many keys are wanted, it has at most
+    `SIEVE_WORDS` rows of 64 bits; as those fill up, it only lets more rows pass.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(SIEVE_WORDS.get(rows.sparkSession)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    words = wanted.groupBy(word.alias("sieve_word")).agg(F.bit_or(bit).alias("sieve_bits"))
+    passes = (word == F.col("sieve_word")) & (bit.bitwiseAND(F.col("sieve_bits")) != 0)
+    return rows.join(F.broadcast(words), passes, "left_semi" if keep else "left_anti")
+
+
 @contextmanager
 def shuffles_freed(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffle files of each action in the block as soon as it has ended.

@@ -1,31 +1,37 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Equal lines are merged first. Each distinct line gets a MinHash signature of its character shingles,
-and lines that agree in a band of it share a bucket. Candidates are verified by their exact Jaccard
-similarity, union-find joins the links into components, and one line of each component stays.
+Each distinct line gets a MinHash signature of its character shingles, and lines that agree in a
+band of it share a bucket. Candidates are verified by their exact Jaccard similarity, union-find
+joins the links into components, and one line of each component stays.
 
 Only the components matter, so a bucket is not expanded into all its pairs. Its lines are compared
-with its most frequent one first, which unites most of them, and then only with those lines of the
-bucket that are still in another component. The components are those that all pairs would give.
+with its most frequent one, the pivot, which unites most of them. Those left over are compared with
+the bucket's lines in other components, through the few shingles in which each differs from the
+pivot. The components are the same that all pairs would give.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.banding import choose_banding
-from wardlake.llm.frames import IDENTITY, attach, carried, identity, release, shuffles_freed
+from wardlake.llm.frames import IDENTITY, attach, carried, identity, release, shuffles_freed, sieve
 from wardlake.llm.union_find import find_roots, to_root
 from wardlake.operators.relational import as_lookup
 from wardlake.runtime import distill, materialize
 
-_PADDING = " \t\r\f\v"
+# One row hashes this many shingles, which spreads the cost of updating a signature's minima.
+_SHINGLES_PER_ROW = 16
 
-# With this many shingles thrown per bin of a signature, fewer than one bin in 100 stays empty.
-_THROWS_PER_BIN = 5
+# The permutations that are taken from one 64-bit hash. The last still has 29 of its bits.
+_SHIFTS = 36
+
+# The lines of a bucket that are still looking for partners are dealt out in slices of this size.
+_SLICE = 256
 
 
 @dataclass(frozen=True)
@@ -39,162 +45,213 @@ class LineSimilarity:
     shingle: int = 7
     threshold: float = 0.8
     recall: float = 0.99
-    max_hashes: int = 64
+    max_hashes: int = 36
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """Every row of `docs` without its repeated lines, with `n_lines` before and `n_removed`.
 
     Of each component of similar lines, the first line of the document with the lowest `doc_id`
-    stays; a null id is the lowest. Lines end at line feeds and are compared without the spaces,
-    tabs and carriage returns around them. Blank lines always stay, and a line shorter than a
+    stays; a null id is the lowest. Lines end at line feeds and are compared without the spaces
+    around them or a final carriage return. Blank lines always stay, and a line shorter than a
     shingle is only like its exact copies. A null text stays null and has no lines, and a text that
     loses every line becomes empty. Repeated rows are one document, and all get its result.
     """
     spark = docs.sparkSession
     with shuffles_freed(spark):
-        kept = distill(spark, lambda: _kept_lines(docs, similarity))
-
-    def stays(line: Column, number: Column) -> Column:
-        return (F.btrim(line, F.lit(_PADDING)) == "") | F.array_contains("kept", number)
+        removals = distill(spark, lambda: _removals(docs, similarity))
 
-    joined = attach(docs, kept, "left").withColumn("lines", F.split(carried("text"), "\n"))
-    joined = joined.withColumn("left", F.filter("lines", stays))
-    n_lines, n_left = (F.coalesce(F.array_size(lines), F.lit(0)) for lines in ("lines", "left"))
+    joined = attach(docs, removals, "left").withColumn("lines", F.split(carried("text"), "\n"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
+    rest = F.array_join(F.transform(kept, lambda number: F.col("lines")[number]), "\n")
     cleaned = joined.withColumns(
-        {"text": F.array_join("left", "\n"), "n_lines": n_lines, "n_removed": n_lines - n_left}
+        {
+            "text": F.when(F.col("removed").isNull(), carried("text")).otherwise(rest),
+            "n_lines": F.coalesce(F.array_size("lines"), F.lit(0)),
+            "n_removed": F.coalesce(F.array_size("removed"), F.lit(0)),
+        }
     )
     return release(cleaned, "text", "n_lines", "n_removed")
 
 
-def _kept_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Per document, the numbers of the lines that are `kept` as the first of their component."""
+def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Per document, the numbers of the lines to be `removed`."""
     lines = _lines(docs)
-    place = F.min(F.struct(*IDENTITY, "number")).alias("place")
-    firsts = lines.groupBy("node", "check").agg(place)
-    firsts = firsts.join(_components(lines, similarity), ["node", "check"], "left")
-    component = F.coalesce("root", "node"), F.when(F.col("root").isNull(), F.col("check"))
-    kept = firsts.groupBy(*component).agg(F.min("place").alias("place")).select("place.*")
-    return kept.groupBy(*IDENTITY).agg(F.collect_list("number").alias("kept"))
+    signatures = materialize(_signatures(lines, similarity))
+    members = _bucket_members(signatures)
+    suspects = members.select("node").union(signatures.where(F.col("copies") > 1).select("node"))
+    lines = materialize(sieve(lines, suspects, ["node"]).withColumn("check", F.crc32("line")))
+    texts = sieve(lines, members, ["node"]).select("node", "check", "line")
+    texts = materialize(texts.dropDuplicates(["node"]))
+
+    # So far a line was known by one hash. None is removed unless a second one agrees as well.
+    roots = texts.select("node", "check", F.col("node").alias("root"))
+    roots = to_root(roots, _unite(members, texts, similarity), "root")
+    lines = lines.join(roots, ["node", "check"], "left").select(
+        F.struct(*IDENTITY, "number").alias("place"),
+        F.coalesce("root", "node").alias("root"),
+        F.when(F.col("root").isNull(), F.col("check")).otherwise(-1).alias("check"),
+    )
+    lines = materialize(lines)
+    firsts = materialize(lines.groupBy("root", "check").agg(F.min("place").alias("first")))
+    later = lines.join(firsts, ["root", "check"]).where(F.col("place") != F.col("first"))
+    return later.select("place.*").groupBy(*IDENTITY).agg(F.collect_set("number").alias("removed"))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every `line` that isn't blank, with its `number` and the hashes `node` and `check`.
-
-    The search knows a line by `node` alone. No line is removed unless `check` agrees as well.
-    """
-    split = F.posexplode(F.split(F.make_valid_utf8("text"), "\n")).alias("number", "line")
+    """Every `line` that isn't blank, with its `number` in its document and its hash as `node`."""
+    split = F.posexplode(F.split("text", "\n")).alias("number", "line")
     lines = docs.select(*identity(), "text").select(*IDENTITY, split)
-    lines = lines.withColumn("line", F.btrim("line", F.lit(_PADDING))).where(F.col("line") != "")
-    return lines.withColumns({"node": F.xxhash64("line"), "check": F.hash("line")})
+    line = F.col("line")
+    line = F.trim(F.when(line.endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line))
+    lines = lines.withColumn("line", line).where(F.col("line") != "")
+    return lines.withColumn("node", F.xxhash64("line"))
 
 
-def _components(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The `root` of each distinct line that shares a bucket with another."""
-    buckets = materialize(_buckets(lines, similarity))
-    shared = buckets.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-    members = materialize(buckets.join(as_lookup(shared).hint("shuffle_hash"), "bucket"))
-    nodes = as_lookup(members.select("node").distinct()).hint("shuffle_hash")
-    texts = lines.join(nodes, "node").groupBy("node")
-    texts = materialize(texts.agg(F.min("line").alias("line"), F.count("*").alias("copies")))
+def _characters(line: str) -> Column:
+    """A line with four bytes to each character, so that a shingle is found without a search."""
+    return F.encode(line, "UTF-32")
 
-    members = _with_pivots(members, texts)
-    stars = members.select(F.col("pivot").alias("a"), F.col("node").alias("b"))
-    roots = find_roots(_verified(stars, texts, similarity))
-    members = materialize(to_root(members.withColumn("root", F.col("node")), roots, "root"))
-    bridges = _verified(_open_pairs(members), texts, similarity)
-    roots = find_roots(bridges.unionByName(roots.toDF("a", "b")))
 
-    named = texts.select("node", F.hash("line").alias("check"), F.col("node").alias("root"))
-    return to_root(named, roots, "root")
+def _last_start(characters: Column, size: int) -> Column:
+    return F.greatest(F.length(characters) - 4 * size + 1, F.lit(1))
 
 
-def _shingles(line: Column, size: int) -> Column:
-    return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{size}}}))."), 1)
+def _shingle(characters: Column, start: Column, size: int, *salt: Column) -> Column:
+    return F.xxhash64(F.substring(characters, start, 4 * size), *salt)
 
 
-def _buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """`node` and `bucket`, for every band of every distinct line.
+def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Per distinct line: its `node`, its number of `copies`, and one of `buckets` for each band.
 
-    Each shingle is hashed into one bin of the signature, and a bin keeps its least hash. A short
-    line throws its shingles again with other hashes, which count only in bins that are still empty
-    (Dahlgaard, Knudsen and Thorup, "Fast similarity sketching", 2017). So a long line costs one
-    hash per character, however many bins there are.
+    Shifting a hash to the left puts other bits in front, which orders the shingles anew. So one
+    hash gives many permutations, each for a single instruction.
     """
-    size = similarity.shingle
     banding = choose_banding(similarity.threshold, similarity.recall, similarity.max_hashes)
-    distinct = lines.where(F.length("line") >= size).groupBy("node")
-    laid_out = _lay_out(distinct.agg(F.min("line").alias("line")), size)
+    size, characters, places = similarity.shingle, F.col("characters"), range(_SHINGLES_PER_ROW)
+    rows = lines.withColumn("characters", _characters("line"))
+    rows = rows.withColumn("last", _last_start(characters, size)).withColumn("bound", _bound(size))
+    rows = rows.withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(4 * len(places)))))
+    for family in range(math.ceil(banding.hashes / _SHIFTS)):
+        starts = (F.least(F.col("start") + 4 * place, "last") for place in places)
+        hashes = (_shingle(characters, start, size, *[F.lit(0)] * family) for start in starts)
+        rows = rows.withColumns({f"hash_{family}_{n}": hashed for n, hashed in enumerate(hashes)})
+
+    def minimum(permutation: int) -> Column:
+        family, shift = divmod(permutation, _SHIFTS)
+        values = ", ".join(f"hash_{family}_{place} << {shift}" for place in places)
+        return F.expr(f"min(least(bound, {values}))")
+
+    bands = (
+        F.xxhash64(F.lit(band), *map(minimum, range(band, banding.hashes, banding.bands)))
+        for band in range(banding.bands)
+    )
+    copies = F.count_if(F.col("start") == 1)
+    return rows.groupBy("node").agg(copies.alias("copies"), F.array(*bands).alias("buckets"))
 
-    last = F.octet_length("characters") - 4 * size + 1
-    passes = F.ceil(_THROWS_PER_BIN * banding.hashes / F.ceil(last / F.col("stride"))).cast("int")
-    throws = laid_out.withColumn("pass", F.explode(F.sequence(F.lit(1), passes)))
-    throws = throws.withColumn("start", F.explode(F.sequence(F.lit(1), last, "stride")))
-    shingle = F.substring("characters", F.col("start"), 4 * size)
-    throws = throws.select("node", "pass", F.xxhash64(shingle, "pass").alias("hash"))
 
-    def choice(lowest_bit: int, options: int) -> Column:
-        return F.shiftright(F.shiftright("hash", lowest_bit).bitwiseAND(0xFFFF) * options, 16)
+def _bound(size: int) -> Column:
+    """A value that about eight of a line's hashes fall below, and so its least all but always.
 
-    value = F.shiftleft(F.col("pass").cast("long"), 32).bitwiseOR(F.shiftrightunsigned("hash", 32))
-    throws = throws.select(
-        "node",
-        choice(0, banding.bands).alias("band"),
-        choice(16, banding.rows).alias("row"),
-        value.alias("value"),
+    A search for the least that starts from there seldom finds a new one, which the processor can
+    predict. A line that repeats itself has fewer hashes than it seems, and gets no bound.
+    """
+    data = F.col("line").cast("binary")
+    last = F.length(data) - size
+    repeats = [
+        F.contains(
+            F.substring(data, 1, before + size - 1).cast("string"),
+            F.substring(data, before + 1, size).cast("string"),
+        )
+        for before in (F.shiftright(last, 1), last)
+    ]
+    share = 8 / (F.col("last") / 4)
+    is_bounded = (share < 1) & ~repeats[0] & ~repeats[1]
+    return F.when(is_bounded, ((share - 0.5) * 2.0**64).cast("long")).otherwise(2**63 - 1)
+
+
+def _bucket_members(signatures: DataFrame) -> DataFrame:
+    """Each `node` that shares buckets, once for each `pivot`, with the `buckets` that this leads."""
+    entries = signatures.select("node", "copies", F.explode("buckets").alias("bucket"))
+    # Nearly every bucket holds one line, so counting before the shuffle would only cost time.
+    sizes = entries.select("bucket").repartition("bucket").groupBy("bucket").count()
+    members = materialize(sieve(entries, materialize(sizes.where("count > 1")), ["bucket"]))
+    # Ties are broken alike in all buckets, so that a line meets few different pivots.
+    rank = F.col("copies") + F.col("node") / 2.0**64
+    pivots = members.groupBy("bucket").agg(F.max_by("node", rank).alias("pivot"), F.count("*"))
+    members = members.join(as_lookup(pivots.where(F.col("count(1)") > 1)), "bucket")
+    members = members.groupBy("node", "pivot").agg(F.collect_list("bucket").alias("buckets"))
+    return materialize(members)
+
+
+def _unite(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Verify the candidates, and give the `root` of every `node` that has joined another."""
+    compared = materialize(_compare(members.where("node <> pivot"), texts, similarity))
+    to_pivot = (F.col("pivot_size") - F.size("missing")) / (F.col("pivot_size") + F.size("added"))
+    stars = compared.where(to_pivot >= similarity.threshold)
+    roots = find_roots(stars.select("node", "pivot").toDF("a", "b"))
+
+    def alike(both_add: Column, both_miss: Column) -> Column:
+        common = F.col("pivot_size_a") - F.size("missing_a") - F.size("missing_b") + both_miss
+        either = F.col("pivot_size_a") + F.size("added_a") + F.size("added_b") - both_add
+        return common / either >= similarity.threshold
+
+    added, missing = ("added_a", "added_b"), ("missing_a", "missing_b")
+    both_add, both_miss = (F.size(F.array_intersect(*sets)) for sets in (added, missing))
+    most_added, most_missed = (F.least(*map(F.size, sets)) for sets in (added, missing))
+    # The first two tests follow from the last, and mostly spare it.
+    bridges = _open_pairs(compared, roots).where(
+        alike(most_added, most_missed) & alike(both_add, most_missed) & alike(both_add, both_miss)
     )
-    minima = [F.min(F.when(F.col("row") == row, F.col("value"))) for row in range(banding.rows)]
-    bands = throws.groupBy("node", "band").agg(F.xxhash64("band", *minima).alias("bucket"))
-    return bands.drop("band")
+    further = find_roots(bridges.select("root_a", "root_b").toDF("a", "b"))
+    return to_root(roots, further, "root").unionByName(further)
 
 
-def _lay_out(lines: DataFrame, size: int) -> DataFrame:
-    """Each line as `characters` of four bytes, in which a shingle starts every `stride` bytes.
+def _compare(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """For each `node` and `pivot`: the shingles that the node has `added` or is `missing`."""
 
-    A fixed width lets a shingle be cut out without reading up to it. A line that repeats itself has
-    fewer shingles than characters and needs more passes, so its distinct shingles are listed.
-    """
-    line, last = F.col("line"), F.length("line") - size + 1
-    middle = F.shiftright(last + 1, 1)
-    repeats = [F.instr(line, F.substring(line, start, size)) < start for start in (middle, last)]
-    lines = lines.withColumn("repeats", repeats[0] | repeats[1])
-    listed = F.array_join(F.array_distinct(_shingles(line, size)), "")
-    return lines.select(
-        "node",
-        F.encode(F.when(F.col("repeats"), listed).otherwise(line), "UTF-32").alias("characters"),
-        F.when(F.col("repeats"), 4 * size).otherwise(4).alias("stride"),
-    )
+    def shingles(characters: Column) -> Column:
+        starts = F.sequence(F.lit(1), _last_start(characters, similarity.shingle), F.lit(4))
+        return F.transform(starts, lambda start: _shingle(characters, start, similarity.shingle))
 
+    def shingles_of(line: str) -> Column:
+        # As a lambda's argument the bytes are encoded once; a column is copied at every use.
+        return F.transform(F.array(_characters(line)), shingles)[0]
 
-def _with_pivots(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add to the other members of each bucket its `pivot`, the line with the most copies."""
-    counted = members.join(texts.select("node", "copies"), "node").groupBy("bucket")
-    pivots = counted.agg(F.max_by("node", "copies").alias("pivot"))
-    members = members.join(materialize(pivots), "bucket")
-    return materialize(members.where(F.col("node") != F.col("pivot")))
+    for end in ("node", "pivot"):
+        pairs = pairs.join(texts.select("node", "line").toDF(end, f"of_{end}"), end)
+    sets = pairs.withColumns({name: shingles_of(name) for name in ("of_node", "of_pivot")})
+    return sets.select(
+        "node",
+        "pivot",
+        "buckets",
+        F.array_except("of_node", "of_pivot").alias("added"),
+        F.array_except("of_pivot", "of_node").alias("missing"),
+        F.size(F.array_distinct("of_pivot")).alias("pivot_size"),
+    )
 
 
-def _open_pairs(members: DataFrame) -> DataFrame:
-    """The pairs `a` and `b` that share a bucket but not yet a component.
+def _open_pairs(compared: DataFrame, roots: DataFrame) -> DataFrame:
+    """The lines `a` and `b` that share a bucket but not yet a component.
 
-    One of the two lies outside the bucket's largest component, so only such lines look for
-    partners, and a bucket of near copies that are all united costs nothing.
+    One of the two lies outside the largest component around their pivot, so only such lines look
+    for partners, and a bucket of near copies that are all united costs nothing.
     """
-    sizes = members.groupBy("bucket", "root").count().groupBy("bucket")
-    largest = sizes.agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("parts"))
-    members = members.join(materialize(largest.where(F.col("parts") > 1)), "bucket")
-    members = members.select("bucket", "node", "root", F.col("root") == F.col("largest"))
-    seekers = members.toDF("bucket", "a", "root_a", "inside").where(~F.col("inside")).drop("inside")
-    pairs = seekers.join(members.toDF("bucket", "b", "root_b", "inside"), "bucket")
-    return pairs.where(F.col("inside") | (F.col("root_a") < F.col("root_b"))).select("a", "b")
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The distinct pairs whose whole sets of shingles are similar enough."""
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    for end in ("a", "b"):
-        pairs = pairs.join(texts.select("node", "line").toDF(end, f"line_{end}"), end)
-    sets = [_shingles(F.col(f"line_{end}"), similarity.shingle).alias(f"set_{end}") for end in "ab"]
-    jaccard = F.size(F.array_intersect("set_a", "set_b")) / F.size(F.array_union("set_a", "set_b"))
-    measured = materialize(pairs.select("a", "b", *sets).select("a", "b", jaccard.alias("jaccard")))
-    return measured.where(F.col("jaccard") >= similarity.threshold).drop("jaccard")
+    members = compared.select("node", "pivot", F.col("node").alias("root"))
+    members = materialize(to_root(members, roots, "root"))
+    parts = members.groupBy("pivot", "root").count().groupBy("pivot")
+    slices = F.ceil((F.sum("count") - F.max("count")) / _SLICE).alias("slices")
+    unsettled = parts.agg(F.max_by("root", "count").alias("largest"), slices).where("slices > 0")
+    members = members.join(as_lookup(unsettled), "pivot").join(compared, ["node", "pivot"])
+    members = materialize(members.withColumn("inside", F.col("root") == F.col("largest")))
+
+    def side(rows: DataFrame, end: str, slice_no: Column) -> DataFrame:
+        names = ("inside", "root", "buckets", "pivot_size", "added", "missing")
+        own = (F.col(name).alias(f"{name}_{end}") for name in names)
+        return rows.select("pivot", slice_no.alias("slice"), *own)
+
+    seekers = side(members.where(~F.col("inside")), "a", F.pmod("node", "slices"))
+    partners = side(members, "b", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    is_open = F.col("inside_b") | (F.col("root_a") < F.col("root_b"))
+    pairs = seekers.join(partners, ["pivot", "slice"])
+    return pairs.where(is_open & F.arrays_overlap("buckets_a", "buckets_b"))
