@@ -25,7 +25,8 @@ def shingles(line):
 
 
 def dedup_by_all_pairs(texts):
-    lines = {(d, n): line for d, text in enumerate(texts) for n, line in enumerate(text.split("\n"))}
+    split = [text.split("\n") for text in texts]
+    lines = {(d, n): line for d, text in enumerate(split) for n, line in enumerate(text)}
     links = links_between({place: shingles(line.strip()) for place, line in lines.items()}, 0.8)
     kept = sorted(set(lowest_connected(lines, links).values()))
     return ["\n".join(lines[place] for place in kept if place[0] == d) for d in range(len(texts))]
@@ -38,7 +39,8 @@ def test_the_result_equals_brute_force(spark):
         edits = (rng.sample(range(words), rng.randint(0, 1 + words // 9)) for _ in range(60))
         lines += [replace_words(prose(words, words), edit) for edit in edits]
     lines += [prose(n, 12) for n in range(100, 160)] + ["Home", "Home", "Homes", "", " ", ""]
-    lines += [f"{prose('loop', 5)} " * times + "end" for times in (2, 3, 40)] + ["=" * 20, "=" * 900]
+    lines += [f"{prose('loop', 5)} " * times + "end" for times in (2, 3, 40)]
+    lines += ["=" * 20, "=" * 900]
     lines += ["".join(map(chr, range(0x1F600, 0x1F600 + length))) for length in (40, 42, 20)]
     rng.shuffle(lines)
     texts = ["\n".join(lines[start::40]) for start in range(40)]

@@ -171,7 +171,7 @@ def _bound(size: int) -> Column:
 
 
 def _bucket_members(signatures: DataFrame) -> DataFrame:
-    """Each `node` that shares buckets, once for each `pivot`, with the `buckets` that this leads."""
+    """Each `node` that shares buckets, once per `pivot`, with the `buckets` that this leads."""
     entries = signatures.select("node", "copies", F.explode("buckets").alias("bucket"))
     # Nearly every bucket holds one line, so counting before the shuffle would only cost time.
     sizes = entries.select("bucket").repartition("bucket").groupBy("bucket").count()
@@ -192,9 +192,11 @@ def _unite(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) ->
     roots = find_roots(stars.select("node", "pivot").toDF("a", "b"))
 
     def alike(both_add: Column, both_miss: Column) -> Column:
-        common = F.col("pivot_size_a") - F.size("missing_a") - F.size("missing_b") + both_miss
-        either = F.col("pivot_size_a") + F.size("added_a") + F.size("added_b") - both_add
-        return common / either >= similarity.threshold
+        common = F.col("pivot_size_a") - F.size("missing_a") - F.size("missing_b")
+        either = F.col("pivot_size_a") + F.size("added_a") + F.size("added_b")
+        # Every difference that the two share adds to the intersection and takes from the union.
+        needed = (similarity.threshold * either - common) / (1 + similarity.threshold)
+        return both_add + both_miss >= needed - 1e-6
 
     added, missing = ("added_a", "added_b"), ("missing_a", "missing_b")
     both_add, both_miss = (F.size(F.array_intersect(*sets)) for sets in (added, missing))
