@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 # Names that the operators use for their own working columns.
 CLASHING = (
     "carried_text text_key node root first rows stays print size bands lines left kept words"
-    " seed position draw copies run partition origin rank slice ends host elements fixed confirmed a.b"
+    " seed position draw copies run partition origin rank slice ends host"
+    " elements fixed confirmed removed sieve_word sieve_bits a.b"
 ).split()
 
 

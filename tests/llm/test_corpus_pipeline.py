@@ -38,7 +38,8 @@ def test_each_stage_removes_its_own_faults_and_nothing_else(spark, tmp_path):
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
         ids[name] = Counter(row.doc_id for row in docs.collect())
-        assert docs.dtypes == columns + [("shard", "int"), ("slot", "bigint")] * (name == "sharding")
+        added = [("shard", "int"), ("slot", "bigint")] if name == "sharding" else []
+        assert docs.dtypes == columns + added
 
     assert ids["toxicity"] == Counter([0, *CLEAN, *COPIES, *LEAKS])
     assert ids["near_duplicates"] == Counter([*CLEAN, *LEAKS])

@@ -63,7 +63,7 @@ def extracted(frame):
 
 
 def test_articles_are_recovered_from_every_layout(spark):
-    rows = [(f"https://{name}.example/{n}", *made_up_page(name, n)) for name in LAYOUTS for n in range(30)]
+    rows = [(f"//{name}.example", *made_up_page(name, n)) for name in LAYOUTS for n in range(30)]
     wrong = extracted(pages(spark, rows)).where("text <> article")
     assert bag(wrong, "url", "text", "article") == {}
 
@@ -74,8 +74,9 @@ def test_classes_are_ordered_and_nested(spark):
         optional = f"<{first}></{first}><{second}></{second}>" if n < 4 else ""
         return f"<main>{optional}<dl>{'<dt>Name<dd>' * (n + 1)}</dl></main>"
 
-    (template,) = deduce_templates(pages(spark, [("//A.example/", html(n)) for n in range(6)])).collect()
-    classes = {element.tag: (element.class_id, element.outer_class) for element in template.elements}
+    rows = [(f"https://A.example/{n}", html(n)) for n in range(6)]
+    (template,) = deduce_templates(pages(spark, rows)).collect()
+    classes = {found.tag: (found.class_id, found.outer_class) for found in template.elements}
     assert template.host == "a.example" and len(template.fixed) == 1
     assert classes["body"] == classes["main"] == classes["dl"] and classes["body"][1] is None
     assert classes["dt"] == classes["dd"] and classes["dt"][1] == classes["body"][0]

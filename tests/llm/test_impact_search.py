@@ -39,7 +39,8 @@ def test_results_equal_brute_force(spark, shard_size, impact_bits):
 def test_segments_fall_in_impact_and_leave_few_vectors_to_rescore(spark):
     made = np.random.default_rng(1).normal(0, 32, (3000, 64)).astype(int)
     shard = build_index(vectors(spark, enumerate(made.tolist()))).toArrow()
-    impacts = [abs(part["impact"]) for tier in shard["tiers"][0].as_py() for part in tier["segments"]]
+    tiers = shard["tiers"][0].as_py()
+    impacts = [abs(segment["impact"]) for tier in tiers for segment in tier["segments"]]
     assert impacts == sorted(impacts, reverse=True) and (impacts[0], impacts[-1]) == (31, 1)
     possible = dict(possible_members(shard, made[:50], np.zeros((3000, 50), bool), 5))
     assert len(possible) == 50 and max(map(len, possible.values())) < 150

@@ -64,7 +64,7 @@ def test_classes_and_link_counts_equal_brute_force(spark, texts, block_size):
 
 def test_pairs_between_different_sets_equal_brute_force(spark, texts):
     firsts = {ngrams(text): doc_id for doc_id, text in reversed(texts.items())}
-    links = links_between({doc_id: ngrams(texts[doc_id]) for doc_id in sorted(firsts.values())}, 0.8)
+    links = links_between({n: ngrams(texts[n]) for n in sorted(firsts.values())}, 0.8)
     assert 0.8 in links.values()
     found = similar_pairs(documents(spark, texts.items()))
     assert bag(found) == Counter((*ends, jaccard) for ends, jaccard in links.items())

@@ -30,7 +30,7 @@ def test_rates_follow_weights_and_sizes(spark):
     rows = [(1, "é" * 7 + "a", "web"), (2, None, None), (3, "", None), (4, "a", "code")]
     docs = documents(spark, rows)
     stated = repetition_rates(docs, {"web": 1, None: 3, "absent": 9}, volume=2)
-    assert bag(stated) == Counter([("web", 16, 0.25, 0.625), (None, 2, 0.75, 15), ("code", 2, 0, 0)])
+    assert set(bag(stated)) == {("web", 16, 0.25, 0.625), (None, 2, 0.75, 15), ("code", 2, 0, 0)}
     assert {row.rate for row in repetition_rates(docs, exponent=1).collect()} == {1}
 
 

@@ -31,7 +31,7 @@ def test_the_matrix_keeps_its_totals_for_trillions_of_rows():
 
 @pytest.mark.parametrize(
     ("rows", "partitions", "shards", "max_cells"),
-    [(1003, 5, 24, 2**22), (1003, 20, 3, 2**22), (1003, 20, 3, 16), (5, 8, 24, 2**22), (0, 2, 4, 99)],
+    [(1003, 5, 24, 999), (1003, 20, 3, 999), (1003, 20, 3, 16), (5, 8, 24, 999), (0, 2, 4, 999)],
 )
 def test_every_row_gets_one_slot(spark, rows, partitions, shards, max_cells):
     frame = spark.range(rows, numPartitions=partitions)

@@ -59,7 +59,8 @@ def test_unseen_documents_are_classified(spark, model):
 
 def test_odd_rows_and_clashing_columns(spark, model):
     long = "plain words " * 300_000
-    rows = [(None, None), (1, ""), (2, "?!"), (3, long), (4, f"{long}you/SNORFLERS"), (4, "wazzock")]
+    rows = [(None, None), (1, ""), (2, "?!"), (3, long)]
+    rows += [(4, f"{long}you/SNORFLERS"), (4, "wazzock")]
     scored = score_toxicity(with_clashing_columns(documents(spark, rows * 2)), model).collect()
     assert len(scored) == 12 and clashing_columns_survive(scored)
     assert all(0 <= row.score <= 1 and (row.score >= 0.3) == (row.doc_id == 4) for row in scored)

@@ -78,7 +78,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     """
     joined = carry(pages, _host()).join(templates, "host", "left")
     read = F.arrow_udf(_read_articles, "string")
-    text = read(F.make_valid_utf8(carried("html")), "host", "elements.token", "elements.slot", "fixed")
+    html = F.make_valid_utf8(carried("html"))
+    text = read(html, "host", "elements.token", "elements.slot", "fixed")
     return release(joined.withColumn("text", text), "text")
 
 

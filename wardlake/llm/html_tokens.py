@@ -50,7 +50,8 @@ _ENDED_BY = {
 
 # The tags, and the words in classes, ids and ARIA roles, by which pages mark what isn't content.
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer label menu nav object select svg template"
+    " video".split()
 )
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment"

@@ -49,10 +49,10 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from `unlabelled` documents and from the `positives`, those of them confirmed as toxic.
 
-    The share `prior` of the unlabelled documents is taken to be toxic. The `max_candidates` stems in
-    the most positives are counted over all documents, and the `max_stems` most telling become the
-    features; ties go to the lower stem. The fit uses at most about `max_rows` rows of either kind,
-    chosen by a hash of the row.
+    The share `prior` of the unlabelled documents is taken to be toxic. The `max_candidates` stems
+    in the most positives are counted over all documents, and the `max_stems` most telling become
+    the features; ties go to the lower stem. The fit uses at most about `max_rows` rows of either
+    kind, chosen by a hash of the row.
 
     A null text is empty, and repeated rows count each time. With nothing to learn from, the model
     scores every text with the prior.
