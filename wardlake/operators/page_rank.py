@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.runtime import materialize
+from wardlake.runtime import discard, materialize
 from wardlake.settings import TASK_GRAPH_EDGES
 
 
@@ -54,7 +54,7 @@ def _iterate_by_joins(edges: DataFrame, damping: float, steps: int, tolerance: f
         ends.groupBy("node").agg(F.sum("got").alias("in_weight"), F.sum("sent").alias("out_weight"))
     )
     size, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("out_weight") == 0)).first()
-    ranks, stranded = nodes.withColumn("score", F.lit(1 / size)), dead_ends / size
+    ranks, stranded = materialize(nodes.withColumn("score", F.lit(1 / size))), dead_ends / size
     for _ in range(steps):
         inflow = (
             edges.join(ranks.withColumnRenamed("node", "source"), "source")
@@ -62,11 +62,11 @@ def _iterate_by_joins(edges: DataFrame, damping: float, steps: int, tolerance: f
             .agg(F.sum(F.col("score") * F.col("weight") / F.col("out_weight")).alias("inflow"))
         )
         score = (1 - damping + damping * stranded) / size + damping * F.coalesce("inflow", F.lit(0))
-        ranks = materialize(
-            ranks.join(inflow, "node", "left").select(
-                *nodes.columns, score.alias("score"), F.abs(score - F.col("score")).alias("change")
-            )
+        updated = ranks.join(inflow, "node", "left").select(
+            *nodes.columns, score.alias("score"), F.abs(score - F.col("score")).alias("change")
         )
+        earlier, ranks = ranks, materialize(updated)
+        discard(earlier)
         at_dead_end = F.when(F.col("out_weight") == 0, F.col("score")).otherwise(0)
         change, stranded = ranks.agg(F.sum("change"), F.sum(at_dead_end)).first()
         if change * damping / (1 - damping) <= tolerance:

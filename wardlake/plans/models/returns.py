@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,51 +13,83 @@ from pyspark.sql import functions as F
 from wardlake.functions.ages import MIDDLE_AGE_FROM, MIDDLE_AGE_TO
 from wardlake.plans.models import CUTOFF
 from wardlake.plans.usage.attendance import dated
-from wardlake.runtime import materialize
+from wardlake.runtime import discard, materialize
 from wardlake.schemas import ACTIVITY_LOG, PATIENTS
 from wardlake.sources.tables import read_table
 
-# How many earlier periods, each as long as the horizon, serve as training examples.
-_TRAINING_PERIODS = 3
-
 
 def predict_patient_return(
-    spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, horizon_days: int = 90
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: str = CUTOFF,
+    horizon_days: int = 90,
+    training_periods: int = 3,
 ) -> DataFrame:
     """For each patient seen before `cutoff`: the chance and the fact of a return in the horizon.
 
-    A logistic regression learns from earlier dates whose outcomes were all known by the cutoff,
-    using how often, how long and how recently a patient had been coming, and their age.
+    A logistic regression learns from all patients as of `training_periods` earlier dates, whose
+    outcomes were known by the cutoff. It uses how often, how long and how recently a patient had
+    been coming, and their age. If the log is shorter than two horizons, it learns a horizon of half
+    the log and stretches that; with less than a third of a horizon, the level is only a guess.
     """
     day_no = F.datediff("visit_date", F.lit(date.fromisoformat(cutoff))).alias("day_no")
     days = dated(read_table(spark, data_dir, ACTIVITY_LOG)).select("patient_id", day_no).distinct()
+    days = materialize(days)
+    # A few rows with a wrong date must not make the log seem longer.
+    (log_start,) = days.where("day_no < 0").agg(F.floor(F.percentile("day_no", 0.001))).first()
+    history = -(log_start or -1)
+    taught = min(horizon_days, max(1, history // 2))
+    spacing = min(horizon_days, max(1, (history - taught) // (training_periods + 1)))
+    dates = range(-taught, -history, -spacing)[:training_periods]
+
     patients = read_table(spark, data_dir, PATIENTS).select("patient_id", "age")
-    snapshots = materialize(_snapshots(days, horizon_days).join(patients, "patient_id"))
-    probability = _fit(snapshots.where(F.col("as_of") < 0))
+    snapshots = _snapshots(days, {0: horizon_days} | dict.fromkeys(dates, taught))
+    snapshots = materialize(snapshots.join(patients, "patient_id"))
+    discard(days)
+    examples = snapshots.where(F.col("as_of") < 0)
+    stays_away = F.pow(1 - _fit(examples, -history), _stretch(examples, taught, horizon_days))
     return snapshots.where(F.col("as_of") == 0).select(
-        "patient_id", "prior_days", "returned", probability.alias("return_probability")
+        "patient_id", "prior_days", "returned", (1 - stays_away).alias("return_probability")
     )
 
 
-def _snapshots(days: DataFrame, horizon_days: int) -> DataFrame:
-    """Each patient's past and outcome as of the cutoff, day 0, and of the training dates before."""
-    dates = [-period * horizon_days for period in range(_TRAINING_PERIODS + 1)]
+def _snapshots(days: DataFrame, horizons: dict[int, int]) -> DataFrame:
+    """Each patient's past as of each of some days, and their outcome within that day's horizon."""
     day_no, as_of = F.col("day_no"), F.col("as_of")
     past_day = F.when(day_no < as_of, day_no)
+    dates = F.map_from_arrays(F.lit(list(horizons)), F.lit(list(horizons.values())))
     return (
-        days.withColumn("as_of", F.explode(F.lit(dates)))
-        .where(day_no < as_of + horizon_days)
+        days.select("*", F.explode(dates).alias("as_of", "horizon"))
+        .where(day_no < as_of + F.col("horizon"))
         .groupBy("patient_id", "as_of")
         .agg(
             F.count(past_day).alias("prior_days"),
             F.min(past_day).alias("first_day"),
             F.max(past_day).alias("last_day"),
-            F.bool_or(day_no >= as_of).alias("returned"),
+            F.min(F.when(day_no >= as_of, day_no - as_of)).alias("days_waited"),
         )
+        .withColumn("returned", F.col("days_waited").isNotNull())
         .where(F.col("prior_days") > 0)
     )
 
 
+def _stretch(examples: DataFrame, taught: int, horizon: int) -> float:
+    """How many times the cumulative hazard of a return grows from `taught` days to `horizon` days.
+
+    Returns thin out with time. The hazard is taken to grow as a power of the days, as in a Weibull
+    law, and that power is read off the first third of the taught days.
+    """
+    third = math.ceil(taught / 3)
+    total, early, returns = examples.agg(
+        F.count("*"), F.count_if(F.col("days_waited") < third), F.count("days_waited")
+    ).first()
+    power = 1.0
+    if 0 < early < returns < total:
+        growth = math.log(1 - returns / total) / math.log(1 - early / total)
+        power = min(power, math.log(growth, taught / third))
+    return (horizon / taught) ** power
+
+
 def _features(log_start: int) -> list[Column]:
     as_of, age = F.col("as_of"), F.col("age")
     return [
@@ -70,14 +103,13 @@ def _features(log_start: int) -> list[Column]:
     ]
 
 
-def _fit(examples: DataFrame) -> Column:
+def _fit(examples: DataFrame, log_start: int) -> Column:
     """The fitted probability as a plain expression, so that scoring needs no model object."""
-    total, returns, log_start = examples.agg(
-        F.count("*"), F.count_if("returned"), F.min("first_day")
-    ).first()
+    total, returns = examples.agg(F.count("*"), F.count_if("returned")).first()
     if returns in (0, total):
-        # With one outcome or none there is nothing to tell apart; use the rule of succession.
-        return F.lit((returns + 1) / (total + 2))
+        # With one outcome or none, the rule of succession gives the odds for each day of visits.
+        odds = F.col("prior_days") * ((returns + 1) / (total - returns + 1))
+        return odds / (1 + odds)
 
     features = _features(log_start)
     training = examples.select(

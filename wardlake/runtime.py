@@ -12,6 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _scoped_scratch: ContextVar[list[str]] = ContextVar("scoped_scratch")
+_scratch_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -59,21 +61,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     filesystem, written = files.locate(spark, path)
     filesystem.deleteOnExit(written)
     _scoped_scratch.get([]).append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _scratch_paths[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Remove a scratch table, given as `materialize` returned it, after its last use."""
+    _remove_scratch(table.sparkSession, _scratch_paths.pop(table))
+
+
+def _remove_scratch(spark: SparkSession, path: str) -> None:
+    filesystem, written = files.locate(spark, path)
+    filesystem.delete(written, True)
+    filesystem.cancelDeleteOnExit(written)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables made inside the block at its end, for applications that run on."""
+    """Remove the scratch tables made inside the block at its end."""
     made_here: list[str] = []
     token = _scoped_scratch.set(made_here)
     try:
         yield
     finally:
         _scoped_scratch.reset(token)
-        for filesystem, written in (files.locate(spark, path) for path in made_here):
-            filesystem.delete(written, True)
-            filesystem.cancelDeleteOnExit(written)
+        for path in made_here:
+            _remove_scratch(spark, path)
 
 
 def distill(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
