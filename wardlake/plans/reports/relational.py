@@ -6,6 +6,9 @@ number of different patients. In rankings, ties go to the lower age, room or dat
 
 from __future__ import annotations
 
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,12 +34,22 @@ def patients_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 def patients_by_gender_collated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered patients per gender, ignoring case and accents as SQL databases usually do.
 
-    A group is labelled with its least spelling. Exact spellings are counted first, so the costly
-    collation sees each of them once.
+    A group is labelled with its least spelling. Spark's collations would also merge kinds of space
+    and other look-alikes, so spellings are folded in Python, once each, after they are counted.
     """
+
+    @F.arrow_udf("string")
+    def fold(spellings: pa.Array) -> pa.Array:
+        def bare(text: str) -> str:
+            decomposed = unicodedata.normalize("NFD", text.upper().casefold())
+            return "".join(sign for sign in decomposed if not unicodedata.combining(sign))
+
+        return pa.array([text and bare(text) for text in spellings.to_pylist()], pa.string())
+
     return (
         patients_by_gender(spark, data_dir)
-        .groupBy(F.collate("gender", "UNICODE_CI_AI").alias("folded"))
+        .withColumn("folded", fold("gender"))
+        .groupBy("folded")
         .agg(F.min("gender").alias("gender"), F.sum(COUNT).alias(COUNT))
         .drop("folded")
     )
