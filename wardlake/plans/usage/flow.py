@@ -6,17 +6,19 @@ Two neighbours on it belong together if they are at most `gap_hours` apart.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlake.functions.times import SECONDS_PER_HOUR, seconds_between
+from wardlake.functions.times import SECONDS_PER_HOUR, day_of, seconds_between
 from wardlake.operators.components import connected_components
-from wardlake.operators.ordered import OrderedGroups
+from wardlake.operators.ordered import OrderedGroups, Timelines
 from wardlake.operators.page_rank import page_rank
 from wardlake.operators.quantiles import describe
 from wardlake.operators.relational import as_lookup
 from wardlake.plans.usage.visits import VISIT_GAP_HOURS
-from wardlake.runtime import materialize
+from wardlake.runtime import distill, materialize
 from wardlake.schemas import ACTIVITY_LOG
 from wardlake.sources.tables import read_table
 
@@ -40,14 +42,32 @@ def room_stay_times(
     spark: SparkSession, data_dir: str, gap_hours: float = VISIT_GAP_HOURS
 ) -> DataFrame:
     """Mean, median and 90th percentile of the unbroken stays in each room, in seconds."""
-    stays_on = (F.col("before.room_id") == F.col("room_id")) & _follows_within(gap_hours)
-    length = seconds_between(F.min("event_ts"), F.max("event_ts"))
-    stays = (
-        _routes(read_table(spark, data_dir, ACTIVITY_LOG))
-        .with_latest("stay_id", F.when(stays_on, None).otherwise(F.col("log_id")))
-        .aggregate(["room_id", "stay_id"], length.alias("seconds"))
-    )
-    lengths = materialize(stays.groupBy("room_id", "seconds").count())
+
+    def join_stays(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+        route = Window.partitionBy(*keys).orderBy("event_ts", "log_id")
+        room_before, room_after = F.lag("room_id").over(route), F.lead("room_id").over(route)
+        pause = seconds_between(F.lag("end_ts").over(route), F.col("event_ts"))
+        stays_on = (room_before == F.col("room_id")) & (pause <= gap_hours * SECONDS_PER_HOUR)
+        so_far = route.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return (
+            spans.select(
+                "*",
+                F.when(stays_on, None).otherwise(F.col("log_id")).alias("opens"),
+                (room_before.isNull() | room_after.isNull()).alias("is_outermost"),
+            )
+            .withColumn("log_id", F.last("opens", ignorenulls=True).over(so_far))
+            .groupBy(*keys, "room_id", "log_id")
+            .agg(
+                F.min("event_ts").alias("event_ts"),
+                F.max("end_ts").alias("end_ts"),
+                F.bool_or("is_outermost").alias("at_edge"),
+            )
+        )
+
+    log = _located(read_table(spark, data_dir, ACTIVITY_LOG))
+    stays = _routes(log.withColumn("end_ts", F.col("event_ts"))).condense(join_stays)
+    seconds = seconds_between(F.col("event_ts"), F.col("end_ts")).alias("seconds")
+    lengths = materialize(stays.groupBy("room_id", seconds).count())
     quantiles = {"med_seconds": 0.5, "p90_seconds": 0.9}
     return describe(lengths, ["room_id"], F.col("seconds"), quantiles, F.col("count")).select(
         "room_id",
@@ -81,12 +101,11 @@ def patient_contact_groups(
     contact = F.when(close, F.col("before.patient_id")).otherwise(F.col("patient_id"))
     log = _located(read_table(spark, data_dir, ACTIVITY_LOG))
     links = (
-        OrderedGroups.of(log, ["room_id"], ["event_ts", "log_id"])
+        Timelines(log, ["room_id"], day_of("event_ts"), ["event_ts", "log_id"])
         .with_previous("before", "patient_id", "event_ts")
-        .rows()
         .select(F.col("patient_id").alias("a"), contact.alias("b"))
     )
-    members = materialize(connected_components(links).toDF("patient_id", "group_id"))
+    members = distill(spark, lambda: connected_components(links).toDF("patient_id", "group_id"))
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return members.join(as_lookup(sizes), "group_id").select("patient_id", "group_id", "group_size")
 
@@ -94,7 +113,8 @@ def patient_contact_groups(
 def moves(log: DataFrame, gap_hours: float = VISIT_GAP_HOURS) -> DataFrame:
     """One row per step from one room to another; `log_id` is that of the step's first row."""
     return (
-        _routes(log)
+        _routes(_located(log))
+        .with_previous("before", "log_id", "room_id", "event_ts")
         .rows()
         .where((F.col("before.room_id") != F.col("room_id")) & _follows_within(gap_hours))
         .select(
@@ -114,9 +134,8 @@ def _located(log: DataFrame) -> DataFrame:
     return log.where(complete).select("log_id", "patient_id", "room_id", "event_ts")
 
 
-def _routes(log: DataFrame) -> OrderedGroups:
-    by_patient = OrderedGroups.of(_located(log), ["patient_id"], ["event_ts", "log_id"])
-    return by_patient.with_previous("before", "log_id", "room_id", "event_ts")
+def _routes(located: DataFrame) -> OrderedGroups:
+    return OrderedGroups.of(located, ["patient_id"], ["event_ts", "log_id"])
 
 
 def _seconds_since_previous() -> Column:

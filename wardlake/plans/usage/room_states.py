@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.times import day_of, seconds_between
-from wardlake.operators.ordered import OrderedGroups
+from wardlake.operators.ordered import Timelines
 from wardlake.operators.relational import stack
 from wardlake.schemas import ACTIVITY_LOG, ROOM_LOG
 from wardlake.sources.tables import read_table
@@ -18,9 +18,8 @@ def room_status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seconds that each room spent in each status, day by day."""
     changes = read_table(spark, data_dir, ROOM_LOG).where(_PLACED)
     periods = (
-        OrderedGroups.of(changes, ["room_id"], ["event_ts", "log_id"])
+        Timelines(changes, ["room_id"], day_of("event_ts"), ["event_ts", "log_id"])
         .with_previous("before", "event_ts", "status")
-        .rows()
         .selectExpr("room_id", "before.status", "before.event_ts AS since", "event_ts AS until")
         .where(F.col("since") < F.col("until"))
     )
@@ -51,9 +50,8 @@ def activity_room_status(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("log_id").alias("status_log_id"), F.col("event_ts").alias("status_ts"), "status"
     )
     matched = (
-        OrderedGroups.of(timeline, ["room_id"], ["event_ts", "is_activity", "log_id"])
+        Timelines(timeline, ["room_id"], day_of("event_ts"), ["event_ts", "is_activity", "log_id"])
         .with_latest("current", F.when(~F.col("is_activity"), status))
-        .rows()
         .where("is_activity")
     )
     unplaced = activities.where(f"NOT ({_PLACED})")
