@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from wardlake.definitions import definition_of
-from wardlake.schemas import FIRST_ENTRY, PATIENT_DOCS
+from wardlake.schemas import PATIENT_DOCS
 
 _ROOM = pa.struct({"room_id": pa.int64(), "room_name": pa.string()})
 _ACTIVITY = pa.struct({"event_ts": pa.timestamp("us"), "activity": pa.string(), "room": _ROOM})
@@ -30,7 +30,7 @@ at = datetime.fromisoformat
 def write_tables(folder, tables, part="part-0"):
     """Add one file of tuples to each table in `folder`, and return the folder as text."""
     for table, rows in tables.items():
-        columns = {n: _ARROW_TYPES[kind] for n, kind in table.columns.items() if n != FIRST_ENTRY}
+        columns = {name: _ARROW_TYPES[kind] for name, kind in table.columns.items()}
         records = [dict(zip(columns, row, strict=True)) for row in rows]
         path = Path(folder) / f"{table.name}.parquet"
         path.mkdir(parents=True, exist_ok=True)

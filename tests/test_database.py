@@ -1,6 +1,7 @@
 """The JDBC transfer, against a Derby database that lives inside the test's own JVM."""
 
 import uuid
+from contextlib import closing
 from dataclasses import replace
 
 import pytest
@@ -15,6 +16,7 @@ from wardlake.plans.database.transfer import (
     TransferMismatch,
     database_round_trip,
     extract_database,
+    load_strict_database,
 )
 from wardlake.sources.database import DIALECTS, Database
 from wardlake.sources.tables import read_table
@@ -49,7 +51,7 @@ def test_all_tables_come_back_exactly_also_after_a_rerun(spark, valid_dir, url,
         for _ in range(2):
             log = database_round_trip(spark, valid_dir, connections=2)
             assert bag(log) == bag(defined_result("database_round_trip", valid_dir))
-        counts = dict(tuples(extract_database(spark, str(tmp_path))))
+        counts = dict(tuples(extract_database(spark, str(tmp_path)).groupBy("table_name").count()))
     for table in schemas.RELATIONAL_TABLES:
         original = query(valid_dir, f"FROM {table.name}")
         assert bag(query(tmp_path, f"FROM {table.name}")) == bag(original)
@@ -58,16 +60,16 @@ def test_all_tables_come_back_exactly_also_after_a_rerun(spark, valid_dir, url,
 
 def test_a_task_repeated_after_its_commit_doubles_nothing(spark, valid_dir, url, monkeypatch):
     database, rooms = Database(spark, url), read_table(spark, valid_dir, schemas.ROOMS)
-    database.create_if_absent(schemas.ROOMS)
+    database.create_if_absent(schemas.ROOMS, replace(schemas.LENIENT_SCHEMA, max_lengths={}))
 
     def commit_a_part_first(writer, *args):
         monkeypatch.undo()
-        rooms.limit(3).write.jdbc(*args)
+        rooms.limit(3).toDF("idHabitacion", "habitacion").write.jdbc(*args)
         writer.jdbc(*args)
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", commit_a_part_first)
-    database.append(schemas.ROOMS, rooms)
-    in_small_ranges = replace(database, rows_per_read=2).read(schemas.ROOMS)
+    replace(database, connections=2, rows_per_range=2).append(schemas.ROOMS, rooms)
+    in_small_ranges = replace(database, rows_per_range=2).read(schemas.ROOMS)
     assert in_small_ranges.rdd.getNumPartitions() >= 5
     assert bag(in_small_ranges) == bag(rooms)
 
@@ -79,7 +81,7 @@ def test_a_broken_foreign_key_is_raised(spark, odd_dir, url):
 
 def test_a_database_with_other_rows_is_noticed(spark, valid_dir, url):
     database = Database(spark, url)
-    database.create_if_absent(schemas.ROOMS)
+    database.create_if_absent(schemas.ROOMS, schemas.LENIENT_SCHEMA)
     database.append(schemas.ROOMS, spark.sql("SELECT 101L AS room_id, 'Otra' AS room_name"))
     with pytest.raises(TransferMismatch, match="rooms"):
         database_round_trip(spark, valid_dir, url, connections=1)
@@ -90,12 +92,77 @@ def test_the_database_must_be_named(spark, valid_dir):
         database_round_trip(spark, valid_dir)
 
 
-def test_statements_use_each_products_types_and_quotes():
-    assert DIALECTS["mysql"].create_table(schemas.ROOM_LOG) == (
-        "CREATE TABLE room_log (`log_id` bigint NOT NULL PRIMARY KEY, `room_id` bigint,"
-        " `event_ts` DATETIME(6), `status` LONGTEXT,"
-        " FOREIGN KEY (`room_id`) REFERENCES rooms (`room_id`))"
+def execute(spark, url, *statements):
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:
+        for statement in statements:
+            connection.createStatement().execute(statement)
+
+
+def test_a_database_that_others_made_is_extracted(spark, url, tmp_path):
+    execute(
+        spark,
+        url,
+        "CREATE TABLE Pacientes (genero VARCHAR(20), edad INT, idPaciente INT)",
+        'CREATE TABLE "Habitaciones" ("idHabitacion" INT, "nombre" VARCHAR(100))',
+        "CREATE TABLE LogActividades (idLogActividad INT, idPaciente INT, idHabitacion INT,"
+        " fechaHora TIMESTAMP, actividad VARCHAR(255))",
+        "INSERT INTO Pacientes VALUES ('', NULL, 1)",
+        """INSERT INTO "Habitaciones" VALUES (7, 'Triaje ')""",
+        # Derby would shift a constant out of the daylight-saving gap before storing it.
+        "INSERT INTO LogActividades (idLogActividad, idPaciente, idHabitacion, fechaHora)"
+        " SELECT 3, 99, 7, TIMESTAMP('2024-03-10 02:30:05.000007' || genero) FROM Pacientes",
     )
-    assert DIALECTS["postgresql"].select_all(schemas.ROOM_LOG) == (
-        'SELECT "log_id", "room_id", CAST(event_ts AS TEXT) AS "event_ts", "status" FROM room_log'
+    with pytest.raises(Py4JJavaError, match="LOGHABITACIONES"):
+        extract_database(spark, str(tmp_path), url)
+    assert not list(tmp_path.iterdir())
+
+    columns = "idLogHabitacion INT, idHabitacion INT, fechaHora TIMESTAMP, estado VARCHAR(100)"
+    execute(spark, url, f"CREATE TABLE LogHabitaciones ({columns})")
+    expected = [
+        ("patients", 1, 1, None, None, None, ""),
+        ("rooms", 7, None, 7, None, None, "Triaje "),
+        ("activity_log", 3, 99, 7, None, at("2024-03-10 02:30:05.000007"), None),
+    ]
+    for _ in range(2):
+        assert bag(extract_database(spark, str(tmp_path), url)) == bag(expected)
+
+
+def test_the_strict_database_is_loaded_once_and_enforces_its_rules(spark, odd_dir, url, tmp_path):
+    expected = tuples(defined_result("load_strict_database", odd_dir))
+    for _ in range(2):
+        assert bag(load_strict_database(spark, odd_dir, url, str(tmp_path))) == bag(expected)
+    parts = (f"SELECT sheet, src_row, reason FROM {t.name}" for t in schemas.RELATIONAL_TABLES)
+    refusals = [row[:3] for row in expected if row[2] != "loaded"]
+    assert bag(query(tmp_path / "quarantine", " UNION ALL ".join(parts))) == bag(refusals)
+
+    status = "LogHabitaciones (idLogHabitacion, idHabitacion, event_text, estado)"
+    for row, complaint in [
+        ("Pacientes VALUES (-5, 1, 'a'), (-5, 1, 'a')", "duplicate key"),
+        ("Pacientes VALUES (-5, NULL, 'a')", "NULL value"),
+        (f"Pacientes VALUES (-5, 1, '{'a' * 41}')", "truncation"),
+        (f"{status} VALUES (-5, -5, '2024-01-01 00:00:00', 'a')", "foreign key"),
+    ]:
+        with pytest.raises(Py4JJavaError, match=complaint):
+            execute(spark, url, f"INSERT INTO {row}")
+
+
+def test_a_lenient_load_follows_the_rules_of_the_store(spark, url, tmp_path):
+    folder = write_tables(tmp_path, odd_clinic() | dict.fromkeys(schemas.RELATIONAL_TABLES, []))
+    outcomes = load_strict_database(spark, folder, url, lenient=True).selectExpr(
+        "sheet", "src_row", "outcome", "coalesce(log_id, patient_id, room_id)"
+    )
+    assert bag(outcomes) == bag(defined_result("append_delivery", folder))
+
+
+def test_statements_use_each_products_types():
+    assert DIALECTS["mysql"].create_table(schemas.ROOM_LOG, schemas.STRICT_SCHEMA) == (
+        "CREATE TABLE LogHabitaciones (idLogHabitacion bigint NOT NULL PRIMARY KEY,"
+        " idHabitacion bigint NOT NULL, fechaHora DATETIME(6) NOT NULL,"
+        " estado VARCHAR(100) NOT NULL,"
+        " FOREIGN KEY (idHabitacion) REFERENCES Habitaciones (idHabitacion))"
+    )
+    assert DIALECTS["postgresql"].create_table(schemas.ROOMS, schemas.LENIENT_SCHEMA) == (
+        "CREATE TABLE Habitaciones (idHabitacion bigint NOT NULL PRIMARY KEY,"
+        " habitacion VARCHAR(100))"
     )
+    assert DIALECTS["mysql"].properties["useCursorFetch"] == "true"

@@ -8,10 +8,12 @@ from tests.clinics import odd_clinic
 from tests.support import at, bag, configured, defined_result, query, tuples, write_tables
 from wardlake import schemas, settings
 from wardlake.jobs import JOBS
+from wardlake.operators.nesting import DocumentTooLarge, assemble
 from wardlake.plans.documents.building import load_patient_docs
-from wardlake.plans.documents.exchange import import_collection, scan_documents
-from wardlake.plans.documents.migration import nest_patients, unwind_patient_docs
+from wardlake.plans.documents.exchange import exchanged, import_collections, scan_documents
+from wardlake.plans.documents.migration import nest_patients, room_documents, unwind_patient_docs
 from wardlake.plans.documents.upkeep import merge_patient_docs, refresh_embedded_room_names
+from wardlake.sources.tables import read_table
 
 COLLECTION_READERS = [
     "publish_reports_docs",
@@ -20,33 +22,81 @@ COLLECTION_READERS = [
     "scan_documents",
     "reconcile_stores",
     "merge_patient_docs",
-    "refresh_embedded_room_names",
+    "sync_stores",
 ]
 
 
 @pytest.fixture(scope="module")
 def split_and_whole(spark, odd_dir, tmp_path_factory):
-    """Two clinics that differ only in whether long documents are stored in several rows."""
+    """Two clinics that differ only in whether the documents are kept in parts."""
     clinic = odd_clinic()
     del clinic[schemas.PATIENT_DOCS]
     clinic[schemas.ROOMS] = [(room_id, "Triaje") for room_id, _ in clinic[schemas.ROOMS]]
     split = write_tables(tmp_path_factory.mktemp("split"), clinic)
-    with configured(spark, {settings.DOCUMENT_ENTRIES: 6}):
-        clinic[schemas.PATIENT_DOCS] = tuples(nest_patients(spark, odd_dir, split))
-    assert tuples(query(split, "SELECT max(len(activities)) FROM patient_docs")) == [(6,)]
+    nest_patients(spark, odd_dir, split, part_entries=6)
+    clinic[schemas.PATIENT_DOCS] = tuples(defined_result("nest_patients", odd_dir))
     return split, write_tables(tmp_path_factory.mktemp("whole"), clinic)
 
 
 @pytest.mark.parametrize("name", COLLECTION_READERS)
-def test_split_documents_read_like_whole_ones(spark, split_and_whole, name):
+def test_documents_in_parts_read_like_whole_ones(spark, split_and_whole, name):
     split, whole = split_and_whole
     assert bag(JOBS[name](spark, split)) == bag(defined_result(name, whole))
 
 
+def test_parts_are_bounded_and_have_a_key_and_a_name_of_their_own(spark, odd_dir, split_and_whole):
+    split, _ = split_and_whole
+    facts = """
+        SELECT max(len(activities)), count(*) = count(DISTINCT (patient_id, part_no)),
+               bool_and(first_entry = 6 * part_no - 5)
+        FROM patient_docs_parts
+    """
+    assert tuples(query(split, facts)) == [(6, True, True)]
+    with pytest.raises(ValueError, match="other layout"):
+        nest_patients(spark, odd_dir, split)
+
+
+def test_upkeep_keeps_documents_in_parts(spark, split_and_whole):
+    split, whole = split_and_whole
+    expected = tuples(defined_result("refresh_embedded_room_names", whole))
+    refreshed = refresh_embedded_room_names(spark, split)
+    changes = refreshed.groupBy("patient_id").sum("changed_entries")
+    documents = assemble(refreshed.drop("changed_entries"), "activities")
+    assert bag(documents.join(changes, "patient_id")) == bag(expected)
+    for folder in split, whole:
+        merged = assemble(merge_patient_docs(spark, folder, part_entries=9), "activities")
+        assert bag(merged) == bag(defined_result("merge_patient_docs", whole))
+
+
+def test_a_very_long_history_is_still_one_row_and_one_line(spark, tmp_path):
+    size = settings.SORTED_ENTRIES.default + 1
+    tables = {
+        schemas.PATIENTS: [(1, 40, "Mujer"), (2, None, None)],
+        schemas.ROOMS: [],
+        schemas.ACTIVITY_LOG: [(n, 1, None, None, str(n)) for n in reversed(range(size))],
+    }
+    folder = write_tables(tmp_path, tables)
+    nest_patients(spark, folder, folder)
+    stored = query(folder, "FROM patient_docs ORDER BY patient_id").to_pydict()
+    assert list(stored) == ["patient_id", "age", "gender", "activities"]
+    assert stored["patient_id"] == [1, 2]
+    assert [entry["activity"] for entry in stored["activities"][0]] == list(map(str, range(size)))
+
+    scan_documents(spark, folder, folder)
+    files = tmp_path.glob("patient_docs.jsonl/part-*")
+    lines = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+    assert sorted((line["_id"], len(line["actividades"])) for line in lines) == [(1, size), (2, 0)]
+    assert {tuple(line) for line in lines} == {("_id", "edad", "genero", "actividades")}
+
+    with configured(spark, {settings.DOCUMENT_BYTES: 100_000}):
+        with pytest.raises(DocumentTooLarge, match="part_entries"):
+            nest_patients(spark, folder, folder)
+
+
 def test_a_load_replaces_the_collection_and_its_quarantine(spark, odd_dir, samples, tmp_path):
     for folder in str(samples / "sf0.001"), odd_dir:
         load_patient_docs(spark, folder, str(tmp_path))
-    stored = query(tmp_path, "SELECT * EXCLUDE first_entry FROM patient_docs")
+    stored = query(tmp_path, "FROM patient_docs")
     assert bag(stored) == bag(defined_result("load_patient_docs", odd_dir))
 
     ids = [row[1] for row in odd_clinic()[schemas.PATIENT_SHEET]]
@@ -93,19 +143,58 @@ def test_exported_lines_use_the_document_store_names(spark, tmp_path):
     assert json.loads(exported.read_text(encoding="utf-8")) == expected
 
 
-def test_lines_that_do_not_fit_are_reported(spark, tmp_path):
-    # These lines are made up and broken on purpose.
-    misfits = [
+def test_an_import_reads_every_form_and_reports_what_does_not_fit(spark, tmp_path):
+    # These lines are made up, and most are broken on purpose.
+    malformed = [
         '{"_id": 2, "edad": "old"}',
+        '{"_id": 2, "edad": 7.5}',
+        '{"_id": 2, "edad": {"$numberLong": "4000000000"}}',
+        '{"_id": "2"}',
+        '{"_id": 2, "genero": 5}',
         '{"_id": 3, "actividades": [{"fechaHora": "soon"}]}',
+        '{"_id": 3, "actividades": [{"fechaHora": {"$date": 9000000000000000000}}]}',
         '{"_id": 4, "actividades": [{"habitacion": 5}]}',
-        '{"edad": 5}',
-        '{"_id": 6, "genero": "Mu',
+        '{"_id": 1, "genero": "Mu',
         "null",
     ]
-    good = '{"_id": 1, "actividades": [{"fechaHora": "2021-05-31T07:12:14"}]}'
-    (tmp_path / "patient_docs.jsonl").write_text("\n".join([good, "", *misfits]))
-    documents = import_collection(spark, str(tmp_path), schemas.PATIENT_DOCS)
-    assert tuples(documents) == [(1, None, None, ((at("2021-05-31 07:12:14"), None, None),), None)]
-    reported = query(tmp_path / "quarantine", "FROM patient_docs_lines")
-    assert bag(reported) == bag([(line,) for line in misfits])
+    times = [
+        '"2024-03-10T02:30:00.25"',
+        '{"$date": "2024-03-10T02:30:00.250Z"}',
+        '{"$date": "2024-03-10T03:30:00.250+01:00"}',
+        '{"$date": {"$numberLong": "1710037800250"}}',
+    ]
+    entries = ", ".join(f'{{"fechaHora": {time}, "actividad": "7"}}' for time in times)
+    person = '"_id": {"$numberLong": "1"}, "edad": {"$numberInt": "7"}'
+    good = f'{{{person}, "actividades": [{entries}]}}'
+    lines = [good, "", good, '{"edad": 5}', '{"_id": 8, "genero": null, "x": 1}', *malformed]
+    (tmp_path / "Pacientes.jsonl").write_text("\n".join(lines))
+    status = '{"fechaHora": {"$date": {"$numberLong": "-1"}}, "estado": "{\\"$date\\": 1}"}'
+    (tmp_path / "room_docs.jsonl").write_text(f'{{"_id": 5, "nombre": "", "estados": [{status}]}}')
+
+    out = str(tmp_path / "out")
+    time, early = at("2024-03-10 02:30:00.25"), at("1969-12-31 23:59:59.999")
+    assert bag(import_collections(spark, str(tmp_path), out, patients="Pacientes")) == bag(
+        [
+            *(("patient_docs", 1, n, 7, None, None, None, time, "7") for n in (1, 2, 3, 4)),
+            ("patient_docs", 8, 0, None, None, None, None, None, None),
+            ("room_docs", 5, 1, None, None, 5, "", early, '{"$date": 1}'),
+        ]
+    )
+    reported = query(f"{out}/quarantine", "FROM patient_docs_lines")
+    others = [(good, "repeated_id"), ('{"edad": 5}', "missing_id")]
+    assert bag(reported) == bag([(line, "malformed") for line in malformed] + others)
+    assert tuples(JOBS["busiest_day_docs"](spark, out)) == [("2024-03-10", 1)]
+
+
+def test_the_caller_names_the_formats_of_an_import(spark, odd_dir, tmp_path):
+    originals = {
+        schemas.PATIENT_DOCS: read_table(spark, odd_dir, schemas.PATIENT_DOCS),
+        schemas.ROOM_DOCS: room_documents(spark, odd_dir),
+    }
+    for collection, documents in originals.items():
+        exchanged(documents, collection).write.parquet(f"{tmp_path}/{collection.name}.parquet")
+    out, options = tmp_path / "out", {"compression": "zlib"}
+    import_collections(spark, str(tmp_path), str(out), "parquet", {}, "orc", options)
+    for collection, documents in originals.items():
+        assert list(out.glob(f"{collection.name}.orc/*.zlib.orc"))
+        assert bag(spark.read.orc(f"{out}/{collection.name}.orc")) == bag(documents)

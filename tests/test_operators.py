@@ -13,7 +13,7 @@ from wardlake import settings
 from wardlake.operators.components import connected_components
 from wardlake.operators.nesting import assemble, heads, nest, unwind
 from wardlake.operators.numbering import number_rows
-from wardlake.operators.ordered import OrderedGroups
+from wardlake.operators.ordered import OrderedGroups, Timelines
 from wardlake.operators.page_rank import page_rank
 from wardlake.operators.quantiles import describe
 from wardlake.operators.relational import as_lookup
@@ -55,6 +55,28 @@ def test_ordered_groups_match_a_loop(spark, skewed, hot_rows):
     assert bag(result.rows()) == bag(expected)
 
 
+@pytest.mark.parametrize("hot_rows", [5, 10_000])
+def test_timelines_match_a_loop_and_shuffle_their_rows_once(spark, skewed, hot_rows):
+    previous, latest, state = [], [], {}
+    for key, place, value in sorted(skewed_rows(), key=lambda row: row[1]):
+        before, last = state.get(key or 0, (None, None))
+        last = last if value is None else value
+        previous.append((key or 0, place, value, before))
+        latest.append((key or 0, place, value, last))
+        state[key or 0] = ((place, value), last)
+
+    # The first period holds half of all rows.
+    period = F.greatest(F.floor(F.col("place") / 100), F.lit(20))
+    timelines = Timelines(skewed.fillna(0, "key"), ["key"], period, ["place"])
+    with configured(spark, {settings.HOT_GROUP_ROWS: hot_rows}):
+        assert bag(timelines.with_previous("before", "place", "value")) == bag(previous)
+        assert bag(timelines.with_latest("latest", F.col("value"))) == bag(latest)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = final_plan(timelines.with_latest("latest", F.col("value")))
+    # Once for the rows, and twice for the summary of one row per period.
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
 def test_a_hot_group_is_cut_into_even_blocks(spark):
     rows = spark.range(30_000).withColumn("key", F.when(F.col("id") >= 10_000, F.col("id")))
     with configured(spark, {settings.HOT_GROUP_ROWS: 100}):
@@ -94,17 +116,20 @@ def test_quantiles_match_numpy(spark, hot_rows):
         assert [row[name] for name in ("mean", *shares)] == pytest.approx(expected, rel=1e-13)
 
 
-@pytest.mark.parametrize("limit", [20, 10_000])
-def test_nesting_keeps_every_entry_in_order_and_rows_bounded(spark, skewed, limit):
+@pytest.mark.parametrize(("limit", "part_entries"), [(20, None), (10_000, None), (10_000, 20)])
+def test_nesting_keeps_every_entry_in_order(spark, skewed, limit, part_entries):
     parents = spark.createDataFrame([(1, "hot"), (2, None), (99, "idle")], ["key", "name"])
-    with configured(spark, {settings.DOCUMENT_ENTRIES: limit, settings.HOT_GROUP_ROWS: 5}):
-        stored = nest(parents, skewed, "key", ["place"], F.col("place"), "places").cache()
+    with configured(spark, {settings.SORTED_ENTRIES: limit, settings.HOT_GROUP_ROWS: 5}):
+        stored = nest(parents, skewed, "key", ["place"], F.col("place"), "places", part_entries)
     expected = [
         (key, name, sorted(place for owner, place, _ in skewed_rows() if owner == key))
         for key, name in tuples(parents)
     ]
     flat = [(key, n, place) for key, _, places in expected for n, place in enumerate(places, 1)]
-    assert max(len(row.places) for row in stored.collect()) <= limit
+    if part_entries:
+        assert max(len(row.places) for row in stored.collect()) == part_entries
+    else:
+        assert bag(stored) == bag(expected)
     assert bag(assemble(stored, "places")) == bag(expected)
     assert bag(heads(stored).select("key", "name")) == bag(parents)
     assert bag(unwind(stored, "places").select("key", "entry_no", "entry")) == bag(flat)

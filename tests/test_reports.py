@@ -6,7 +6,7 @@ from datetime import date, timedelta
 import pytest
 
 from tests.support import at, bag, configured, defined_result, final_plan, tuples, write_tables
-from wardlake import schemas, settings
+from wardlake import schemas
 from wardlake.jobs import JOBS
 from wardlake.plans.documents.migration import nest_patients
 from wardlake.plans.reports.catalog import REPORTS
@@ -29,7 +29,8 @@ def test_rankings_come_in_order(spark, odd_dir, name):
     assert tuples(JOBS[name](spark, odd_dir)) == tuples(defined_result(name, odd_dir))
 
 
-def test_both_layouts_recover_the_totals_a_clinic_was_built_from(spark, tmp_path):
+@pytest.mark.parametrize("part_entries", [None, 5])
+def test_both_layouts_recover_the_totals_a_clinic_was_built_from(spark, tmp_path, part_entries):
     per_age = {4: 27, 8: 18, 17: 11, 18: 9, 45: 9, 60: 5, 61: 3, 90: 3}
     per_room = {1: 25, 2: 20, 3: 15, 4: 10, 10: 63, 12: 35, 15: 4}
     ages = [age for age, count in per_age.items() for _ in range(count)]
@@ -44,8 +45,7 @@ def test_both_layouts_recover_the_totals_a_clinic_was_built_from(spark, tmp_path
         schemas.ACTIVITY_LOG: [(n, p, room, day(p), "") for n, (p, room) in enumerate(seen)],
     }
     folder = write_tables(tmp_path, tables)
-    with configured(spark, {settings.DOCUMENT_ENTRIES: 5}):
-        nest_patients(spark, folder, folder)
+    nest_patients(spark, folder, folder, part_entries)
 
     for layout in RelationalLayout(spark, folder), DocumentLayout(spark, folder):
         lines = {
@@ -77,7 +77,7 @@ def test_one_report_can_be_published_and_replaced(spark, odd_dir, samples, tmp_p
     publish_reports(spark, str(samples / "sf0.001"), str(tmp_path), report="genders")
     lines = publish_reports(spark, odd_dir, str(tmp_path), report="genders")
     expected = bag(defined_result("patients_by_gender", odd_dir))
-    assert [path.name for path in (tmp_path / "relational").iterdir()] == ["genders"]
+    assert {path.name for path in (tmp_path / "relational").iterdir()} == {"genders", "_replaced"}
     assert bag(published_rows(tmp_path / "relational" / "genders")) == expected
     assert bag(lines.select("item", "patient_count")) == expected
     with pytest.raises(ValueError, match="Unknown report"):
@@ -91,3 +91,10 @@ def test_rankings_read_no_activity_text_and_sort_nothing_whole(spark, odd_dir, l
         plan = final_plan(REPORTS[report].on(layout(spark, odd_dir)))
     assert "TakeOrderedAndProject" in plan
     assert "ReadSchema" in plan and "activity:string" not in plan
+
+
+def test_embedded_rooms_are_counted_before_anything_is_sorted(spark, odd_dir):
+    plan = final_plan(DocumentLayout(spark, odd_dir).by_room())
+    before_the_first_shuffle = plan.rpartition("Exchange")[2]
+    assert "Generate explode" in before_the_first_shuffle
+    assert "HashAggregate" in before_the_first_shuffle and "Sort" not in before_the_first_shuffle

@@ -6,15 +6,18 @@ from pathlib import Path
 import pytest
 
 from tests.clinics import odd_clinic
-from tests.support import bag, defined_result, query, tuples, write_tables
+from tests.support import at, bag, defined_result, query, tuples, write_tables
 from wardlake import schemas
 from wardlake.plans.documents.migration import unwind_patient_docs
 from wardlake.plans.ingest.admission import DeliveryRefused
-from wardlake.plans.ingest.appending import append_delivery, load_room_log
+from wardlake.plans.ingest.appending import append_delivery, load_activity_log, load_room_log
 from wardlake.plans.ingest.merging import merge_new_activities, upsert_patients
 from wardlake.plans.quality.constraints import audit_stored_keys
-from wardlake.plans.quality.strict_schema import STRICT_NAMES, migrate_to_strict_schema
+from wardlake.plans.quality.strict_schema import migrate_to_strict_schema
+from wardlake.plans.quality.synchronization import sync_stores
+from wardlake.runtime import shared_dir
 from wardlake.sources.store import StoreAppend, StoreBusy
+from wardlake.sources.tables import replace_table
 
 
 class Stopped(Exception):
@@ -97,6 +100,105 @@ def test_deliveries_build_on_each_other_and_a_resent_one_is_ignored(spark, tmp_p
     assert contents(store) == after_second
 
 
+def small_delivery(folder, patients, *activities):
+    """Sheets with room 101, the given patient ids, and activities as (patient, room)."""
+    sheets = {table: [] for table in sheets_only(1)} | {
+        schemas.ROOM_SHEET: [(1, 101, "Triaje")],
+        schemas.PATIENT_SHEET: [(n, patient, "30", "Mujer") for n, patient in enumerate(patients)],
+        schemas.ACTIVITY_SHEET_1: [(n, *ids, None, "Alta") for n, ids in enumerate(activities)],
+    }
+    return write_tables(folder, sheets)
+
+
+def stored_activities(store):
+    return tuples(query(store, "SELECT log_id, patient_id, room_id FROM activity_log ORDER BY 1"))
+
+
+def test_a_value_moved_across_a_null_makes_another_delivery(spark, tmp_path):
+    store = str(tmp_path / "store")
+    append_delivery(spark, small_delivery(tmp_path / "a", [101], (101, None)), store)
+    append_delivery(spark, small_delivery(tmp_path / "b", [101], (None, 101)), store)
+    assert stored_activities(store) == [(1, 101, None), (2, None, 101)]
+
+
+def test_equal_sheets_load_again_only_under_another_delivery_id(spark, tmp_path):
+    store, sheets = str(tmp_path / "store"), small_delivery(tmp_path / "a", [1], (1, 101))
+    for delivery_id in ("monday", "tuesday", "monday"):
+        load_activity_log(spark, sheets, store, delivery_id=delivery_id)
+    assert stored_activities(store) == [(1, 1, 101), (2, 1, 101)]
+
+
+@pytest.mark.parametrize("job", [append_delivery, merge_new_activities])
+def test_a_resend_with_the_missing_patient_adds_only_their_rows(spark, tmp_path, job):
+    store, activities = str(tmp_path / "store"), [(2, 101), (1, 101)]
+    job(spark, small_delivery(tmp_path / "a", [1], *activities), store)
+    job(spark, small_delivery(tmp_path / "b", [1, 2], *activities), store)
+    assert stored_activities(store) == [(1, 1, 101), (2, 2, 101)]
+
+
+def test_the_parents_can_follow_a_log_that_was_loaded_alone(spark, odd_dir, loaded, tmp_path):
+    store, receipt = loaded
+    scratch = set(Path(shared_dir(spark)).glob("scratch-*"))
+    load_activity_log(spark, odd_dir, str(tmp_path))
+    assert bag(append_delivery(spark, odd_dir, str(tmp_path))) == bag(receipt)
+    assert contents(tmp_path) == contents(store)
+    assert set(Path(shared_dir(spark)).glob("scratch-*")) == scratch
+
+
+def test_a_table_is_swapped_in_only_once_it_is_complete(spark, tmp_path):
+    replace_table(spark.range(1), str(tmp_path), "numbers")
+    with pytest.raises(Exception, match="stopped by the test"):
+        failing = spark.range(2).selectExpr("if(id = 0, id, raise_error('stopped by the test')) id")
+        replace_table(failing, str(tmp_path), "numbers")
+    assert tuples(query(tmp_path, "FROM numbers")) == [(0,)]
+    replace_table(spark.range(5, 6), str(tmp_path), "numbers")
+    assert tuples(query(tmp_path, "FROM numbers")) == [(5,)]
+    assert tuples(query(tmp_path, f"FROM '{tmp_path}/_replaced/*/*.parquet'")) == [(0,)]
+
+
+def test_syncing_gives_each_store_what_it_lacks_exactly_once(spark, tmp_path, monkeypatch):
+    noon, late, long = at("2024-05-06 12:00"), at("2024-05-06 12:00:00.25"), "g" * 21
+    history = [(late, "a", (7, "Vieja")), (None, "b", None), (noon, "c", (8, "Otra"))]
+    tables = {
+        schemas.PATIENTS: [(1, None, "Mujer"), (2, 20, None)],
+        schemas.ROOMS: [(7, "Triaje")],
+        schemas.ACTIVITY_LOG: [(5, 1, 7, noon, "a"), (3, 1, 7, noon, "a"), (9, 99, 7, noon, "a")],
+        schemas.PATIENT_DOCS: [
+            (1, 40, "mujer", history),
+            (3, 30, "", [(noon, "d", (7, None))]),
+            (4, 50, long, [(noon, "e", (7, None))]),
+        ],
+    }
+    folder, store = write_tables(tmp_path / "in", tables), str(tmp_path / "store")
+    expected = [
+        (1, 1, None, "Mujer", late, "a", 7, "Vieja", 3, "matched"),
+        (1, 2, None, "Mujer", None, "b", None, None, 10, "to_tables"),
+        (1, 3, None, "Mujer", noon, "c", 8, "Otra", None, "refused"),
+        (1, 4, None, "Mujer", noon, "a", 7, "Triaje", 5, "to_documents"),
+        (2, 0, 20, None, None, None, None, None, None, None),
+        (3, 1, 30, "", noon, "d", 7, None, 11, "to_tables"),
+        (4, 1, 50, long, noon, "e", 7, None, None, "refused"),
+    ]
+
+    def stop(store):
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(StoreAppend, "finish", stop)
+        sync_stores(spark, folder, store)
+    assert bag(sync_stores(spark, folder, store)) == bag(expected)
+    synced = contents(store, tables)
+    assert [row[0] for row in stored_activities(store)] == [3, 5, 9, 10, 11]
+    assert sorted(row[0] for row in synced["patients"]) == [1, 2, 3]
+    parts = (f"SELECT reason FROM unsynced_{name}" for name in ("patients", "activity_log"))
+    refusals = sorted(tuples(query(f"{store}/quarantine", " UNION ALL ".join(parts))))
+    assert refusals == [("too_long",), ("unknown_patient",), ("unknown_room",)]
+
+    again = [(*row[:9], "matched" if row[8] else row[9]) for row in expected]
+    assert bag(sync_stores(spark, folder, store)) == bag(again)
+    assert contents(store, tables) == synced
+
+
 def test_all_or_nothing_fails_before_any_write(spark, odd_dir, tmp_path):
     with pytest.raises(DeliveryRefused, match=r"room_log: \d+ bad_time"):
         load_room_log(spark, odd_dir, str(tmp_path), all_or_nothing=True)
@@ -141,10 +243,10 @@ def test_strict_tables_and_quarantine_add_up_and_pass_a_second_migration(spark,
     for _ in range(2):
         migrate_to_strict_schema(spark, odd_dir, str(tmp_path))
     migrated = {}
-    for table, (name, columns) in STRICT_NAMES.items():
-        kept = query(tmp_path, f"FROM {name}")
+    for table in schemas.RELATIONAL_TABLES:
+        kept = query(tmp_path, f"FROM {schemas.STRICT_SCHEMA.name(table)}")
         refused = query(Path(tmp_path, "quarantine"), f"SELECT * EXCLUDE reason FROM {table.name}")
-        assert kept.column_names == columns
+        assert kept.column_names == list(schemas.STRICT_SCHEMA.columns(table).values())
         assert bag(kept) + bag(refused) == bag(query(odd_dir, f"FROM {table.name}"))
         migrated[table] = tuples(kept)
     assert migrate_to_strict_schema(spark, write_tables(tmp_path / "again", migrated)).isEmpty()

@@ -20,7 +20,7 @@ from tests.workbook_files import (
     workbook,
 )
 from wardlake import schemas, settings
-from wardlake.operators.nesting import assemble
+from wardlake.jobs import JOBS
 from wardlake.plans.documents.entries import flatten_statuses
 from wardlake.plans.full_load import load_workbooks, workbooks_to_reports
 from wardlake.plans.ingest.admission import DeliveryRefused
@@ -92,7 +92,8 @@ def test_unreadable_files_are_listed_and_give_no_cells(spark, tmp_path, deliver)
 def test_random_damage_gives_an_error_or_the_original_rows():
     def decoded(content):
         batch = pa.record_batch({"file_path": ["file"], "content": [bytes(content)]})
-        return [row for rows in decode_files(iter([batch])) for row in rows.to_pylist()]
+        batches = decode_files(iter([batch]))
+        return [row for rows in batches for row in rows.drop_columns("digest").to_pylist()]
 
     intact = workbook([ACTIVITY_HEADERS, [1, 2, GAP_TIME, "Llegada"]])
     expected, chance = decoded(intact), random.Random(6)
@@ -193,12 +194,12 @@ def twin_deliveries(tmp_path_factory):
 def test_workbooks_load_like_the_same_rows_in_sheets(spark, tmp_path, twin_deliveries, entries):
     workbooks, sheets = twin_deliveries
     store = str(tmp_path)
-    with configured(spark, {settings.DOCUMENT_ENTRIES: entries}):
+    with configured(spark, {settings.SORTED_ENTRIES: entries}):
         lines = workbooks_to_reports(spark, workbooks, store)
     stored = {
         "load_activity_log": read_table(spark, store, schemas.ACTIVITY_LOG),
         "load_room_log": read_table(spark, store, schemas.ROOM_LOG),
-        "load_patient_docs": assemble(read_table(spark, store, schemas.PATIENT_DOCS), "activities"),
+        "load_patient_docs": read_table(spark, store, schemas.PATIENT_DOCS),
         "load_room_docs": flatten_statuses(read_table(spark, store, schemas.ROOM_DOCS)),
     }
     expected = {name: defined_result(name, sheets) for name in stored}
@@ -256,6 +257,29 @@ def test_a_clean_delivery_gives_the_same_reports_in_both_layouts(spark, tmp_path
     assert json.loads(published.read_text()) == {"visit_date": "2024-03-10", "patient_count": 4}
 
 
+def test_the_collections_always_hold_the_delivery_that_was_loaded_last(spark, tmp_path):
+    def load(ids, **options):
+        files = {"Pacientes.xlsx": workbook([PATIENT_HEADERS, *([n, 1, "Mujer"] for n in ids)])}
+        folder = tmp_path / f"from {ids[0]}"
+        if not folder.exists():
+            save_files(folder, files)
+        summary = load_workbooks(spark, str(folder), str(tmp_path / "store"), **options)
+        written = dict(tuples(summary.select("target", "rows_written")))
+        return written["patients"], written["patient_docs"]
+
+    assert [load(ids) for ids in ([1], [2, 3], [1])] == [(1, 1), (2, 2), (1, 1)]
+    assert load([2, 3], documents_dir=str(tmp_path / "elsewhere"), part_entries=5) == (2, 2)
+    assert query(tmp_path / "store", "FROM patients").num_rows == 3
+
+
+def test_a_stream_on_a_folder_reports_empty_files(spark, tmp_path):
+    files = {"a,b/c d/LogActividades1.xlsx": b"", "a,b/Pacientes.xlsx": b""}
+    folder, out = save_files(tmp_path / "in,box", files), tmp_path / "out"
+    assert JOBS["stream_workbook_activities"](spark, folder, str(out)).isEmpty()
+    listed = query(out / "quarantine", "SELECT file_path FROM unreadable_files")
+    assert tuples(listed) == [("a,b/c d/LogActividades1.xlsx",)]
+
+
 def test_all_or_nothing_stops_at_a_skipped_file(spark, tmp_path):
     folder, store = as_table(tmp_path, UNREADABLE), tmp_path / "store"
     with pytest.raises(DeliveryRefused, match="files: 5 unreadable"):

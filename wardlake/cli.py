@@ -7,12 +7,14 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Mapping, Sequence
 
 from wardlake.jobs import JOBS
 from wardlake.session import build_session
 
-_NUMBER_TYPES = {"int": int, "float": float}
+# How an option is read, by its parameter's type. A mapping is given as a JSON object.
+_READERS = {"int": int, "float": float, "Mapping[str, str]": json.loads}
 
 
 def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
@@ -43,7 +45,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         if parameter.annotation == "bool":
             parser.add_argument(flag, action="store_true")
         else:
-            kind = _NUMBER_TYPES.get(parameter.annotation, str)
+            kind = _READERS.get(parameter.annotation.removesuffix(" | None"), str)
             hint = None if default is None else f"default: {default}"
             parser.add_argument(flag, type=kind, default=default, help=hint)
     parser.add_argument("--show", type=int, default=20, help="result rows to print; default: 20")

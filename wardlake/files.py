@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+from datetime import UTC, datetime
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of `path`, and the fully qualified path on it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     filesystem = location.getFileSystem(spark._jsc.hadoopConfiguration())
     return filesystem, filesystem.makeQualified(location)
 
@@ -32,3 +36,29 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     filesystem, location = locate(spark, path)
     filesystem.createNewFile(location)
+
+
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let `write` fill a new folder beside `path`, and swap it in once it is complete.
+
+    A failed write leaves `path` as it was. The earlier version is not deleted: it moves to the
+    folder `_replaced` beside `path`, from where it can be restored or cleared out.
+    """
+    parent, _, name = path.rstrip("/").rpartition("/")
+    version = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    staging = f"{parent}/_staging-{version}"
+    (filesystem, target), (_, staged) = locate(spark, path), locate(spark, staging)
+    try:
+        write(staging)
+    except BaseException:
+        filesystem.delete(staged, True)
+        raise
+    if filesystem.exists(target):
+        _move(filesystem, target, locate(spark, f"{parent}/_replaced/{version}")[1])
+    _move(filesystem, staged, target)
+
+
+def _move(filesystem: JavaObject, source: JavaObject, target: JavaObject) -> None:
+    filesystem.mkdirs(target.getParent())
+    if not filesystem.rename(source, target):
+        raise OSError(f"Could not move {source} to {target}")

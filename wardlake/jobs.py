@@ -6,7 +6,7 @@ from wardlake.plans.documents import building, exchange, histories, migration, u
 from wardlake.plans.ingest import appending, merging, sheets, workbooks
 from wardlake.plans.latency import benchmark, statistics
 from wardlake.plans.models import forecast, next_room, returns, segments
-from wardlake.plans.quality import constraints, reconciliation, strict_schema
+from wardlake.plans.quality import constraints, reconciliation, strict_schema, synchronization
 from wardlake.plans.reports import documents, publishing, relational
 from wardlake.plans.usage import attendance, estimates, flow, room_states, visits
 from wardlake.streaming import boards, ingest, patients
@@ -55,6 +55,7 @@ JOBS = {
         strict_schema.migrate_to_strict_schema,
         reconciliation.reconcile_stores,
         reconciliation.reconcile_reports,
+        synchronization.sync_stores,
         building.load_patient_docs,
         building.load_room_docs,
         migration.nest_patients,
@@ -67,6 +68,7 @@ JOBS = {
         histories.patient_history_summary_docs,
         exchange.scan_documents,
         exchange.scan_room_documents,
+        exchange.import_collections,
         statistics.latency_summary,
         statistics.latency_pivot,
         statistics.backend_comparison,
@@ -98,6 +100,7 @@ JOBS = {
         patients.stream_patient_visits,
         transfer.database_round_trip,
         transfer.extract_database,
+        transfer.load_strict_database,
         benchmark.benchmark_layouts,
     )
 }

@@ -1,9 +1,12 @@
 """Between flat rows and documents with an embedded, ordered list.
 
-A document is normally one row, whose `first_entry` is null. A list longer than
-`spark.wardlake.documentEntries` would make a row that no task can hold, so it is stored as
-several rows instead. Each repeats the parent's columns and holds the next stretch of the list,
-and `first_entry` tells where in the list, from 1, that stretch begins. Nothing is ever cut off.
+Documents come in one of two layouts, which the caller chooses and their size never changes:
+
+- Whole: one row per document.
+- In parts: one row per document and `part_no`, from 1. Each part repeats the parent's columns and
+  holds the next stretch of the list, which begins at its `first_entry`, also from 1.
+
+Nothing is ever cut off. In both layouts a long list is sorted in stretches by many tasks.
 """
 
 from __future__ import annotations
@@ -17,8 +20,12 @@ from pyspark.sql import functions as F
 from wardlake.operators.numbering import number_rows
 from wardlake.operators.relational import null_safe_join
 from wardlake.runtime import materialize
-from wardlake.schemas import FIRST_ENTRY
-from wardlake.settings import DOCUMENT_ENTRIES
+from wardlake.schemas import FIRST_ENTRY, PART_COLUMNS, PART_NO
+from wardlake.settings import DOCUMENT_BYTES, SORTED_ENTRIES
+
+
+class DocumentTooLarge(Exception):
+    """A document has more than one row can hold."""
 
 
 def nest(
@@ -28,67 +35,87 @@ def nest(
     order: Sequence[str],
     entry: Column,
     into: str,
+    part_entries: int | None = None,
 ) -> DataFrame:
     """One document per parent, with `entry` of each of its children listed in `order` as `into`.
 
-    A parent without children gets an empty list. Children without a parent are left out.
+    A parent without children gets an empty list. Children without a parent are left out. With
+    `part_entries`, all documents come in parts of at most that many entries.
     """
-    whole, split = _lists(children.where(F.col(key).isNotNull()), [key], order, entry, into)
-    ordinary = parents.join(split.keys, key, "left_anti") if split else parents
-    documents = ordinary.join(whole, key, "left").withColumn(into, F.coalesce(into, F.array()))
-    if not split:
-        return documents
-    split_parents = materialize(parents.join(split.keys, key, "left_semi"))
-    return documents.unionByName(split.stretches.join(split_parents, key))
+    children = children.where(F.col(key).isNotNull())
+    short, long = _lists(children, [key], order, entry, into, part_entries)
+    ordinary = parents.join(long.keys, key, "left_anti") if long else parents
+    documents = ordinary.join(short, key, "left").withColumn(into, F.coalesce(into, F.array()))
+    parts = long and long.parts.join(materialize(parents.join(long.keys, key, "left_semi")), key)
+    return _lay_out(documents, parts, into, part_entries)
 
 
 def gather(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], entry: Column, into: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    entry: Column,
+    into: str,
+    part_entries: int | None = None,
 ) -> DataFrame:
-    """One document per value of `keys` that occurs, with `entry` listed in `order` as `into`."""
-    whole, split = _lists(rows, keys, order, entry, into)
-    return whole.unionByName(split.stretches) if split else whole
+    """Like `nest`, with one document for each value of `keys` that occurs in `rows`."""
+    short, long = _lists(rows, keys, order, entry, into, part_entries)
+    return _lay_out(short, long and long.parts, into, part_entries)
 
 
-class _SplitLists(NamedTuple):
+class _LongLists(NamedTuple):
     keys: DataFrame
-    stretches: DataFrame
+    parts: DataFrame
 
 
 def _lists(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], entry: Column, into: str
-) -> tuple[DataFrame, _SplitLists | None]:
-    """The lists that fit one row, and the others if there are any. Sizes are counted first."""
-    limit = DOCUMENT_ENTRIES.get(rows.sparkSession)
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    entry: Column,
+    into: str,
+    part_entries: int | None,
+) -> tuple[DataFrame, _LongLists | None]:
+    """The lists that one task sorts, and the others if there are any. Sizes are counted first."""
+    limit = SORTED_ENTRIES.get(rows.sparkSession) if part_entries is None else part_entries
+    if limit < 1:
+        raise ValueError("A part must have room for at least one entry.")
     entries = rows.select(*keys, *order, entry.alias("_entry"))
     in_order = F.sort_array(F.collect_list(F.struct(*order, "_entry")))["_entry"].alias(into)
-    unsplit = F.lit(None).cast("bigint").alias(FIRST_ENTRY)
 
     oversize = entries.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
     if oversize.isEmpty():
-        return entries.groupBy(*keys).agg(in_order, unsplit), None
+        return entries.groupBy(*keys).agg(in_order), None
 
     oversize = materialize(oversize)
     short, long = (null_safe_join(entries, oversize, keys, how) for how in ("anti", "semi"))
     numbered = number_rows(long, [*keys, *order], "_number")
     starts = materialize(numbered.groupBy(*keys).agg(F.min("_number").alias("_start")))
-    offset = F.col("_number") - F.col("_start")
-    stretches = (
+    parts = (
         null_safe_join(numbered, starts, keys, "inner")
-        .groupBy(*keys, (offset - offset % limit + 1).alias(FIRST_ENTRY))
+        .groupBy(*keys, F.expr(f"(_number - _start) div {limit} + 1").alias(PART_NO))
         .agg(in_order)
+        .withColumn(FIRST_ENTRY, (F.col(PART_NO) - 1) * limit + 1)
     )
-    return short.groupBy(*keys).agg(in_order, unsplit), _SplitLists(oversize, stretches)
+    return short.groupBy(*keys).agg(in_order), _LongLists(oversize, parts)
+
+
+def _lay_out(
+    short: DataFrame, parts: DataFrame | None, field: str, part_entries: int | None
+) -> DataFrame:
+    if part_entries is None:
+        return short if parts is None else short.unionByName(assemble(materialize(parts), field))
+    short = short.withColumns(dict.fromkeys(PART_COLUMNS, F.lit(1).cast("bigint")))
+    return short if parts is None else short.unionByName(parts)
 
 
-def list_start() -> Column:
-    """The place in the document's list, from 1, at which a stored row begins."""
-    return F.coalesce(F.col(FIRST_ENTRY), F.lit(1))
+def is_in_parts(documents: DataFrame) -> bool:
+    return PART_NO in documents.columns
 
 
 def heads(documents: DataFrame) -> DataFrame:
-    """Exactly one stored row of each document, for reading the parent's columns."""
-    return documents.where(list_start() == 1)
+    """Exactly one row of each document, for reading the parent's columns."""
+    return documents.where(F.col(PART_NO) == 1) if is_in_parts(documents) else documents
 
 
 def unwind(documents: DataFrame, field: str, keep_empty: bool = False) -> DataFrame:
@@ -97,24 +124,24 @@ def unwind(documents: DataFrame, field: str, keep_empty: bool = False) -> DataFr
     With `keep_empty`, a document without entries gives one row with `entry_no` 0.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
+    start = F.col(FIRST_ENTRY) if is_in_parts(documents) else F.lit(1).cast("bigint")
     return (
         documents.select("*", explode(field).alias("_offset", "entry"))
-        .withColumn("entry_no", F.coalesce(list_start() + F.col("_offset"), F.lit(0)))
-        .drop(field, FIRST_ENTRY, "_offset")
+        .withColumn("entry_no", F.coalesce(start + F.col("_offset"), F.lit(0)))
+        .drop(field, *PART_COLUMNS, "_offset")
     )
 
 
-def assemble(documents: DataFrame, field: str, totals: Sequence[str] = ()) -> DataFrame:
-    """One row per document, for consumers that need each list as a single value.
-
-    Ordinary documents pass straight through. Only the stretches of split documents are joined up,
-    and their `totals` columns added. No job reads this form: it is for presenting results.
-    """
-    parent = [name for name in documents.columns if name not in (field, FIRST_ENTRY, *totals)]
-    whole_list = F.flatten(F.sort_array(F.collect_list(F.struct(FIRST_ENTRY, field)))[field])
-    joined_up = (
-        documents.where(F.col(FIRST_ENTRY).isNotNull())
-        .groupBy(*parent)
-        .agg(whole_list.alias(field), *(F.sum(name).alias(name) for name in totals))
-    )
-    return documents.where(F.col(FIRST_ENTRY).isNull()).drop(FIRST_ENTRY).unionByName(joined_up)
+def assemble(documents: DataFrame, field: str) -> DataFrame:
+    """The documents whole. Raises `DocumentTooLarge` rather than let a task run out of memory."""
+    if not is_in_parts(documents):
+        return documents
+    by_document = documents.groupBy(*documents.drop(field, *PART_COLUMNS).columns)
+    sizes = by_document.agg(F.sum(F.octet_length(F.to_json(field))).alias("bytes"))
+    if largest := sizes.where(F.col("bytes") > DOCUMENT_BYTES.get(documents.sparkSession)).first():
+        raise DocumentTooLarge(
+            f"{largest.asDict()} is over {DOCUMENT_BYTES.key}."
+            " Keep the collection in parts instead, by giving part_entries."
+        )
+    stretches = F.sort_array(F.collect_list(F.struct(PART_NO, field)))[field]
+    return by_document.agg(F.flatten(stretches).alias(field))

@@ -1,16 +1,50 @@
-"""Appending the four tables to a relational database, and verifying them by reading them back."""
+"""Moving the four tables to and from a relational database.
+
+The address is `url` or the setting `spark.wardlake.jdbc.url`. Further settings with that prefix,
+such as `user` and `password`, become connection properties. Database errors are raised.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.operators.numbering import number_rows
 from wardlake.operators.relational import stack
-from wardlake.runtime import new_dir
-from wardlake.schemas import ACTIVITY_LOG, RELATIONAL_TABLES, Table
+from wardlake.plans.ingest.admission import (
+    accepted,
+    judge_log,
+    judge_parents,
+    refuse_orphans,
+    refused,
+    strict_fault,
+)
+from wardlake.plans.ingest.sheets import stage_sheets
+from wardlake.plans.ingest.staging import SOURCE_ORDER, Delivery
+from wardlake.runtime import for_each, materialize, new_dir
+from wardlake.schemas import (
+    ACTIVITY_LOG,
+    LENIENT_SCHEMA,
+    LOG_TABLES,
+    PARENT_TABLES,
+    PATIENTS,
+    RELATIONAL_TABLES,
+    STRICT_SCHEMA,
+    DatabaseSchema,
+    Table,
+)
 from wardlake.sources.database import Database
-from wardlake.sources.store import fingerprint
-from wardlake.sources.tables import read_table, replace_table, require_separate
+from wardlake.sources.store import fingerprints
+from wardlake.sources.tables import (
+    conform,
+    quarantine_dir,
+    read_table,
+    replace_table,
+    require_separate,
+)
 
 JDBC_SETTINGS = "spark.wardlake.jdbc."
 
@@ -28,36 +62,67 @@ def database_round_trip(
 ) -> DataFrame:
     """Append the four tables to an empty database, and return the activity log as read back.
 
-    The address is `url` or the setting `spark.wardlake.jdbc.url`. Further settings with that
-    prefix, such as `user` and `password`, become connection properties. A stopped transfer can be
-    started again. All four tables are read back into `out_dir`. Database errors are raised, and so
-    is any difference in a table's row count or content.
+    The address is `url` or the setting `spark.wardlake.jdbc.url`. Texts may have any length. A
+    stopped transfer can be started again. All four tables are read back into `out_dir`, and any
+    difference in a table's row count or content is raised.
     """
     database, out_dir = open_database(spark, url, connections), out_dir or new_dir(spark, "tables")
     require_separate(spark, data_dir, out_dir)
-    for table in RELATIONAL_TABLES:
-        database.create_if_absent(table)
-        database.append(table, read_table(spark, data_dir, table))
-
-    received = _extract(database, out_dir)
-    for table, rows in received.items():
-        sent, found = fingerprint([read_table(spark, data_dir, table)]), fingerprint([rows])
-        if sent != found:
-            raise TransferMismatch(f"{table.name}: sent {sent}, found {found} (rows-checksum)")
-    return received[ACTIVITY_LOG]
+    tables = {table: read_table(spark, data_dir, table) for table in RELATIONAL_TABLES}
+    return _send(database, tables, replace(LENIENT_SCHEMA, max_lengths={}), out_dir)[ACTIVITY_LOG]
 
 
 def extract_database(
     spark: SparkSession, data_dir: str, url: str | None = None, connections: int = 8
 ) -> DataFrame:
-    """Copy a database's four tables to `data_dir` for the other jobs, and count their rows."""
+    """Copy an existing database's four tables to `data_dir` for the other jobs, and list the rows.
+
+    The address is `url` or the setting `spark.wardlake.jdbc.url`. The database is only read, and
+    may have the lenient or the strict schema. An earlier extract is replaced. In the list,
+    `text_value` is the table's one text column, and columns that a table lacks are null.
+    """
     return stack(
-        rows.select(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
+        rows.select(
+            F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_id"), *_values(table)
+        )
         for table, rows in _extract(open_database(spark, url, connections), data_dir).items()
     )
 
 
-def open_database(spark: SparkSession, url: str | None, connections: int) -> Database:
+def load_strict_database(
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    out_dir: str | None = None,
+    lenient: bool = False,
+    connections: int = 8,
+) -> DataFrame:
+    """Load the five sheets into an empty database that enforces keys, required values and lengths.
+
+    Returns every delivered row with its values as read back, and its outcome: 'loaded' or the first
+    of 'null_value', 'too_long', 'duplicate_key', 'unknown_patient' and 'unknown_room'. With
+    `lenient`, the schema and the rules are those of `append_delivery` instead. Refused rows go to
+    the quarantine in `out_dir`, beside the tables as read back. A stopped load can be restarted.
+    """
+    database, out_dir = open_database(spark, url, connections), out_dir or new_dir(spark, "tables")
+    require_separate(spark, data_dir, out_dir)
+    judged = _judge_sheets(spark, data_dir, lenient)
+    for table, rows in judged.items():
+        replace_table(refused(rows).drop("log_id"), quarantine_dir(out_dir), table.name)
+    admitted = {table: accepted(rows) for table, rows in judged.items()}
+    received = _send(database, admitted, LENIENT_SCHEMA if lenient else STRICT_SCHEMA, out_dir)
+
+    def account_for(table: Table) -> DataFrame:
+        sources = admitted[table].select("sheet", "src_row", table.key)
+        turned_away = refused(judged[table]).select("sheet", "src_row", "reason")
+        rows = stack([sources.join(received[table], table.key), turned_away])
+        outcome = F.coalesce("reason", F.lit("loaded")).alias("outcome")
+        return rows.select("sheet", "src_row", outcome, *_values(table, "log_id"))
+
+    return stack(map(account_for, RELATIONAL_TABLES))
+
+
+def open_database(spark: SparkSession, url: str | None, connections: int = 8) -> Database:
     properties = {
         name.removeprefix(JDBC_SETTINGS): value
         for name, value in spark.conf.getAll.items()
@@ -69,5 +134,52 @@ def open_database(spark: SparkSession, url: str | None, connections: int) -> Dat
     return Database(spark, url or configured_url, properties, connections)
 
 
+def _judge_sheets(spark: SparkSession, data_dir: str, lenient: bool) -> Delivery:
+    """Give every row its `reason`, and number the accepted log rows from 1."""
+
+    def judge_parent(table: Table) -> DataFrame:
+        fault = None if lenient else strict_fault(table)
+        return materialize(judge_parents(stage_sheets(spark, data_dir, table), table, fault=fault))
+
+    def judge_and_number(log: Table) -> DataFrame:
+        rows = stage_sheets(spark, data_dir, log)
+        known = {parent: accepted(parents[parent]) for parent in log.parents}
+        if lenient:
+            rows = judge_log(rows, known)
+        else:
+            rows = refuse_orphans(rows.withColumn("reason", strict_fault(log)), known, "unknown")
+        return number_rows(rows, SOURCE_ORDER, log.key, only=F.col("reason").isNull())
+
+    parents = for_each(spark, PARENT_TABLES, judge_parent)
+    return parents | for_each(spark, LOG_TABLES, judge_and_number)
+
+
+def _send(
+    database: Database, tables: Mapping[Table, DataFrame], schema: DatabaseSchema, out_dir: str
+) -> dict[Table, DataFrame]:
+    """Append the tables, parents first, then read them back into `out_dir` and compare."""
+    for table in RELATIONAL_TABLES:
+        database.create_if_absent(table, schema)
+        database.append(table, tables[table])
+    received = _extract(database, out_dir)
+    for table, rows in received.items():
+        sent, found = fingerprints([conform(tables[table], table), rows])
+        if sent != found:
+            raise TransferMismatch(f"{table.name}: sent {sent}, found {found} (rows-checksum)")
+    return received
+
+
 def _extract(database: Database, folder: str) -> dict[Table, DataFrame]:
-    return {t: replace_table(database.read(t), folder, t.name) for t in RELATIONAL_TABLES}
+    # All tables are looked up first, so that a missing one leaves the earlier extract whole.
+    tables = {table: database.read(table) for table in RELATIONAL_TABLES}
+    return {table: replace_table(rows, folder, table.name) for table, rows in tables.items()}
+
+
+def _values(table: Table, *more: str) -> list[Column]:
+    """A row's values in the shape that the four tables share."""
+    types = ACTIVITY_LOG.columns | PATIENTS.columns
+    shared = [
+        F.col(name) if name in table.columns else F.lit(None).cast(types[name]).alias(name)
+        for name in (*more, "patient_id", "room_id", "age", "event_ts")
+    ]
+    return [*shared, F.col(list(table.columns)[-1]).alias("text_value")]

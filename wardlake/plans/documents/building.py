@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from wardlake.operators.nesting import assemble, nest
+from wardlake.operators.nesting import nest
 from wardlake.operators.relational import stack
 from wardlake.plans.documents.entries import (
     activity_entry,
@@ -20,10 +20,11 @@ from wardlake.plans.documents.entries import (
     status_entry,
     with_room_name,
 )
-from wardlake.plans.ingest.admission import accepted, judge_log, judge_parents, refused
+from wardlake.plans.documents.storage import replace_collection
+from wardlake.plans.ingest.admission import accepted, judge_log, judge_parents, own_fault, refused
 from wardlake.plans.ingest.sheets import stage_sheets
-from wardlake.plans.ingest.staging import SOURCE_ORDER, Delivery, first_per_key, last_per_key
-from wardlake.runtime import materialize, new_dir, together
+from wardlake.plans.ingest.staging import SOURCE_ORDER, Delivery, last_per_key
+from wardlake.runtime import materialize, new_dir, scratch_scope, together
 from wardlake.schemas import ACTIVITY_LOG, PATIENT_DOCS, PATIENTS, ROOM_DOCS, ROOM_LOG, ROOMS, Table
 from wardlake.sources.tables import quarantine_dir, replace_table
 
@@ -44,30 +45,48 @@ ROOM_COLLECTION = Collection(ROOM_DOCS, ROOMS, ROOM_LOG, "statuses", status_entr
 COLLECTIONS = (PATIENT_COLLECTION, ROOM_COLLECTION)
 
 
-def load_patient_docs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replace the patient collection in `out_dir` from the sheets, and return its documents."""
-    return assemble(_load_from_sheets(spark, data_dir, out_dir, PATIENT_COLLECTION), "activities")
+def load_patient_docs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, part_entries: int | None = None
+) -> DataFrame:
+    """Replace the patient collection in `out_dir` from the sheets, and return its documents.
+
+    With `part_entries`, the collection is kept in parts of at most that many activities.
+    """
+    return _load_from_sheets(spark, data_dir, out_dir, PATIENT_COLLECTION, part_entries)
 
 
-def load_room_docs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replace the room collection in `out_dir` from the sheets, and return it flattened."""
-    return flatten_statuses(_load_from_sheets(spark, data_dir, out_dir, ROOM_COLLECTION))
+def load_room_docs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, part_entries: int | None = None
+) -> DataFrame:
+    """Replace the room collection in `out_dir` from the sheets, and return it flattened.
+
+    With `part_entries`, the collection is kept in parts of at most that many statuses.
+    """
+    stored = _load_from_sheets(spark, data_dir, out_dir, ROOM_COLLECTION, part_entries)
+    return flatten_statuses(stored)
 
 
 def _load_from_sheets(
-    spark: SparkSession, data_dir: str, out_dir: str | None, collection: Collection
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    collection: Collection,
+    part_entries: int | None,
 ) -> DataFrame:
-    log = collection.log
+    log, out_dir = collection.log, out_dir or new_dir(spark, "documents")
     delivery = {parent: stage_sheets(spark, data_dir, parent) for parent in log.parents}
-    delivery[log] = materialize(stage_sheets(spark, data_dir, log))
-    return build_collection(collection, delivery, out_dir or new_dir(spark, "documents"))
+    with scratch_scope(spark):
+        delivery[log] = materialize(stage_sheets(spark, data_dir, log))
+        return build_collection(collection, delivery, out_dir, part_entries)
 
 
-def build_collection(collection: Collection, delivery: Delivery, out_dir: str) -> DataFrame:
+def build_collection(
+    collection: Collection, delivery: Delivery, out_dir: str, part_entries: int | None = None
+) -> DataFrame:
     """Write the collection and its quarantine in place of earlier ones; return the stored rows."""
-    parent, name = collection.parent, collection.documents.name
-    parents = judge_parents(delivery[parent], parent, limits={})
-    log = judge_log(delivery[collection.log], known={})
+    parent, name, field = collection.parent, collection.documents.name, collection.field
+    parents = judge_parents(delivery[parent], parent, fault=own_fault(parent, limits={}))
+    parents, log = materialize(parents), judge_log(delivery[collection.log], known={})
 
     def write_quarantine() -> DataFrame:
         return replace_table(stack([refused(parents), refused(log)]), quarantine_dir(out_dir), name)
@@ -76,10 +95,9 @@ def build_collection(collection: Collection, delivery: Delivery, out_dir: str) -
         children = accepted(log)
         if collection is PATIENT_COLLECTION:
             children = with_room_name(children, materialize(last_per_key(delivery[ROOMS], ROOMS)))
-        owners = first_per_key(delivery[parent], parent)
-        entry = collection.entry()
-        documents = nest(owners, children, parent.key, SOURCE_ORDER, entry, collection.field)
-        return replace_table(documents, out_dir, name)
+        owners, entry = accepted(parents).select(*parent.columns), collection.entry()
+        documents = nest(owners, children, parent.key, SOURCE_ORDER, entry, field, part_entries)
+        return replace_collection(documents, out_dir, name)
 
     stored, _ = together(log.sparkSession, write_documents, write_quarantine)
     return stored

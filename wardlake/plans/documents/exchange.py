@@ -1,17 +1,26 @@
-"""Exchanging collections with a document database, as JSON Lines under its field names."""
+"""Exchanging collections with a document database, under its field names."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wardlake.operators.nesting import assemble
+from wardlake import files
+from wardlake.operators.nesting import assemble, unwind
+from wardlake.operators.relational import stack
 from wardlake.plans.documents.entries import flatten_statuses
 from wardlake.plans.documents.migration import room_documents
-from wardlake.runtime import materialize, new_dir
-from wardlake.schemas import FIRST_ENTRY, PATIENT_DOCS, ROOM_DOCS, Table
-from wardlake.sources.json_lines import MALFORMED, as_json, read_json
-from wardlake.sources.tables import quarantine_dir, read_table, replace_table
+from wardlake.plans.documents.storage import read_collection
+from wardlake.plans.ingest.admission import accepted, refused
+from wardlake.runtime import for_each, materialize, new_dir, scratch_scope
+from wardlake.schemas import PATIENT_DOCS, ROOM_DOCS, Table
+from wardlake.sources.extended_json import parse_documents
+from wardlake.sources.json_lines import as_json, replace_json
+from wardlake.sources.tables import quarantine_dir, replace_table
 
 # The fields of exchanged documents, in the order of each collection's own columns.
 _EXCHANGED_FIELDS = {
@@ -21,25 +30,64 @@ _EXCHANGED_FIELDS = {
         "genero": "string",
         "actividades": "array<struct<fechaHora: timestamp_ntz, actividad: string,"
         " habitacion: struct<idHabitacion: bigint, nombre: string>>>",
-        FIRST_ENTRY: "bigint",
     },
     ROOM_DOCS: {
         "_id": "bigint",
         "nombre": "string",
         "estados": "array<struct<fechaHora: timestamp_ntz, estado: string>>",
-        FIRST_ENTRY: "bigint",
     },
 }
 
+# The formats that keep a collection in files, with the ending of its name.
+_FILE_ENDINGS = {"json": "jsonl", "parquet": "parquet", "orc": "orc", "avro": "avro"}
+
+
+@dataclass(frozen=True)
+class DocumentStore:
+    """Collections in any Spark `format`: files `<location>/<name>.<ending>`, or a connector's.
+
+    `options` go to the reader or writer, with the collection's name in place of `{collection}`.
+    """
+
+    spark: SparkSession
+    location: str
+    format: str = "json"
+    options: Mapping[str, str] | None = None
+
+    def path(self, name: str) -> str | None:
+        ending = _FILE_ENDINGS.get(self.format)
+        return ending and f"{self.location.rstrip('/')}/{name}.{ending}"
+
+    def lines(self, name: str) -> DataFrame:
+        """Every document as a `line` of JSON, so that all formats are checked in the same way."""
+        reader = self.spark.read.options(**self._options(name))
+        if self.format == "json":
+            return reader.text(self.path(name)).toDF("line").where(F.trim("line") != "")
+        rows = reader.load(self.path(name), self.format)
+        return rows.select(as_json(F.struct("*")).alias("line"))
+
+    def replace(self, name: str, documents: DataFrame) -> DataFrame:
+        """Store `documents` in place of the earlier collection, and return what was stored."""
+        path, options = self.path(name), self._options(name)
+        writer = documents.write.format(self.format).options(**options)
+        if path:
+            files.replace_folder(self.spark, path, writer.save)
+        else:
+            writer.mode("overwrite").save()
+        return self.spark.read.options(**options).load(path, self.format, documents.schema)
+
+    def _options(self, name: str) -> dict[str, str]:
+        options = self.options or {}
+        return {key: value.replace("{collection}", name) for key, value in options.items()}
+
 
 def scan_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the patient collection to `<out_dir>/patient_docs.jsonl`, and return it as read back.
 
     Lines that don't fit the schema are kept in the quarantine of `out_dir`.
     """
-    out_dir = out_dir or new_dir(spark, "export")
-    export_collection(read_table(spark, data_dir, PATIENT_DOCS), PATIENT_DOCS, out_dir)
-    return assemble(import_collection(spark, out_dir, PATIENT_DOCS), "activities")
+    documents = assemble(read_collection(spark, data_dir, PATIENT_DOCS), "activities")
+    return _round_trip(documents, PATIENT_DOCS, out_dir or new_dir(spark, "export"))
 
 
 def scan_room_documents(
@@ -50,35 +98,80 @@ def scan_room_documents(
     Returns the export as read back, flattened to one row per status.
     """
     out_dir = out_dir or new_dir(spark, "export")
-    export_collection(room_documents(spark, data_dir), ROOM_DOCS, out_dir)
-    return flatten_statuses(import_collection(spark, out_dir, ROOM_DOCS))
-
+    return flatten_statuses(_round_trip(room_documents(spark, data_dir), ROOM_DOCS, out_dir))
+
+
+def import_collections(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source_format: str = "json",
+    source_options: Mapping[str, str] | None = None,
+    target_format: str = "parquet",
+    target_options: Mapping[str, str] | None = None,
+    patients: str = PATIENT_DOCS.name,
+    rooms: str = ROOM_DOCS.name,
+) -> DataFrame:
+    """Import a document store's collections, named `patients` and `rooms` there, for the reports.
+
+    A file format is read from `data_dir`, such as `<data_dir>/patient_docs.jsonl`, and written to
+    `out_dir`. Any other format names a connector, which its options direct; `{collection}` in them
+    stands for the collection's name. Both collections are replaced. Documents that are 'malformed',
+    have a 'missing_id' or a 'repeated_id' go to the quarantine in `out_dir`; of those that share an
+    id, one stays, chosen by content. Returns one row per stored entry, or one with `entry_no` 0 for
+    a document without any.
+    """
+    out_dir = out_dir or new_dir(spark, "documents")
+    source = DocumentStore(spark, data_dir, source_format, source_options)
+    target = DocumentStore(spark, out_dir, target_format, target_options)
+    names = {PATIENT_DOCS: patients, ROOM_DOCS: rooms}
+    with scratch_scope(spark):
+        checked = for_each(spark, names, lambda c: check_lines(source.lines(names[c]), c, out_dir))
+        stored = for_each(spark, names, lambda c: target.replace(c.name, checked[c]))
+
+    def entries(collection: Table, field: str, text: str, *more: str) -> DataFrame:
+        rows = unwind(stored[collection], field, keep_empty=True)
+        named = f"'{collection.name}' AS collection", f"{collection.key} AS doc_id"
+        return rows.selectExpr(*named, "entry_no", *more, "entry.event_ts", f"{text} AS text_value")
+
+    return stack(
+        [
+            entries(PATIENT_DOCS, "activities", "entry.activity", "age", "gender", "entry.room.*"),
+            entries(ROOM_DOCS, "statuses", "entry.status", "room_id", "room_name"),
+        ]
+    )
+
+
+def check_lines(lines: DataFrame, collection: Table, out_dir: str) -> DataFrame:
+    """The documents in `lines`, one per id. The other lines go to the quarantine of `out_dir`."""
+    fields = _EXCHANGED_FIELDS[collection]
+    parsed = parse_documents(lines, StructType.fromDDL(Table(collection.name, fields).ddl))
+    place = F.struct(F.xxhash64("line"), F.monotonically_increasing_id()).alias("place")
+    parsed = materialize(parsed.select("line", "fits", place, "document.*"))
+    ids = parsed.where("fits").groupBy("_id").agg(F.min("place").alias("first"), F.count("*"))
+    repeated = materialize(ids.where(F.col("count(1)") > 1).select("_id", "first"))
+    reason = (
+        F.when(~F.col("fits"), "malformed")
+        .when(F.col("_id").isNull(), "missing_id")
+        .when(F.col("place") != F.col("first"), "repeated_id")
+    )
+    judged = parsed.join(repeated, "_id", "left").withColumn("reason", reason)
+    misfits = refused(judged).select("line", "reason")
+    replace_table(misfits, quarantine_dir(out_dir), f"{collection.name}_lines")
+    return accepted(judged).select(*_translate(fields, collection.columns))
 
-def export_collection(documents: DataFrame, collection: Table, folder: str) -> None:
-    """Write one line per stored row, replacing an earlier export.
 
-    Only the lines of a split document carry a `first_entry` field.
-    """
-    record = F.struct(*_translate(collection.columns, _EXCHANGED_FIELDS[collection]))
-    line = F.when(F.col(FIRST_ENTRY).isNull(), as_json(record.dropFields(FIRST_ENTRY)))
-    lines = documents.select(line.otherwise(as_json(record)))
-    lines.write.mode("overwrite").text(_export_path(folder, collection))
+def exchanged(documents: DataFrame, collection: Table) -> DataFrame:
+    """Whole documents under the document database's field names."""
+    return documents.select(*_translate(collection.columns, _EXCHANGED_FIELDS[collection]))
 
 
-def import_collection(spark: SparkSession, folder: str, collection: Table) -> DataFrame:
-    """Read an export. Lines that are malformed or lack an id go to the folder's quarantine."""
-    fields = _EXCHANGED_FIELDS[collection]
-    exchanged = Table(collection.name, fields)
-    lines = materialize(read_json(spark, _export_path(folder, collection), exchanged))
-    misfits = lines.where(F.col(MALFORMED).isNotNull()).select(MALFORMED)
-    replace_table(misfits, quarantine_dir(folder), f"{collection.name}_lines")
-    return lines.where(F.col(MALFORMED).isNull()).select(*_translate(fields, collection.columns))
+def _round_trip(documents: DataFrame, collection: Table, folder: str) -> DataFrame:
+    export = DocumentStore(documents.sparkSession, folder)
+    replace_json(exchanged(documents, collection), export.path(collection.name))
+    return check_lines(export.lines(collection.name), collection, folder)
 
 
 def _translate(source: dict[str, str], target: dict[str, str]) -> list[Column]:
     """Rename by position. A cast does so for nested fields, and keeps null lists and rooms null."""
     return [F.col(old).cast(target[new]).alias(new) for old, new in zip(source, target)]
-
-
-def _export_path(folder: str, collection: Table) -> str:
-    return f"{folder}/{collection.name}.jsonl"

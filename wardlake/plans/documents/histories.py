@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.operators.nesting import is_in_parts
 from wardlake.operators.relational import as_lookup
 from wardlake.plans.documents.entries import with_room_name
+from wardlake.plans.documents.storage import read_collection
 from wardlake.plans.ingest.admission import distinct_ids
 from wardlake.plans.ingest.sheets import stage_sheets
-from wardlake.schemas import ACTIVITY_LOG, FIRST_ENTRY, PATIENT_DOCS, PATIENTS, ROOMS
+from wardlake.schemas import ACTIVITY_LOG, PATIENT_DOCS, PATIENTS, ROOMS
 from wardlake.sources.tables import read_table
 
 
@@ -25,33 +27,19 @@ def lookup_patient_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_history_summary_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of activities, the rooms it has been to, and its first and last time.
 
-    The summary is made inside each stored row; only split documents need a shuffle.
+    The summary is made inside each stored row, so whole documents need no shuffle.
     """
+    documents = read_collection(spark, data_dir, PATIENT_DOCS)
     times = F.col("activities.event_ts")
     visited = F.array_compact(F.array_distinct("activities.room.room_id"))
-    stretches = read_table(spark, data_dir, PATIENT_DOCS).select(
+    summaries = documents.select(
         "patient_id",
-        FIRST_ENTRY,
         F.coalesce(F.array_size(times), F.lit(0)).cast("bigint").alias("activity_count"),
         F.coalesce(visited, F.array()).alias("room_ids"),
         F.array_min(times).alias("first_ts"),
         F.array_max(times).alias("last_ts"),
     )
-    split = (
-        stretches.where(F.col(FIRST_ENTRY).isNotNull())
-        .select("*", F.posexplode_outer("room_ids").alias("place", "room_id"))
-        .groupBy("patient_id")
-        .agg(
-            F.sum(F.when(F.col("place") > 0, 0).otherwise(F.col("activity_count"))).alias(
-                "activity_count"
-            ),
-            F.collect_set("room_id").alias("room_ids"),
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-        )
-    )
-    whole = stretches.where(F.col(FIRST_ENTRY).isNull()).drop(FIRST_ENTRY)
-    return whole.unionByName(split).select(
+    return (_add_up_parts(summaries) if is_in_parts(documents) else summaries).select(
         "patient_id",
         "activity_count",
         F.sort_array("room_ids").alias("room_ids"),
@@ -59,3 +47,17 @@ def patient_history_summary_docs(spark: SparkSession, data_dir: str) -> DataFram
         "first_ts",
         "last_ts",
     )
+
+
+def _add_up_parts(summaries: DataFrame) -> DataFrame:
+    counted_once = F.when(F.col("place") > 0, 0).otherwise(F.col("activity_count"))
+    return (
+        summaries.select("*", F.posexplode_outer("room_ids").alias("place", "room_id"))
+        .groupBy("patient_id")
+        .agg(
+            F.sum(counted_once).alias("activity_count"),
+            F.collect_set("room_id").alias("room_ids"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+        )
+    )

@@ -1,6 +1,7 @@
 """Moving stored data between the relational and the document layout.
 
-Every job writes to `out_dir` in place of its earlier output, and returns what it stored.
+Every job writes to `out_dir` in place of its earlier output, and returns what it stored. With
+`part_entries`, a collection is kept in parts of at most that many entries instead of whole.
 """
 
 from __future__ import annotations
@@ -9,40 +10,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.times import month_of
-from wardlake.operators.nesting import assemble, gather, heads, nest, unwind
+from wardlake.operators.nesting import gather, heads, nest, unwind
 from wardlake.plans.documents.entries import (
     activity_entry,
     flatten_statuses,
     status_entry,
     with_room_name,
 )
-from wardlake.runtime import new_dir
+from wardlake.plans.documents.storage import read_collection, replace_collection
+from wardlake.runtime import new_dir, scratch_scope
 from wardlake.schemas import ACTIVITY_LOG, PATIENT_DOCS, PATIENTS, ROOM_DOCS, ROOM_LOG, ROOMS
 from wardlake.sources.tables import read_table, replace_table, require_separate
 
 
-def nest_patients(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def nest_patients(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, part_entries: int | None = None
+) -> DataFrame:
     """One document per stored patient, with all their activities embedded in order of entry."""
     patients, rooms = read_table(spark, data_dir, PATIENTS), read_table(spark, data_dir, ROOMS)
-    log = with_room_name(read_table(spark, data_dir, ACTIVITY_LOG), rooms)
-    documents = nest(patients, log, "patient_id", ["log_id"], activity_entry(), "activities")
-    stored = replace_table(documents, out_dir or new_dir(spark, "documents"), PATIENT_DOCS.name)
-    return assemble(stored, "activities")
+    log, entry = with_room_name(read_table(spark, data_dir, ACTIVITY_LOG), rooms), activity_entry()
+    out_dir = out_dir or new_dir(spark, "documents")
+    with scratch_scope(spark):
+        documents = nest(patients, log, "patient_id", ["log_id"], entry, "activities", part_entries)
+        return replace_collection(documents, out_dir, PATIENT_DOCS.name)
 
 
-def nest_rooms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def nest_rooms(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, part_entries: int | None = None
+) -> DataFrame:
     """One document per stored room, with all its statuses embedded; returned flattened."""
     out_dir = out_dir or new_dir(spark, "documents")
-    return flatten_statuses(replace_table(room_documents(spark, data_dir), out_dir, ROOM_DOCS.name))
+    with scratch_scope(spark):
+        documents = room_documents(spark, data_dir, part_entries)
+        return flatten_statuses(replace_collection(documents, out_dir, ROOM_DOCS.name))
 
 
-def room_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def room_documents(
+    spark: SparkSession, data_dir: str, part_entries: int | None = None
+) -> DataFrame:
     rooms, log = read_table(spark, data_dir, ROOMS), read_table(spark, data_dir, ROOM_LOG)
-    return nest(rooms, log, "room_id", ["log_id"], status_entry(), "statuses")
+    return nest(rooms, log, "room_id", ["log_id"], status_entry(), "statuses", part_entries)
 
 
 def nest_rooms_by_month(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, part_entries: int | None = None
 ) -> DataFrame:
     """One document per room and month, so that no document keeps growing.
 
@@ -56,6 +67,7 @@ def nest_rooms_by_month(
         ["log_id"],
         status_entry(),
         "statuses",
+        part_entries,
     )
     # Unlike an outer join from the rooms, this keeps a busy room's months spread over tasks.
     rooms = read_table(spark, data_dir, ROOMS)
@@ -63,8 +75,8 @@ def nest_rooms_by_month(
     documents = months.join(rooms, "room_id").unionByName(
         unused.withColumn("statuses", F.array()), allowMissingColumns=True
     )
-    stored = replace_table(documents, out_dir or new_dir(spark, "documents"), "room_month_docs")
-    return assemble(stored, "statuses").select("room_id", "month_start", "room_name", "statuses")
+    documents = documents.select("room_id", "month_start", "room_name", *months.columns[2:])
+    return replace_collection(documents, out_dir or new_dir(spark, "documents"), "room_month_docs")
 
 
 def unwind_patient_docs(
@@ -73,7 +85,7 @@ def unwind_patient_docs(
     """Flatten the documents into `patients` and `patient_activities`, and return the latter."""
     out_dir = out_dir or new_dir(spark, "tables")
     require_separate(spark, data_dir, out_dir)
-    documents = read_table(spark, data_dir, PATIENT_DOCS)
+    documents = read_collection(spark, data_dir, PATIENT_DOCS)
     replace_table(heads(documents).select(*PATIENTS.columns), out_dir, PATIENTS.name)
     activities = unwind(documents, "activities").select(
         "patient_id",

@@ -9,49 +9,59 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.operators.nesting import assemble, heads, list_start, nest, unwind
+from wardlake.operators.nesting import heads, is_in_parts, nest, unwind
 from wardlake.operators.relational import has_at_most, stack
 from wardlake.plans.documents.entries import activity_entry, with_room_name
+from wardlake.plans.documents.storage import read_collection, replace_collection
 from wardlake.plans.ingest.admission import accepted, distinct_ids, judge_log, own_fault, refused
 from wardlake.plans.ingest.sheets import stage_sheets
 from wardlake.plans.ingest.staging import last_per_key
-from wardlake.runtime import materialize, new_dir, together
-from wardlake.schemas import ACTIVITY_LOG, PATIENT_DOCS, PATIENTS, ROOMS
+from wardlake.runtime import materialize, new_dir, scratch_scope, together
+from wardlake.schemas import ACTIVITY_LOG, PART_NO, PATIENT_DOCS, PATIENTS, ROOMS
 from wardlake.settings import ROOM_MAP_SIZE
 from wardlake.sources.tables import quarantine_dir, read_table, replace_table, require_separate
 
 
 def merge_patient_docs(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, stored_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    stored_dir: str | None = None,
+    part_entries: int | None = None,
 ) -> DataFrame:
     """Merge the sheets into the collection in `stored_dir`, by default `data_dir`.
 
     A patient's last sheet row sets their values, and delivered activities extend their history.
+    With `part_entries`, the result is kept in parts, and new ones have at most that many entries.
     """
     stored_dir, out_dir = stored_dir or data_dir, out_dir or new_dir(spark, "documents")
     require_separate(spark, stored_dir, out_dir)
     patients = stage_sheets(spark, data_dir, PATIENTS).withColumn(
         "reason", own_fault(PATIENTS, limits={})
     )
-    latest, rooms, log = together(
-        spark,
-        lambda: materialize(last_per_key(patients, PATIENTS)),
-        lambda: materialize(last_per_key(stage_sheets(spark, data_dir, ROOMS), ROOMS)),
-        lambda: materialize(judge_log(stage_sheets(spark, data_dir, ACTIVITY_LOG), known={})),
-    )
-    quarantine = stack([refused(patients), refused(log)])
-    replace_table(quarantine, quarantine_dir(out_dir), PATIENT_DOCS.name)
-
-    stored = read_table(spark, stored_dir, PATIENT_DOCS)
-    merged = _extend_documents(stored, latest, with_room_name(accepted(log), rooms))
-    return assemble(replace_table(merged, out_dir, PATIENT_DOCS.name), "activities")
-
-
-def _extend_documents(stored: DataFrame, patients: DataFrame, activities: DataFrame) -> DataFrame:
-    """Nest the documents that the delivery touches anew, and pass all others through."""
+    with scratch_scope(spark):
+        latest, rooms, log = together(
+            spark,
+            lambda: materialize(last_per_key(patients, PATIENTS)),
+            lambda: materialize(last_per_key(stage_sheets(spark, data_dir, ROOMS), ROOMS)),
+            lambda: materialize(judge_log(stage_sheets(spark, data_dir, ACTIVITY_LOG), known={})),
+        )
+        quarantine = stack([refused(patients), refused(log)])
+        replace_table(quarantine, quarantine_dir(out_dir), PATIENT_DOCS.name)
+
+        stored = read_collection(spark, stored_dir, PATIENT_DOCS)
+        activities = with_room_name(accepted(log), rooms)
+        merged = _extend_documents(stored, latest, activities, part_entries)
+        return replace_collection(merged, out_dir, PATIENT_DOCS.name)
+
+
+def _extend_documents(
+    stored: DataFrame, patients: DataFrame, activities: DataFrame, part_entries: int | None
+) -> DataFrame:
+    """Nest the documents that the delivery touches anew, and the others if the layout changes."""
     delivered_ids = materialize(distinct_ids(PATIENTS, patients, activities))
-    touched = stored.join(delivered_ids, "patient_id", "left_semi")
-    untouched = stored.join(delivered_ids, "patient_id", "left_anti")
+    same_layout = is_in_parts(stored) == (part_entries is not None)
+    touched = stored.join(delivered_ids, "patient_id", "left_semi") if same_layout else stored
 
     unlisted = heads(touched).select(*PATIENTS.columns).join(patients, "patient_id", "left_anti")
     old = unwind(touched, "activities").select(
@@ -65,7 +75,11 @@ def _extend_documents(stored: DataFrame, patients: DataFrame, activities: DataFr
         ["src_idx", "src_row"],
         F.col("entry"),
         "activities",
+        part_entries,
     )
+    if not same_layout:
+        return extended
+    untouched = stored.join(delivered_ids, "patient_id", "left_anti")
     never_null = F.coalesce("activities", F.array())
     return extended.unionByName(untouched.withColumn("activities", never_null))
 
@@ -75,12 +89,12 @@ def refresh_embedded_room_names(
 ) -> DataFrame:
     """Set every embedded name of a listed room to the room's current name.
 
-    `changed_entries` counts the entries of each document whose name changed.
+    The collection keeps its layout. Returns its rows, each with its number of `changed_entries`.
     """
     out_dir = out_dir or new_dir(spark, "documents")
     require_separate(spark, data_dir, out_dir)
     documents = _with_current_names(
-        read_table(spark, data_dir, PATIENT_DOCS), read_table(spark, data_dir, ROOMS)
+        read_collection(spark, data_dir, PATIENT_DOCS), read_table(spark, data_dir, ROOMS)
     )
 
     def current(entry: Column) -> Column:
@@ -98,8 +112,8 @@ def refresh_embedded_room_names(
         .withColumn("activities", F.transform("activities", refresh))
         .drop("current_rooms")
     )
-    stored = replace_table(refreshed, out_dir, PATIENT_DOCS.name)
-    return assemble(stored, "activities", totals=["changed_entries"])
+    replace_collection(refreshed.drop("changed_entries"), out_dir, PATIENT_DOCS.name)
+    return refreshed
 
 
 def _with_current_names(documents: DataFrame, rooms: DataFrame) -> DataFrame:
@@ -110,12 +124,7 @@ def _with_current_names(documents: DataFrame, rooms: DataFrame) -> DataFrame:
         # One small map serves all documents, which then need no shuffle at all.
         return documents.withColumn("current_rooms", rooms.agg(room_map).scalar())
 
-    placed = documents.withColumn("_start", list_start())
+    key = ["patient_id", PART_NO] if is_in_parts(documents) else ["patient_id"]
     used = F.explode(F.array_distinct("activities.room.room_id")).alias("room_id")
-    own_maps = (
-        placed.select("patient_id", "_start", used)
-        .join(rooms, "room_id")
-        .groupBy("patient_id", "_start")
-        .agg(room_map)
-    )
-    return placed.join(own_maps, ["patient_id", "_start"], "left").drop("_start")
+    own_maps = documents.select(*key, used).join(rooms, "room_id").groupBy(*key).agg(room_map)
+    return documents.join(own_maps, key, "left").select(*documents.columns, "current_rooms")

@@ -7,19 +7,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.operators.nesting import list_start
+from wardlake import files
+from wardlake.operators.nesting import is_in_parts
 from wardlake.operators.relational import stack
 from wardlake.plans.documents.building import COLLECTIONS, Collection, build_collection
+from wardlake.plans.documents.storage import collection_path, read_collection
 from wardlake.plans.ingest.admission import require_clean
 from wardlake.plans.ingest.appending import judge_delivery, write_judged
 from wardlake.plans.ingest.workbooks import rows_for, skipped_files, type_rows
 from wardlake.plans.reports.layouts import DocumentLayout, RelationalLayout
 from wardlake.plans.reports.publishing import publish
-from wardlake.runtime import for_each, materialize, new_dir, together
-from wardlake.schemas import RELATIONAL_TABLES, Table
-from wardlake.sources.store import StoreAppend, fingerprint
-from wardlake.sources.tables import read_table
-from wardlake.sources.workbooks import decode, read_workbooks
+from wardlake.runtime import for_each, materialize, new_dir, scratch_scope, together
+from wardlake.schemas import PART_NO, RELATIONAL_TABLES, Table
+from wardlake.sources.store import StoreAppend, fingerprints, name_for
+from wardlake.sources.workbooks import HEADER_ROW, decode, read_workbooks
 
 
 def load_workbooks(
@@ -28,6 +29,7 @@ def load_workbooks(
     store_dir: str | None = None,
     documents_dir: str | None = None,
     all_or_nothing: bool = False,
+    part_entries: int | None = None,
 ) -> DataFrame:
     """Append the workbooks to the four tables and replace both collections; return a summary.
 
@@ -35,10 +37,11 @@ def load_workbooks(
     Refused rows and skipped files go to the quarantine, or with `all_or_nothing` stop the job
     before it writes anything. A rerun or a restart stores no row twice. The summary has a row for
     each of the six targets, with the rows written and refused, embedded entries and span of time.
+    With `part_entries`, the collections are kept in parts of at most that many entries.
     """
     store_dir = store_dir or new_dir(spark, "store")
     documents_dir = documents_dir or store_dir
-    store = _load(spark, data_dir, store_dir, documents_dir, all_or_nothing)
+    store = _load(spark, data_dir, store_dir, documents_dir, all_or_nothing, part_entries)
     return stack(
         [
             *(_summarise_table(store, table) for table in RELATIONAL_TABLES),
@@ -48,11 +51,15 @@ def load_workbooks(
 
 
 def workbooks_to_reports(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    out_dir: str | None = None,
+    part_entries: int | None = None,
 ) -> DataFrame:
     """Load the workbooks into `store_dir`, then publish both layouts' reports to `out_dir`."""
     store_dir = store_dir or new_dir(spark, "store")
-    _load(spark, data_dir, store_dir, store_dir, all_or_nothing=False)
+    _load(spark, data_dir, store_dir, store_dir, all_or_nothing=False, part_entries=part_entries)
     layouts = [RelationalLayout(spark, store_dir), DocumentLayout(spark, store_dir)]
     reports_dir = out_dir or f"{store_dir}/reports"
     published = for_each(spark, layouts, lambda layout: publish(layout, reports_dir))
@@ -62,25 +69,39 @@ def workbooks_to_reports(
 
 
 def _load(
-    spark: SparkSession, data_dir: str, store_dir: str, documents_dir: str, all_or_nothing: bool
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str,
+    documents_dir: str,
+    all_or_nothing: bool,
+    part_entries: int | None,
 ) -> StoreAppend:
-    workbooks = read_workbooks(spark, data_dir)
-    store = StoreAppend(spark, store_dir, f"workbooks-{fingerprint([workbooks])}")
-    if store.is_finished():
-        return store
-
-    typed = materialize(type_rows(decode(workbooks)))
-    delivery = {table: rows_for(typed, table) for table in RELATIONAL_TABLES}
-    if all_or_nothing:
-        require_clean({"files": skipped_files(typed)})
-    judged = judge_delivery(store, delivery, RELATIONAL_TABLES, all_or_nothing)
-    store.begin()
-    together(
-        spark,
-        lambda: write_judged(store, judged),
-        lambda: store.quarantine("files", skipped_files(typed)),
-        *(partial(build_collection, target, delivery, documents_dir) for target in COLLECTIONS),
-    )
+    """Give the tables and each collection this delivery, unless they have it already."""
+
+    def marker(collection: Collection) -> str:
+        # It lies inside the collection, so it is gone once any other job has replaced that.
+        path = collection_path(documents_dir, collection.documents.name, part_entries is not None)
+        return f"{path}/_{store.delivery_id}"
+
+    def write_collection(collection: Collection) -> None:
+        build_collection(collection, delivery, documents_dir, part_entries)
+        files.touch(spark, marker(collection))
+
+    with scratch_scope(spark):
+        typed = materialize(type_rows(decode(read_workbooks(spark, data_dir))))
+        contents = typed.where(F.col("src_row") == HEADER_ROW).select("file_path", "digest")
+        store = StoreAppend(spark, store_dir, name_for("workbooks", *fingerprints([contents])))
+        delivery = {table: rows_for(typed, table) for table in RELATIONAL_TABLES}
+        outdated = (target for target in COLLECTIONS if not files.exists(spark, marker(target)))
+        writes = [partial(write_collection, target) for target in outdated]
+        if not store.is_finished():
+            if all_or_nothing:
+                require_clean({"files": skipped_files(typed)})
+            judged = judge_delivery(store, delivery, RELATIONAL_TABLES, all_or_nothing)
+            store.begin()
+            writes.append(lambda: write_judged(store, judged))
+            writes.append(lambda: store.quarantine("files", skipped_files(typed)))
+        together(spark, *writes)
     store.finish()
     return store
 
@@ -100,9 +121,11 @@ def _summarise_table(store: StoreAppend, table: Table) -> DataFrame:
 
 def _summarise_collection(spark: SparkSession, folder: str, collection: Collection) -> DataFrame:
     times = F.col(collection.field)["event_ts"]
-    return read_table(spark, folder, collection.documents).select(
+    documents = read_collection(spark, folder, collection.documents)
+    is_head = F.col(PART_NO) == 1 if is_in_parts(documents) else F.lit(True)
+    return documents.select(
         F.lit(collection.documents.name).alias("target"),
-        F.count_if(list_start() == 1).alias("rows_written"),
+        F.count_if(is_head).alias("rows_written"),
         F.lit(0).cast("bigint").alias("rows_refused"),
         F.coalesce(F.sum(F.array_size(times)), F.lit(0)).alias("entries"),
         F.min(F.array_min(times)).alias("first_ts"),

@@ -15,7 +15,7 @@ from wardlake.functions.text import any_too_long
 from wardlake.operators.relational import as_lookup, stack
 from wardlake.plans.ingest.staging import has_bad_time, source_position
 from wardlake.runtime import for_each, materialize
-from wardlake.schemas import MAX_LENGTHS, Table
+from wardlake.schemas import MAX_LENGTHS, STRICT_MAX_LENGTHS, Table
 
 
 class DeliveryRefused(Exception):
@@ -37,14 +37,19 @@ def own_fault(table: Table, limits: Mapping[str, int] = MAX_LENGTHS) -> Column:
     )
 
 
+def strict_fault(table: Table) -> Column:
+    """What the strict schema finds wrong with a row alone: 'null_value', 'too_long' or null."""
+    any_null = F.greatest(*(F.isnull(name) for name in table.columns if name != "log_id"))
+    return F.when(any_null, "null_value").when(
+        any_too_long(table.columns, STRICT_MAX_LENGTHS), "too_long"
+    )
+
+
 def judge_parents(
-    staged: DataFrame,
-    table: Table,
-    stored: DataFrame | None = None,
-    limits: Mapping[str, int] = MAX_LENGTHS,
+    staged: DataFrame, table: Table, stored: DataFrame | None = None, fault: Column | None = None
 ) -> DataFrame:
     """Admit the first faultless row of each id that is not stored; others are 'duplicate_key'."""
-    fault = own_fault(table, limits)
+    fault = own_fault(table) if fault is None else fault
     faultless = staged.where(fault.isNull())
     firsts = faultless.groupBy(table.key).agg(F.min(source_position()).alias("_first"))
     if stored is not None:

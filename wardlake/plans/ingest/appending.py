@@ -4,6 +4,10 @@
 table of that name in `data_dir`, if there is one. All rows are judged before the first write,
 refused rows go to the store's quarantine, and a rerun or restart stores no row twice. With
 `all_or_nothing`, a single refused row stops the job before it writes anything.
+
+A delivery is known by its content. If it repeats the log sheets of an earlier one, say to add a
+missing patient, the rows that were loaded then keep their ids and only the others are judged again.
+To load equal sheets a second time on purpose, give each delivery a `delivery_id` of its own.
 """
 
 from __future__ import annotations
@@ -24,9 +28,9 @@ from wardlake.plans.ingest.admission import (
     refused,
     require_clean,
 )
-from wardlake.plans.ingest.sheets import sheets_fingerprint, stage_sheets
+from wardlake.plans.ingest.sheets import SHEETS, sheet_fingerprints, stage_sheets
 from wardlake.plans.ingest.staging import SOURCE_ORDER, Delivery
-from wardlake.runtime import for_each, materialize, new_dir, together
+from wardlake.runtime import for_each, materialize, new_dir, scratch_scope, together
 from wardlake.schemas import (
     ACTIVITY_LOG,
     LOG_TABLES,
@@ -35,7 +39,7 @@ from wardlake.schemas import (
     ROOM_LOG,
     Table,
 )
-from wardlake.sources.store import StoreAppend
+from wardlake.sources.store import StoreAppend, name_for
 
 # What became of every delivered row.
 RECEIPTS = Table(
@@ -44,7 +48,11 @@ RECEIPTS = Table(
 
 
 def append_delivery(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, all_or_nothing: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    all_or_nothing: bool = False,
+    delivery_id: str | None = None,
 ) -> DataFrame:
     """Append all five sheets, and return each delivered row's outcome and stored id.
 
@@ -52,58 +60,82 @@ def append_delivery(
     patients and rooms; 'bad_time', 'unknown_patient' or 'unknown_room' for log rows. Log rows may
     have null ids, blank times and repeats, and are numbered in source order after the stored ones.
     """
-    store = open_store(spark, data_dir, store_dir, "sheets", RELATIONAL_TABLES)
-    if not store.is_finished():
-        delivery = {table: stage_sheets(spark, data_dir, table) for table in RELATIONAL_TABLES}
-        judged = judge_delivery(store, delivery, RELATIONAL_TABLES, all_or_nothing)
-        store.begin()
-        write_judged(store, judged)
-        store.append(RECEIPTS, stack(_receipt(rows, table) for table, rows in judged.items()))
-        store.finish()
+    store = _append(spark, data_dir, store_dir, RELATIONAL_TABLES, all_or_nothing, delivery_id)
     return store.appended(RECEIPTS)
 
 
 def load_activity_log(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, all_or_nothing: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    all_or_nothing: bool = False,
+    delivery_id: str | None = None,
 ) -> DataFrame:
     """Append both activity sheets to the activity log, and return the appended rows.
 
     The rules are those of `append_delivery`. Patients and rooms that the delivery would add count
-    as known, although this job does not store them.
+    as known; this job does not store them, but `append_delivery` can do so afterwards.
     """
-    return _load_log(spark, data_dir, store_dir, ACTIVITY_LOG, all_or_nothing)
+    store = _append(spark, data_dir, store_dir, [ACTIVITY_LOG], all_or_nothing, delivery_id)
+    return store.appended(ACTIVITY_LOG)
 
 
 def load_room_log(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, all_or_nothing: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    all_or_nothing: bool = False,
+    delivery_id: str | None = None,
 ) -> DataFrame:
     """Append the status sheet to the room log, and return the appended rows.
 
-    The rules are those of `append_delivery`. Rooms that the delivery would add count as known,
-    although this job does not store them.
+    The rules are those of `append_delivery`. Rooms that the delivery would add count as known; this
+    job does not store them, but `append_delivery` can do so afterwards.
     """
-    return _load_log(spark, data_dir, store_dir, ROOM_LOG, all_or_nothing)
+    store = _append(spark, data_dir, store_dir, [ROOM_LOG], all_or_nothing, delivery_id)
+    return store.appended(ROOM_LOG)
 
 
-def _load_log(
-    spark: SparkSession, data_dir: str, store_dir: str | None, log: Table, all_or_nothing: bool
-) -> DataFrame:
-    store = open_store(spark, data_dir, store_dir, log.name, [log])
-    if not store.is_finished():
-        delivery = {table: stage_sheets(spark, data_dir, table) for table in (log, *log.parents)}
-        judged = judge_delivery(store, delivery, [log], all_or_nothing)
+def _append(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None,
+    tables: Sequence[Table],
+    all_or_nothing: bool,
+    delivery_id: str | None,
+) -> StoreAppend:
+    needed = dict.fromkeys(used for table in tables for used in (*table.parents, table))
+    prints = sheet_fingerprints(spark, data_dir, needed)
+    name = name_for("sheets", delivery_id, *(table.name for table in tables), *prints.values())
+    store = StoreAppend(spark, store_dir or new_dir(spark, "store"), name, seed_dir=data_dir)
+    if store.is_finished():
+        return store
+
+    delivery = {table: stage_sheets(spark, data_dir, table) for table in needed}
+    sources = {t: name_for(t.name, delivery_id, prints[t]) for t in tables if t in LOG_TABLES}
+    receipts = []
+    for log, source in sources.items():
+        if earlier := store.earlier_deliveries_of(source):
+            receipts.append(_loaded_by(earlier, log))
+            delivery[log] = delivery[log].join(receipts[-1], ["sheet", "src_row"], "left_anti")
+
+    with scratch_scope(spark):
+        judged = judge_delivery(store, delivery, tables, all_or_nothing)
+        receipts += [_receipt(rows, table) for table, rows in judged.items()]
         store.begin()
         write_judged(store, judged)
-        store.finish()
-    return store.appended(log)
-
-
-def open_store(
-    spark: SparkSession, data_dir: str, store_dir: str | None, label: str, tables: Sequence[Table]
-) -> StoreAppend:
-    """Prepare to append the sheets for `tables`. The same content counts as the same delivery."""
-    delivery_id = f"{label}-{sheets_fingerprint(spark, data_dir, tables)}"
-    return StoreAppend(spark, store_dir or new_dir(spark, "store"), delivery_id, seed_dir=data_dir)
+        store.append(RECEIPTS, stack(receipts))
+    for source in sources.values():
+        store.record_source(source)
+    store.finish()
+    return store
+
+
+def _loaded_by(deliveries: Sequence[StoreAppend], log: Table) -> DataFrame:
+    """The receipts of the rows for `log` that any of `deliveries` has stored."""
+    receipts = stack(delivery.appended(RECEIPTS) for delivery in deliveries)
+    for_log = F.col("sheet").isin([sheet.name for sheet in SHEETS[log]])
+    return receipts.where(for_log & (F.col("outcome") == "loaded")).distinct()
 
 
 def judge_delivery(

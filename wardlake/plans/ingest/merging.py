@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from wardlake.operators.numbering import number_rows
 from wardlake.operators.relational import as_lookup, stack
 from wardlake.plans.ingest.admission import accepted, judge_log, own_fault, refused
-from wardlake.plans.ingest.appending import known_parents, next_log_id, open_store
-from wardlake.plans.ingest.sheets import stage_sheets
+from wardlake.plans.ingest.appending import known_parents, next_log_id
+from wardlake.plans.ingest.sheets import sheet_fingerprints, stage_sheets
 from wardlake.plans.ingest.staging import last_per_key
-from wardlake.runtime import materialize, new_dir, together
+from wardlake.runtime import materialize, new_dir, scratch_scope, together
 from wardlake.schemas import ACTIVITY_LOG, PATIENTS, ROOMS, Table
+from wardlake.sources.store import StoreAppend, name_for
 from wardlake.sources.tables import quarantine_dir, read_table, replace_table, require_separate
 
 _CONTENT = ["patient_id", "room_id", "event_ts", "activity"]
@@ -57,11 +58,15 @@ def merge_new_activities(
     """Append each delivered activity once, unless the log holds it already.
 
     Rows are the same activity if patient, room, parsed time and text are equal. Returns the
-    appended rows and their number of delivered `copies`. The store is kept as in `appending`.
+    appended rows and their number of delivered `copies`. The store is kept as in `appending`, but
+    every run judges the sheets anew, so it adds the rows whose patient or room has come since.
     """
-    store = open_store(spark, data_dir, store_dir, "new_activities", [ACTIVITY_LOG])
-    if not store.is_finished():
-        delivery = {t: stage_sheets(spark, data_dir, t) for t in (PATIENTS, ROOMS, ACTIVITY_LOG)}
+    tables = (PATIENTS, ROOMS, ACTIVITY_LOG)
+    name = name_for("new_activities", *sheet_fingerprints(spark, data_dir, tables).values())
+    sheets = StoreAppend(spark, store_dir or new_dir(spark, "store"), name, seed_dir=data_dir)
+    store = sheets.anew()
+    with scratch_scope(spark):
+        delivery = {table: stage_sheets(spark, data_dir, table) for table in tables}
         known = known_parents(store, delivery, ACTIVITY_LOG)
         judged = materialize(judge_log(delivery[ACTIVITY_LOG], known))
         unseen = _unseen_activities(accepted(judged), store.earlier_rows(ACTIVITY_LOG))
@@ -71,7 +76,7 @@ def merge_new_activities(
         store.create_if_absent(ACTIVITY_LOG)
         together(
             spark,
-            lambda: store.quarantine(ACTIVITY_LOG.name, refused(judged)),
+            lambda: sheets.quarantine(ACTIVITY_LOG.name, refused(judged)),
             lambda: store.append(ACTIVITY_LOG, numbered),
             lambda: store.append(ACTIVITY_COPIES, numbered.where(F.col("copies") > 1)),
         )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from wardlake.schemas import (
     STATUS_SHEET,
     Table,
 )
-from wardlake.sources.store import fingerprint
+from wardlake.sources.store import fingerprints
 from wardlake.sources.tables import read_table
 
 Reader = Callable[[SparkSession, str, Table], DataFrame]
@@ -69,10 +69,13 @@ def stage_sheets(
     return staged
 
 
-def sheets_fingerprint(spark: SparkSession, data_dir: str, tables: Iterable[Table]) -> str:
-    return fingerprint(
-        read_table(spark, data_dir, sheet) for table in tables for sheet in SHEETS[table]
-    )
+def sheet_fingerprints(
+    spark: SparkSession, data_dir: str, tables: Collection[Table]
+) -> dict[Table, str]:
+    """Identify the sheets for each table by their content."""
+    sheets = [sheet for table in tables for sheet in SHEETS[table]]
+    found = dict(zip(sheets, fingerprints([read_table(spark, data_dir, s) for s in sheets])))
+    return {table: " ".join(found[sheet] for sheet in SHEETS[table]) for table in tables}
 
 
 def union_logs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -148,6 +148,7 @@ def type_rows(decoded: DataFrame) -> DataFrame:
         F.array_position(F.lit(list(KINDS)), _kind()).cast("int").alias("src_idx"),
         "src_row",
         "error",
+        "digest",
         cell_whole_number(F.col("patient_id"), "bigint").alias("patient_id"),
         cell_whole_number(F.col("room_id"), "bigint").alias("room_id"),
         cell_whole_number(F.col("age"), "int").alias("age"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.times import epoch_seconds
 from wardlake.operators.nesting import heads
 from wardlake.operators.relational import stack
+from wardlake.plans.documents.storage import read_collection
 from wardlake.plans.reports.catalog import REPORTS
 from wardlake.plans.reports.layouts import COUNT, DocumentLayout, RelationalLayout
 from wardlake.plans.reports.publishing import compute_reports, report_lines
@@ -21,7 +22,7 @@ def reconcile_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     Histories are compared as multisets of room, text and time to the second, because the stores
     keep different precisions. Order and room names don't matter.
     """
-    documents = read_table(spark, data_dir, PATIENT_DOCS)
+    documents = read_collection(spark, data_dir, PATIENT_DOCS)
     person = F.struct("age", "gender")
     people = (
         read_table(spark, data_dir, PATIENTS)

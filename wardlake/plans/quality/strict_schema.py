@@ -5,33 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.text import any_too_long
 from wardlake.operators.relational import stack
-from wardlake.plans.ingest.admission import accepted, refuse_orphans, refused
-from wardlake.runtime import for_each, new_dir, together
-from wardlake.schemas import (
-    ACTIVITY_LOG,
-    LOG_TABLES,
-    PARENT_TABLES,
-    PATIENTS,
-    ROOM_LOG,
-    ROOMS,
-    STRICT_MAX_LENGTHS,
-    Table,
-)
+from wardlake.plans.ingest.admission import accepted, refuse_orphans, refused, strict_fault
+from wardlake.runtime import for_each, new_dir, scratch_scope, together
+from wardlake.schemas import LOG_TABLES, PARENT_TABLES, STRICT_SCHEMA, Table
 from wardlake.sources.tables import quarantine_dir, read_table, replace_table, require_separate
 
-# Each table's name and column names in the strict schema.
-STRICT_NAMES = {
-    PATIENTS: ("Pacientes", ["idPaciente", "edad", "genero"]),
-    ROOMS: ("Habitaciones", ["idHabitacion", "nombre"]),
-    ACTIVITY_LOG: (
-        "LogActividades",
-        ["idLogActividad", "idPaciente", "idHabitacion", "fechaHora", "actividad"],
-    ),
-    ROOM_LOG: ("LogHabitaciones", ["idLogHabitacion", "idHabitacion", "fechaHora", "estado"]),
-}
-
 
 def migrate_to_strict_schema(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -45,17 +24,13 @@ def migrate_to_strict_schema(
     require_separate(spark, data_dir, out_dir)
 
     def judge(table: Table) -> DataFrame:
-        any_null = F.greatest(*(F.col(name).isNull() for name in table.columns))
-        reason = F.when(any_null, "null_value").when(
-            any_too_long(table.columns, STRICT_MAX_LENGTHS), "too_long"
-        )
-        judged = read_table(spark, data_dir, table).withColumn("reason", reason)
+        judged = read_table(spark, data_dir, table).withColumn("reason", strict_fault(table))
         migrated = {parent: accepted(judge(parent)) for parent in table.parents}
         return refuse_orphans(judged, migrated, "missing")
 
     def migrate(table: Table) -> DataFrame:
         judged = judge(table)
-        name, columns = STRICT_NAMES[table]
+        name, columns = STRICT_SCHEMA.name(table), STRICT_SCHEMA.columns(table).values()
         _, quarantine = together(
             spark,
             lambda: replace_table(accepted(judged).toDF(*columns), out_dir, name),
@@ -65,5 +40,6 @@ def migrate_to_strict_schema(
             F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_id"), "reason"
         )
 
-    quarantines = for_each(spark, PARENT_TABLES, migrate) | for_each(spark, LOG_TABLES, migrate)
+    with scratch_scope(spark):
+        quarantines = for_each(spark, PARENT_TABLES, migrate) | for_each(spark, LOG_TABLES, migrate)
     return stack(quarantines.values())

@@ -11,15 +11,13 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.ages import GERIATRIC, PEDIATRIC, age_band
 from wardlake.functions.times import day_of
-from wardlake.operators.nesting import heads
-from wardlake.schemas import ACTIVITY_LOG, FIRST_ENTRY, PATIENT_DOCS, PATIENTS, ROOMS, Table
+from wardlake.operators.nesting import heads, is_in_parts
+from wardlake.plans.documents.storage import read_collection
+from wardlake.schemas import ACTIVITY_LOG, PART_NO, PATIENT_DOCS, PATIENTS, ROOMS, Table
 from wardlake.sources.tables import read_table
 
 COUNT = "patient_count"
 
-# A document that is stored as several rows still counts once.
-_DOCUMENT_COUNT = f"count_if(split_patient IS NULL) + count(DISTINCT split_patient) AS {COUNT}"
-
 
 @dataclass(frozen=True)
 class Layout(ABC):
@@ -90,35 +88,41 @@ class DocumentLayout(Layout):
     band_of_unknown_age = PEDIATRIC
 
     def patients(self) -> DataFrame:
-        return heads(self._read(PATIENT_DOCS))
+        return heads(read_collection(self.spark, self.data_dir, PATIENT_DOCS))
 
     def by_room(self) -> DataFrame:
         """A room is labelled with the least of the names that documents first give it."""
         first_roomless = "array_position(transform(ids, id -> id IS NULL), true) AS first_roomless"
         first_place = "coalesce(array_position(ids, room_id), first_roomless)"
-        return (
+        visited = (
             self._histories(ids="room.room_id", names="room.room_name")
             .where("array_size(ids) > 0")
             .selectExpr("*", first_roomless)
             .selectExpr("*", "explode(array_distinct(ids)) AS room_id")
-            .selectExpr("room_id", "split_patient", f"get(names, {first_place} - 1) AS name")
-            .groupBy("room_id")
-            .agg(F.min("name").alias("room_name"), F.expr(_DOCUMENT_COUNT))
+            .selectExpr("*", f"get(names, {first_place} - 1) AS name")
         )
+        # The least of some texts takes a sort, so the rows are first counted in a hash table.
+        spellings = _once_per_document(visited, "room_id", "name").groupBy("room_id", "name")
+        totals = F.expr("min(name) AS room_name"), F.expr(f"sum(count) AS {COUNT}")
+        return spellings.count().groupBy("room_id").agg(*totals)
 
     def by_day(self) -> DataFrame:
         """Dates are `yyyy-MM-dd` text here, as document stores have no date type."""
-        return (
-            self._histories(times="event_ts")
-            .selectExpr("*", "explode(array_distinct(CAST(times AS array<date>))) AS visit_date")
-            .groupBy("visit_date")
-            .agg(F.expr(_DOCUMENT_COUNT))
-            .selectExpr("CAST(visit_date AS string)", COUNT)
-        )
+        days = "explode(array_distinct(CAST(times AS array<date>))) AS visit_date"
+        seen = self._histories(times="event_ts").selectExpr("*", days)
+        counts = _once_per_document(seen, "visit_date").groupBy("visit_date").count()
+        return counts.selectExpr("CAST(visit_date AS string)", f"count AS {COUNT}")
 
     def _histories(self, **fields: str) -> DataFrame:
         """Only the named leaves of each history, so that the scan skips the activity texts."""
-        return self._read(PATIENT_DOCS).selectExpr(
-            f"CASE WHEN {FIRST_ENTRY} IS NOT NULL THEN patient_id END AS split_patient",
-            *(f"activities.{path} AS {name}" for name, path in fields.items()),
-        )
+        leaves = (f"activities.{path} AS {name}" for name, path in fields.items())
+        documents = read_collection(self.spark, self.data_dir, PATIENT_DOCS)
+        return documents.selectExpr("* EXCEPT (activities)", *leaves)
+
+
+def _once_per_document(rows: DataFrame, group: str, *values: str) -> DataFrame:
+    """Keep the first of the rows that the parts of one document give for the same `group`."""
+    if not is_in_parts(rows):
+        return rows
+    firsts = (F.min_by(name, PART_NO).alias(name) for name in values)
+    return rows.groupBy("patient_id", group).agg(F.min(PART_NO), *firsts)

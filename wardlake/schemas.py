@@ -5,6 +5,7 @@ Times are `timestamp_ntz` throughout: clinics record wall-clock time, and no zon
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 
@@ -85,20 +86,19 @@ PARENT_TABLES = (PATIENTS, ROOMS)
 LOG_TABLES = (ACTIVITY_LOG, ROOM_LOG)
 RELATIONAL_TABLES = PARENT_TABLES + LOG_TABLES
 
-# The document layout. A very long history is stored as several rows, see `operators.nesting`.
-FIRST_ENTRY = "first_entry"
+# The document layout.
 ACTIVITY_FIELDS = (
     "event_ts: timestamp_ntz, activity: string, room: struct<room_id: bigint, room_name: string>"
 )
 STATUS_FIELDS = "event_ts: timestamp_ntz, status: string"
 PATIENT_DOCS = Table(
-    "patient_docs",
-    {**PATIENTS.columns, "activities": f"array<struct<{ACTIVITY_FIELDS}>>", FIRST_ENTRY: "bigint"},
-)
-ROOM_DOCS = Table(
-    "room_docs",
-    {**ROOMS.columns, "statuses": f"array<struct<{STATUS_FIELDS}>>", FIRST_ENTRY: "bigint"},
+    "patient_docs", {**PATIENTS.columns, "activities": f"array<struct<{ACTIVITY_FIELDS}>>"}
 )
+ROOM_DOCS = Table("room_docs", {**ROOMS.columns, "statuses": f"array<struct<{STATUS_FIELDS}>>"})
+
+# The further columns of a collection that is kept in parts, see `operators.nesting`.
+PART_NO, FIRST_ENTRY = "part_no", "first_entry"
+PART_COLUMNS = {PART_NO: "bigint", FIRST_ENTRY: "bigint"}
 
 # Measured report executions. Null `seconds` marks a failure.
 TIMINGS = Table(
@@ -118,3 +118,53 @@ STRICT_MAX_LENGTHS = {**MAX_LENGTHS, "activity": 255, "status": 100}
 
 # The name shown for a room that is not listed.
 UNKNOWN_ROOM = "Desconocida"
+
+# The names of tables and columns in the clinics' own databases, as far as all of them agree.
+_DATABASE_NAMES = {
+    "patients": "Pacientes",
+    "rooms": "Habitaciones",
+    "activity_log": "LogActividades",
+    "room_log": "LogHabitaciones",
+    "patient_id": "idPaciente",
+    "age": "edad",
+    "gender": "genero",
+    "room_id": "idHabitacion",
+    "event_ts": "fechaHora",
+    "activity": "actividad",
+}
+
+
+@dataclass(frozen=True)
+class DatabaseSchema:
+    """How a database names and constrains the four tables. `required` forbids null everywhere."""
+
+    own_names: Mapping[Table, Mapping[str, str]]
+    max_lengths: Mapping[str, int]
+    required: bool = False
+    foreign_keys: bool = True
+
+    def name(self, table: Table) -> str:
+        return _DATABASE_NAMES[table.name]
+
+    def columns(self, table: Table) -> dict[str, str]:
+        names = {**_DATABASE_NAMES, **self.own_names.get(table, {})}
+        return {column: names[column] for column in table.columns}
+
+
+LENIENT_SCHEMA = DatabaseSchema(
+    {
+        ROOMS: {"room_name": "habitacion"},
+        ACTIVITY_LOG: {"log_id": "id"},
+        ROOM_LOG: {"log_id": "id", "status": "status"},
+    },
+    MAX_LENGTHS,
+)
+STRICT_SCHEMA = DatabaseSchema(
+    {
+        ROOMS: {"room_name": "nombre"},
+        ACTIVITY_LOG: {"log_id": "idLogActividad"},
+        ROOM_LOG: {"log_id": "idLogHabitacion", "status": "estado"},
+    },
+    STRICT_MAX_LENGTHS,
+    required=True,
+)

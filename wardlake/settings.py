@@ -21,8 +21,11 @@ class Limit:
 # An ordered group is never split over tasks while it has at most this many rows.
 HOT_GROUP_ROWS = Limit("spark.wardlake.hotGroupRows", 100_000)
 
-# The most history entries in one stored row of a document.
-DOCUMENT_ENTRIES = Limit("spark.wardlake.documentEntries", 50_000)
+# The most entries of one history that a single task sorts.
+SORTED_ENTRIES = Limit("spark.wardlake.sortedEntries", 50_000)
+
+# A longer history is put together in one row only up to this size as JSON; beyond it, jobs stop.
+DOCUMENT_BYTES = Limit("spark.wardlake.documentBytes", 2**30)
 
 # The most edges that one task may hold to finish a graph computation in memory.
 TASK_GRAPH_EDGES = Limit("spark.wardlake.taskGraphEdges", 1_000_000)

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.schemas import Table
+from wardlake import files
 
-MALFORMED = "malformed_line"
-
-# Spark's defaults leave out null fields and cut times to milliseconds.
+# Spark's defaults leave out null fields, cut times to milliseconds and use the session's zone.
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timeZone": "UTC",
 }
 
 
@@ -22,23 +22,4 @@ def as_json(record: Column) -> Column:
 
 def replace_json(rows: DataFrame, folder: str) -> None:
     """Write one UTF-8 object per row in place of any earlier export. Sorted rows stay in order."""
-    rows.write.mode("overwrite").options(**_WRITE_OPTIONS).json(folder)
-
-
-def read_json(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read objects of a declared schema. `malformed_line` holds a line that is none or has no key.
-
-    Every line is checked against the whole schema whichever columns are used later. Spark's JSON
-    source checks only the selected ones, so the same line could pass one query and fail the next.
-    """
-    record = F.from_json(
-        "value", f"{table.ddl}, {MALFORMED} string", {"columnNameOfCorruptRecord": MALFORMED}
-    )
-    fits = F.col(MALFORMED).isNull() & F.col(table.key).isNotNull()
-    return (
-        spark.read.text(folder)
-        .where(F.trim("value") != "")
-        .select("value", record.alias("record"))
-        .select("value", "record.*")
-        .select(*table.columns, F.when(~fits, F.col("value")).alias(MALFORMED))
-    )
+    files.replace_folder(rows.sparkSession, folder, rows.write.options(**_WRITE_OPTIONS).json)

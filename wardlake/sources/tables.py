@@ -44,7 +44,7 @@ def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     path = table_path(folder, name)
     if files.exists(rows.sparkSession, f"{path}/{FIRST_PARTITION}"):
         raise ValueError(f"{path} is a table of a store, which can only be appended to.")
-    rows.write.mode("overwrite").parquet(path)
+    files.replace_folder(rows.sparkSession, path, rows.write.parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote, urlsplit
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +20,7 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 HEADER_ROW = 1
 BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
+_RECURSIVE = "mapreduce.input.fileinputformat.input.dir.recursive"
 
 
 def has_workbook_table(spark: SparkSession, folder: str) -> bool:
@@ -32,15 +31,33 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """`file_path` and `content`: the folder's `workbooks` table, or else every file under it."""
     if has_workbook_table(spark, folder):
         return read_table(spark, folder, WORKBOOKS)
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    workbooks = as_workbooks(found, folder)
+    filled = as_workbooks(_filled_files(spark, folder), folder)
+    return filled.unionByName(empty_files(spark, folder))
 
-    # Spark lists files of zero bytes but never reads them, and a failed upload must be reported.
-    root = _root(spark, folder)
-    names = [unquote(urlsplit(uri).path).removeprefix(root) for uri in found.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"file_path": pa.array(names, pa.string())}))
-    empty = listed.join(workbooks, "file_path", "left_anti").withColumn("content", F.lit(b""))
-    return workbooks.unionByName(empty)
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of zero bytes under `folder`, as workbooks. They are failed uploads.
+
+    Spark's file sources never hand such a file to a task, but `binaryFiles` does. Its Java form
+    opens a file only on demand, so the tasks of both list names and read nothing.
+    """
+    settings = spark._jsc.hadoopConfiguration()
+    before = settings.get(_RECURSIVE, "false")
+    settings.set(_RECURSIVE, "true")
+    try:
+        # A comma would separate two paths here.
+        paths = spark._jsc.binaryFiles(folder.replace(",", "?")).keys().rdd()
+    finally:
+        settings.set(_RECURSIVE, before)
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark)
+    listed = listed.toDF("path").where(F.col("path").contains(_root(spark, folder)))
+    listed = as_workbooks(listed.withColumn("content", F.lit(b"")), folder)
+    return listed.join(as_workbooks(_filled_files(spark, folder), folder), "file_path", "left_anti")
+
+
+def _filled_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
 
 
 def as_workbooks(binary_files: DataFrame, folder: str) -> DataFrame:
@@ -57,8 +74,9 @@ def _root(spark: SparkSession, folder: str) -> str:
 def decode(workbooks: DataFrame) -> DataFrame:
     """One row per sheet row of each first tab: `file_path`, `src_row`, `cells` and `error`.
 
-    Every file has its header row. An unreadable file has only that row, with the `error`.
-    A file is decoded by one task, whose work the format limits to 1,048,576 rows per tab.
+    Every file has its header row, with the `digest` of its bytes. An unreadable file has only that
+    row, with the `error`. A file is decoded by one task, whose work the format limits to 1,048,576
+    rows per tab.
     """
     # Decoding a byte costs far more than moving it, so files are first dealt out evenly by size.
     balanced = workbooks.hint("rebalance", "file_path")

@@ -7,6 +7,7 @@ column expressions. Nothing is imported from the package, so the module can trav
 
 from __future__ import annotations
 
+import hashlib
 import io
 import lzma
 import posixpath
@@ -36,6 +37,7 @@ ROW_SCHEMA = pa.schema(
         "src_row": pa.int64(),
         "cells": pa.list_(_CELL),
         "error": pa.string(),
+        "digest": pa.binary(),
     }
 )
 _ROWS_PER_BATCH = 10_000
@@ -71,12 +73,14 @@ def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn (file_path, content) into sheet rows. Row 1 is always present, and carries any error."""
     for batch in batches:
         for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
+            digests = {1: hashlib.sha256(content.as_buffer()).digest()}
             # A file's rows are held back until its end, as damage can show in its last bytes.
             try:
                 rows = _first_tab(ZipFile(io.BytesIO(content.as_py())))
-                decoded = list(_batches((path, row_no, cells, None) for row_no, cells in rows))
+                decoded = list(_batches((path, n, row, None, digests.get(n)) for n, row in rows))
             except _DAMAGE as error:
-                decoded = _batches(iter([(path, 1, [], f"{type(error).__name__}: {error}")]))
+                reason = f"{type(error).__name__}: {error}"
+                decoded = _batches(iter([(path, 1, [], reason, digests[1])]))
             yield from decoded
 
 

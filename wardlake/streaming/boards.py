@@ -131,5 +131,7 @@ def stream_room_current_status(
             F.count("*").alias("update_count"),
         )
     )
+    unreported = {"status": F.lit(None), "status_ts": F.lit(None), "update_count": F.lit(0)}
+    board.start_with(read_table(spark, data_dir, ROOMS).withColumns(unreported))
     run(statuses, refresh, board.folder, board.table.name, every, "complete")
     return board.read()

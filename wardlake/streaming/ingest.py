@@ -11,7 +11,13 @@ from wardlake.plans.ingest.workbooks import feeds, rows_for, skipped_files, type
 from wardlake.runtime import materialize, new_dir
 from wardlake.schemas import ACTIVITY_LOG, WORKBOOKS, Table
 from wardlake.sources.tables import quarantine_dir, read_table
-from wardlake.sources.workbooks import BINARY_FILE_DDL, as_workbooks, decode, has_workbook_table
+from wardlake.sources.workbooks import (
+    BINARY_FILE_DDL,
+    as_workbooks,
+    decode,
+    empty_files,
+    has_workbook_table,
+)
 from wardlake.streaming.micro_batches import (
     append_batch,
     file_stream,
@@ -37,22 +43,31 @@ def stream_workbook_activities(
     """Append the typed rows of arriving activity workbooks to `staged_activities`.
 
     Files that can't be read are listed in the quarantine, and the stream goes on. In a tree of
-    files, move each into place once it is complete: Spark reads a file only once, and never an
-    empty one.
+    files, move each into place once it is complete: Spark reads a file only once. An empty one is
+    listed from the next batch or start on.
     """
     out_dir = out_dir or new_dir(spark, "stream")
-    if has_workbook_table(spark, data_dir):
+    from_table = has_workbook_table(spark, data_dir)
+    if from_table:
         workbooks = stream_table(spark, data_dir, WORKBOOKS)
     else:
         arriving = file_stream(spark, BINARY_FILE_DDL).format("binaryFile").load(data_dir)
         workbooks = as_workbooks(arriving, data_dir)
 
+    def list_empty_files() -> None:
+        # No batch ever holds them, so they have a partition of their own.
+        if not from_table:
+            empty = type_rows(decode(empty_files(spark, data_dir).where(feeds(ACTIVITY_LOG))))
+            append_batch(skipped_files(empty), quarantine_dir(out_dir), UNREADABLE_FILES, -1)
+
     def store(batch: DataFrame, batch_no: int) -> None:
         typed = materialize(type_rows(decode(batch)))
         rows = rows_for(typed, ACTIVITY_LOG).withColumnRenamed("sheet", "file_path")
         append_batch(rows, out_dir, STAGED_ACTIVITIES, batch_no)
         append_batch(skipped_files(typed), quarantine_dir(out_dir), UNREADABLE_FILES, batch_no)
+        list_empty_files()
 
+    list_empty_files()
     run(workbooks.where(feeds(ACTIVITY_LOG)), store, out_dir, STAGED_ACTIVITIES.name, every)
     return read_batches(spark, out_dir, STAGED_ACTIVITIES)
 

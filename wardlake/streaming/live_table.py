@@ -38,6 +38,14 @@ class LiveTable:
     folder: str
     table: Table
 
+    def exists(self) -> bool:
+        return bool(self._version(before=None)[1])
+
+    def start_with(self, rows: DataFrame) -> None:
+        """Make `rows` the table until the first batch comes, unless it exists already."""
+        if not self.exists():
+            self.replace(rows, batch_no=-1)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before the batch with that number."""
         side, batches = self._version(before)

@@ -5,32 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.operators.nesting import assemble, list_start, nest
+from wardlake.operators.nesting import nest
 from wardlake.plans.documents.entries import activity_entry, with_room_name
+from wardlake.plans.documents.storage import stored_as
 from wardlake.plans.usage.visits import VISIT_GAP_HOURS, cut_into_visits
 from wardlake.runtime import materialize, new_dir
 from wardlake.schemas import (
     ACTIVITY_FIELDS,
     ACTIVITY_LOG,
     FIRST_ENTRY,
+    PART_NO,
     PATIENT_DOCS,
     PATIENTS,
     ROOMS,
+    Table,
 )
-from wardlake.settings import DOCUMENT_ENTRIES
-from wardlake.sources.tables import read_table
+from wardlake.sources.tables import empty_table, read_table
 from wardlake.streaming.live_table import KeyedTable, LiveTable
 from wardlake.streaming.micro_batches import require_unchanged, run, stream_table
 
 # Entries keep their `log_id`, so that a row which arrives out of order can be put in its place.
-LIVE_DOCS = KeyedTable(
+LIVE_DOCS = Table(
     PATIENT_DOCS.name,
-    {
-        **PATIENT_DOCS.columns,
-        "activities": f"array<struct<{ACTIVITY_FIELDS}, log_id: bigint>>",
-        "list_start": "bigint",
-    },
-    upsert_keys=("patient_id", "list_start"),
+    {**PATIENTS.columns, "activities": f"array<struct<{ACTIVITY_FIELDS}, log_id: bigint>>"},
 )
 LIVE_VISITS = KeyedTable(
     "patient_visits",
@@ -46,65 +43,71 @@ LIVE_VISITS = KeyedTable(
 
 
 def stream_patient_docs(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    part_entries: int | None = None,
 ) -> DataFrame:
     """Keep one document per patient in step with the activity log, in order of `log_id`.
 
-    A patient who is registered after the stream began gets a document with their first activity.
+    The reports on documents can read `out_dir` at any time. A patient who is registered after the
+    first batch gets a document with their first activity. With `part_entries`, the collection is
+    kept in parts of that many entries, and a batch rewrites only the end of a long history.
     """
     folder = out_dir or new_dir(spark, "stream")
-    require_unchanged(spark, folder, DOCUMENT_ENTRIES.key, DOCUMENT_ENTRIES.get(spark))
-    collection = LiveTable(spark, folder, LIVE_DOCS)
+    require_unchanged(spark, folder, "part_entries", part_entries or 0)
+    collection = LiveTable(spark, folder, stored_as(LIVE_DOCS, part_entries is not None))
 
-    def upsert(batch: DataFrame, batch_no: int) -> None:
+    def changed_by(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
         patients, rooms = (read_table(spark, data_dir, table) for table in (PATIENTS, ROOMS))
         entry = activity_entry().withField("log_id", F.col("log_id"))
         named = with_room_name(batch.where(F.col("patient_id").isNotNull()), rooms)
         arrived = named.select("patient_id", "log_id", entry.alias("entry"))
+        if stored is None:
+            return _nest(patients, arrived, part_entries)
+        return _renest(stored, patients, arrived, part_entries)
+
+    def store(batch: DataFrame, batch_no: int) -> None:
         if batch_no == 0:
-            changed = _nest(patients, arrived)
+            collection.replace(changed_by(batch, None), batch_no)
         else:
-            changed = _renest_tails(collection.read(before=batch_no), patients, arrived)
-        collection.upsert(changed.withColumn("list_start", list_start()), batch_no)
+            collection.upsert(changed_by(batch, collection.read(before=batch_no)), batch_no)
 
-    run(stream_table(spark, data_dir, ACTIVITY_LOG), upsert, folder, LIVE_DOCS.name, every)
-    plain = F.transform("activities", lambda entry: entry.dropFields("log_id"))
-    documents = collection.read().withColumn("activities", plain).drop("list_start")
-    return assemble(documents, "activities")
+    collection.start_with(changed_by(empty_table(spark, ACTIVITY_LOG), None))
+    run(stream_table(spark, data_dir, ACTIVITY_LOG), store, folder, LIVE_DOCS.name, every)
+    return LiveTable(spark, folder, stored_as(PATIENT_DOCS, part_entries is not None)).read()
 
 
-def _nest(patients: DataFrame, entries: DataFrame) -> DataFrame:
-    return nest(patients, entries, "patient_id", ["log_id"], F.col("entry"), "activities")
+def _nest(patients: DataFrame, entries: DataFrame, part_entries: int | None) -> DataFrame:
+    entry = F.col("entry")
+    return nest(patients, entries, "patient_id", ["log_id"], entry, "activities", part_entries)
 
 
-def _renest_tails(stored: DataFrame, patients: DataFrame, arrived: DataFrame) -> DataFrame:
+def _renest(
+    stored: DataFrame, patients: DataFrame, arrived: DataFrame, part_entries: int | None
+) -> DataFrame:
     """The stored rows that `arrived` changes, in their new form.
 
-    The full stretches of a split document that end before its first new entry stay as they are,
-    so a very long history is not rewritten by every batch.
+    The full parts of a document that end before its first new entry stay as they are.
     """
     firsts = materialize(arrived.groupBy("patient_id").agg(F.min("log_id").alias("first_new")))
-    is_settled = (
-        F.col(FIRST_ENTRY).isNotNull()
-        & (F.array_size("activities.log_id") >= DOCUMENT_ENTRIES.get(stored.sparkSession))
-        & (F.array_max("activities.log_id") < F.col("first_new"))
-    )
     touched = stored.join(firsts, "patient_id")
-    settled = (
-        touched.where(is_settled)
-        .groupBy("patient_id")
-        .agg(F.sum(F.array_size("activities.log_id")).alias("settled"))
-    )
-    reopened = (
-        touched.where(~is_settled)
-        .select("patient_id", F.explode("activities").alias("entry"))
-        .withColumn("log_id", F.col("entry.log_id"))
-    )
-    entries = materialize(reopened.unionByName(arrived))
-    tails = _nest(patients.join(firsts, "patient_id", "left_semi"), entries)
-    shifted = F.coalesce(F.col("settled") + list_start(), FIRST_ENTRY)
-    placed = tails.join(materialize(settled), "patient_id", "left")
-    return placed.withColumn(FIRST_ENTRY, shifted).drop("settled")
+
+    def extend(rows: DataFrame) -> DataFrame:
+        reopened = rows.select("patient_id", F.explode("activities").alias("entry"))
+        entries = reopened.withColumn("log_id", F.col("entry.log_id")).unionByName(arrived)
+        owners = patients.join(firsts, "patient_id", "left_semi")
+        return _nest(owners, materialize(entries), part_entries)
+
+    if part_entries is None:
+        return extend(touched)
+    ids = F.col("activities.log_id")
+    is_settled = (F.array_size(ids) == part_entries) & (F.array_max(ids) < F.col("first_new"))
+    settled = materialize(touched.where(is_settled).groupBy("patient_id").count())
+    tails = extend(touched.where(~is_settled)).join(settled, "patient_id", "left")
+    tails = tails.withColumn(PART_NO, F.col(PART_NO) + F.coalesce("count", F.lit(0))).drop("count")
+    return tails.withColumn(FIRST_ENTRY, (F.col(PART_NO) - 1) * part_entries + 1)
 
 
 def stream_patient_visits(
