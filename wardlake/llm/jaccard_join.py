@@ -24,7 +24,15 @@ from pyspark.sql import functions as F
 
 from wardlake.llm.banding import choose_banding
 from wardlake.llm.batches import pieces
-from wardlake.llm.frames import IDENTITY, attach, identity, release, shuffles_freed, valid_text
+from wardlake.llm.frames import (
+    IDENTITY,
+    attach,
+    identity,
+    release,
+    shuffles_freed,
+    sieve,
+    valid_text,
+)
 from wardlake.llm.shingles import band_hashes, common_counts, shingle_sets
 from wardlake.llm.union_find import find_roots, to_root
 from wardlake.operators.relational import as_lookup, null_safe_join
@@ -155,14 +163,16 @@ def _tiles(docs: DataFrame, sets: DataFrame, similarity: NgramSimilarity) -> Gro
     """The texts to compare, grouped by their `leader` and by two blocks of the leader's group."""
     entries = sets.select("node", "size", F.posexplode("bands").alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    shared = as_lookup(buckets.where(F.col("n") > 1).drop("n")).hint("shuffle_hash")
-    members = entries.join(shared, "bucket").groupBy("node", "size", "leader")
+    shared = materialize(buckets.where(F.col("n") > 1).drop("n"))
+    members = sieve(entries, shared, ["bucket"]).join(shared, "bucket")
+    members = members.groupBy("node", "size", "leader")
     members = materialize(members.agg(F.collect_list("band").alias("led_bands")))
     weight = F.sum(F.least(F.col("size") + _TEXT_WEIGHT, F.lit(similarity.block_size)))
     groups = members.groupBy("leader").agg(F.ceil(weight / similarity.block_size).alias("blocks"))
 
     wanted = materialize(sets.join(members, "node", "left_semi").select("node", "first.*"))
-    texts = null_safe_join(docs.select(*identity(), "text"), wanted, IDENTITY, "inner")
+    texts = sieve(docs.select(*identity(), "text"), wanted, ["doc_id"])
+    texts = null_safe_join(texts, wanted, IDENTITY, "inner")
     texts = texts.select("node", "doc_id", valid_text("text")).dropDuplicates(["node"])
     members = members.join(as_lookup(groups), "leader").join(texts, "node")
     members = members.join(sets.select("node", "copies", "bands"), "node")
