@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import bag, table, with_clashing_columns
+from tests.support import defined_result, tuples
 from wardlake.llm.impact_search import build_index, possible_members, search
 from wardlake.llm.jobs import nearest_embeddings
 
@@ -46,6 +47,12 @@ def test_segments_fall_in_impact_and_leave_few_vectors_to_rescore(spark):
     assert len(possible) == 50 and max(map(len, possible.values())) < 150
 
 
+def test_the_job_matches_its_definition(spark, samples):
+    folder = str(samples / "sf0.1")
+    expected = tuples(defined_result("nearest_embeddings", folder))
+    assert bag(nearest_embeddings(spark, folder)) == Counter(expected)
+
+
 def test_odd_embeddings(spark, tmp_path):
     usable = [(0, [0.5, -0.001]), (1, [0.25, 0.999]), (2, [0.25, 0.999]), (-50, [-1.0, 0.0])]
     unusable = [(50, None), (100, [None, 1.0]), (3, [math.nan, 1.0]), (4, [-math.inf, 0.0])]

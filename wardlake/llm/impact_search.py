@@ -34,6 +34,9 @@ _MATCHES = "query_id bigint, vec_id bigint, score bigint"
 # A query stops reading postings once at most this many vectors per result are still possible.
 _RESCORED_PER_RESULT = 16
 
+# This many queries of a block read the postings together, which bounds their accumulators.
+_QUERIES_AT_ONCE = 256
+
 
 def build_index(vectors: DataFrame, shard_size: int = 4096, impact_bits: int = 5) -> DataFrame:
     """Index every `vec_id` and `vector` of whole numbers, in shards of about `shard_size`.
@@ -63,7 +66,7 @@ def build_index(vectors: DataFrame, shard_size: int = 4096, impact_bits: int = 5
 
 
 def search(
-    index: DataFrame, queries: DataFrame, k: int, skip_own: bool = False, block_size: int = 256
+    index: DataFrame, queries: DataFrame, k: int, skip_own: bool = False, block_size: int = 8192
 ) -> DataFrame:
     """The `k` highest inner products of each query: `query_id`, `rank` from 1, `vec_id`, `score`.
 
@@ -76,7 +79,9 @@ def search(
         raise ValueError("k must be at least 1.")
 
     def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = _best_in_shard(shard, block, k, skip_own) if len(shard) and len(block) else []
+        starts = range(0, len(block) if len(shard) else 0, _QUERIES_AT_ONCE)
+        turns = (block.slice(start, _QUERIES_AT_ONCE) for start in starts)
+        found = (best for turn in turns for best in _best_in_shard(shard, turn, k, skip_own))
         columns = np.concatenate([np.zeros((3, 0), np.int64), *found], axis=1)
         return pa.table(list(columns), ["query_id", "vec_id", "score"])
 
