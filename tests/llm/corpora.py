@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter
-from contextlib import contextmanager
 from itertools import combinations
 
 import pyarrow as pa
@@ -69,13 +68,3 @@ def lowest_connected(nodes, links):
 
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
-
-
-@contextmanager
-def setting(spark, key, value):
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(key) if before is None else spark.conf.set(key, before)

@@ -95,8 +95,10 @@ def test_banding_reaches_the_recall_with_the_longest_bands():
 def test_bands_collide_as_often_as_theory_says():
     whole = [prose(n, 104) for n in range(500)]
     parts = [" ".join(text.split()[:84]) for text in whole]
-    a, b = (band_hashes(shingle_sets(pa.array(t), 5), Banding(31, 6), 0) for t in (whole, parts))
-    assert (a == b).mean() == pytest.approx(0.8**6, abs=0.015)
+    sets = shingle_sets(pa.array(whole + parts), 5)
+    ends = np.cumsum([len(ngrams) for ngrams in sets])
+    bands = band_hashes(np.concatenate(sets), np.r_[0, ends[:-1]], ends, Banding(31, 6))
+    assert (bands[:500] == bands[500:]).mean() == pytest.approx(0.8**6, abs=0.015)
 
 
 def test_union_find_equals_a_graph_search(spark):

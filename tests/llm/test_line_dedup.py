@@ -19,6 +19,8 @@ from wardlake.llm.line_dedup import LineSimilarity, dedup_lines
 
 SIZE = LineSimilarity().shingle
 
+pytestmark = pytest.mark.parametrize("native", [False, True])
+
 
 def shingles(line):
     return {line[n : n + SIZE] for n in range(max(len(line) - SIZE + 1, bool(line)))}
@@ -32,7 +34,7 @@ def dedup_by_all_pairs(texts):
     return ["\n".join(lines[place] for place in kept if place[0] == d) for d in range(len(texts))]
 
 
-def test_the_result_equals_brute_force(spark):
+def test_the_result_equals_brute_force(spark, native):
     rng, chain = random.Random(0), prose("chain", 300)
     lines = [chain[start : start + 200] for start in range(0, 600, 15)]
     for words in (8, 15, 30, 90):
@@ -46,22 +48,23 @@ def test_the_result_equals_brute_force(spark):
     texts = ["\n".join(lines[start::40]) for start in range(40)]
 
     thorough = LineSimilarity(recall=0.99999, max_hashes=96)
-    found = dedup_lines(documents(spark, enumerate(texts)), thorough)
+    found = dedup_lines(documents(spark, enumerate(texts)), thorough, native)
     assert bag(found, "doc_id", "text") == Counter(enumerate(dedup_by_all_pairs(texts)))
 
 
-def test_pairs_right_at_the_threshold_are_found_as_often_as_promised(spark):
+def test_pairs_right_at_the_threshold_are_found_as_often_as_promised(spark, native):
     def pair(n, shared, total):
         line = prose(n, total).replace(" ", "_")
         return f"{line[: total + SIZE - 1]}\n{line[: shared + SIZE - 1]}"
 
     sizes = [(8, 10), (40, 50), (480, 600), (39, 50)]
     docs = documents(spark, [(n, pair(n, *sizes[n % 4])) for n in range(4000)])
-    removed = Counter(row.doc_id % 4 for row in dedup_lines(docs).where("n_removed = 1").collect())
+    found = dedup_lines(docs, native=native).where("n_removed = 1").collect()
+    removed = Counter(row.doc_id % 4 for row in found)
     assert min(removed[0], removed[1], removed[2]) >= 980 and removed[3] == 0
 
 
-def test_odd_rows_and_clashing_columns(spark):
+def test_odd_rows_and_clashing_columns(spark, native):
     long = prose("long", 30_000)
     cases = [
         (None, "first of all\n\nfirst of all", "first of all\n", 3, 1),
@@ -74,12 +77,13 @@ def test_odd_rows_and_clashing_columns(spark):
         (6, replace_words(long, {29_000}), "", 1, 1),
     ]
     docs = with_clashing_columns(documents(spark, [case[:2] for case in cases]))
-    rows = dedup_lines(docs).collect()
+    rows = dedup_lines(docs, native=native).collect()
     found = Counter((row.doc_id, row.text, row.n_lines, row.n_removed) for row in rows)
     assert found == Counter((doc_id, *result) for doc_id, _, *result in cases)
     assert clashing_columns_survive(rows)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
-def test_tables_without_lines(spark, rows):
-    assert bag(dedup_lines(documents(spark, rows)), "doc_id", "text") == Counter(rows)
+def test_tables_without_lines(spark, rows, native):
+    found = dedup_lines(documents(spark, rows), native=native)
+    assert bag(found, "doc_id", "text") == Counter(rows)

@@ -12,11 +12,10 @@ from tests.llm.corpora import (
     clashing_columns_survive,
     documents,
     prose,
-    setting,
     table,
     with_clashing_columns,
 )
-from wardlake.llm.frames import BROADCAST_IDS
+from wardlake.llm.frames import BROADCAST_IDS, setting
 from wardlake.llm.jobs import score_documents
 from wardlake.llm.pu_learning import Sample, fit_non_negative, sigmoid
 from wardlake.llm.toxicity import find_stems, score_toxicity, train_from_labels, train_toxicity

@@ -10,8 +10,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_PIECE_BYTES = 4 * 2**20
-
 
 class Words(NamedTuple):
     """The words of some texts in reading order, as positions in a list of the distinct ones."""
@@ -21,11 +19,13 @@ class Words(NamedTuple):
     rows: np.ndarray
 
 
-def pieces(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that each piece holds a few megabytes of `column`."""
+def pieces(
+    batches: Iterable[pa.RecordBatch], column: str, size: int = 4 * 2**20
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that each piece holds about `size` bytes of `column`."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).to_numpy()
-        piece = np.cumsum(sizes, dtype=np.int64) // _PIECE_BYTES
+        piece = np.cumsum(sizes, dtype=np.int64) // size
         for start, stop in pairwise([*np.flatnonzero(np.diff(piece, prepend=-1)), len(piece)]):
             yield batch.slice(start, stop - start)
 
@@ -40,6 +40,11 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy()[filled], rows[filled])
 
 
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """Each row of a matrix as a list."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The different values in rising order. On large arrays, sorting beats a hash table."""
     ordered = np.sort(values)

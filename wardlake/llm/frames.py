@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.operators.relational import has_at_most, null_safe_join
+from wardlake.operators.relational import null_safe_join
 from wardlake.settings import Limit
 
 IDENTITY = ("doc_id", "text_key")
@@ -20,7 +20,6 @@ BROADCAST_IDS = Limit("spark.wardlake.broadcastIds", 1_000_000)
 SIEVE_WORDS = Limit("spark.wardlake.sieveWords", 2**20)
 
 _CARRIED = "carried_"
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def identity() -> list[Column]:
@@ -57,8 +56,8 @@ def attach(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
 
 
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
-    """Mark rows of a few numbers each for broadcast if they are few enough; others are shuffled."""
-    return F.broadcast(ids) if has_at_most(ids, BROADCAST_IDS.get(ids.sparkSession)) else ids
+    """Mark rows of ids for broadcast if there are at most `BROADCAST_IDS`; more are shuffled."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS.get(ids.sparkSession) else ids
 
 
 def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], keep: bool = True) -> DataFrame:
@@ -77,15 +76,23 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], keep: bool =
 
 
 @contextmanager
-def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of the block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def shuffles_freed(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark drop the shuffle files of each action in the block as soon as it has ended.
 
     Steps that end in a scratch table never need them again, but they would otherwise stay on the
     executors' disks until the next garbage collection.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")

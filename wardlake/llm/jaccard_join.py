@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wardlake.llm.banding import choose_banding
-from wardlake.llm.batches import pieces
+from wardlake.llm.batches import as_lists, pieces
 from wardlake.llm.frames import (
     IDENTITY,
     attach,
@@ -141,8 +141,9 @@ def _signatures(docs: DataFrame, similarity: NgramSimilarity) -> DataFrame:
             sets = shingle_sets(piece["text"], similarity.words)
             sizes = np.array([len(ngrams) for ngrams in sets])
             prints = [xxhash.xxh3_128_digest(ngrams) if len(ngrams) else None for ngrams in sets]
-            filled = [ngrams if len(ngrams) else np.zeros(1, np.uint64) for ngrams in sets]
-            bands = pa.array(list(band_hashes(filled, banding, similarity.seed)), mask=sizes == 0)
+            stretches = np.concatenate(sets), sizes.cumsum() - sizes, sizes.cumsum()
+            bands = band_hashes(*stretches, banding, similarity.seed)
+            bands = as_lists(np.where(sizes[:, None] > 0, bands, 0))
             columns = [*piece.select(IDENTITY).columns, pa.array(prints, pa.binary()), sizes, bands]
             yield pa.record_batch(columns, [*IDENTITY, "print", "size", "bands"])
 

@@ -113,10 +113,12 @@ def link_documents(spark: SparkSession, data_dir: str, threshold: float = 0.8) -
     return jaccard_join.similarity_classes(read(spark, data_dir, "documents"), similarity)
 
 
-def dedup_document_lines(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+def dedup_document_lines(
+    spark: SparkSession, data_dir: str, threshold: float = 0.8, native: bool = False
+) -> DataFrame:
     """Every document's text without the lines that an earlier line equals or resembles."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    return line_dedup.dedup_lines(docs, line_dedup.LineSimilarity(threshold=threshold))
+    return line_dedup.dedup_lines(docs, line_dedup.LineSimilarity(threshold=threshold), native)
 
 
 def flag_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,26 +12,32 @@ pivot. The components are the same that all pairs would give.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.llm import line_shingles, line_shingles_native
 from wardlake.llm.banding import choose_banding
-from wardlake.llm.frames import IDENTITY, attach, carried, identity, release, shuffles_freed, sieve
+from wardlake.llm.frames import (
+    IDENTITY,
+    attach,
+    carried,
+    identity,
+    release,
+    setting,
+    shuffles_freed,
+    sieve,
+)
 from wardlake.llm.union_find import find_roots, to_root
 from wardlake.operators.relational import as_lookup
-from wardlake.runtime import distill, materialize
+from wardlake.runtime import distill, materialize, shuffle_partitions
 
-# One row hashes this many shingles, which spreads the cost of updating a signature's minima.
-_SHINGLES_PER_ROW = 16
+# The lines around a pivot are compared in slices of this size, which different tasks can take.
+_SLICE = 512
 
-# The permutations that are taken from one 64-bit hash. The last still has 29 of its bits.
-_SHIFTS = 36
-
-# The lines of a bucket that are still looking for partners are dealt out in slices of this size.
-_SLICE = 256
+# Up to this many comparisons, two short lists are cheaper to compare directly than through a set.
+_FEW_COMPARISONS = 10_000
 
 
 @dataclass(frozen=True)
@@ -48,7 +54,9 @@ class LineSimilarity:
     max_hashes: int = 36
 
 
-def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), native: bool = False
+) -> DataFrame:
     """Every row of `docs` without its repeated lines, with `n_lines` before and `n_removed`.
 
     Of each component of similar lines, the first line of the document with the lowest `doc_id`
@@ -56,10 +64,13 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     around them or a final carriage return. Blank lines always stay, and a line shorter than a
     shingle is only like its exact copies. A null text stays null and has no lines, and a text that
     loses every line becomes empty. Repeated rows are one document, and all get its result.
+
+    Shingles are hashed in NumPy. With `native` no task runs Python, which takes more CPU time.
     """
     spark = docs.sparkSession
-    with shuffles_freed(spark):
-        removals = distill(spark, lambda: _removals(docs, similarity))
+    # Nearly all that the steps write down is hashes, for which a dictionary is wasted effort.
+    with shuffles_freed(spark), setting(spark, "parquet.enable.dictionary", "false"):
+        removals = distill(spark, lambda: _removals(docs, similarity, native))
 
     joined = attach(docs, removals, "left").withColumn("lines", F.split(carried("text"), "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
@@ -74,19 +85,24 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     return release(cleaned, "text", "n_lines", "n_removed")
 
 
-def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _removals(docs: DataFrame, similarity: LineSimilarity, native: bool) -> DataFrame:
     """Per document, the numbers of the lines to be `removed`."""
-    lines = _lines(docs)
-    signatures = materialize(_signatures(lines, similarity))
+    lines, shingles = _lines(docs), line_shingles_native if native else line_shingles
+    banding = choose_banding(similarity.threshold, similarity.recall, similarity.max_hashes)
+    signatures = materialize(shingles.sign(lines, similarity.shingle, banding))
     members = _bucket_members(signatures)
     suspects = members.select("node").union(signatures.where(F.col("copies") > 1).select("node"))
     lines = materialize(sieve(lines, suspects, ["node"]).withColumn("check", F.crc32("line")))
     texts = sieve(lines, members, ["node"]).select("node", "check", "line")
     texts = materialize(texts.dropDuplicates(["node"]))
 
+    stars = members.where(F.col("node") != F.col("pivot")).join(texts.drop("check"), "node")
+    stars = stars.join(texts.drop("check").toDF("pivot", "pivot_line"), "pivot")
+    compared = materialize(shingles.compare(stars, similarity.shingle).drop("line", "pivot_line"))
+
     # So far a line was known by one hash. None is removed unless a second one agrees as well.
     roots = texts.select("node", "check", F.col("node").alias("root"))
-    roots = to_root(roots, _unite(members, texts, similarity), "root")
+    roots = to_root(roots, _unite(compared, similarity.threshold), "root")
     lines = lines.join(roots, ["node", "check"], "left").select(
         F.struct(*IDENTITY, "number").alias("place"),
         F.coalesce("root", "node").alias("root"),
@@ -108,152 +124,83 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("node", F.xxhash64("line"))
 
 
-def _characters(line: str) -> Column:
-    """A line with four bytes to each character, so that a shingle is found without a search."""
-    return F.encode(line, "UTF-32")
-
-
-def _last_start(characters: Column, size: int) -> Column:
-    return F.greatest(F.length(characters) - 4 * size + 1, F.lit(1))
+def _bucket_members(signatures: DataFrame) -> DataFrame:
+    """Each `node` that shares buckets, once per `pivot`, with a bit for each of their `bands`."""
+    entries = signatures.select("node", "copies", F.posexplode("buckets").alias("band", "bucket"))
+    shared = materialize(entries.groupBy("bucket").count().where("count > 1"))
+    members = materialize(sieve(entries, shared, ["bucket"]))
+    # Ties are broken alike in all buckets, so that a line meets few different pivots.
+    pivot = F.max_by("node", F.col("copies") + F.col("node") / 2.0**64)
+    pivots = members.groupBy("bucket").agg(pivot.alias("pivot"), F.count("*").alias("size"))
+    members = members.join(as_lookup(pivots.where("size > 1")), "bucket")
+    return materialize(members.groupBy("node", "pivot").agg(F.expr("bit_or(1L << band) AS bands")))
 
 
-def _shingle(characters: Column, start: Column, size: int, *salt: Column) -> Column:
-    return F.xxhash64(F.substring(characters, start, 4 * size), *salt)
+def _unite(compared: DataFrame, threshold: float) -> DataFrame:
+    """The `root` of every `node` that is linked to its pivot or to a line in the same bucket."""
+    to_pivot = (F.col("pivot_size") - F.size("missing")) / (F.col("pivot_size") + F.size("added"))
+    roots = find_roots(compared.where(to_pivot >= threshold).select("node", "pivot").toDF("a", "b"))
+    unsettled = _unsettled(compared.select("node", "pivot"), roots)
+    unsettled = unsettled.join(sieve(compared, unsettled, ["pivot"]), ["node", "pivot"])
+    further = find_roots(_bridges(materialize(unsettled), threshold))
+    return to_root(roots, further, "root").unionByName(further)
 
 
-def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Per distinct line: its `node`, its number of `copies`, and one of `buckets` for each band.
+def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members around a pivot that are in several components, with the `root` of each.
 
-    Shifting a hash to the left puts other bits in front, which orders the shingles anew. So one
-    hash gives many permutations, each for a single instruction.
+    Some are `inside` the largest of these. All of them fill `slices`, and the others `open_slices`.
     """
-    banding = choose_banding(similarity.threshold, similarity.recall, similarity.max_hashes)
-    size, characters, places = similarity.shingle, F.col("characters"), range(_SHINGLES_PER_ROW)
-    rows = lines.withColumn("characters", _characters("line"))
-    rows = rows.withColumn("last", _last_start(characters, size)).withColumn("bound", _bound(size))
-    rows = rows.withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(4 * len(places)))))
-    for family in range(math.ceil(banding.hashes / _SHIFTS)):
-        starts = (F.least(F.col("start") + 4 * place, "last") for place in places)
-        hashes = (_shingle(characters, start, size, *[F.lit(0)] * family) for start in starts)
-        rows = rows.withColumns({f"hash_{family}_{n}": hashed for n, hashed in enumerate(hashes)})
-
-    def minimum(permutation: int) -> Column:
-        family, shift = divmod(permutation, _SHIFTS)
-        values = ", ".join(f"hash_{family}_{place} << {shift}" for place in places)
-        return F.expr(f"min(least(bound, {values}))")
-
-    bands = (
-        F.xxhash64(F.lit(band), *map(minimum, range(band, banding.hashes, banding.bands)))
-        for band in range(banding.bands)
+    members = materialize(to_root(members.withColumn("root", F.col("node")), roots, "root"))
+    parts = members.groupBy("pivot", "root").count().groupBy("pivot")
+    parts = parts.agg(
+        F.max_by("root", "count").alias("largest"),
+        F.ceil(F.sum("count") / _SLICE).alias("slices"),
+        F.ceil((F.sum("count") - F.max("count")) / _SLICE).alias("open_slices"),
     )
-    copies = F.count_if(F.col("start") == 1)
-    return rows.groupBy("node").agg(copies.alias("copies"), F.array(*bands).alias("buckets"))
+    members = members.join(as_lookup(parts.where("open_slices > 0")), "pivot")
+    return materialize(members.withColumn("inside", F.col("root") == F.col("largest")))
 
 
-def _bound(size: int) -> Column:
-    """A value that about eight of a line's hashes fall below, and so its least all but always.
+def _bridges(members: DataFrame, threshold: float) -> DataFrame:
+    """The roots `a` and `b` of similar lines that share a bucket but not yet a component.
 
-    A search for the least that starts from there seldom finds a new one, which the processor can
-    predict. A line that repeats itself has fewer hashes than it seems, and gets no bound.
+    One of the two lies outside the largest component around their pivot, so only such lines look
+    for partners, and a bucket of near copies that are all united costs nothing.
     """
-    data = F.col("line").cast("binary")
-    last = F.length(data) - size
-    repeats = [
-        F.contains(
-            F.substring(data, 1, before + size - 1).cast("string"),
-            F.substring(data, before + 1, size).cast("string"),
-        )
-        for before in (F.shiftright(last, 1), last)
-    ]
-    share = 8 / (F.col("last") / 4)
-    is_bounded = (share < 1) & ~repeats[0] & ~repeats[1]
-    return F.when(is_bounded, ((share - 0.5) * 2.0**64).cast("long")).otherwise(2**63 - 1)
 
+    def side(rows: DataFrame, end: str, own: str, other: str) -> DataFrame:
+        # A line is in one slice of its own side, and meets every slice of the other.
+        rows = rows.withColumn(own, F.pmod("node", own))
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        names = ("inside", "root", "bands", "pivot_size", "added", "missing")
+        rows = rows.select(*tile, *(F.col(name).alias(f"{name}_{end}") for name in names))
+        return rows.repartition(shuffle_partitions(rows.sparkSession), *tile)
 
-def _bucket_members(signatures: DataFrame) -> DataFrame:
-    """Each `node` that shares buckets, once per `pivot`, with the `buckets` that this leads."""
-    entries = signatures.select("node", "copies", F.explode("buckets").alias("bucket"))
-    # Nearly every bucket holds one line, so counting before the shuffle would only cost time.
-    sizes = entries.select("bucket").repartition("bucket").groupBy("bucket").count()
-    members = materialize(sieve(entries, materialize(sizes.where("count > 1")), ["bucket"]))
-    # Ties are broken alike in all buckets, so that a line meets few different pivots.
-    rank = F.col("copies") + F.col("node") / 2.0**64
-    pivots = members.groupBy("bucket").agg(F.max_by("node", rank).alias("pivot"), F.count("*"))
-    members = members.join(as_lookup(pivots.where(F.col("count(1)") > 1)), "bucket")
-    members = members.groupBy("node", "pivot").agg(F.collect_list("bucket").alias("buckets"))
-    return materialize(members)
+    tile = ["pivot", "open_slices", "slices"]
+    seekers = side(members.where(~F.col("inside")), "a", "open_slices", "slices")
+    pairs = seekers.join(side(members, "b", "slices", "open_slices"), tile)
+    is_open = F.expr("(inside_b OR root_a < root_b) AND bands_a & bands_b != 0")
+    return pairs.where(is_open & _alike(threshold)).select("root_a", "root_b").toDF("a", "b")
 
 
-def _unite(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Verify the candidates, and give the `root` of every `node` that has joined another."""
-    compared = materialize(_compare(members.where("node <> pivot"), texts, similarity))
-    to_pivot = (F.col("pivot_size") - F.size("missing")) / (F.col("pivot_size") + F.size("added"))
-    stars = compared.where(to_pivot >= similarity.threshold)
-    roots = find_roots(stars.select("node", "pivot").toDF("a", "b"))
+def _alike(threshold: float) -> Column:
+    """Whether two lines reach the threshold, given how each differs from the same pivot."""
+    added, missing = ("added_a", "added_b"), ("missing_a", "missing_b")
+    common = F.col("pivot_size_a") - F.size(missing[0]) - F.size(missing[1])
+    either = F.col("pivot_size_a") + F.size(added[0]) + F.size(added[1])
 
-    def alike(both_add: Column, both_miss: Column) -> Column:
-        common = F.col("pivot_size_a") - F.size("missing_a") - F.size("missing_b")
-        either = F.col("pivot_size_a") + F.size("added_a") + F.size("added_b")
-        # Every difference that the two share adds to the intersection and takes from the union.
-        needed = (similarity.threshold * either - common) / (1 + similarity.threshold)
-        return both_add + both_miss >= needed - 1e-6
+    def reached(shared: Column) -> Column:
+        # Every difference that the two share adds to their intersection and takes from their union.
+        return (common + shared) / (either - shared) >= threshold
 
-    added, missing = ("added_a", "added_b"), ("missing_a", "missing_b")
     both_add, both_miss = (F.size(F.array_intersect(*sets)) for sets in (added, missing))
     most_added, most_missed = (F.least(*map(F.size, sets)) for sets in (added, missing))
-    # The first two tests follow from the last, and mostly spare it.
-    bridges = _open_pairs(compared, roots).where(
-        alike(most_added, most_missed) & alike(both_add, most_missed) & alike(both_add, both_miss)
-    )
-    further = find_roots(bridges.select("root_a", "root_b").toDF("a", "b"))
-    return to_root(roots, further, "root").unionByName(further)
-
-
-def _compare(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """For each `node` and `pivot`: the shingles that the node has `added` or is `missing`."""
-
-    def shingles(characters: Column) -> Column:
-        starts = F.sequence(F.lit(1), _last_start(characters, similarity.shingle), F.lit(4))
-        return F.transform(starts, lambda start: _shingle(characters, start, similarity.shingle))
-
-    def shingles_of(line: str) -> Column:
-        # As a lambda's argument the bytes are encoded once; a column is copied at every use.
-        return F.transform(F.array(_characters(line)), shingles)[0]
-
-    for end in ("node", "pivot"):
-        pairs = pairs.join(texts.select("node", "line").toDF(end, f"of_{end}"), end)
-    sets = pairs.withColumns({name: shingles_of(name) for name in ("of_node", "of_pivot")})
-    return sets.select(
-        "node",
-        "pivot",
-        "buckets",
-        F.array_except("of_node", "of_pivot").alias("added"),
-        F.array_except("of_pivot", "of_node").alias("missing"),
-        F.size(F.array_distinct("of_pivot")).alias("pivot_size"),
+    are_few = F.size(added[0]).cast("long") * F.size(added[1]) <= _FEW_COMPARISONS
+    cheaply_added = F.when(are_few & ~F.arrays_overlap(*added), 0).otherwise(both_add)
+    # The last test decides. The others follow from it, cost less and mostly spare it.
+    return (
+        reached(most_added + most_missed)
+        & reached(cheaply_added + most_missed)
+        & reached(both_add + both_miss)
     )
-
-
-def _open_pairs(compared: DataFrame, roots: DataFrame) -> DataFrame:
-    """The lines `a` and `b` that share a bucket but not yet a component.
-
-    One of the two lies outside the largest component around their pivot, so only such lines look
-    for partners, and a bucket of near copies that are all united costs nothing.
-    """
-    members = compared.select("node", "pivot", F.col("node").alias("root"))
-    members = materialize(to_root(members, roots, "root"))
-    parts = members.groupBy("pivot", "root").count().groupBy("pivot")
-    slices = F.ceil((F.sum("count") - F.max("count")) / _SLICE).alias("slices")
-    unsettled = parts.agg(F.max_by("root", "count").alias("largest"), slices).where("slices > 0")
-    members = members.join(as_lookup(unsettled), "pivot").join(compared, ["node", "pivot"])
-    members = materialize(members.withColumn("inside", F.col("root") == F.col("largest")))
-
-    def side(rows: DataFrame, end: str, slice_no: Column) -> DataFrame:
-        names = ("inside", "root", "buckets", "pivot_size", "added", "missing")
-        own = (F.col(name).alias(f"{name}_{end}") for name in names)
-        return rows.select("pivot", slice_no.alias("slice"), *own)
-
-    seekers = side(members.where(~F.col("inside")), "a", F.pmod("node", "slices"))
-    partners = side(members, "b", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    is_open = F.col("inside_b") | (F.col("root_a") < F.col("root_b"))
-    pairs = seekers.join(partners, ["pivot", "slice"])
-    return pairs.where(is_open & F.arrays_overlap("buckets_a", "buckets_b"))

@@ -27,7 +27,7 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     spaced[np.arange(len(words.codes)) + size * words.rows] = hashes[words.codes]
     runs = np.zeros(len(spaced) - size + 1, np.uint64)
     for offset in range(size):
-        runs = _mix(runs + spaced[offset : offset + len(runs)])
+        runs = mix(runs + spaced[offset : offset + len(runs)])
 
     lengths = np.bincount(words.rows, minlength=len(texts))
     starts = np.cumsum(lengths + size) - lengths - size
@@ -35,18 +35,22 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return [distinct(runs[start:end]) for start, end in zip(starts, ends)]
 
 
-def band_hashes(sets: list[np.ndarray], banding: Banding, seed: int) -> np.ndarray:
-    """A hash for each band of the MinHash signature of each set. No set may be empty."""
-    shingles = np.concatenate(sets).astype(np.uint32)
-    starts = np.cumsum([0, *map(len, sets[:-1])])
+def band_hashes(
+    shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray, banding: Banding, seed: int = 0
+) -> np.ndarray:
+    """A hash for each band of the MinHash signature of each stretch of `shingles`, in a matrix."""
+    shingles = np.append(shingles >> 32, np.uint64(0)).astype(np.uint32)
+    bounds = np.column_stack([starts, ends]).ravel()
     # The hashes are well mixed already, so a random odd multiplier serves as a permutation.
     multipliers = np.random.default_rng(seed).integers(2**32, size=banding, dtype=np.uint32) | 1
-    permuted = np.empty_like(shingles)
-    bands = _mix(np.tile(np.arange(1, banding.bands + 1, dtype=np.uint64), (len(sets), 1)))
-    for (band, _), multiplier in np.ndenumerate(multipliers):
-        least = np.minimum.reduceat(np.multiply(shingles, multiplier, out=permuted), starts)
-        bands[:, band] = _mix(bands[:, band] + least)
-    return bands.view(np.int64)
+    permuted, least = np.empty_like(shingles), np.empty((*banding, len(bounds)), np.uint32)
+    for place, multiplier in np.ndenumerate(multipliers):
+        np.multiply(shingles, multiplier, out=permuted)
+        np.minimum.reduceat(permuted, bounds, out=least[place])
+    bands = mix(np.arange(1, banding.bands + 1, dtype=np.uint64))[:, None]
+    for row in range(banding.rows):
+        bands = mix(bands + least[:, row, ::2])
+    return bands.view(np.int64).T
 
 
 def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -73,7 +77,8 @@ def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
     return common
 
 
-def _mix(values: np.ndarray) -> np.ndarray:
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit values in place, each to a different one."""
     for multiplier in _MIXERS:
         values ^= values >> 31
         values *= np.uint64(multiplier)
