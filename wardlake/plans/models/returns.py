@@ -83,8 +83,10 @@ def _stretch(examples: DataFrame, taught: int, horizon: int) -> float:
     total, early, returns = examples.agg(
         F.count("*"), F.count_if(F.col("days_waited") < third), F.count("days_waited")
     ).first()
+    if returns in (0, total):
+        return 1.0
     power = 1.0
-    if 0 < early < returns < total:
+    if 0 < early < returns:
         growth = math.log(1 - returns / total) / math.log(1 - early / total)
         power = min(power, math.log(growth, taught / third))
     return (horizon / taught) ** power

@@ -52,15 +52,17 @@ def room_stay_times(
         return (
             spans.select(
                 "*",
-                F.when(stays_on, None).otherwise(F.col("log_id")).alias("opens"),
-                (room_before.isNull() | room_after.isNull()).alias("is_outermost"),
+                F.when(stays_on & F.col("adjoins"), None).otherwise(F.col("log_id")).alias("opens"),
+                room_before.isNull().alias("is_first"),
+                room_after.isNull().alias("is_last"),
             )
             .withColumn("log_id", F.last("opens", ignorenulls=True).over(so_far))
             .groupBy(*keys, "room_id", "log_id")
             .agg(
                 F.min("event_ts").alias("event_ts"),
                 F.max("end_ts").alias("end_ts"),
-                F.bool_or("is_outermost").alias("at_edge"),
+                F.bool_or("is_first").alias("is_first"),
+                F.bool_or("is_last").alias("is_last"),
             )
         )
 
