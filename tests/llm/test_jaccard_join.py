@@ -60,6 +60,8 @@ def test_classes_and_link_counts_equal_brute_force(spark, texts, block_size):
     similarity = NgramSimilarity(block_size=block_size)
     found = similarity_classes(documents(spark, texts.items()), similarity)
     assert bag(found) == Counter((doc_id, lowest[doc_id], degrees[doc_id]) for doc_id in texts)
+    kept = drop_near_duplicates(documents(spark, texts.items()), similarity)
+    assert bag(kept, "doc_id") == Counter((doc_id,) for doc_id in set(lowest.values()))
 
 
 def test_pairs_between_different_sets_equal_brute_force(spark, texts):

@@ -19,7 +19,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.frames import IDENTITY, attach, identity, release
+from wardlake.llm.frames import IDENTITY, attach, broadcast_if_few, identity, release
 from wardlake.operators.relational import stack
 from wardlake.runtime import materialize
 
@@ -117,7 +117,8 @@ def flag_contaminated(
         F.max(length).alias("longest_overlap"),
         F.min_by("item_id", F.struct(-length, "item_id")).alias("item_id"),
     )
-    flagged = attach(docs, materialize(found), "left").fillna(0, ["n_overlaps", "longest_overlap"])
+    flagged = attach(docs, broadcast_if_few(materialize(found)), "left")
+    flagged = flagged.fillna(0, ["n_overlaps", "longest_overlap"])
     flagged = flagged.withColumn("contaminated", F.col("n_overlaps") > 0)
     return release(flagged, "contaminated", "n_overlaps", "longest_overlap", "item_id")
 
@@ -127,7 +128,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of `docs` in which `find_overlaps` finds nothing, unchanged."""
     found = find_overlaps(docs, benchmark, rule).select(*IDENTITY).distinct()
-    return release(attach(docs, materialize(found), "left_anti"))
+    return release(attach(docs, broadcast_if_few(materialize(found)), "left_anti"))
 
 
 def _words() -> Column:

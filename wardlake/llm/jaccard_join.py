@@ -8,7 +8,9 @@ sets. No candidate pair becomes a row of its own:
   text travels once per leader and not once per band or partner.
 - A pair belongs to the first band in which it agrees, so it is counted exactly once.
 - A large group is cut into blocks of bounded size, and each pair of blocks is a tile that any task
-  can take. The work on n different near copies grows as n squared, like their number of links.
+  can take. To count the links of n different near copies takes work in proportion to n squared.
+- Where only the classes matter, each block is first compared with itself and with the leader. What
+  that unites is never compared again, so the work on near copies is in proportion to n.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wardlake.llm.banding import choose_banding
@@ -27,6 +29,7 @@ from wardlake.llm.batches import as_lists, pieces
 from wardlake.llm.frames import (
     IDENTITY,
     attach,
+    broadcast_if_few,
     identity,
     release,
     shuffles_freed,
@@ -67,7 +70,7 @@ def similarity_classes(
     A class is a connected component of the links, named by its lowest id. Copies are linked like
     any other similar documents. Repeated rows are one document. A null id is the lowest.
     """
-    classes = _classes(docs, similarity)
+    classes = _classes(docs, similarity, all_links=True)
     return classes.select("doc_id", F.col("first.doc_id").alias("class_id"), "n_links")
 
 
@@ -75,10 +78,10 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: NgramSimilarity = NgramSimilarity()
 ) -> DataFrame:
     """One unchanged row of each class of `similarity_classes`: that with the lowest id."""
-    surplus = _classes(docs, similarity).select(
+    surplus = _classes(docs, similarity, all_links=False).select(
         *IDENTITY, "rows", F.struct(*IDENTITY).eqNullSafe(F.col("first")).alias("stays")
     )
-    surplus = materialize(surplus.where(~F.col("stays") | (F.col("rows") > 1)))
+    surplus = broadcast_if_few(surplus.where(~F.col("stays") | (F.col("rows") > 1)))
     kept = release(attach(docs, surplus, "left_anti"))
     repeated = surplus.where("stays")
     if repeated.isEmpty():
@@ -96,14 +99,15 @@ def similar_pairs(docs: DataFrame, similarity: NgramSimilarity = NgramSimilarity
         a, b, jaccard = _verify(key, tile, similarity)
         return pa.table([tile["doc_id"].take(a), tile["doc_id"].take(b), jaccard], list("abj"))
 
-    tiles = _tiles(docs, _distinct_sets(_signatures(docs, similarity)), similarity)
+    members, texts = _candidates(docs, _distinct_sets(_signatures(docs, similarity)), similarity)
+    tiles = _tiles(_pairs_of_blocks(members, united=F.lit(False)), texts)
     pairs = tiles.applyInArrow(list_pairs, "a bigint, b bigint, j double")
     ends = F.sort_array(F.array("a", "b"))
     return pairs.select(ends[0], ends[1], "j").toDF("doc_a", "doc_b", "jaccard")
 
 
-def _classes(docs: DataFrame, similarity: NgramSimilarity) -> DataFrame:
-    """Per document: its number of `rows`, its `n_links` and the `first` document of its class."""
+def _classes(docs: DataFrame, similarity: NgramSimilarity, all_links: bool) -> DataFrame:
+    """Per document: its `rows`, the `first` document of its class and the `n_links` looked at."""
 
     def sum_up(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         a, b, _ = _verify(key, tile, similarity)
@@ -112,11 +116,29 @@ def _classes(docs: DataFrame, similarity: NgramSimilarity) -> DataFrame:
         summary = {"a": nodes, "b": nodes[_local_roots(a, b, len(nodes))], "links": np.int64(links)}
         return pa.table(summary).filter(links > 0)
 
+    def link(blocks: DataFrame, texts: DataFrame) -> DataFrame:
+        return materialize(_tiles(blocks, texts).applyInArrow(sum_up, "a long, b long, links long"))
+
+    def link_enough(members: DataFrame, texts: DataFrame) -> DataFrame:
+        blocks = materialize(_single_blocks(members))
+        found = link(blocks, texts)
+        large = materialize(members.join(blocks.where(F.col("block") > 0), "leader", "left_semi"))
+        if large.isEmpty():
+            return found
+        large = to_root(large.withColumn("root", F.col("node")), find_roots(found), "root")
+        largest = large.groupBy("leader", "root").count().groupBy("leader")
+        largest = as_lookup(largest.agg(F.max_by("root", "count").alias("largest")))
+        large = materialize(large.join(largest, "leader"))
+        return found.union(link(_pairs_of_blocks(large, F.col("root") == F.col("largest")), texts))
+
     def classify() -> DataFrame:
         signatures = _signatures(docs, similarity)
         sets = _distinct_sets(signatures)
-        tiles = _tiles(docs, sets, similarity)
-        found = materialize(tiles.applyInArrow(sum_up, "a bigint, b bigint, links bigint"))
+        members, texts = _candidates(docs, sets, similarity)
+        if all_links:
+            found = link(_pairs_of_blocks(members, united=F.lit(False)), texts)
+        else:
+            found = link_enough(members, texts)
         links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
         n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
         sets = sets.join(links, "node", "left").withColumn("n_links", n_links)
@@ -160,27 +182,61 @@ def _distinct_sets(signatures: DataFrame) -> DataFrame:
     return materialize(sets.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _tiles(docs: DataFrame, sets: DataFrame, similarity: NgramSimilarity) -> GroupedData:
-    """The texts to compare, grouped by their `leader` and by two blocks of the leader's group."""
+def _candidates(
+    docs: DataFrame, sets: DataFrame, similarity: NgramSimilarity
+) -> tuple[DataFrame, DataFrame]:
+    """The nodes that share a bucket, as members of their leaders' groups, and their texts.
+
+    A member has the `led_bands` in which it is in its `leader`'s bucket, and its `weight` in
+    blocks. That is a decimal, so that its sums are the same in whatever order tasks run.
+    """
     entries = sets.select("node", "size", F.posexplode("bands").alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
     shared = materialize(buckets.where(F.col("n") > 1).drop("n"))
+    weight = F.least((F.col("size") + _TEXT_WEIGHT) / similarity.block_size, F.lit(1.0))
     members = sieve(entries, shared, ["bucket"]).join(shared, "bucket")
-    members = members.groupBy("node", "size", "leader")
+    members = members.groupBy("node", "leader", weight.cast("decimal(10, 9)").alias("weight"))
     members = materialize(members.agg(F.collect_list("band").alias("led_bands")))
-    weight = F.sum(F.least(F.col("size") + _TEXT_WEIGHT, F.lit(similarity.block_size)))
-    groups = members.groupBy("leader").agg(F.ceil(weight / similarity.block_size).alias("blocks"))
 
-    wanted = materialize(sets.join(members, "node", "left_semi").select("node", "first.*"))
+    wanted = sets.join(members, "node", "left_semi")
+    wanted = materialize(wanted.select("node", "size", "copies", "bands", "first.*"))
     texts = sieve(docs.select(*identity(), "text"), wanted, ["doc_id"])
-    texts = null_safe_join(texts, wanted, IDENTITY, "inner")
-    texts = texts.select("node", "doc_id", valid_text("text")).dropDuplicates(["node"])
-    members = members.join(as_lookup(groups), "leader").join(texts, "node")
-    members = members.join(sets.select("node", "copies", "bands"), "node")
-    members = members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    texts = null_safe_join(texts, wanted, IDENTITY, "inner").withColumn("text", valid_text("text"))
+    return members, materialize(texts.dropDuplicates(["node"]))
+
+
+def _single_blocks(members: DataFrame) -> DataFrame:
+    """Put each member in one `block` that meets only itself, and the leader in every block.
+
+    A pair counts here whichever band it first agrees in, as it may meet nowhere else.
+    """
+    sizes = members.groupBy("leader").agg(F.ceil(F.sum("weight")).cast("long").alias("blocks"))
+    own, every = F.pmod(F.xxhash64("node"), "blocks"), F.sequence(F.lit(0), F.col("blocks") - 1)
+    block = F.explode(F.when(F.col("node") == F.col("leader"), every).otherwise(F.array(own)))
+    placed = members.join(as_lookup(sizes), "leader").withColumn("block", block)
+    return placed.withColumn("other", F.col("block")).drop("led_bands")
+
+
+def _pairs_of_blocks(members: DataFrame, united: Column) -> DataFrame:
+    """Put each member in a `block` that meets every `other`, unless both are `united`."""
+    sizes = members.groupBy("leader").agg(
+        *(
+            F.ceil(F.sum(F.when(kind, F.col("weight")).otherwise(0))).cast("long").alias(name)
+            for name, kind in (("open_blocks", ~united), ("united_blocks", united))
+        )
+    )
+    members = members.join(as_lookup(sizes.where(F.col("open_blocks") > 0)), "leader")
+    lot, first_united = F.xxhash64("node"), F.col("open_blocks")
+    block = F.when(united, first_united + F.pmod(lot, "united_blocks"))
+    met = F.when(united, first_united).otherwise(first_united + F.col("united_blocks"))
+    placed = members.withColumn("block", block.otherwise(F.pmod(lot, "open_blocks")))
+    return placed.withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+
+
+def _tiles(blocks: DataFrame, texts: DataFrame) -> GroupedData:
+    """The texts to compare, grouped by their `leader` and by the two blocks that meet."""
     corners = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    return members.withColumns(corners).groupBy("leader", "low", "high")
+    return blocks.withColumns(corners).join(texts, "node").groupBy("leader", "low", "high")
 
 
 def _verify(
@@ -190,12 +246,12 @@ def _verify(
     _, low, high = (part.as_py() for part in key)
     left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
     bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    led_bands = tile["led_bands"].combine_chunks()
-    led = np.zeros(bands.shape, bool)
-    led[led_bands.value_parent_indices(), led_bands.flatten()] = True
-
     agree = bands[left, None] == bands[None, right]
-    owned = agree.any(axis=2) & led[left[:, None], agree.argmax(axis=2)]
+    owned = agree.any(axis=2)
+    if "led_bands" in tile.column_names:
+        led_bands, led = tile["led_bands"].combine_chunks(), np.zeros(bands.shape, bool)
+        led[led_bands.value_parent_indices(), led_bands.flatten()] = True
+        owned &= led[left[:, None], agree.argmax(axis=2)]
     i, j = np.nonzero(np.triu(owned, 1) if low == high else owned)
     if not len(i):
         return i, j, np.zeros(0)
