@@ -20,7 +20,7 @@ class Words(NamedTuple):
 
 
 def pieces(
-    batches: Iterable[pa.RecordBatch], column: str, size: int = 4 * 2**20
+    batches: Iterable[pa.RecordBatch], column: str, size: int = 2 * 2**20
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each piece holds about `size` bytes of `column`."""
     for batch in batches:
@@ -28,6 +28,8 @@ def pieces(
         piece = np.cumsum(sizes, dtype=np.int64) // size
         for start, stop in pairwise([*np.flatnonzero(np.diff(piece, prepend=-1)), len(piece)]):
             yield batch.slice(start, stop - start)
+    # Workers outlive their tasks, and Arrow would keep the memory of their peak.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:
