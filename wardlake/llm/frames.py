@@ -96,3 +96,8 @@ def shuffles_freed(spark: SparkSession) -> AbstractContextManager[None]:
     executors' disks until the next garbage collection.
     """
     return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand Python a few megabytes at a time, as both sides hold several copies of each batch."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m")

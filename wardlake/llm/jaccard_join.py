@@ -34,6 +34,7 @@ from wardlake.llm.frames import (
     release,
     shuffles_freed,
     sieve,
+    small_batches,
     valid_text,
 )
 from wardlake.llm.shingles import band_hashes, common_counts, shingle_sets
@@ -150,7 +151,7 @@ def _classes(docs: DataFrame, similarity: NgramSimilarity, all_links: bool) -> D
         wordless = signatures.where(F.col("print").isNull())
         return linked.union(wordless.select(*IDENTITY, "rows", F.struct(*IDENTITY), F.lit(0)))
 
-    with shuffles_freed(docs.sparkSession):
+    with shuffles_freed(docs.sparkSession), small_batches(docs.sparkSession):
         return distill(docs.sparkSession, classify)
 
 

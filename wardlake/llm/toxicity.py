@@ -22,7 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.batches import distinct, pieces, split_words
-from wardlake.llm.frames import broadcast_if_few, carry, release, shuffles_freed, valid_text
+from wardlake.llm.frames import (
+    broadcast_if_few,
+    carry,
+    release,
+    shuffles_freed,
+    small_batches,
+    valid_text,
+)
 from wardlake.llm.pu_learning import Sample, fit_non_negative, rank_evidence, sigmoid
 from wardlake.runtime import materialize, scratch_scope
 
@@ -60,8 +67,8 @@ def train_toxicity(
     if not 0 <= prior <= 1:
         raise ValueError("The prior is a share, between 0 and 1.")
     prior = min(max(prior, 1e-6), 1 - 1e-6)
-    unlabelled = unlabelled.select("doc_id", valid_text("text"))
-    with scratch_scope(unlabelled.sparkSession), shuffles_freed(unlabelled.sparkSession):
+    spark, unlabelled = unlabelled.sparkSession, unlabelled.select("doc_id", valid_text("text"))
+    with scratch_scope(spark), shuffles_freed(spark), small_batches(spark):
         positives = materialize(positives.select("doc_id", valid_text("text")))
         sizes = positives.count(), unlabelled.count()
         candidates = _candidates(positives, max_candidates)
