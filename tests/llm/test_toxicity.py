@@ -56,6 +56,31 @@ def test_unseen_documents_are_classified(spark, model):
     assert sum((row.score >= 0.3) != is_toxic(row.doc_id) for row in scored) <= 5
 
 
+def trained_with(spark, toxic_texts):
+    """A model of the usual corpus and further toxic texts, with two in five rows labelled."""
+    rows = [(n, made_up_text(n)) for n in range(1500)] + list(enumerate(toxic_texts, 1500))
+    marks = [(n, int(n >= 1500 or is_toxic(n))) for n, _ in rows if n % 5 < 2]
+    return train_from_labels(documents(spark, rows), labels(spark, marks))
+
+
+def unseen_recall(spark, model):
+    scored = score_toxicity(corpus(spark, filter(is_toxic, range(9000, 10_000))), model).collect()
+    return np.mean([row.score >= 0.3 for row in scored])
+
+
+def test_copies_of_a_long_toxic_text_change_nothing(spark):
+    rant = f"{prose('rant', 1200)} wazzock"
+    once, copied = trained_with(spark, [rant]), trained_with(spark, [rant] * 3000)
+    assert unseen_recall(spark, copied) > 0.95
+    assert copied == once
+
+
+def test_near_copies_do_not_crowd_out_the_insults(spark):
+    rant = f"{prose('rant', 1200)} wazzock"
+    model = trained_with(spark, [f"{rant} {n}" for n in range(500)])
+    assert unseen_recall(spark, model) > 0.95
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     long = "plain words " * 300_000
     rows = [(None, None), (1, ""), (2, "?!"), (3, long)]

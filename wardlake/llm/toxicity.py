@@ -5,7 +5,7 @@ learns from those confirmed examples and from unlabelled text, given the share o
 
 Its features tell which words and word beginnings ("stems") a text contains. So one insult weighs
 the same in a long text as in a short one, and inflected forms share their evidence. Spark counts
-the stems of all training documents and keeps those that are typical of the confirmed ones; the
+the stems of all distinct training texts and keeps all that are typical of the confirmed ones; the
 weights are then fitted in NumPy on a bounded sample.
 """
 
@@ -27,6 +27,7 @@ from wardlake.llm.frames import (
     carry,
     release,
     shuffles_freed,
+    sieve,
     small_batches,
     valid_text,
 )
@@ -52,27 +53,26 @@ def train_toxicity(
     prior: float,
     max_rows: int = 200_000,
     max_candidates: int = 500_000,
-    max_stems: int = 2_000,
 ) -> ToxicityModel:
     """Learn from `unlabelled` documents and from the `positives`, those of them confirmed as toxic.
 
     The share `prior` of the unlabelled documents is taken to be toxic. The `max_candidates` stems
-    in the most positives are counted over all documents, and the `max_stems` most telling become
-    the features; ties go to the lower stem. The fit uses at most about `max_rows` rows of either
-    kind, chosen by a hash of the row.
+    in the most positives are counted over all texts, and every telling one becomes a feature. The
+    fit uses at most about `max_rows` texts of either kind, chosen by their hash.
 
-    A null text is empty, and repeated rows count each time. With nothing to learn from, the model
-    scores every text with the prior.
+    A null text is empty, and a text counts once however many rows have it. With nothing to learn
+    from, the model scores every text with the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior is a share, between 0 and 1.")
     prior = min(max(prior, 1e-6), 1 - 1e-6)
-    spark, unlabelled = unlabelled.sparkSession, unlabelled.select("doc_id", valid_text("text"))
+    spark = unlabelled.sparkSession
     with scratch_scope(spark), shuffles_freed(spark), small_batches(spark):
-        positives = materialize(positives.select("doc_id", valid_text("text")))
+        positives = materialize(positives.select(valid_text("text")))
+        positives, unlabelled = _distinct_texts(positives), _distinct_texts(unlabelled)
         sizes = positives.count(), unlabelled.count()
         candidates = _candidates(positives, max_candidates)
-        stems = _telling_stems(candidates, unlabelled, sizes, prior, max_stems)
+        stems = _telling_stems(candidates, unlabelled, sizes, prior)
         if not stems:
             return ToxicityModel([], [], math.log(prior / (1 - prior)))
         sample = _sample(positives, unlabelled, [max_rows / size for size in sizes], stems)
@@ -85,12 +85,13 @@ def train_from_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from `labels` (`doc_id`, `toxic` 0 or 1) that cover a random part of `docs`.
 
     The toxic ones are the confirmed examples. Those marked clean only help to estimate the prior,
-    and a null label says nothing.
+    in which all copies of a text together weigh as much as one document. A null label says
+    nothing, and nor does one whose document is not in `docs`.
     """
     toxic = F.col("toxic").cast("int")
     confirmed = broadcast_if_few(labels.where(toxic == 1).select("doc_id").distinct())
     positives = docs.join(confirmed, "doc_id", "left_semi")
-    return train_toxicity(positives, docs, labels.agg(F.avg(toxic)).first()[0] or 0.0)
+    return train_toxicity(positives, docs, _prior(docs, labels))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -141,6 +142,26 @@ def find_stems(
     return pairs >> 32, pairs & 0xFFFFFFFF, known
 
 
+def _prior(docs: DataFrame, labels: DataFrame) -> float:
+    """The toxic share of the labels, each divided by the number of labelled copies of its text."""
+    marks = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
+    keys = docs.select("doc_id", F.xxhash64(valid_text("text")).alias("text_key")).distinct()
+    copies = F.count_distinct("doc_id")
+    texts = keys.join(marks, "doc_id").groupBy("text_key")
+    texts = texts.agg((F.sum("toxic") / copies).alias("toxic"), (F.count("*") / copies).alias("n"))
+    # Decimals add up to the same in any order, so the prior doesn't depend on the partitioning.
+    toxic, total = (F.sum(F.col(name).cast("decimal(28, 12)")) for name in ("toxic", "n"))
+    return texts.agg(toxic.cast("double") / total.cast("double")).first()[0] or 0.0
+
+
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """Every `text` once. Hashes tell which may have copies, and only those texts are shuffled."""
+    texts = docs.select(valid_text("text")).withColumn("text_key", F.xxhash64("text"))
+    copied = materialize(texts.groupBy("text_key").count().where(F.col("count") > 1))
+    single = sieve(texts, copied, ["text_key"], keep=False).select("text")
+    return single.union(materialize(sieve(texts, copied, ["text_key"]).select("text").distinct()))
+
+
 def _candidates(positives: DataFrame, limit: int) -> pa.Table:
     """At most `limit` stems that several confirmed rows have, with the number of such `rows`."""
 
@@ -155,7 +176,7 @@ def _candidates(positives: DataFrame, limit: int) -> pa.Table:
 
 
 def _telling_stems(
-    candidates: pa.Table, unlabelled: DataFrame, sizes: tuple[int, int], prior: float, limit: int
+    candidates: pa.Table, unlabelled: DataFrame, sizes: tuple[int, int], prior: float
 ) -> list[str]:
     """The candidates whose rows are confirmed far more often than chance explains."""
     if not len(candidates):
@@ -174,7 +195,7 @@ def _telling_stems(
     shared.unpersist()
     confirmed = candidates["rows"].to_numpy()
     rows = np.maximum(confirmed, np.bincount(counts["number"], counts["rows"], len(confirmed)))
-    return stems.take(rank_evidence(confirmed, rows, sizes, prior)[:limit]).to_pylist()
+    return stems.take(rank_evidence(confirmed, rows, sizes, prior)).to_pylist()
 
 
 def _sample(
@@ -190,7 +211,7 @@ def _sample(
             lists = pa.ListArray.from_arrays(offsets, numbers.astype(np.int32))
             yield pa.record_batch({"stems": lists, "confirmed": piece["confirmed"]})
 
-    lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**40)) / 2**40
+    lot = F.pmod(F.xxhash64("text"), F.lit(2**40)) / 2**40
     drawn = positives.where(lot < shares[0]).withColumn("confirmed", F.lit(True))
     drawn = drawn.union(unlabelled.where(lot < shares[1]).withColumn("confirmed", F.lit(False)))
     patterns = drawn.mapInArrow(project, "stems array<int>, confirmed boolean").groupBy("stems")
