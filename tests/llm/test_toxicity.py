@@ -1,6 +1,7 @@
 """Positive-unlabelled toxicity learning, by accuracy on rows that it has not seen."""
 
 import random
+import string
 import zlib
 
 import numpy as np
@@ -81,6 +82,15 @@ def test_near_copies_do_not_crowd_out_the_insults(spark):
     assert unseen_recall(spark, model) > 0.95
 
 
+def test_a_rare_insult_is_learned_among_very_many_commoner_stems(spark):
+    # These made-up words have about 600,000 stems, each in more positives than the insult.
+    rng = random.Random(0)
+    filler = " ".join("".join(rng.choices(string.ascii_lowercase, k=10)) for _ in range(100_000))
+    texts = ["wazzock a", "wazzock b", *(f"{filler} {n}" for n in range(8))]
+    docs = documents(spark, enumerate(texts + [f"plain {n}" for n in range(1000)]))
+    assert "wazzock$" in train_toxicity(docs.where("doc_id < 5"), docs, prior=0.005).stems
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     long = "plain words " * 300_000
     rows = [(None, None), (1, ""), (2, "?!"), (3, long)]

@@ -48,17 +48,13 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    positives: DataFrame,
-    unlabelled: DataFrame,
-    prior: float,
-    max_rows: int = 200_000,
-    max_candidates: int = 500_000,
+    positives: DataFrame, unlabelled: DataFrame, prior: float, max_rows: int = 200_000
 ) -> ToxicityModel:
     """Learn from `unlabelled` documents and from the `positives`, those of them confirmed as toxic.
 
-    The share `prior` of the unlabelled documents is taken to be toxic. The `max_candidates` stems
-    in the most positives are counted over all texts, and every telling one becomes a feature. The
-    fit uses at most about `max_rows` texts of either kind, chosen by their hash.
+    The share `prior` of the unlabelled documents is taken to be toxic. Stems are counted over all
+    texts, and every telling one becomes a feature. The fit uses at most about `max_rows` texts of
+    either kind, chosen by their hash.
 
     A null text is empty, and a text counts once however many rows have it. With nothing to learn
     from, the model scores every text with the prior.
@@ -71,8 +67,7 @@ def train_toxicity(
         positives = materialize(positives.select(valid_text("text")))
         positives, unlabelled = _distinct_texts(positives), _distinct_texts(unlabelled)
         sizes = positives.count(), unlabelled.count()
-        candidates = _candidates(positives, max_candidates)
-        stems = _telling_stems(candidates, unlabelled, sizes, prior)
+        stems = _telling_stems(positives, unlabelled, sizes, prior)
         if not stems:
             return ToxicityModel([], [], math.log(prior / (1 - prior)))
         sample = _sample(positives, unlabelled, [max_rows / size for size in sizes], stems)
@@ -162,40 +157,36 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
     return single.union(materialize(sieve(texts, copied, ["text_key"]).select("text").distinct()))
 
 
-def _candidates(positives: DataFrame, limit: int) -> pa.Table:
-    """At most `limit` stems that several confirmed rows have, with the number of such `rows`."""
+def _stem_counts(texts: DataFrame) -> DataFrame:
+    """Each `stem` with the number of `rows` that have it, in parts that remain to be added up."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
             _, numbers, stems = find_stems(piece["text"])
             yield pa.record_batch({"stem": stems, "rows": np.bincount(numbers)})
 
-    counts = positives.mapInArrow(count, "stem string, rows bigint")
-    counts = counts.groupBy("stem").agg(F.sum("rows").alias("rows")).where(F.col("rows") > 1)
-    return counts.orderBy(F.desc("rows"), "stem").limit(limit).toArrow()
+    return texts.mapInArrow(count, "stem string, rows bigint")
 
 
 def _telling_stems(
-    candidates: pa.Table, unlabelled: DataFrame, sizes: tuple[int, int], prior: float
+    positives: DataFrame, unlabelled: DataFrame, sizes: tuple[int, int], prior: float
 ) -> list[str]:
-    """The candidates whose rows are confirmed far more often than chance explains."""
-    if not len(candidates):
+    """The stems of several positives whose rows are confirmed far more often than by chance."""
+    if sizes[0] < 2:
         return []
-    stems = candidates["stem"].combine_chunks().cast(pa.string())
-    shared = unlabelled.sparkSession.sparkContext.broadcast(stems)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(shared.value), np.int64)
-        for piece in pieces(batches, "text"):
-            totals += np.bincount(find_stems(piece["text"], shared.value)[1], minlength=len(totals))
-        yield pa.record_batch({"number": np.flatnonzero(totals), "rows": totals[totals > 0]})
-
-    counts = unlabelled.select("text").mapInArrow(count, "number bigint, rows bigint")
-    counts = counts.groupBy("number").agg(F.sum("rows").alias("rows")).toArrow()
-    shared.unpersist()
-    confirmed = candidates["rows"].to_numpy()
-    rows = np.maximum(confirmed, np.bincount(counts["number"], counts["rows"], len(confirmed)))
-    return stems.take(rank_evidence(confirmed, rows, sizes, prior)).to_pylist()
+    def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            confirmed, rows = batch["confirmed"].to_numpy(), batch["rows"].to_numpy()
+            yield batch.select(["stem"]).take(rank_evidence(confirmed, rows, sizes, prior))
+
+    candidates = _stem_counts(positives).groupBy("stem").agg(F.sum("rows").alias("confirmed"))
+    candidates = materialize(candidates.where(F.col("confirmed") > 1))
+    totals = sieve(_stem_counts(unlabelled), candidates, ["stem"])
+    totals = totals.groupBy("stem").agg(F.sum("rows").alias("rows"))
+    counts = candidates.join(totals, "stem", "left")
+    counts = counts.withColumn("rows", F.greatest("confirmed", "rows"))
+    return sorted(counts.mapInArrow(passing, "stem string").toArrow()["stem"].to_pylist())
 
 
 def _sample(
