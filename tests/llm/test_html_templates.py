@@ -95,6 +95,17 @@ def test_text_that_only_happens_to_repeat_stays(spark):
     assert bag(extracted(pages(spark, rows)).where("text <> article"), "url", "text") == {}
 
 
+def test_copies_of_a_long_article_do_not_cut_shared_paragraphs(spark):
+    def page(title, *blocks):
+        html = f"<div><h1>{title}</h1>{''.join(f'<p>{block}' for block in blocks)}</div>"
+        return "http://one.example/", html, " ".join([title, *blocks])
+
+    shared = prose("shared", 20)
+    rows = [page(f"Title {n}", prose(n, 50), *[shared] * (n % 4 == 0)) for n in range(40)]
+    rows += [page("Long", *(prose(f"long {n}", 100) for n in range(4)))] * 20
+    assert bag(extracted(pages(spark, rows)).where("text <> article"), "text") == {}
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [

@@ -129,8 +129,12 @@ def _list_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _frequent_tokens(occurrences: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """The frequent tokens of each host, with the hash of their occurrence `vector`."""
+    """The frequent tokens of each host, with the hash of their occurrence `vector`.
+
+    `distinct_chars` is the length of a text, or that of all different texts in an element.
+    """
     count = F.size("positions")
+    length = (F.col("chars") / count).cast("long")
     tokens = occurrences.groupBy("host", "token", "parent", "tag").agg(
         F.bit_xor(F.xxhash64("page", count)).alias("vector"),
         F.count("*").alias("support"),
@@ -138,11 +142,18 @@ def _frequent_tokens(occurrences: DataFrame, min_pages: int, min_share: float) -
         (F.min(count) < F.max(count)).alias("repeated"),
         F.sum("chars").alias("chars"),
         F.sum("link_chars").alias("link_chars"),
+        F.max(length).alias("length"),
     )
     tokens = tokens.where(F.col("tag").isNotNull() | (F.col("support") >= min_pages))
     roots = occurrences.where(F.col("parent").isNull())
     hosts = as_lookup(roots.groupBy("host").agg(F.count("*").alias("pages")))
-    return tokens.join(hosts, "host").where(F.col("support") >= min_share * F.col("pages"))
+    tokens = tokens.join(hosts, "host").where(F.col("support") >= min_share * F.col("pages"))
+
+    texts = occurrences.where(F.col("tag").isNull())
+    texts = texts.select("host", "parent", "token", length.alias("length")).distinct()
+    held = texts.groupBy("host", F.col("parent").alias("token")).agg(F.sum("length").alias("held"))
+    tokens = tokens.join(held, ["host", "token"], "left")
+    return tokens.withColumn("distinct_chars", F.coalesce("held", "length")).drop("held", "length")
 
 
 def _valid_classes(occurrences: DataFrame, tokens: DataFrame) -> DataFrame:
@@ -179,7 +190,8 @@ def _assemble(tokens: DataFrame) -> DataFrame:
         return tuple(F.sum(part).over(of_element) for part in parts)
 
     # Text is fixed if it comes and goes with an element, or takes turns with a few others in one.
-    all_chars, frequent_chars = own_and_frequent(chars)
+    # Each wording counts once, or the copies of one article could make its slot look like that.
+    all_chars, frequent_chars = own_and_frequent(F.col("distinct_chars"))
     with_element = is_valid & F.bool_or(~is_text).over(of_class)
     all_prose, frequent_prose = own_and_frequent(chars - link_chars)
     fields = F.count_if(~tag.isin(*_NOT_FIELDS) & (chars > 0)).over(of_class)
