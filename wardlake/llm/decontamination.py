@@ -59,6 +59,18 @@ class OverlapRule:
         """The positions, relative to a seed's first word, of all windows that can hold it."""
         return range(self.shortest - self.window, self.window)
 
+    def tolerance(self, length: int) -> int:
+        """The substitutions in an item shorter than the window: its share, but one at least."""
+        share = max(1, self.substitutions * length // self.window)
+        return min(share, self.substitutions, max(0, length - 1))
+
+    @property
+    def opening_masks(self) -> tuple[str, ...]:
+        """Masks for the first words of such an item, one for each way to replace some of them."""
+        places = range(self.shortest)
+        ways = combinations(places, min(self.tolerance(self.window - 1), self.shortest))
+        return tuple("".join("0" if n in replaced else "1" for n in places) for replaced in ways)
+
 
 def find_overlaps(
     docs: DataFrame,
@@ -72,12 +84,15 @@ def find_overlaps(
     `word_start` up to `word_end` that hold its verified windows, and the `item_word_start` that
     they align with. Words are runs of letters and digits, in any case, counted from 0.
 
-    An item shorter than the window must appear whole and unchanged. One shorter than every mask is
-    no evidence of a leak and matches nothing; nor does a null or empty text on either side.
-    Repeated rows count once. The benchmark's seeds are broadcast in blocks of about `block_seeds`,
-    with one scan of the documents for each.
+    An item shorter than the window is compared over its whole length, with the rule's `tolerance`
+    for that length. One shorter than every mask is no evidence of a leak and matches nothing; nor
+    does a null or empty text on either side. Repeated rows count once. The benchmark's seeds are
+    broadcast in blocks of about `block_seeds`, with one scan of the documents for each.
     """
-    items = _seeds(benchmark.select("item_id", _words()), rule).select(
+    texts, is_short = benchmark.select("item_id", _words()), F.size("words") < rule.window
+    openings = _seeds(texts.where(is_short), rule, rule.opening_masks).where(F.col("position") == 0)
+    items = _seeds(texts.where(~is_short), rule, rule.masks).union(openings)
+    items = items.select(
         "seed",
         "item_id",
         F.col("position").alias("item_position"),
@@ -85,8 +100,10 @@ def find_overlaps(
         _context(rule).alias("item_context"),
     )
     items = materialize(items)
-    blocks = max(1, math.ceil(items.count() / block_seeds))
-    seeds = _seeds(docs.select(*identity(), _words()), rule)
+    total, short = items.agg(F.count("*"), F.count_if(F.col("item_length") < rule.window)).first()
+    blocks = max(1, math.ceil(total / block_seeds))
+    masks = (*rule.masks, *rule.opening_masks) if short else rule.masks
+    seeds = _seeds(docs.select(*identity(), _words()), rule, masks)
 
     def hits(block: int) -> DataFrame:
         wanted = items.select("seed").where(F.pmod("seed", F.lit(blocks)) == block).distinct()
@@ -144,16 +161,17 @@ def _context(rule: OverlapRule) -> Column:
     return F.array(*map(_word, rule.context))
 
 
-def _seeds(texts: DataFrame, rule: OverlapRule) -> DataFrame:
+def _seeds(texts: DataFrame, rule: OverlapRule, masks: tuple[str, ...]) -> DataFrame:
     """A row for each `position` in `words` and each mask that fits there, with its `seed`."""
     last = F.size("words") - rule.shortest
     placed = texts.withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    known = (*rule.masks, *rule.opening_masks)
     seeds = [
         F.when(
             F.col("position") + len(mask) <= F.size("words"),
-            F.xxhash64(F.lit(number), *map(_word, _covered(mask))),
+            F.xxhash64(F.lit(known.index(mask)), *map(_word, _covered(mask))),
         )
-        for number, mask in enumerate(rule.masks)
+        for mask in masks
     ]
     return placed.withColumn("seed", F.explode(F.array(*seeds))).where(F.col("seed").isNotNull())
 
@@ -171,7 +189,10 @@ def _verify(hits: DataFrame, rule: OverlapRule) -> DataFrame:
     hits = hits.withColumn("differs", differs).withColumn(
         "starts", F.transform(firsts, start_if_alike)
     )
-    whole_item = F.size(F.filter("differs", lambda word: word == 0)) == F.col("item_length")
+    # The tolerance is null for an item that is long enough to be judged by windows.
+    tolerance = F.get(F.lit([rule.tolerance(n) for n in range(rule.window)]), F.col("item_length"))
+    fits = F.size(F.array_compact("differs")) == F.col("item_length")
+    whole_item = fits & (F.size(F.filter("differs", lambda word: word == 1)) <= tolerance)
     item_start = F.when(whole_item, F.col("position") - F.col("item_position"))
     start = F.coalesce(item_start, F.array_min("starts"))
     end = F.coalesce(item_start + F.col("item_length"), F.array_max("starts") + rule.window)
