@@ -105,26 +105,35 @@ def _complete_tables(
 def _pair(log: DataFrame, documents: DataFrame) -> DataFrame:
     """One row per `entry`, with its `log_id`, its `entry_no` or both.
 
-    The n-th row of some content pairs with the n-th entry of that content.
+    The n-th row of some content pairs with the n-th entry of that content. All are shuffled once,
+    by patient, and so leave in the order in which they are cheapest to store and to nest.
     """
     rows = log.where(F.col("patient_id").isNotNull()).withColumn("entry", activity_entry())
     pooled = stack([rows, unwind(documents, "activities")]).select(
         "patient_id",
-        epoch_seconds(F.col("entry.event_ts")).alias("second"),
-        "entry.room.room_id",
-        "entry.activity",
-        F.col("log_id").isNull().alias("is_embedded"),
         "log_id",
         "entry_no",
-        "entry",
+        epoch_seconds(F.col("entry.event_ts")).alias("second"),
+        *_ENTRY_VALUES,
+        F.col("log_id").isNull().alias("is_embedded"),
+        F.col("entry").isNotNull().alias("has_entry"),
+        F.col("entry.room").isNotNull().alias("has_room"),
+    )
+    content = ["second", "room_id", "activity"]
+    side = [*content, "is_embedded"]
+    begins_side = ~F.col("before").eqNullSafe(F.struct(*side))
+    histories = (
+        OrderedGroups.of(pooled, ["patient_id"], [*side, "log_id", "entry_no"])
+        .with_previous("before", *side)
+        .with_running_sum("place", F.lit(1))
+        .with_latest("first_place", F.when(begins_side, F.col("place")))
     )
-    content = ["patient_id", "second", "room_id", "activity"]
-    sides = OrderedGroups.of(pooled, [*content, "is_embedded"], ["log_id", "entry_no"])
-    return (
-        sides.with_running_sum("copy_no", F.lit(1))
-        .rows()
-        .groupBy(*content, "copy_no")
-        .agg(F.max("log_id"), F.max("entry_no"), F.max_by("entry", "is_embedded"))
-        .drop(*content[1:], "copy_no")
-        .toDF("patient_id", "log_id", "entry_no", "entry")
+    embedded_first = ("event_ts", "room_name", "has_entry", "has_room")
+    pairs = histories.aggregate(
+        [*content, F.col("place") - F.col("first_place")],
+        *(F.max(name).alias(name) for name in ("log_id", "entry_no")),
+        *(F.max_by(name, "is_embedded").alias(name) for name in embedded_first),
     )
+    entry = activity_entry().withField("room", F.when(F.col("has_room"), activity_entry()["room"]))
+    entry = F.when(F.col("has_entry"), entry).alias("entry")
+    return pairs.select("patient_id", "log_id", "entry_no", entry)
