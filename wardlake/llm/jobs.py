@@ -114,7 +114,7 @@ def link_documents(spark: SparkSession, data_dir: str, threshold: float = 0.8) -
 
 
 def dedup_document_lines(
-    spark: SparkSession, data_dir: str, threshold: float = 0.8, native: bool = False
+    spark: SparkSession, data_dir: str, threshold: float = 0.8, native: bool = True
 ) -> DataFrame:
     """Every document's text without the lines that an earlier line equals or resembles."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")

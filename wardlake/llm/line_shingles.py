@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.llm import line_sketches
 from wardlake.llm.banding import Banding
 from wardlake.llm.batches import as_lists, distinct, pieces
-from wardlake.llm.shingles import band_hashes, mix
+from wardlake.llm.shingles import hash_bands, min_hashes, mix
 
 # The base of the polynomial that hashes a shingle: the odd number nearest 2^64 / golden ratio.
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -21,16 +22,20 @@ _PIECE_BYTES = 2**17
 
 
 def sign(lines: DataFrame, size: int, banding: Banding) -> DataFrame:
-    """Per distinct line: its `node`, its number of `copies`, and one of `buckets` for each band."""
+    """Per distinct line: its `node`, `length`, `copies`, sketch, and one of `buckets` per band."""
 
     def sign_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bands = [band_hashes(*runs, banding) for runs in _shingles(batch["line"], size)]
-            buckets = as_lists(np.concatenate(bands))
-            yield pa.record_batch({"node": batch["node"], "buckets": buckets})
-
-    signed = lines.select("node", "line").mapInArrow(sign_batches, "node long, buckets array<long>")
-    return signed.groupBy("node", "buckets").agg(F.count("*").alias("copies"))
+            parts = [min_hashes(*runs, banding) for runs in _shingles(batch["line"], size)]
+            minima = np.concatenate(parts, axis=2)
+            columns = {name: batch[name] for name in ("node", "length")}
+            columns["buckets"] = as_lists(hash_bands(minima))
+            yield pa.record_batch(columns | line_sketches.of_matrix(minima, banding))
+
+    sketch = ", ".join(f"{word} long" for word in line_sketches.words(banding))
+    lines = lines.select("node", F.octet_length("line").alias("length"), "line")
+    signed = lines.mapInArrow(sign_batches, f"node long, length int, buckets array<long>, {sketch}")
+    return signed.groupBy(*signed.columns).agg(F.count("*").alias("copies"))
 
 
 def compare(pairs: DataFrame, size: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The steps of `line_shingles` in built-in functions, for executors that can't run Python."""
+"""The steps of `line_shingles` in built-in functions, so that no task runs Python."""
 
 from __future__ import annotations
 
@@ -7,24 +7,27 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.llm import line_sketches
 from wardlake.llm.banding import Banding
 
 # One row hashes this many shingles, which spreads the cost of updating a signature's minima.
-_SHINGLES_PER_ROW = 16
+_SHINGLES_PER_ROW = 8
 
 # The permutations that are taken from one 64-bit hash. The last still has 29 of its bits.
 _SHIFTS = 36
 
 
 def sign(lines: DataFrame, size: int, banding: Banding) -> DataFrame:
-    """Per distinct line: its `node`, its number of `copies`, and one of `buckets` for each band.
+    """Per distinct line: its `node`, `length`, `copies`, sketch, and one of `buckets` per band.
 
     Shifting a hash to the left puts other bits in front, which orders the shingles anew. So one
     hash gives many permutations, each for a single instruction.
     """
     characters, places = F.col("characters"), range(_SHINGLES_PER_ROW)
-    rows = lines.withColumn("characters", _characters("line"))
-    rows = rows.withColumn("last", _last_start(characters, size)).withColumn("bound", _bound(size))
+    # Copies are hashed once, and as lines now lie by `node`, their minima need no shuffle.
+    rows = lines.groupBy("node").agg(F.count("*").alias("copies"), F.first("line").alias("line"))
+    rows = rows.withColumns({"length": F.octet_length("line"), "characters": _characters("line")})
+    rows = rows.withColumn("last", _last_start(characters, size))
     rows = rows.withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(4 * len(places)))))
     for family in range(math.ceil(banding.hashes / _SHIFTS)):
         starts = (F.least(F.col("start") + 4 * place, "last") for place in places)
@@ -34,14 +37,16 @@ def sign(lines: DataFrame, size: int, banding: Banding) -> DataFrame:
     def minimum(permutation: int) -> Column:
         family, shift = divmod(permutation, _SHIFTS)
         values = ", ".join(f"hash_{family}_{place} << {shift}" for place in places)
-        return F.expr(f"min(least(bound, {values}))")
+        return F.expr(f"min(least({values}))")
 
-    bands = (
-        F.xxhash64(F.lit(band), *map(minimum, range(band, banding.hashes, banding.bands)))
-        for band in range(banding.bands)
+    minima = [f"least_{n}" for n in range(banding.hashes)]
+    signed = rows.groupBy("node").agg(
+        *(F.max(name).alias(name) for name in ("length", "copies")),
+        *(minimum(n).alias(name) for n, name in enumerate(minima)),
     )
-    copies = F.count_if(F.col("start") == 1)
-    return rows.groupBy("node").agg(copies.alias("copies"), F.array(*bands).alias("buckets"))
+    bands = (F.xxhash64(F.lit(n), *minima[n :: banding.bands]) for n in range(banding.bands))
+    sketch = line_sketches.of_columns(minima, banding)
+    return signed.select("node", "length", "copies", F.array(*bands).alias("buckets"), *sketch)
 
 
 def compare(pairs: DataFrame, size: int) -> DataFrame:
@@ -75,23 +80,3 @@ def _last_start(characters: Column, size: int) -> Column:
 
 def _shingle(characters: Column, start: Column, size: int, *salt: Column) -> Column:
     return F.xxhash64(F.substring(characters, start, 4 * size), *salt)
-
-
-def _bound(size: int) -> Column:
-    """A value that about eight of a line's hashes fall below, and so its least all but always.
-
-    A search for the least that starts from there seldom finds a new one, which the processor can
-    predict. A line that repeats itself has fewer hashes than it seems, and gets no bound.
-    """
-    data = F.col("line").cast("binary")
-    last = F.length(data) - size
-    repeats = [
-        F.contains(
-            F.substring(data, 1, before + size - 1).cast("string"),
-            F.substring(data, before + 1, size).cast("string"),
-        )
-        for before in (F.shiftright(last, 1), last)
-    ]
-    share = 8 / (F.col("last") / 4)
-    is_bounded = (share < 1) & ~repeats[0] & ~repeats[1]
-    return F.when(is_bounded, ((share - 0.5) * 2.0**64).cast("long")).otherwise(2**63 - 1)

@@ -39,6 +39,13 @@ def band_hashes(
     shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray, banding: Banding, seed: int = 0
 ) -> np.ndarray:
     """A hash for each band of the MinHash signature of each stretch of `shingles`, in a matrix."""
+    return hash_bands(min_hashes(shingles, starts, ends, banding, seed))
+
+
+def min_hashes(
+    shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray, banding: Banding, seed: int = 0
+) -> np.ndarray:
+    """The MinHash signatures of stretches of `shingles`, by band, row and stretch."""
     shingles = np.append(shingles >> 32, np.uint64(0)).astype(np.uint32)
     bounds = np.column_stack([starts, ends]).ravel()
     # The hashes are well mixed already, so a random odd multiplier serves as a permutation.
@@ -47,9 +54,14 @@ def band_hashes(
     for place, multiplier in np.ndenumerate(multipliers):
         np.multiply(shingles, multiplier, out=permuted)
         np.minimum.reduceat(permuted, bounds, out=least[place])
-    bands = mix(np.arange(1, banding.bands + 1, dtype=np.uint64))[:, None]
-    for row in range(banding.rows):
-        bands = mix(bands + least[:, row, ::2])
+    return least[:, :, ::2]
+
+
+def hash_bands(minima: np.ndarray) -> np.ndarray:
+    """A row for each signature that `min_hashes` gives, with a hash of each of its bands."""
+    bands = mix(np.arange(1, len(minima) + 1, dtype=np.uint64))[:, None]
+    for row in range(minima.shape[1]):
+        bands = mix(bands + minima[:, row])
     return bands.view(np.int64).T
 
 
