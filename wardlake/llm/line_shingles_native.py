@@ -3,41 +3,55 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm import line_sketches
 from wardlake.llm.banding import Banding
+from wardlake.llm.frames import sieve
+from wardlake.runtime import materialize
 
 # One row hashes this many shingles, which spreads the cost of updating a signature's minima.
-_SHINGLES_PER_ROW = 8
+_SHINGLES_PER_ROW = 12
+
+# When skimming, a line is expected to have at least this many low values in each permutation.
+_LOW_VALUES = 7
 
 # The permutations that are taken from one 64-bit hash. The last still has 29 of its bits.
 _SHIFTS = 36
 
 
-def sign(lines: DataFrame, size: int, banding: Banding) -> DataFrame:
+def sign(lines: DataFrame, size: int, banding: Banding, skim: bool = False) -> DataFrame:
     """Per distinct line: its `node`, `length`, `copies`, sketch, and one of `buckets` per band.
 
     Shifting a hash to the left puts other bits in front, which orders the shingles anew. So one
     hash gives many permutations, each for a single instruction.
+
+    With `skim`, a minimum is sought only in the rows that hold a low value, which is exact if there
+    is one. The few lines that lack one are not `settled`, and are left to `complete`.
     """
     characters, places = F.col("characters"), range(_SHINGLES_PER_ROW)
     # Copies are hashed once, and as lines now lie by `node`, their minima need no shuffle.
     rows = lines.groupBy("node").agg(F.count("*").alias("copies"), F.first("line").alias("line"))
     rows = rows.withColumns({"length": F.octet_length("line"), "characters": _characters("line")})
     rows = rows.withColumn("last", _last_start(characters, size))
+    rows = rows.withColumn("zeros", F.expr(f"int(log2(last / {4 * _LOW_VALUES})) - 1"))
+    steps = {f"step_{n}": F.expr(f"greatest(least(zeros - {n}, {n}), 0)") for n in (1, 2, 4)}
+    rows = rows.withColumns(steps)
     rows = rows.withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(4 * len(places)))))
     for family in range(math.ceil(banding.hashes / _SHIFTS)):
+        names = [f"hash_{family}_{place}" for place in places]
         starts = (F.least(F.col("start") + 4 * place, "last") for place in places)
         hashes = (_shingle(characters, start, size, *[F.lit(0)] * family) for start in starts)
-        rows = rows.withColumns({f"hash_{family}_{n}": hashed for n, hashed in enumerate(hashes)})
+        rows = _mark_low(rows.withColumns(dict(zip(names, hashes))), names, steps, f"low_{family}")
 
     def minimum(permutation: int) -> Column:
         family, shift = divmod(permutation, _SHIFTS)
         values = ", ".join(f"hash_{family}_{place} << {shift}" for place in places)
-        return F.expr(f"min(least({values}))")
+        only_low = f" FILTER (WHERE (low_{family} << {shift}) < 0)" if skim else ""
+        return F.expr(f"min(least({values})){only_low}")
 
     minima = [f"least_{n}" for n in range(banding.hashes)]
     signed = rows.groupBy("node").agg(
@@ -45,8 +59,17 @@ def sign(lines: DataFrame, size: int, banding: Banding) -> DataFrame:
         *(minimum(n).alias(name) for n, name in enumerate(minima)),
     )
     bands = (F.xxhash64(F.lit(n), *minima[n :: banding.bands]) for n in range(banding.bands))
-    sketch = line_sketches.of_columns(minima, banding)
-    return signed.select("node", "length", "copies", F.array(*bands).alias("buckets"), *sketch)
+    buckets, sketch = F.array(*bands).alias("buckets"), line_sketches.of_columns(minima, banding)
+    settled = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in minima)).alias("settled")
+    return signed.select("node", "length", "copies", buckets, *sketch, settled)
+
+
+def complete(skimmed: DataFrame, lines: DataFrame, size: int, banding: Banding) -> DataFrame:
+    """The signatures of all `lines`: the `skimmed` ones that are settled, and the rest in full."""
+    rest = skimmed.where("NOT settled").select("node")
+    signed = sign(sieve(lines, rest, ["node"]), size, banding)
+    signed = materialize(materialize(signed).join(rest, "node", "left_semi"))
+    return skimmed.where("settled").unionByName(signed)
 
 
 def compare(pairs: DataFrame, size: int) -> DataFrame:
@@ -69,6 +92,21 @@ def compare(pairs: DataFrame, size: int) -> DataFrame:
     )
 
 
+def _mark_low(rows: DataFrame, hashes: Sequence[str], steps: Iterable[str], name: str) -> DataFrame:
+    """Add the column `name`, with a bit for each shift that makes one of the `hashes` low.
+
+    A low value begins with the sign bit and `zeros` zeros, or 8 if that is less. Smearing a hash to
+    the left by the columns `steps` finds such runs for all shifts at once. In a short line, where
+    most rows would have one anyway, every value counts as low.
+    """
+    smears = {f"smear_{hashed}": hashed for hashed in hashes}
+    rows = rows.withColumns({smear: F.shiftleft(hashed, 1) for smear, hashed in smears.items()})
+    for step in steps:
+        rows = rows.withColumns({bits: F.expr(f"{bits} | ({bits} << {step})") for bits in smears})
+    runs = " | ".join(f"({hashed} & ~{smear})" for smear, hashed in smears.items())
+    return rows.withColumn(name, F.expr(f"if(zeros < 3, -1L, {runs})")).drop(*smears)
+
+
 def _characters(line: str) -> Column:
     """A line with four bytes to each character, so that a shingle is found without a search."""
     return F.encode(line, "UTF-32")
