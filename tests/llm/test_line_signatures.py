@@ -7,7 +7,7 @@ from tests.llm.corpora import prose
 from tests.support import configured
 from wardlake.llm import line_shingles_native
 from wardlake.llm.banding import Banding
-from wardlake.llm.frames import SIEVE_WORDS
+from wardlake.llm.frames import SIEVE_WORDS, setting
 from wardlake.runtime import materialize
 
 SIZE, SEED = 7, 42
@@ -59,3 +59,14 @@ def test_skimming_settles_most_lines_and_the_rest_is_signed_in_full(spark, bandi
         found = line_shingles_native.complete(skimmed, twice, SIZE, banding)
     expected = [(node, 2, buckets_by_hand(line, banding)) for node, line in lines.items()]
     assert sorted(found.select("node", "copies", "buckets").collect()) == expected
+
+
+def test_skimming_and_signing_in_full_compile_to_the_same_code(spark, capsys):
+    lines = spark.createDataFrame([(1, prose(1, 50))], "node long, line string")
+
+    def code(skim):
+        line_shingles_native.sign(lines, SIZE, Banding(9, 4), skim).explain("codegen")
+        return [line for line in capsys.readouterr().out.splitlines() if line.startswith("/*")]
+
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        assert code(True) == code(False) != []

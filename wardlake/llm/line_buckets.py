@@ -47,10 +47,12 @@ def gather_around_pivots(
         found.append(distill(spark, partial(_pivots, members, sketch, resemble)))
 
     pairs = stack(found).groupBy("node", "pivot").agg(F.expr("bit_or(1L << band) AS bands"))
+    # With one sieve for both ends, the two joins share their scan and shuffle of the signatures.
+    ends = stack(found).select(F.explode(F.array("node", "pivot")).alias("node"))
+    lines = sieve(signatures, ends, ["node"])
     for key, end in ("node", "a"), ("pivot", "b"):
         facts = (F.col(name).alias(f"{name}_{end}") for name in ("length", *sketch))
-        lines = signatures.select(F.col("node").alias(key), *facts)
-        pairs = pairs.join(sieve(lines, stack(found), [key]), key)
+        pairs = pairs.join(lines.select(F.col("node").alias(key), *facts), key)
     length, distance = F.expr("length_a + length_b AS length"), differences / banding.hashes
     return pairs.select("node", "pivot", "bands", length, distance.alias("distance"))
 

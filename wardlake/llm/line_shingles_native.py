@@ -34,10 +34,15 @@ def sign(lines: DataFrame, size: int, banding: Banding, skim: bool = False) -> D
     """
     characters, places = F.col("characters"), range(_SHINGLES_PER_ROW)
     # Copies are hashed once, and as lines now lie by `node`, their minima need no shuffle.
-    rows = lines.groupBy("node").agg(F.count("*").alias("copies"), F.first("line").alias("line"))
+    # With `skim` as a column, `complete` runs the same code, which is compiled only once.
+    rows = lines.groupBy("node").agg(
+        F.count("*").alias("copies"),
+        F.first("line").alias("line"),
+        F.max(F.lit(skim)).alias("skim"),
+    )
     rows = rows.withColumns({"length": F.octet_length("line"), "characters": _characters("line")})
     rows = rows.withColumn("last", _last_start(characters, size))
-    rows = rows.withColumn("zeros", F.expr(f"int(log2(last / {4 * _LOW_VALUES})) - 1"))
+    rows = rows.withColumn("zeros", F.expr(f"if(skim, int(log2(last / {4 * _LOW_VALUES})) - 1, 0)"))
     steps = {f"step_{n}": F.expr(f"greatest(least(zeros - {n}, {n}), 0)") for n in (1, 2, 4)}
     rows = rows.withColumns(steps)
     rows = rows.withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(4 * len(places)))))
@@ -50,8 +55,7 @@ def sign(lines: DataFrame, size: int, banding: Banding, skim: bool = False) -> D
     def minimum(permutation: int) -> Column:
         family, shift = divmod(permutation, _SHIFTS)
         values = ", ".join(f"hash_{family}_{place} << {shift}" for place in places)
-        only_low = f" FILTER (WHERE (low_{family} << {shift}) < 0)" if skim else ""
-        return F.expr(f"min(least({values})){only_low}")
+        return F.expr(f"min(least({values})) FILTER (WHERE (low_{family} << {shift}) < 0)")
 
     minima = [f"least_{n}" for n in range(banding.hashes)]
     signed = rows.groupBy("node").agg(
@@ -84,11 +88,16 @@ def compare(pairs: DataFrame, size: int) -> DataFrame:
         return F.transform(F.array(_characters(line)), shingles)[0]
 
     sets = pairs.withColumns({"own": shingles_of("line"), "other": shingles_of("pivot_line")})
+    # One set both counts the pivot's shingles and finds the added ones. The empty shingle, which no
+    # line has, parts the two.
+    border = F.xxhash64(F.lit(b""))
+    sets = sets.withColumn("both", F.array_distinct(F.concat("other", F.array(border), "own")))
+    sets = sets.withColumn("pivot_size", F.array_position("both", border).cast("int") - 1)
     return sets.select(
         *pairs.columns,
-        F.array_except("own", "other").alias("added"),
+        F.slice("both", F.col("pivot_size") + 2, F.size("both")).alias("added"),
         F.array_except("other", "own").alias("missing"),
-        F.size(F.array_distinct("other")).alias("pivot_size"),
+        "pivot_size",
     )
 
 
