@@ -1,6 +1,7 @@
 """The reports' order, their published files and their plans."""
 
 import json
+import re
 from datetime import date, timedelta
 
 import pytest
@@ -98,3 +99,34 @@ def test_embedded_rooms_are_counted_before_anything_is_sorted(spark, odd_dir):
     before_the_first_shuffle = plan.rpartition("Exchange")[2]
     assert "Generate explode" in before_the_first_shuffle
     assert "HashAggregate" in before_the_first_shuffle and "Sort" not in before_the_first_shuffle
+
+
+def write_visits(folder, rooms, seen):
+    log = [(n, patient, room, None, "") for n, (patient, room) in enumerate(seen)]
+    named = [(room, "Sala") for room in rooms]
+    return write_tables(folder, {schemas.ROOMS: named, schemas.ACTIVITY_LOG: log})
+
+
+def test_a_patients_neighbouring_rooms_are_shuffled_as_one_row(spark, tmp_path, capsys):
+    rooms = range(1, 21)
+    seen = [(patient, room) for patient in range(30) for room in rooms]
+    counts = RelationalLayout(spark, write_visits(tmp_path, rooms, seen)).by_room()
+    assert sorted(counts.collect()) == [(room, "Sala", 30) for room in rooms]
+    counts.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([^,)]+)", capsys.readouterr().out)
+    assert max(map(float, shuffled)) == 30
+
+
+def test_rooms_are_counted_exactly_whatever_their_ids(spark, tmp_path):
+    rooms = [-(2**63), -65, -64, -1, 0, 31, 32, 63, 64, 2**32, 2**32 + 63, 2**63 - 1]
+    expected = {room: count for count, room in enumerate(rooms, 1)}
+    seen = [(patient, room) for room, count in expected.items() for patient in range(count)] * 2
+    anonymous, unused, unknown = 5, 6, 7
+    seen += [(None, anonymous), (None, 63), (99, None), (None, None), (1, unknown)]
+    layout = RelationalLayout(spark, write_visits(tmp_path, [*rooms, anonymous, unused], seen))
+
+    def counted(**options):
+        return sorted((room, count) for room, _, count in tuples(layout.by_room(**options)))
+
+    assert counted() == sorted([*expected.items(), (anonymous, 0)])
+    assert counted(include_unused=True) == sorted([*expected.items(), (anonymous, 0), (unused, 0)])
